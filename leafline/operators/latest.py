@@ -1,0 +1,21 @@
+"""The newest version of each key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leafline.functions.values import quoted
+
+
+def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One whole row per key: the greatest by the SQL expressions in ``order``, where null is least.
+
+    This is an aggregate and not a window, so each task sends on one row per key, however many
+    versions or copies of it there are.
+    """
+    others = ", ".join(quoted(name) for name in rows.columns if name not in key)
+    winners = rows.groupBy(*key).agg(F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS _latest"))
+    return winners.selectExpr(*(quoted(name) if name in key else f"_latest.{quoted(name)}" for name in rows.columns))

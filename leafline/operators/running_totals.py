@@ -1,0 +1,108 @@
+"""Running totals over the distinct values of columns, however many of them there are.
+
+Exact split points, exact quantiles and exact areas under ROC all walk a column's values in order.
+A window would do that in one task per column. Here a column with many values is cut into ranges
+that are summed side by side, and each range then starts from the totals of those before it.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leafline.functions.values import constant, quoted
+from leafline.parallel import task_slots
+from leafline.storage import stage
+
+VALUES_PER_RANGE = 50_000
+RANGES_PER_TASK = 4
+PROBES_PER_RANGE = 50
+
+
+@dataclass(frozen=True)
+class ValueRanges:
+    """Ascending cut points for each column. They only share out the work and never change a result."""
+
+    cuts: tuple[tuple[float, ...], ...] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, columns: Sequence[str]) -> ValueRanges:
+        """Cut those of the double ``columns`` that have more than about ``VALUES_PER_RANGE`` values."""
+        estimates = (f"approx_count_distinct({quoted(name)}, 0.2)" for name in columns)
+        n_rows, *n_distinct = rows.selectExpr("count(*)", *estimates).first()
+        most = RANGES_PER_TASK * task_slots(rows.sparkSession)
+        n_ranges = {name: min(math.ceil(n / VALUES_PER_RANGE), most) for name, n in zip(columns, n_distinct)}
+        crowded = {name: n for name, n in n_ranges.items() if n > 1}
+        if not crowded:
+            return cls()
+
+        probes = rows.sample(fraction=min(1.0, PROBES_PER_RANGE * most / n_rows), seed=0)
+        quantiles = [
+            F.percentile_approx(name, constant([k / n for k in range(1, n)], "array<double>"), 10 * n).alias(name)
+            for name, n in crowded.items()
+        ]
+        found = probes.agg(*quantiles).first().asDict()
+        return cls(tuple(tuple(sorted(set(found.get(name) or ()))) for name in columns))
+
+    def range_no(self) -> Column:
+        """How many cuts of column ``column_no`` lie below ``value``, by binary search."""
+        cuts = constant(self.cuts, "array<array<double>>")[F.col("column_no")]
+        steps = [2**power for power in reversed(range(max(map(len, self.cuts)).bit_length()))]
+        return F.aggregate(
+            constant(steps, "array<int>"),
+            F.lit(0),
+            lambda low, step: F.when(F.get(cuts, low + step - 1) < F.col("value"), low + step).otherwise(low),
+        )
+
+
+# For values whose number is known to be small, such as the scores of a tree's leaves.
+FEW_VALUES = ValueRanges()
+
+
+def running_totals(histogram: DataFrame, group: Sequence[str], amounts: Sequence[str], ranges: ValueRanges) -> DataFrame:
+    """Walk each group of a histogram, which has one row per group and ``value``, by ascending value.
+
+    Adds ``<amount>_so_far`` (this row included), ``<amount>_in_all``, ``next_value`` and ``range_no``.
+    The result is partitioned by ``group`` and ``range_no``. If ``ranges`` has cuts, ``group`` must
+    include ``column_no``.
+    """
+    keys = ", ".join(group)
+    if not any(ranges.cuts):
+        by_value = f"PARTITION BY {keys} ORDER BY value"
+        return histogram.selectExpr(
+            "*",
+            "0 AS range_no",
+            *(f"sum({name}) OVER ({by_value} {_SO_FAR}) AS {name}_so_far" for name in amounts),
+            *(f"sum({name}) OVER ({by_value} {_IN_ALL}) AS {name}_in_all" for name in amounts),
+            f"lead(value) OVER ({by_value}) AS next_value",
+        )
+
+    ranged = stage(histogram.withColumn("range_no", ranges.range_no()))
+    by_range = f"PARTITION BY {keys} ORDER BY range_no"
+    starts = (
+        ranged.groupBy(*group, "range_no")
+        .agg(F.min("value").alias("value"), *(F.sum(name).alias(name) for name in amounts))
+        .selectExpr(
+            *group,
+            "range_no",
+            *(f"coalesce(sum({name}) OVER ({by_range} {_BEFORE}), 0) AS {name}_before" for name in amounts),
+            *(f"sum({name}) OVER ({by_range} {_IN_ALL}) AS {name}_in_all" for name in amounts),
+            f"lead(value) OVER ({by_range}) AS value_after",
+        )
+    )
+    by_value = f"PARTITION BY {keys}, range_no ORDER BY value"
+    return ranged.join(starts, [*group, "range_no"]).selectExpr(
+        *ranged.columns,
+        *(f"{name}_before + sum({name}) OVER ({by_value} {_SO_FAR}) AS {name}_so_far" for name in amounts),
+        *(f"{name}_in_all" for name in amounts),
+        f"coalesce(lead(value) OVER ({by_value}), value_after) AS next_value",
+    )
+
+
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_IN_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
