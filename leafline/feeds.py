@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.datasets import PAGES
-from leafline.operators.latest import latest
+from leafline.operators.by_key import latest
 from leafline.sinks.keyed_table import KeyedTable
 from leafline.sources.tables import SCHEMAS
 
@@ -23,6 +23,7 @@ class DemandHistory(KeyedTable):
         super().__init__(spark, path, SCHEMAS["hour_feed"], ["instant"], HOUR_ORDER)
 
     def create(self, rows: DataFrame) -> None:
+        """Load the hours that came before the feed. Does nothing if the table already exists."""
         no_message = {"message_id": F.lit(None).cast("bigint"), "sent_at": F.lit(None).cast("timestamp_ntz")}
         super().create(rows.withColumns(no_message))
 

@@ -1 +1,5 @@
-"""Column expressions. Nothing here starts a Spark job or runs Python per row."""
+"""Column expressions. Nothing here starts a Spark job or runs Python per row.
+
+Functions whose name ends in ``_sql`` give SQL text. They are applied to dozens of columns at a time,
+and text reaches the JVM in one call where the same tree of ``Column`` objects would take hundreds.
+"""

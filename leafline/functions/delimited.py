@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leafline.functions.values import let
+from leafline.functions.expressions import let
+
+# No line holds a line feed, so one can mark the end of a line.
+_END_MARK = "\n"
 
 
 def split_plain(line: Column, delimiter: str) -> Column:
@@ -25,12 +28,17 @@ def split_quoted(line: Column, delimiter: str) -> Column:
     with the inner ones doubled. Spark's CSV reader guesses at other lines and cannot say that it did.
     """
     separator = _escaped(delimiter)
-    next_field = rf'\G(?:"((?:[^"]++|"")*+)"|([^"{separator}]*+)){separator}'
-    # A line holds no line feed, so one can end each field. Matching stops at the first malformed
-    # field, which leaves the rest of the line behind the last line feed.
-    marked = F.regexp_replace(F.concat(line, F.lit(delimiter)), next_field, "$1$2\n")
-    pieces = F.split(F.replace(marked, F.lit('""'), F.lit('"')), "\n", -1)
-    return let(pieces, lambda cut: F.when(F.element_at(cut, -1) == "", F.slice(cut, 1, F.size(cut) - 1)))
+    enclosed, bare = '(?<=")[^"]*+(?:""[^"]*+)*+', f'[^"{separator}]*+'
+    next_field = rf'\G("?+)({enclosed}|{bare})\1{separator}'
+    # Matching stops at the first malformed field, so only a well-formed line gets as far as the mark.
+    marked = F.concat(line, F.lit(f"{delimiter}{_END_MARK}{delimiter}"))
+
+    def unquoted(found: Column) -> Column:
+        fields = F.slice(found, 1, F.size(found) - 1)
+        is_well_formed = F.try_element_at(found, F.lit(-1)) == _END_MARK
+        return F.when(is_well_formed, F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"'))))
+
+    return let(F.regexp_extract_all(marked, F.lit(next_field), 2), unquoted)
 
 
 def _escaped(delimiter: str) -> str:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leafline.functions.values import let
+from leafline.functions.expressions import let, quoted
 
 URL_PREFIX_LENGTH = 20
 # The fixed parts of a page's report line, before and after the start of its address.
@@ -23,7 +23,7 @@ def key_bucket(key: str, n_buckets: int) -> Column:
 
     MD5 rather than Spark's own hash, so that any other system can work out the same bucket.
     """
-    digits = F.substring(F.md5(F.col(key).cast("string")), 1, 8)
+    digits = F.substring(F.md5(F.col(quoted(key)).cast("string")), 1, 8)
     return (F.conv(digits, 16, 10).cast("bigint") % n_buckets).cast("int")
 
 
@@ -32,6 +32,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def lower_case(text: Column) -> Column:
+    """``lower``, which for ASCII text spares each executor the seconds it takes to load Unicode's case tables."""
+    return F.when(F.octet_length(text) == F.length(text), ascii_lower(text)).otherwise(F.lower(text))
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://``, or the whole text without one, up to a path, query or port."""
     return ascii_lower(F.regexp_extract(url, r"(?s)\A(?:.*?://)?([^/?#:]*)", 1))
@@ -49,9 +54,8 @@ def url_line(url: Column, prediction: Column) -> Column:
 
 def named_values_line(names: Sequence[str]) -> Column:
     """A report line of ``name: value`` items for columns of finite doubles."""
-    items = F.zip_with(
-        F.lit(list(names)), F.array(*names), lambda name, value: F.concat_ws(": ", name, plain_decimal(value))
-    )
+    values = F.array(*map(quoted, names))
+    items = F.zip_with(F.lit(list(names)), values, lambda name, value: F.concat_ws(": ", name, plain_decimal(value)))
     return F.array_join(items, " ")
 
 

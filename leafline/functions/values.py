@@ -6,66 +6,42 @@ and raise on the rest. The conversions here check the text first and give null f
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leafline.functions.expressions import quoted
+
 DECIMAL_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 INTEGER_PATTERN = r"\A *+[+-]?+[0-9]++ *+\z"
 ISO_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-# What a file holds in place of a number that is not known.
-MISSING_MARKERS = ("", "?")
-
-
-def quoted(name: str) -> str:
-    """A column name as it is written in a SQL expression."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def doubles_sql(values: Iterable[float]) -> str:
-    """SQL for a constant array of finite doubles."""
-    return f"CAST(array({', '.join(f'{float(value)!r}D' for value in values)}) AS array<double>)"
-
 
 def finite_sql(name: str) -> str:
-    """SQL that is true for a finite value, false for NaN and the infinities, and null for null."""
+    """SQL that is true where a column is finite, false for NaN and the infinities, and null for null."""
     return f"abs({quoted(name)}) < double('Infinity')"
 
 
-def finite_or_null(name: str) -> Column:
-    """The column under its own name, with null for anything that is not finite and 0.0 for -0.0."""
-    return F.expr(f"if({finite_sql(name)}, {quoted(name)} + 0D, NULL) AS {quoted(name)}")
+def finite_or_null_sql(name: str) -> str:
+    """SQL for a column under its own name, with null for anything that is not finite and 0.0 for -0.0."""
+    return f"if({finite_sql(name)}, {quoted(name)} + 0D, NULL) AS {quoted(name)}"
+
 
+def decimal_sql(text: str) -> str:
+    """SQL for a text expression as a double, or null unless it is a finite decimal number."""
+    number = f"CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' THEN double({text}) END"
+    return f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))"
 
-def to_decimals(texts: Column) -> Column:
-    """An array of texts as doubles; null wherever a text is not a finite decimal number."""
-    parsed = F.transform(texts, lambda text: F.when(text.rlike(DECIMAL_PATTERN), text.cast("double")))
-    return F.transform(parsed, lambda number: F.when(F.abs(number) < float("inf"), number))
 
+def integer_sql(text: str) -> str:
+    """SQL for a text expression as a bigint, or null unless it is a whole number within 64 bits."""
+    return f"CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN try_cast({text} AS bigint) END"
 
-def to_integer(text: Column) -> Column:
-    """The text as a bigint, or null unless it is a whole number within 64 bits."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+
+def missing_sql(text: str) -> str:
+    """SQL that is true where a text expression is what files hold for an unknown number: '?' or nothing."""
+    return f"trim({text}) IN ('', '?')"
 
 
 def to_iso_date(text: Column) -> Column:
     """The text as a date, or null unless it is exactly a valid ``yyyy-MM-dd``."""
     return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
-
-
-def is_missing(text: Column) -> Column:
-    """Whether the text, without outer spaces, stands for an unknown number."""
-    return F.trim(text).isin(*MISSING_MARKERS)
-
-
-def constant(value: object, data_type: str) -> Column:
-    """Nested lists and dicts as one literal. ``lit`` would build an expression per element."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)

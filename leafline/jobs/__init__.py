@@ -2,6 +2,17 @@
 
 from leafline.jobs.config import JobConfig, Metric, OnMissing, ReportStyle
 from leafline.jobs.presets import PRESETS
-from leafline.jobs.run import JobResult, RejectedLinesError, run_job
+from leafline.jobs.result import JobResult, predict
+from leafline.jobs.run import RejectedLinesError, run_job
 
-__all__ = ["PRESETS", "JobConfig", "JobResult", "Metric", "OnMissing", "RejectedLinesError", "ReportStyle", "run_job"]
+__all__ = [
+    "PRESETS",
+    "JobConfig",
+    "JobResult",
+    "Metric",
+    "OnMissing",
+    "RejectedLinesError",
+    "ReportStyle",
+    "predict",
+    "run_job",
+]

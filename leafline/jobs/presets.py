@@ -8,8 +8,7 @@ from leafline.datasets import DEMAND, DEMAND_FILES, PAGE_FILES, PAGES
 from leafline.jobs.config import JobConfig, Metric, ReportStyle
 from leafline.sources.layout import Quoting
 from leafline.sources.records import Binding
-from leafline.trees.settings import TreeSettings
-from leafline.trees.split_search import Impurity
+from leafline.trees.settings import Impurity, TreeSettings
 
 # Up to 24 values make the hour of day a code. Spark's default of 20 leaves it ordered.
 HOUR_AS_CODE = 24

@@ -1,7 +1,8 @@
 """Category numbers, one-hot slots and feature vectors, as plain columns that any reader can use.
 
 An encoding is learned from one set of rows and can then be applied to any other. With k known
-values, whatever it has not seen gets the number k.
+values, whatever it has not seen gets the number k. The numbers are those of Spark ML's
+``StringIndexer`` and ``VectorIndexer``, but applying them takes no function call per row.
 """
 
 from __future__ import annotations
@@ -9,15 +10,26 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import VectorAssembler, VectorIndexer, VectorIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.values import doubles_sql, quoted
+from leafline.functions.expressions import array_sql, double_sql, quoted
 from leafline.operators.lookup import SizedTable, lookup
 from leafline.operators.numbering import number_in_order
+from leafline.operators.profiling import lowest_values
+from leafline.operators.reshape import stack_columns
 from leafline.task import Task
 
+# How many rows are looked at to rule out the plainly continuous features before all rows are read.
+GLIMPSE_ROWS = 1_000
+
+
+def one_hot_sql(slot: str, width: int) -> str:
+    """SQL for ``width`` zeros with a 1 at position ``slot``, or without one if there is no such position."""
+    return f"""if({slot} >= 0 AND {slot} < {width},
+                  concat(array_repeat(0D, {slot}), array(1D), array_repeat(0D, {width} - {slot} - 1)),
+                  array_repeat(0D, {width}))"""
+
 
 @dataclass(frozen=True)
 class CategoryIndex:
@@ -46,6 +58,7 @@ class CategoryIndex:
 
     @property
     def size(self) -> int:
+        """How many values are known."""
         return self.table.n_rows
 
     @property
@@ -64,11 +77,8 @@ class CategoryIndex:
 
         A null or unseen value gives all zeros, or with ``unseen_slot`` a 1 in one more slot at the end.
         """
-        width = self.size + int(unseen_slot)
-        slots = f"""if(_slot < {width},
-                       concat(array_repeat(0D, _slot), array(1D), array_repeat(0D, {width} - _slot - 1)),
-                       array_repeat(0D, {width}))"""
-        return self.with_index(rows, "_slot").withColumn(name, F.expr(slots)).drop("_slot")
+        slots = F.expr(one_hot_sql("_slot", self.size + int(unseen_slot)))
+        return self.with_index(rows, "_slot").withColumn(name, slots).drop("_slot")
 
 
 @dataclass(frozen=True)
@@ -83,26 +93,29 @@ class CodeNumbering:
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str], max_categories: int) -> CodeNumbering:
-        """Learn from rows whose ``features`` are finite. No task keeps more values than the limit needs."""
-        if rows.isEmpty():
-            return cls(tuple(features), dict.fromkeys(features, ()))
-        unsigned_zeros = rows.selectExpr(*(f"{quoted(name)} + 0D AS {quoted(name)}" for name in features))
-        vectors = VectorAssembler(inputCols=list(features), outputCol="_vector").transform(unsigned_zeros)
-        indexer = VectorIndexer(inputCol="_vector", outputCol="_indexed", maxCategories=max_categories)
-        return cls.of_indexer(indexer.fit(vectors), features)
+        """Learn from all ``rows``, whose ``features`` must be finite.
 
-    @classmethod
-    def of_indexer(cls, indexer: VectorIndexerModel, features: Sequence[str]) -> CodeNumbering:
-        """What a fitted indexer knows about the last ``len(features)`` slots of its vector."""
-        numbers = dict(indexer.categoryMaps)
-        slots = enumerate(features, start=indexer.numFeatures - len(features))
-        codes = {name: tuple(sorted(numbers[slot], key=numbers[slot].get)) for slot, name in slots if slot in numbers}
+        A feature that has too many values within a few rows has too many in all of them. Leaving it out
+        of the pass over the table changes nothing, and keeps its values out of the shuffle.
+        """
+        glimpse = rows.selectExpr(*map(quoted, features)).take(GLIMPSE_ROWS)
+        candidates = [name for name in features if len({row[name] for row in glimpse}) <= max_categories]
+
+        found: dict[str, Sequence[float]] = dict.fromkeys(candidates, ())
+        if candidates:
+            listed = lowest_values(stack_columns(rows, candidates).distinct(), max_categories + 1)
+            found |= {candidates[column.column_no]: column.lowest for column in listed.collect()}
+        codes = {
+            name: tuple(sorted(values, key=lambda value: (value != 0, value)))
+            for name, values in found.items()
+            if len(values) <= max_categories
+        }
         return cls(tuple(features), codes)
 
     def vector(self) -> Column:
         """All features as an array, with each code replaced by its number."""
         slots = [self._number_sql(name) if name in self.codes else quoted(name) for name in self.features]
-        return F.expr(f"array({', '.join(slots)})")
+        return F.expr(array_sql(slots))
 
     def n_unseen(self) -> Column:
         """How many of a row's codes were not seen in learning."""
@@ -110,9 +123,10 @@ class CodeNumbering:
         return F.expr(" + ".join(["0", *unseen]))
 
     def _number_sql(self, name: str) -> str:
-        # An unseen value has position 0, which the modulus turns into the number after the last.
         values = self.codes[name]
-        return f"double(pmod(array_position({doubles_sql(values)}, {quoted(name)}) - 1, {len(values) + 1}))"
+        position = f"array_position({array_sql(map(double_sql, values))}, {quoted(name)})"
+        # An unseen value has position 0, which the modulus turns into the number after the last.
+        return f"double(pmod({position} - 1, {len(values) + 1}))"
 
 
 def labeled_points(rows: DataFrame, task: Task, keep: Sequence[str]) -> DataFrame:
@@ -125,5 +139,5 @@ def labeled_points(rows: DataFrame, task: Task, keep: Sequence[str]) -> DataFram
     slots = [f"_slots_{position}" for position in range(len(task.categorical))]
     for column, name in zip(task.categorical, slots):
         encoded = CategoryIndex.by_frequency(examples, column).with_one_hot(encoded, name)
-    parts = [*slots, f"array({', '.join(map(quoted, task.numeric))})"]
-    return encoded.selectExpr(*map(quoted, keep), f"{quoted(task.label)} AS label", f"concat({', '.join(parts)}) features")
+    parts = ", ".join([*slots, array_sql(map(quoted, task.numeric))])
+    return encoded.selectExpr(*map(quoted, keep), f"{quoted(task.label)} AS label", f"concat({parts}) AS features")

@@ -23,12 +23,18 @@ class Holdout:
 
     @property
     def train(self) -> DataFrame:
+        """The rows to fit to."""
         return self.rows.where("side = 'train'")
 
     @property
     def test(self) -> DataFrame:
+        """The rows to evaluate on."""
         return self.rows.where("side = 'test'")
 
+    def write(self, path: str) -> Holdout:
+        """Write both sides as one new table, and return them as read from there."""
+        return Holdout(write_table(self.rows, path))
+
 
 def split_by_key(rows: DataFrame, key: str, weights: tuple[int, int] = DEFAULT_WEIGHTS) -> Holdout:
     """Give each key a side that it keeps across runs, cluster sizes and growth of the table.
@@ -61,7 +67,7 @@ def split_at_random(
     changing between one read and the next.
     """
     drawn = _with_side(rows, F.rand(seed) < train_share(weights))
-    return Holdout(write_table(drawn.rows, path or new_folder(rows.sparkSession, "split")))
+    return drawn.write(path or new_folder(rows.sparkSession, "split"))
 
 
 def train_share(weights: Sequence[float]) -> float:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.values import quoted
+from leafline.functions.expressions import quoted
 from leafline.storage import stage, stage_and_measure
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -17,39 +17,42 @@ HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class SizedTable:
-    """A computed table with its row count and its size as JSON text."""
+    """A computed table with its row count, and the size as JSON text of all its rows and of the largest."""
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
+    largest_row_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> SizedTable:
-        staged, size = stage_and_measure(
-            rows,
-            F.expr("count(*) AS n_rows"),
-            F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0) AS n_bytes"),
+        """Compute ``rows`` once and measure them on the way."""
+        row_bytes = "octet_length(to_json(struct(*)))"
+        staged, measured = stage_and_measure(
+            rows, n_rows="count(*)", n_bytes=f"sum({row_bytes})", largest_row_bytes=f"max({row_bytes})"
         )
-        return cls(staged, size["n_rows"], size["n_bytes"])
+        return cls(staged, **measured)
 
     @property
     def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
         return self.n_bytes <= BROADCAST_BYTES
 
 
 def lookup(rows: DataFrame, table: SizedTable, key: Sequence[str]) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``rows``; null where nothing matches.
 
-    A small table is broadcast. Of a large one only the entries for the ``HOT_KEYS`` most frequent
-    keys of ``rows`` are. The other rows go through a shuffle in which no key can be heavy.
+    A small table is broadcast. Of a large one only the entries for the most frequent keys of ``rows``
+    are, as many as are sure to fit. The other rows go through a shuffle in which no key is heavy.
     """
     key = list(key)
     if table.is_small:
         return rows.join(F.broadcast(table.rows), key, "left")
 
-    hot_keys = rows.groupBy(*key).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(*key)
+    n_hot = max(1, min(HOT_KEYS, BROADCAST_BYTES // table.largest_row_bytes))
+    hot_keys = rows.groupBy(*key).count().orderBy(F.desc("count")).limit(n_hot).select(*key)
     hot_entries = stage(hot_keys.join(table.rows, key, "left").withColumn("_is_hot", F.lit(True)))
     tried = rows.join(F.broadcast(hot_entries), key, "left")
     is_settled = F.expr(" OR ".join(["_is_hot IS NOT NULL", *(f"{quoted(name)} IS NULL" for name in key)]))
-    remaining = tried.where(~is_settled).select(*rows.columns)
+    remaining = tried.where(~is_settled).select(*map(quoted, rows.columns))
     return tried.where(is_settled).drop("_is_hot").unionByName(remaining.join(table.rows, key, "left"))

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.values import quoted
-from leafline.operators.running_totals import FEW_VALUES, ValueRanges, running_totals
+from leafline.functions.expressions import array_sql, quoted
+from leafline.operators.histogram import Histogram
 
 # Each cell of the confusion matrix, as its predicted class and its label.
 CONFUSION_CELLS = {"tp": (1, 1), "fp": (1, 0), "tn": (0, 0), "fn": (0, 1)}
@@ -59,14 +59,14 @@ def label_counts(rows: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     )
 
 
-def area_under_roc(counts: DataFrame, by: Sequence[str], ranges: ValueRanges) -> DataFrame:
+def area_under_roc(counts: Histogram, by: Sequence[str]) -> DataFrame:
     """The chance that a 1 scores above a 0, ties counting half, from ``label_counts`` per score ``value``.
 
     Gives ``n_positive``, ``n_negative`` and ``auc``, which is null if a label is absent. The pairs are
     counted from running totals and never formed.
     """
     return (
-        running_totals(counts, by, ["n_neg"], ranges)
+        counts.running_totals(by, ["n_neg"])
         .groupBy(*by)
         .agg(
             F.expr("sum(n_pos) AS n_positive"),
@@ -81,29 +81,29 @@ def areas_under_roc(leaves: DataFrame, by: Sequence[str], scores: Mapping[str, s
 
     ``scores`` maps the name of each result column to the column that holds its score.
     """
-    values = ", ".join(f"double({quoted(score)})" for score in scores.values())
-    stacked = leaves.selectExpr(*by, "n_neg", "n_pos", f"posexplode(array({values})) AS (score_no, value)")
+    values = array_sql(map(quoted, scores.values()))
     counts = (
-        stacked.repartition(*by, "score_no")
+        leaves.selectExpr(*by, "n_neg", "n_pos", f"posexplode({values}) AS (score_no, value)")
+        .repartition(*(by or ["score_no"]))
         .groupBy(*by, "score_no", "value")
         .agg(F.expr("sum(n_neg) AS n_neg"), F.expr("sum(n_pos) AS n_pos"))
     )
     areas = [F.expr(f"max(auc) FILTER (WHERE score_no = {no}) AS {name}") for no, name in enumerate(scores)]
     return (
-        area_under_roc(counts, [*by, "score_no"], FEW_VALUES)
+        area_under_roc(Histogram(counts), [*by, "score_no"])
         .groupBy(*by)
         .agg(F.expr("max(n_positive) AS n_positive"), F.expr("max(n_negative) AS n_negative"), *areas)
     )
 
 
-def roc_points(counts: DataFrame, by: Sequence[str], ranges: ValueRanges) -> DataFrame:
+def roc_points(counts: Histogram, by: Sequence[str]) -> DataFrame:
     """Add to ``label_counts`` per score ``value`` the ROC point of the rows that score at least that much.
 
     ``tp`` and ``fp`` count those rows by label, and ``tpr`` and ``fpr`` are their shares.
     """
-    at_or_above = running_totals(counts, by, ["n_neg", "n_pos"], ranges).selectExpr(
+    at_or_above = counts.running_totals(by, ["n_neg", "n_pos"]).selectExpr(
         "*", "n_pos_in_all - n_pos_so_far + n_pos AS tp", "n_neg_in_all - n_neg_so_far + n_neg AS fp"
     )
     return at_or_above.selectExpr(
-        *counts.columns, "tp", "fp", "try_divide(tp, n_pos_in_all) AS tpr", "try_divide(fp, n_neg_in_all) AS fpr"
+        *counts.rows.columns, "tp", "fp", "try_divide(tp, n_pos_in_all) AS tpr", "try_divide(fp, n_neg_in_all) AS fpr"
     )

@@ -1,4 +1,7 @@
-"""What the columns of a training table hold, and how much each says about the label."""
+"""What the columns of a training table hold, and how much each says about the label.
+
+The columns are stacked and summed up together, so a profile takes one pass however many there are.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from leafline.functions.values import constant, finite_or_null, finite_sql, quoted
+from leafline.functions.expressions import array_sql, constant, quoted
+from leafline.functions.values import finite_or_null_sql, finite_sql
+from leafline.operators.histogram import Histogram
 from leafline.operators.metrics import area_under_roc, label_counts, roc_points
 from leafline.operators.reshape import column_name, small_frame, stack_columns
-from leafline.operators.running_totals import FEW_VALUES, ValueRanges, running_totals
 from leafline.parallel import for_sketching
 from leafline.task import Task
 
@@ -30,19 +34,23 @@ def unusable_values(rows: DataFrame, task: Task) -> DataFrame:
     that are lost to this column alone. ``min_value`` and ``max_value`` span the usable values.
     """
     columns = [*task.numeric, task.label]
-    usable = [*map(finite_or_null, task.numeric), F.when(task.has_label(), F.col(task.label))]
-    aliases = [f"_usable_{position}" for position in range(len(columns))]
-    cleaned = rows.withColumns(dict(zip(aliases, usable)))
-    counted = cleaned.selectExpr("*", " + ".join(f"int({alias} IS NULL)" for alias in aliases) + " AS _n_faults")
-    summaries = ", ".join(
-        f"""named_struct('column_no', {position}, 'n_rows', count(*),
-                         'n_null', count(*) - count({quoted(name)}),
-                         'n_invalid', count({quoted(name)}) - count({alias}),
-                         'n_sole_fault', count_if({alias} IS NULL AND _n_faults = 1),
-                         'min_value', min({alias}), 'max_value', max({alias}))"""
-        for position, (name, alias) in enumerate(zip(columns, aliases))
+    label = F.col(quoted(task.label))
+    # With NaN for a label that is no class, every column is usable exactly where it is finite.
+    marked = rows.withColumn(task.label, F.when(task.has_label() | label.isNull(), label).otherwise(float("nan")))
+    n_faults = " + ".join(f"if({finite_sql(name)}, 0, 1)" for name in columns)
+    cells = marked.selectExpr(f"{n_faults} AS n_faults", f"{array_sql(map(quoted, columns))} AS cells").selectExpr(
+        "n_faults", "posexplode(cells) AS (column_no, value)"
+    )
+    usable = f"if({finite_sql('value')}, value, NULL)"
+    summaries = cells.groupBy("column_no").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(*) - count(value) AS n_null"),
+        F.expr(f"count(value) - count({usable}) AS n_invalid"),
+        F.expr(f"count_if({usable} IS NULL AND n_faults = 1) AS n_sole_fault"),
+        F.expr(f"min({usable}) AS min_value"),
+        F.expr(f"max({usable}) AS max_value"),
     )
-    return _named(counted.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)"), columns)
+    return _for_every_column(summaries, columns).fillna(0, ["n_rows", "n_null", "n_invalid", "n_sole_fault"])
 
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,34 +58,39 @@ def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The sketch keeps the smallest hashes it has seen, so neither order nor repeats change the estimate.
     """
-    values = rows.withColumns({n: finite_or_null(n) for n in columns if rows.schema[n].dataType == DoubleType()})
-    hashes = values.selectExpr(*(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, columns)))
+    doubles = [field.name for field in rows.schema if field.dataType == DoubleType()]
+    values = rows.selectExpr(*(finite_or_null_sql(name) if name in doubles else quoted(name) for name in columns))
+    hashes = values.selectExpr(
+        *(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, columns))
+    )
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", DISTINCT_SKETCH_LOG_SIZE))
     estimates = (
         stack_columns(for_sketching(hashes), columns)
         .groupBy("column_no")
-        .agg(
-            F.expr("count(*) AS n_values"),
-            F.theta_sketch_estimate(F.theta_sketch_agg("value", DISTINCT_SKETCH_LOG_SIZE)).alias("distinct_estimate"),
-        )
+        .agg(F.expr("count(*) AS n_values"), estimate.alias("distinct_estimate"))
     )
     return _for_every_column(estimates, columns).fillna(0)
 
 
-def distinct_values(rows: DataFrame, columns: Sequence[str], max_listed: int) -> DataFrame:
-    """Per double column the exact ``n_distinct``, and its ascending ``values`` if at most ``max_listed``."""
-    distinct = stack_columns(rows, columns).distinct()
-    counts = distinct.groupBy("column_no").agg(F.expr("count(*) AS n_distinct"))
+def lowest_values(distinct: DataFrame, n_values: int) -> DataFrame:
+    """From distinct stacked cells, each ``column_no`` with its ``lowest`` values as an ascending array."""
     # Spark applies a limit on the rank before it shuffles, so a column of many values sends few.
-    lowest = (
+    return (
         distinct.selectExpr("*", "row_number() OVER (PARTITION BY column_no ORDER BY value) AS place")
-        .where(f"place <= {max_listed}")
+        .where(f"place <= {n_values}")
         .groupBy("column_no")
         .agg(F.expr("sort_array(collect_list(value)) AS lowest"))
     )
-    return _for_every_column(counts.join(lowest, "column_no"), columns).selectExpr(
+
+
+def distinct_values(rows: DataFrame, columns: Sequence[str], max_listed: int) -> DataFrame:
+    """Per double column the exact ``n_distinct``, and its ``ascending`` values if at most ``max_listed``."""
+    distinct = stack_columns(rows, columns).distinct()
+    counts = distinct.groupBy("column_no").agg(F.expr("count(*) AS n_distinct"))
+    return _for_every_column(counts.join(lowest_values(distinct, max_listed), "column_no"), columns).selectExpr(
         "column_name",
         "coalesce(n_distinct, 0) AS n_distinct",
-        f"if(n_distinct > {max_listed}, NULL, coalesce(lowest, array())) AS `values`",
+        f"if(n_distinct > {max_listed}, NULL, coalesce(lowest, array())) AS ascending",
     )
 
 
@@ -103,8 +116,8 @@ def exact_bin_thresholds(rows: DataFrame, columns: Sequence[str], n_bins: int) -
     thresholds: dict[str, list[float]] = {name: [] for name in columns}
     if not columns:
         return thresholds
-    histogram = stack_columns(rows, columns).groupBy("column_no", "value").agg(F.expr("count(*) AS n"))
-    ranked = running_totals(histogram, ["column_no"], ["n"], ValueRanges.of(rows, columns))
+    counts = stack_columns(rows, columns).groupBy("column_no", "value").agg(F.expr("count(*) AS n"))
+    ranked = Histogram.of_any_size(counts).running_totals(["column_no"], ["n"])
     # The first r ranks include floor(r * n_bins / n) of those that are sought.
     holds_a_cut = f"least(n_so_far * {n_bins} DIV n_in_all, {n_bins - 1}) > (n_so_far - n) * {n_bins} DIV n_in_all"
     for column_no, value in sorted(ranked.where(holds_a_cut).select("column_no", "value").collect()):
@@ -114,9 +127,9 @@ def exact_bin_thresholds(rows: DataFrame, columns: Sequence[str], n_bins: int) -
 
 def feature_aucs(rows: DataFrame, task: Task) -> DataFrame:
     """The exact area under ROC of each numeric feature as a score, over the labelled rows where it is finite."""
-    labelled = rows.where(task.has_label()).select(task.label, *map(finite_or_null, task.numeric))
-    counts = label_counts(stack_columns(labelled, task.numeric, [task.label]), task.label, ["column_no", "value"])
-    areas = area_under_roc(counts, ["column_no"], ValueRanges.of(labelled, task.numeric))
+    cells = _finite_cells(rows.where(task.has_label()), task.numeric, [task.label])
+    counts = Histogram.of_any_size(label_counts(cells, task.label, ["column_no", "value"]))
+    areas = area_under_roc(counts, ["column_no"])
     return _for_every_column(areas, task.numeric).fillna(0, ["n_positive", "n_negative"])
 
 
@@ -134,7 +147,7 @@ def estimate_feature_rocs(rows: DataFrame, task: Task) -> DataFrame:
         .repartition("column_no")
         .withColumn("value", F.explode("found"))
     )
-    points = roc_points(label_counts(quantiles, task.label, ["column_no", "value"]), ["column_no"], FEW_VALUES)
+    points = roc_points(Histogram(label_counts(quantiles, task.label, ["column_no", "value"])), ["column_no"])
 
     # The line that ends in a point covers the false positives above fp - n_neg, up to fp.
     lines = points.where("tpr IS NOT NULL").selectExpr(

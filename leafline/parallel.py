@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,35 +15,43 @@ from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
-JOBS_AT_ONCE = 4
+JOBS_AT_ONCE = 5
+# With fewer rows than this, starting a task costs more than its work.
+MIN_ROWS_PER_TASK = 5_000
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group; results keep their order."""
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether a scan has fewer partitions than the cluster has cores, which only a small input does."""
-    return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks a wide stage should have: the cores there are now, or the shuffle width if greater."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly work per row. Large inputs stay in place.
+def task_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any."""
+    return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
 
-    The rows are placed and ordered by ``keys``, so the outcome does not depend on the input files.
-    """
-    if not leaves_cores_idle(rows):
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys).sortWithinPartitions(*keys)
 
+def spread(rows: DataFrame, unique_key: Sequence[str] = (), sizes: Sequence[int] | None = None) -> DataFrame:
+    """Deal the rows out evenly ahead of costly work per row, if that more than halves the time.
 
-def task_slots(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have: the cores there are now, or the shuffle width if greater."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    A Parquet row group or a compressed file is read by a single task, so a small input can leave most
+    cores idle. An input with more partitions than there are cores stays in place and is not counted.
+    A caller that already has the ``task_sizes`` can pass them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if sizes is None:
+        if rows.rdd.getNumPartitions() > cores:
+            return rows
+        sizes = task_sizes(rows)
+    n_tasks = min(cores, sum(sizes) // MIN_ROWS_PER_TASK)
+    is_lopsided = max(sizes, default=0) * n_tasks > 2 * sum(sizes)
+    return rows.repartition(n_tasks, *unique_key) if is_lopsided else rows
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:

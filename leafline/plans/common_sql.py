@@ -29,6 +29,7 @@ CONFUSION = """
 
 
 def side(key: str) -> str:
+    """The side that a key falls on in a 70/30 split."""
     return f"if(('0x' || substr(md5({key}::VARCHAR), 1, 8))::BIGINT % 10 < 7, 'train', 'test')"
 
 
@@ -39,6 +40,7 @@ def stacked(rows: str, columns: Iterable[str]) -> str:
 
 
 def newest(rows: str, key: str, order: str) -> str:
+    """The last row of each key in the given order."""
     return f"(FROM {rows} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY ({order}) DESC) = 1)"
 
 
@@ -66,17 +68,23 @@ def hour_leaves(table: str, key: str) -> str:
                 FROM {hour_paths(table, key)} WHERE feature IS NULL)"""
 
 
-def page_leaves(table: str, key: str) -> str:
-    """The leaf, its counts and the prediction of each complete row in each page tree."""
+def page_paths(table: str, key: str) -> str:
+    """Every node that each complete row passes in each page tree, with its ``depth`` and the row's ``key``."""
     x = "CASE feature " + each("WHEN '{name}' THEN {name}", PAGES.numeric, " ") + " END"
     complete = f"SELECT DISTINCT {key}, alchemy_category, {MEASURES} FROM {table} WHERE {PAGE_IS_COMPLETE}"
     goes_left = f"if(feature = 'alchemy_category', list_contains(left_values, alchemy_category), {x} <= threshold)"
+    return _paths(complete, key, "page_trees", goes_left)
+
+
+def page_leaves(table: str, key: str) -> str:
+    """The leaf, its counts and the prediction of each complete row in each page tree."""
     return f"""(SELECT tree_name, {key}, node_no AS leaf_no, n_neg AS raw_neg, n_pos AS raw_pos,
                        n_pos / (n_neg + n_pos) AS probability, (n_pos > n_neg)::DOUBLE AS prediction
-                FROM {_paths(complete, key, "page_trees", goes_left)} WHERE feature IS NULL)"""
+                FROM {page_paths(table, key)} WHERE feature IS NULL)"""
 
 
 def in_service(leaves: str) -> str:
+    """The rows that belong to the serving tree."""
     return f"(FROM {leaves} WHERE tree_name = 'current')"
 
 

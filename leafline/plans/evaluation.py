@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from leafline.datasets import DEMAND, PAGES
 from leafline.functions.text import url_host
-from leafline.jobs.presets import DEMAND_TREE
+from leafline.jobs.presets import DEMAND_TREE, GINI_PAGE_TREE
+from leafline.operators.histogram import Histogram
 from leafline.operators.metrics import (
     area_under_roc,
     areas_under_roc,
@@ -18,11 +19,10 @@ from leafline.operators.metrics import (
     roc_points,
 )
 from leafline.operators.profiling import QUANTILE_ACCURACY
-from leafline.operators.running_totals import FEW_VALUES
 from leafline.parallel import for_sketching
 from leafline.plans.in_service import demand_trees, page_trees, serving_demand_tree, serving_page_tree
 from leafline.sources.tables import demand_examples, page_examples
-from leafline.trees.explain import feature_importance, rmse_by_depth
+from leafline.trees.explain import confusion_by_depth, feature_importance, rmse_by_depth
 from leafline.trees.scoring import AUC_SCORES, score, score_each, with_tree_name
 
 
@@ -35,7 +35,9 @@ def demand_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_rmse_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each stored demand tree when cut off at each depth, for choosing one without a refit."""
-    return rmse_by_depth(demand_examples(spark, data_dir), demand_trees(spark, data_dir), DEMAND_TREE.max_depth)
+    trees = demand_trees(spark, data_dir)
+    errors = rmse_by_depth(demand_examples(spark, data_dir), list(trees.values()), range(DEMAND_TREE.max_depth + 1))
+    return with_tree_name(errors, trees).drop("n_rows")
 
 
 def demand_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def demand_error_by_city_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the serving tree's absolute error in each city."""
     quantiles = F.percentile_approx("error", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("found")
-    by_city = for_sketching(_demand_errors(spark, data_dir)).groupBy("city_id").agg(F.expr("count(*) AS n_rows"), quantiles)
+    errors = for_sketching(_demand_errors(spark, data_dir))
+    by_city = errors.groupBy("city_id").agg(F.expr("count(*) AS n_rows"), quantiles)
     return by_city.selectExpr("city_id", "n_rows", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
 
 
@@ -72,6 +75,13 @@ def page_auc_hard(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_tree_name(confusion(scored, PAGES.label, ["tree_no"]), trees)
 
 
+def page_auc_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts and AUC of each stored page tree when cut off at each depth, to choose one without a refit."""
+    trees = page_trees(spark, data_dir)
+    depths = range(GINI_PAGE_TREE.max_depth + 1)
+    return with_tree_name(confusion_by_depth(page_examples(spark, data_dir), list(trees.values()), depths), trees)
+
+
 def page_auc_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored page tree's exact area under ROC, scoring by a leaf's count of 1s and by its share of them."""
     trees = page_trees(spark, data_dir)
@@ -85,15 +95,18 @@ def page_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of each stored page tree's ROC curve over leaf counts, for choosing a decision threshold."""
     trees = page_trees(spark, data_dir)
     scored = score_each(page_examples(spark, data_dir), list(trees.values())).withColumnRenamed("raw_pos", "value")
-    points = roc_points(label_counts(scored, PAGES.label, ["tree_no", "value"]), ["tree_no"], FEW_VALUES)
+    points = roc_points(Histogram(label_counts(scored, PAGES.label, ["tree_no", "value"])), ["tree_no"])
     return with_tree_name(points, trees).selectExpr("tree_name", "value AS raw_score", "tp", "fp", "tpr", "fpr")
 
 
 def page_auc_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving page tree's area under ROC per web site. However large a site, it has one row per leaf at most."""
+    """The serving page tree's area under ROC per web site.
+
+    The pages are counted by site and score first, so even the largest site has at most one row per leaf.
+    """
     scored = score(page_examples(spark, data_dir), serving_page_tree(spark, data_dir))
     by_host = scored.withColumns({"host": url_host(F.col("url")), "value": F.col("raw_pos")})
-    return area_under_roc(label_counts(by_host, PAGES.label, ["host", "value"]), ["host"], FEW_VALUES)
+    return area_under_roc(Histogram(label_counts(by_host, PAGES.label, ["host", "value"])), ["host"])
 
 
 def page_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

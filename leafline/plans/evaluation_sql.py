@@ -16,6 +16,7 @@ from leafline.plans.common_sql import (
     in_service,
     mid_rank_auc,
     page_leaves,
+    page_paths,
 )
 
 _SCORED_HOURS = f"(FROM {DEMAND_EXAMPLES} JOIN {hour_leaves('hourly_demand', 'instant')} USING (instant))"
@@ -62,6 +63,13 @@ DEMAND_ERRORS_BY_CITY_AND_HOUR = f"""
 
 PAGE_CONFUSION = f"SELECT tree_name, {CONFUSION} FROM {_SCORED_PAGES} GROUP BY tree_name"
 
+PAGE_CONFUSION_BY_DEPTH = f"""
+    SELECT tree_name, max_depth::INT AS max_depth, {CONFUSION}
+    FROM (SELECT *, unnest(generate_series(depth, if(feature IS NULL, 10, depth))) AS max_depth,
+                 (n_pos > n_neg)::DOUBLE AS prediction
+          FROM {page_paths("web_pages", "urlid")})
+    JOIN {PAGE_EXAMPLES} USING (urlid) GROUP BY tree_name, max_depth"""
+
 PAGE_SCORE_AUCS = f"""
     WITH scored AS {_SCORED_PAGES}
     SELECT tree_name, r.n_positive, r.n_negative, r.auc AS auc_raw, p.auc AS auc_probability

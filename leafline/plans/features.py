@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.datasets import DEMAND, PAGE_CATEGORY, PAGES
-from leafline.functions.values import finite_or_null, finite_sql
+from leafline.functions.values import finite_or_null_sql, finite_sql
 from leafline.jobs.presets import HOUR_AS_CODE, HOUR_AS_NUMBER
 from leafline.operators.encoding import CategoryIndex, CodeNumbering, labeled_points
 from leafline.operators.holdout import split_by_key
@@ -60,7 +60,8 @@ def page_feed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_one_hot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season, weekday and weather as one-hot vectors, with a slot for every finite value, ascending."""
-    hours = read_table(spark, data_dir, "hourly_demand").select("instant", *map(finite_or_null, ONE_HOT_DEMAND_COLUMNS))
+    codes = map(finite_or_null_sql, ONE_HOT_DEMAND_COLUMNS)
+    hours = read_table(spark, data_dir, "hourly_demand").selectExpr("instant", *codes)
     indexes = run_together(spark, [partial(CategoryIndex.by_value, hours, name) for name in ONE_HOT_DEMAND_COLUMNS])
     for index in indexes:
         hours = index.with_one_hot(hours, f"{index.column}_vector")
@@ -73,7 +74,7 @@ def demand_category_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         "column_name AS feature",
         "n_distinct",
         *(f"n_distinct <= {limit} AS categorical_at_{limit}" for limit in (HOUR_AS_CODE, HOUR_AS_NUMBER)),
-        "concat(filter(`values`, v -> v = 0), filter(`values`, v -> v != 0)) AS indexed_values",
+        "concat(filter(ascending, v -> v = 0), filter(ascending, v -> v != 0)) AS indexed_values",
     )
 
 
@@ -81,7 +82,8 @@ def demand_indexed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand vectors of both sides, with the features of at most 24 training values as category numbers."""
     holdout = split_by_key(demand_examples(spark, data_dir), "instant")
     numbering = CodeNumbering.learn(holdout.train, DEMAND.numeric, HOUR_AS_CODE)
-    return holdout.rows.withColumn("features", numbering.vector()).selectExpr("instant", "side", "cnt AS label", "features")
+    indexed = holdout.rows.withColumn("features", numbering.vector())
+    return indexed.selectExpr("instant", "side", "cnt AS label", "features")
 
 
 def hour_feed_indexed_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +91,6 @@ def hour_feed_indexed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     numbering = CodeNumbering.learn(demand_examples(spark, data_dir), DEMAND.numeric, HOUR_AS_NUMBER)
     complete = read_table(spark, data_dir, "hour_feed").where(DEMAND.has_features())
     messages = complete.select("message_id", "instant", *DEMAND.numeric).dropDuplicates(["message_id"])
-    return messages.select("message_id", "instant", numbering.vector().alias("features"), numbering.n_unseen().alias("n_unseen"))
+    return messages.select(
+        "message_id", "instant", numbering.vector().alias("features"), numbering.n_unseen().alias("n_unseen")
+    )

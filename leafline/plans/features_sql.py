@@ -15,7 +15,7 @@ def _categories(rows: str) -> str:
 
 _SIZE = "(SELECT count(*) FROM categories)::INT"
 _NUMBERED = "(SELECT coalesce(list(x ORDER BY x != 0, x), []) FROM (SELECT DISTINCT {name} AS x FROM learned))"
-_KNOWN_VALUES = "SELECT " + each(_NUMBERED + " AS known_{name}", DEMAND.numeric)
+_KNOWN_VALUES = each(_NUMBERED + " AS known_{name}", DEMAND.numeric)
 
 
 def _indexed_vector(limit: int) -> str:
@@ -60,13 +60,13 @@ CODED_FEATURES = f"""
 
 INDEXED_DEMAND_VECTORS = f"""
     WITH sides AS (SELECT *, {side("instant")} AS side FROM {DEMAND_EXAMPLES}),
-    learned AS (FROM sides WHERE side = 'train'), known AS ({_KNOWN_VALUES})
+    learned AS (FROM sides WHERE side = 'train')
     SELECT instant, side, cnt AS label, {_indexed_vector(24)} AS features
-    FROM (SELECT *, unnest((SELECT known FROM known)) FROM sides)"""
+    FROM (SELECT *, {_KNOWN_VALUES} FROM sides)"""
 
 _IS_UNSEEN = "(len(known_{name}) <= 20 AND NOT list_contains(known_{name}, {name}))::INT"
 INDEXED_FEED_VECTORS = f"""
-    WITH learned AS {DEMAND_EXAMPLES}, known AS ({_KNOWN_VALUES})
+    WITH learned AS {DEMAND_EXAMPLES}
     SELECT DISTINCT message_id, instant, {_indexed_vector(20)} AS features,
            {each(_IS_UNSEEN, DEMAND.numeric, " + ")} AS n_unseen
-    FROM (SELECT *, unnest((SELECT known FROM known)) FROM hour_feed WHERE {HOUR_IS_COMPLETE})"""
+    FROM (SELECT *, {_KNOWN_VALUES} FROM hour_feed WHERE {HOUR_IS_COMPLETE})"""

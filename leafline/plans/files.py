@@ -4,50 +4,76 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.datasets import DEMAND, DEMAND_FILES, PAGE_FILES, PAGES
+from leafline.parallel import run_together
 from leafline.sinks.record_store import RecordStore
 from leafline.sources.audit import check_headers, quoting_differences
 from leafline.sources.layout import Layout, Quoting
 from leafline.sources.lines import LINE_KEY, read_lines
-from leafline.sources.records import Binding, check_records, drop_header_copies, read_fields, split_lines
-from leafline.sources.tables import table_path
+from leafline.sources.records import (
+    Binding,
+    check_records,
+    drop_header_copies,
+    header_positions,
+    read_fields,
+    split_lines,
+)
+from leafline.sources.tables import lines_path
 from leafline.storage import new_folder
 
 
+class Delivery(NamedTuple):
+    """One kind of delivered file: its name in a data folder, its layout, and the columns that a model needs."""
+
+    name: str
+    layout: Layout
+    needed: tuple[str, ...]
+
+
+HOUR_DELIVERY = Delivery("hour_lines", DEMAND_FILES, (DEMAND.label, *DEMAND.features))
+PAGE_DELIVERY = Delivery("page_lines", PAGE_FILES, ("url", *PAGES.columns))
+
+
 def hour_lines_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand lines cut at each comma, without the copies of the first header. Nothing is trimmed or cast."""
-    return _cells(_hour_lines(spark, data_dir), DEMAND_FILES)
+    return _cells(_lines(spark, data_dir, HOUR_DELIVERY), DEMAND_FILES)
 
 
 def page_lines_unquote_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page lines with all quotes deleted and cut at each tab, without the copies of the first header."""
-    return _cells(_page_lines(spark, data_dir), replace(PAGE_FILES, quoting=Quoting.STRIP))
+    return _cells(_lines(spark, data_dir, PAGE_DELIVERY), replace(PAGE_FILES, quoting=Quoting.STRIP))
 
 
 def hour_csv_cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rental count and the 11 features, found by each file's header; null where one is not a number."""
-    fields = read_fields(_hour_lines(spark, data_dir), DEMAND_FILES, Binding.HEADER, [DEMAND.label, *DEMAND.features])
-    return fields.where("reason IS NULL").drop("reason")
+    """The rental count and the 11 features, found by each file's header; null where one is not a number.
+
+    A file that lacks one of these columns gives no rows. It is logged, and ``files_lacking_columns`` lists it.
+    """
+    return _by_header(spark, data_dir, HOUR_DELIVERY)
 
 
 def page_tsv_cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Address, category, measures and label, found by each file's header; null where a number is none."""
-    fields = read_fields(_page_lines(spark, data_dir), PAGE_FILES, Binding.HEADER, ["url", *PAGES.columns])
-    return fields.where("reason IS NULL").drop("reason")
+    """Address, category, measures and label, found by each file's header; null where a number is none.
+
+    A file that lacks one of these columns gives no rows. It is logged, and ``files_lacking_columns`` lists it.
+    """
+    return _by_header(spark, data_dir, PAGE_DELIVERY)
 
 
 def hour_csv_typed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the demand files under the declared schema, quarantine what does not fit, and return the table."""
-    return _load(_hour_lines(spark, data_dir), DEMAND_FILES, output_dir).records()
+    return _load(spark, data_dir, HOUR_DELIVERY, output_dir).records()
 
 
 def page_tsv_typed_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the page files under the declared schema, quarantine what does not fit, and return the table."""
-    return _load(_page_lines(spark, data_dir), PAGE_FILES, output_dir).records()
+    return _load(spark, data_dir, PAGE_DELIVERY, output_dir).records()
 
 
 def page_files_resumable_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -55,49 +81,62 @@ def page_files_resumable_load(spark: SparkSession, data_dir: str, output_dir: st
 
     Run it with the same ``output_dir`` after each delivery, or after a run was stopped.
     """
-    store = _load(_page_lines(spark, data_dir), PAGE_FILES, output_dir)
-    return store.account(F.expr("count_if(label = 1) AS n_positive"))
+    return _load(spark, data_dir, PAGE_DELIVERY, output_dir).account(F.expr("count_if(label = 1) AS n_positive"))
 
 
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's header matches the declared schema, which binding by position takes for granted."""
-    return _of_both_tables(spark, data_dir, check_headers)
+    return _of_both_kinds(spark, data_dir, lambda lines, delivery: check_headers(lines, delivery.layout))
+
+
+def files_lacking_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each needed column that a file's header does not name, for which a read by headers loses the whole file."""
+
+    def lacking(lines: DataFrame, delivery: Delivery) -> DataFrame:
+        headers = header_positions(lines, delivery.layout, delivery.needed)
+        return headers.selectExpr("file_id", "explode(lacking) AS column_name")
+
+    return _of_both_kinds(spark, data_dir, lacking)
 
 
 def rejected_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that a typed load would quarantine, with the reason and the field at fault."""
 
-    def rejected(lines: DataFrame, layout: Layout) -> DataFrame:
-        return check_records(lines, layout).where("reason IS NOT NULL").select(*LINE_KEY, "reason", "field_name", "field_text")
+    def rejected(lines: DataFrame, delivery: Delivery) -> DataFrame:
+        failing = check_records(lines, delivery.layout).where("reason IS NOT NULL")
+        return failing.select(*LINE_KEY, "reason", "field_name", "field_text")
 
-    return _of_both_tables(spark, data_dir, rejected)
+    return _of_both_kinds(spark, data_dir, rejected)
 
 
 def page_parser_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page lines on which deleting quotes and honouring them would feed a model different records."""
-    return quoting_differences(_page_lines(spark, data_dir), PAGE_FILES, ignored=["boilerplate"])
+    return quoting_differences(_lines(spark, data_dir, PAGE_DELIVERY), PAGE_FILES, ignored=["boilerplate"])
 
 
-def _hour_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, table_path(data_dir, "hour_lines"))
+def _lines(spark: SparkSession, data_dir: str, delivery: Delivery) -> DataFrame:
+    return read_lines(spark, lines_path(spark, data_dir, delivery.name))
 
 
-def _page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_lines(spark, table_path(data_dir, "page_lines"))
+def _cells(lines: DataFrame, layout: Layout) -> DataFrame:
+    split = split_lines(drop_header_copies(lines), layout, "cells")
+    return split.selectExpr(*LINE_KEY, "size(cells) AS n_cells", "cells")
 
 
-def _cells(lines: DataFrame, layout: Layout) -> DataFrame:
-    return split_lines(drop_header_copies(lines), layout).selectExpr(*LINE_KEY, "size(cells) AS n_cells", "cells")
+def _by_header(spark: SparkSession, data_dir: str, delivery: Delivery) -> DataFrame:
+    fields = read_fields(_lines(spark, data_dir, delivery), delivery.layout, Binding.HEADER, delivery.needed)
+    return fields.where("reason IS NULL").drop("reason")
 
 
-def _load(lines: DataFrame, layout: Layout, output_dir: str | None) -> RecordStore:
-    spark = lines.sparkSession
-    store = RecordStore(spark, output_dir or new_folder(spark, "records"), layout)
-    store.load_new_files(lines)
+def _load(spark: SparkSession, data_dir: str, delivery: Delivery, output_dir: str | None) -> RecordStore:
+    store = RecordStore(spark, output_dir or new_folder(spark, "records"), delivery.layout)
+    store.load_new_files(lines_path(spark, data_dir, delivery.name))
     return store
 
 
-def _of_both_tables(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
-    hours = check(_hour_lines(spark, data_dir), DEMAND_FILES).selectExpr("'hour_lines' AS table_name", "*")
-    pages = check(_page_lines(spark, data_dir), PAGE_FILES).selectExpr("'page_lines' AS table_name", "*")
+def _of_both_kinds(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, Delivery], DataFrame]) -> DataFrame:
+    def checked(delivery: Delivery) -> DataFrame:
+        return check(_lines(spark, data_dir, delivery), delivery).selectExpr(f"'{delivery.name}' AS table_name", "*")
+
+    hours, pages = run_together(spark, [partial(checked, HOUR_DELIVERY), partial(checked, PAGE_DELIVERY)])
     return hours.unionByName(pages)

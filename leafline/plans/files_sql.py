@@ -54,6 +54,13 @@ def _by_header(table: str, cells: str, fields: Sequence[str]) -> str:
         WHERE line_no > 1 AND len(cells) = len(header) AND list_has_all(header, {_names(fields)})"""
 
 
+def _lacking(table: str, cells: str, fields: Sequence[str]) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, file_id,
+               unnest([name FOR name IN {_names(fields)} IF list_contains(header, name) IS NOT TRUE]) AS column_name
+        FROM (SELECT file_id, [lower(cell) FOR cell IN {cells}] AS header FROM {table} WHERE line_no = 1)"""
+
+
 def _checked(table: str, cells: str, fields: Sequence[str]) -> str:
     """The lines after line 1 with their typed fields, their ``reason``, and the position of the ``fault``."""
     (id_no,) = (no for no, name in enumerate(fields, start=1) if name in _ID_FIELDS)
@@ -103,6 +110,10 @@ UNQUOTED_PAGE_CELLS = _without_header_copies("page_lines", _STRIPPED_CELLS)
 HOURS_BY_HEADER = _by_header("hour_lines", _COMMA_CELLS, [DEMAND.label, *DEMAND.numeric])
 PAGES_BY_HEADER = _by_header("page_lines", _QUOTED_CELLS, ["url", *PAGES.columns])
 
+LACKING_COLUMNS = f"""
+    {_lacking("hour_lines", _COMMA_CELLS, DEMAND.columns)}
+    UNION ALL {_lacking("page_lines", _QUOTED_CELLS, ["url", *PAGES.columns])}"""
+
 TYPED_HOURS = f"SELECT * EXCLUDE (cells, reason, fault) FROM {CHECKED_HOUR_LINES} WHERE reason IS NULL"
 TYPED_PAGES = f"SELECT * EXCLUDE (cells, reason, fault) FROM {CHECKED_PAGE_LINES} WHERE reason IS NULL"
 

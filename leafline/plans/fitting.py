@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leafline.datasets import DEMAND, PAGES
 from leafline.feeds import current_page_examples
 from leafline.jobs.presets import CODED_DEMAND_TREE, DEMAND_TREE, ENTROPY_PAGE_TREE, GINI_PAGE_TREE, HOUR_AS_CODE
-from leafline.operators.holdout import split_by_key
+from leafline.operators.holdout import Holdout, split_by_key
 from leafline.operators.metrics import confusion
 from leafline.parallel import run_together
 from leafline.plans.in_service import serving_page_tree
@@ -19,8 +19,8 @@ from leafline.storage import new_folder, stage, write_table
 from leafline.trees.exact import grow_exact_tree
 from leafline.trees.model import save_and_verify
 from leafline.trees.scoring import score, score_each, with_tree_name
-from leafline.trees.settings import TreeSettings
-from leafline.trees.split_search import CLASS_TOLERANCE, Impurity, best_thresholds, best_value_sets
+from leafline.trees.settings import Impurity, TreeSettings
+from leafline.trees.split_search import CLASS_TOLERANCE, best_thresholds, best_value_sets
 from leafline.trees.training import fit_tree
 
 log = logging.getLogger(__name__)
@@ -57,8 +57,8 @@ def demand_exact_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_exact_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the depth-10 gini tree over the categories and 14 exact bins, the same on any cluster."""
-    settings = GINI_PAGE_TREE
-    tree = grow_exact_tree(page_examples(spark, data_dir), PAGES, settings.impurity, settings.max_depth, settings.max_bins)
+    examples, settings = page_examples(spark, data_dir), GINI_PAGE_TREE
+    tree = grow_exact_tree(examples, PAGES, settings.impurity, settings.max_depth, settings.max_bins)
     return tree.to_table(spark).drop("left_values")
 
 
@@ -76,7 +76,8 @@ def demand_best_category_splits(spark: SparkSession, data_dir: str) -> DataFrame
 
 def page_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page measure the threshold that best separates the labels, under gini and under entropy."""
-    best = best_thresholds(page_examples(spark, data_dir), PAGES.numeric, PAGES.label, [Impurity.GINI, Impurity.ENTROPY])
+    impurities = [Impurity.GINI, Impurity.ENTROPY]
+    best = best_thresholds(page_examples(spark, data_dir), PAGES.numeric, PAGES.label, impurities)
     return best.selectExpr(
         "impurity",
         "feature AS measure",
@@ -95,13 +96,14 @@ def page_retrain_with_verdicts(spark: SparkSession, data_dir: str, output_dir: s
     Writes the new ``model``, and a ``comparison`` of both trees on the same test pages, which is also logged.
     """
     folder = output_dir or new_folder(spark, "page-refit")
-    examples = current_page_examples(*(read_table(spark, data_dir, n) for n in ("web_pages", "page_feed", "page_verdicts")))
-    holdout = split_by_key(stage(examples), "urlid")
+    tables = [read_table(spark, data_dir, name) for name in ("web_pages", "page_feed", "page_verdicts")]
+    holdout = Holdout(stage(split_by_key(current_page_examples(*tables), "urlid").rows))
     model = fit_tree(holdout.train, PAGES, GINI_PAGE_TREE)
     model.save(spark, f"{folder}/model")
 
     trees = {"old": serving_page_tree(spark, data_dir), "new": model.tree}
-    comparison = with_tree_name(confusion(score_each(holdout.test, list(trees.values())), PAGES.label, ["tree_no"]), trees)
+    tested = score_each(holdout.test, list(trees.values()))
+    comparison = with_tree_name(confusion(tested, PAGES.label, ["tree_no"]), trees)
     for row in write_table(comparison, f"{folder}/comparison").collect():
         log.info("test AUC of the %s page tree: %s", row.tree_name, row.auc)
 

@@ -100,7 +100,8 @@ def _page_level(depth: int) -> str:
             SELECT node_no, 'alchemy_category', 0, NULL, alchemy_category, count(*), sum(label)
             FROM rows_{depth} GROUP BY ALL),
         gains_{depth} AS (
-            SELECT *, n - n_right AS n_left, pos - pos_right AS pos_left, 1e-12 AS tolerance, {_class_gain("gini")} AS gain
+            SELECT *, n - n_right AS n_left, pos - pos_right AS pos_left,
+                   1e-12 AS tolerance, {_class_gain("gini")} AS gain
             FROM rights_{depth}
             JOIN (SELECT node_no, count(*) AS n, sum(label) AS pos FROM rows_{depth} GROUP BY ALL) USING (node_no)
             WHERE n_right < n),
@@ -108,8 +109,8 @@ def _page_level(depth: int) -> str:
             SELECT node_no, feature, position, threshold, category
             FROM {_winners(f"gains_{depth}", "node_no", "position, category, threshold")} WHERE best > tolerance),
         rows_{depth + 1} AS MATERIALIZED (
-            SELECT 2 * node_no + coalesce(alchemy_category = category, [{MEASURES}][position] > threshold)::INT AS node_no,
-                   label, alchemy_category, {MEASURES}
+            SELECT 2 * node_no + coalesce(alchemy_category = category, [{MEASURES}][position] > threshold)::INT
+                       AS node_no, label, alchemy_category, {MEASURES}
             FROM rows_{depth} JOIN splits_{depth} USING (node_no))"""
 
 

@@ -12,16 +12,20 @@ IN_SERVICE = "current"
 
 
 def demand_trees(spark: SparkSession, data_dir: str) -> dict[str, Tree]:
+    """Every stored demand tree, by name."""
     return read_trees(read_table(spark, data_dir, "demand_trees"), DEMAND)
 
 
 def page_trees(spark: SparkSession, data_dir: str) -> dict[str, Tree]:
+    """Every stored page tree, by name."""
     return read_trees(read_table(spark, data_dir, "page_trees"), PAGES)
 
 
 def serving_demand_tree(spark: SparkSession, data_dir: str) -> Tree:
+    """The demand tree that scoring jobs use."""
     return demand_trees(spark, data_dir)[IN_SERVICE]
 
 
 def serving_page_tree(spark: SparkSession, data_dir: str) -> Tree:
+    """The page tree that scoring jobs use."""
     return page_trees(spark, data_dir)[IN_SERVICE]

@@ -9,6 +9,7 @@ from leafline.datasets import DEMAND, PAGES
 from leafline.feeds import FETCH_ORDER, latest_fetches, latest_verdicts
 from leafline.functions.text import named_values_line, url_line, url_prefix
 from leafline.jobs.run import REPORTED_RECORDS
+from leafline.operators.by_key import lowest_keys
 from leafline.plans.in_service import serving_demand_tree, serving_page_tree
 from leafline.sources.tables import demand_examples, read_table
 from leafline.storage import new_folder, write_table
@@ -31,16 +32,19 @@ def page_batch_score(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def demand_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten complete hours as readable lines of named features, actual count and prediction."""
-    scored = score(_lowest_keys(demand_examples(spark, data_dir), "instant"), serving_demand_tree(spark, data_dir))
-    return scored.select("instant", "prediction", named_values_line([*DEMAND.columns, "prediction"]).alias("report_line"))
+    first = lowest_keys(demand_examples(spark, data_dir), "instant", REPORTED_RECORDS)
+    line = named_values_line([*DEMAND.columns, "prediction"])
+    return score(first, serving_demand_tree(spark, data_dir)).select("instant", "prediction", line.alias("report_line"))
 
 
 def page_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten pages that can be classified, as readable lines with the start of each address."""
     complete = read_table(spark, data_dir, "web_pages").where(PAGES.has_features())
-    scored = score(_lowest_keys(complete, "urlid"), serving_page_tree(spark, data_dir))
+    scored = score(lowest_keys(complete, "urlid", REPORTED_RECORDS), serving_page_tree(spark, data_dir))
     url, prediction = F.col("url"), F.col("prediction")
-    return scored.select("urlid", url_prefix(url).alias("url_prefix"), prediction, url_line(url, prediction).alias("report_line"))
+    return scored.select(
+        "urlid", url_prefix(url).alias("url_prefix"), prediction, url_line(url, prediction).alias("report_line")
+    )
 
 
 def page_prediction_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +55,3 @@ def page_prediction_label_pairs(spark: SparkSession, data_dir: str) -> DataFrame
     return predictions.join(verdicts, "urlid", "full").selectExpr(
         "urlid", "fetch_id", "verdict_id", "prediction", "label", "prediction = label AS correct"
     )
-
-
-def _lowest_keys(rows: DataFrame, key: str) -> DataFrame:
-    """One row for each of the lowest distinct keys. Every task passes on only its own lowest, so nothing large is shuffled."""
-    keys = rows.select(key, F.spark_partition_id().alias("task"))
-    local = keys.selectExpr(key, f"dense_rank() OVER (PARTITION BY task ORDER BY {key}) AS place")
-    lowest = local.where(f"place <= {REPORTED_RECORDS}").select(key).distinct().orderBy(key).take(REPORTED_RECORDS)
-    return rows.where(F.col(key).isin([row[0] for row in lowest])).dropDuplicates([key])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leafline.datasets import DEMAND_FILES
 from leafline.plans.in_service import serving_demand_tree, serving_page_tree
 from leafline.sources.lines import stream_lines
-from leafline.sources.tables import read_table, stream_table, table_path
+from leafline.sources.tables import lines_path, read_table, stream_table
 from leafline.storage import new_folder
 from leafline.streaming.daily_errors import DailyErrors
 from leafline.streaming.ingest import FileIngest
@@ -24,7 +24,7 @@ from leafline.streaming.weekly_quality import WeeklyQuality
 def stream_hour_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load arriving demand files, and give each file's loaded and quarantined lines and its total rentals."""
     job = FileIngest(spark, output_dir or new_folder(spark, "hour-ingest"), DEMAND_FILES)
-    job.start(stream_lines(spark, table_path(data_dir, "hour_lines"))).awaitTermination()
+    job.start(stream_lines(spark, lines_path(spark, data_dir, "hour_lines"))).awaitTermination()
     return job.tables.account(F.expr("coalesce(sum(cnt), 0D) AS total_cnt")).where("n_loaded + n_rejected > 0")
 
 

@@ -39,9 +39,15 @@ def demand_random_split(spark: SparkSession, data_dir: str, output_dir: str | No
     return holdout.rows.select("instant", "cnt", "side")
 
 
-def page_key_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's side in a 70/30 split that depends on nothing but its ``urlid``."""
-    return split_by_key(read_table(spark, data_dir, "web_pages"), "urlid").rows.select("urlid", "url", "side")
+def page_key_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every page's side in a 70/30 split that depends on nothing but its ``urlid``.
+
+    Such sides are the same whenever they are read, so they are written, with all columns, only on request.
+    """
+    holdout = split_by_key(read_table(spark, data_dir, "web_pages"), "urlid")
+    if output_dir:
+        holdout = holdout.write(output_dir)
+    return holdout.rows.select("urlid", "url", "side")
 
 
 def training_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +62,8 @@ def training_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each page column has, to tell keys, categories and measures apart."""
     pages = read_table(spark, data_dir, "web_pages").drop("boilerplate")
-    return distinct_estimates(pages, pages.columns).selectExpr("*", f"distinct_estimate <= {HOUR_AS_CODE} AS looks_categorical")
+    estimates = distinct_estimates(pages, pages.columns)
+    return estimates.selectExpr("*", f"distinct_estimate <= {HOUR_AS_CODE} AS looks_categorical")
 
 
 def page_bin_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

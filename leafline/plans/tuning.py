@@ -19,9 +19,8 @@ from leafline.operators.reshape import small_frame
 from leafline.sources.tables import demand_examples, page_examples
 from leafline.storage import new_folder, stage
 from leafline.trees.scoring import AUC_SCORES, score_each, with_tree_name
-from leafline.trees.settings import TreeSettings
-from leafline.trees.split_search import Impurity
-from leafline.trees.validation import Trial, backtest, best_trial, fit_grid, out_of_fold, try_settings
+from leafline.trees.settings import Impurity, TreeSettings
+from leafline.trees.validation import Trial, backtest, best_trial, fit_each, out_of_fold, try_settings
 
 # Where two settings do equally well, the earlier one in its grid is chosen.
 DEMAND_GRID = [TreeSettings(Impurity.VARIANCE, depth, bins) for depth in (5, 10, 15) for bins in (14, 100)]
@@ -41,7 +40,8 @@ def demand_parameter_search(spark: SparkSession, data_dir: str, output_dir: str
     return _as_table(
         spark,
         trials,
-        "max_depth int, max_bins int, n_train bigint, n_test bigint, train_rmse double, test_rmse double, is_best boolean",
+        """max_depth int, max_bins int, n_train bigint, n_test bigint,
+           train_rmse double, test_rmse double, is_best boolean""",
     )
 
 
@@ -70,7 +70,7 @@ def demand_style_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_style_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entropy and the gini page tree leaf by leaf on one split, with all three kinds of test AUC."""
     holdout = _page_holdout(spark, data_dir)
-    models = fit_grid(holdout.train, PAGES, [ENTROPY_PAGE_TREE, GINI_PAGE_TREE])
+    models = fit_each(holdout.train, PAGES, [ENTROPY_PAGE_TREE, GINI_PAGE_TREE])
     trees = {model.settings.impurity.value: model.tree for model in models}
 
     counts = {
@@ -84,7 +84,8 @@ def page_style_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("tree_no", "leaf_no", *AUC_SCORES.values())
         .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
     )
-    areas = areas_under_roc(leaves.withColumnsRenamed({"test_neg": "n_neg", "test_pos": "n_pos"}), ["tree_no"], AUC_SCORES)
+    tested = leaves.withColumnsRenamed({"test_neg": "n_neg", "test_pos": "n_pos"})
+    areas = areas_under_roc(tested, ["tree_no"], AUC_SCORES)
     described = with_tree_name(leaves.join(areas, "tree_no"), trees, "impurity")
     return described.selectExpr("impurity", "leaf_no AS leaf", *counts, *AUC_SCORES)
 
@@ -121,8 +122,11 @@ def _save_best(spark: SparkSession, trials: Sequence[Trial], output_dir: str | N
 def _as_table(spark: SparkSession, trials: Sequence[Trial], schema: str) -> DataFrame:
     """One row per trial, with those of its settings and scores that ``schema`` names."""
     best, names = best_trial(trials), StructType.fromDDL(schema).names
-    facts = [
-        asdict(trial.model.settings) | trial.scores | {"n_categorical": len(trial.model.codes), "is_best": trial is best}
-        for trial in trials
-    ]
-    return small_frame(spark, ([known[name] for name in names] for known in facts), schema)
+
+    def facts(trial: Trial) -> list[object]:
+        model = trial.model
+        of_fit = {"n_train": model.tree.n_rows, "n_categorical": len(model.codes), "is_best": trial is best}
+        known = asdict(model.settings) | trial.scores._asdict() | of_fit
+        return [known[name] for name in names]
+
+    return small_frame(spark, map(facts, trials), schema)

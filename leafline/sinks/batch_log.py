@@ -15,22 +15,26 @@ COMMIT_MARKER = "_COMMITTED"
 
 
 class BatchLog:
-    """Each attempt at a batch gets a folder of its own, and a marker file in it commits the batch.
+    """Each attempt at a batch gets a folder ``<number>.<name>.<attempt>``, and a marker file in it commits it.
 
     What a stopped attempt leaves behind has no marker and is never read, so a retry needs neither
     to delete nor to rename anything, which also makes it safe on object stores. A log takes one
-    writer at a time.
+    writer at a time, and any number of readers.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._seen: dict[str, str] = {}
 
     def batches(self) -> dict[str, str]:
         """The folders of the committed batches by name, oldest first."""
-        markers = storage.glob(self.spark, f"{self.path}/*/{COMMIT_MARKER}")
-        folders = [marker.rpartition("/")[0] for marker in markers]
-        return {folder.rsplit(".", 2)[1]: folder for folder in folders}
+        # A commit is final, so after the first call only the next numbers have to be looked for.
+        found = dict(self._seen) or self._committed("*")
+        while newer := self._committed(_prefix(len(found))):
+            found |= newer
+        self._seen = found
+        return dict(found)
 
     def parts(self, part: str) -> list[str]:
         """The path of ``part`` within each committed batch, oldest first."""
@@ -44,9 +48,20 @@ class BatchLog:
         """Give a new folder to write into, and commit it as batch ``name`` if the block succeeds."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
             raise ValueError(f"a batch name takes letters, digits, '_' and '-' only: {name!r}")
-        committed = self.batches()
-        if name in committed:
+        before = self.batches()
+        if name in before:
             raise ValueError(f"batch {name!r} is already in {self.path}")
-        folder = f"{self.path}/{len(committed):010d}.{name}.{uuid.uuid4().hex}"
+        folder = f"{self.path}/{_prefix(len(before))}.{name}.{uuid.uuid4().hex}"
         yield folder
+        if self.batches() != before:
+            raise RuntimeError(f"another writer has committed to {self.path} while batch {name!r} was written")
         storage.write_text(self.spark, f"{folder}/{COMMIT_MARKER}", "")
+
+    def _committed(self, prefix: str) -> dict[str, str]:
+        markers = storage.glob(self.spark, f"{self.path}/{prefix}.*/{COMMIT_MARKER}")
+        folders = [marker.rpartition("/")[0] for marker in markers]
+        return {folder.rsplit(".", 2)[1]: folder for folder in folders}
+
+
+def _prefix(number: int) -> str:
+    return f"{number:010d}"

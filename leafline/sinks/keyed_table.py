@@ -6,11 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.operators.latest import latest
+from leafline.operators.by_key import latest
 from leafline.sinks.batch_log import BatchLog
-from leafline.storage import read_folders
+from leafline.storage import read_folders, size_of
 
 SNAPSHOT_PREFIX = "snapshot-"
+# After every so many batches of changes, they are folded into a new snapshot if they have reached this
+# share of its size. A row is thus rewritten only a few times, however large the table grows.
+COMPACTION_INTERVAL = 16
+COMPACTION_SHARE = 0.25
 
 
 class KeyedTable:
@@ -30,40 +34,39 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> None:
         """Write the first snapshot. Does nothing if the table already exists."""
         if not self.log.batches():
-            self._write(f"{SNAPSHOT_PREFIX}0", latest(rows, self.key, self.order))
+            self._write(f"{SNAPSHOT_PREFIX}0", self._latest(rows))
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert new keys and replace older versions. Does nothing if batch ``name`` is already in."""
+        self.upsert_unique(name, self._latest(rows))
+
+    def upsert_unique(self, name: str, rows: DataFrame) -> None:
+        """``upsert`` without its shuffle, for rows in which no key occurs twice."""
         if name.startswith(SNAPSHOT_PREFIX):
             raise ValueError(f"names that start with {SNAPSHOT_PREFIX!r} are kept for snapshots")
         if name not in self.log:
-            self._write(name, latest(rows, self.key, self.order))
+            self._write(name, rows)
+            if self._compaction_is_due():
+                self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot. The folders before it are not read any more."""
+        """Fold the changes into a new snapshot, after which ``read`` needs none of the earlier folders."""
         self._write(f"{SNAPSHOT_PREFIX}{len(self.log.batches())}", self.read())
 
     def read(self) -> DataFrame:
         """The current row of every key. A filter on key columns reaches the scans."""
-        snapshot_folders: list[str] = []
-        change_folders: list[str] = []
-        for name, folder in self.log.batches().items():
-            if name.startswith(SNAPSHOT_PREFIX):
-                snapshot_folders, change_folders = [folder], []
-            else:
-                change_folders.append(folder)
-
+        snapshot_folders, change_folders = self._current_folders()
         if len(snapshot_folders + change_folders) <= 1:
             return self._read(snapshot_folders + change_folders)
         changes = self._read(change_folders)
         if not snapshot_folders:
-            return latest(changes, self.key, self.order)
+            return self._latest(changes)
 
         # Only changed keys are merged; while they are few, Spark does not shuffle the snapshot.
         snapshot, changed_keys = self._read(snapshot_folders), changes.select(*self.key)
         contested = changes.unionByName(snapshot.join(changed_keys, self.key, "left_semi"))
         untouched = snapshot.join(changed_keys, self.key, "left_anti")
-        return latest(contested, self.key, self.order).unionByName(untouched)
+        return self._latest(contested).unionByName(untouched)
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows that one upsert brought, whether or not they are still current."""
@@ -75,6 +78,29 @@ class KeyedTable:
         later = list(batches)[0 if after is None else list(batches).index(after) + 1 :]
         return self._read([batches[name] for name in later if not name.startswith(SNAPSHOT_PREFIX)])
 
+    def _current_folders(self) -> tuple[list[str], list[str]]:
+        """The last snapshot if there is one, and the changes after it."""
+        snapshot: list[str] = []
+        changes: list[str] = []
+        for name, folder in self.log.batches().items():
+            if name.startswith(SNAPSHOT_PREFIX):
+                snapshot, changes = [folder], []
+            else:
+                changes.append(folder)
+        return snapshot, changes
+
+    def _compaction_is_due(self) -> bool:
+        snapshot, changes = self._current_folders()
+        if len(changes) % COMPACTION_INTERVAL:
+            return False
+        return self._size(changes) >= COMPACTION_SHARE * self._size(snapshot)
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(size_of(self.spark, folder) for folder in folders)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, self.order)
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, folders, self.schema)
 

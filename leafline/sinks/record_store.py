@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafline import storage
-from leafline.operators.lookup import SizedTable, lookup
+from leafline.parallel import run_together
 from leafline.sinks.batch_log import BatchLog
 from leafline.sources.layout import Layout
+from leafline.sources.lines import read_lines, read_new_lines
 from leafline.sources.records import check_records
 
 QUARANTINE_FIELDS = ("line_text", "reason", "field_name", "field_text")
@@ -27,12 +28,10 @@ class RecordStore:
         self.log = BatchLog(spark, path)
         self.layout = layout
 
-    def load_new_files(self, lines: DataFrame) -> None:
-        """Load the files that are not done yet. A file counts as delivered once any line of it is."""
+    def load_new_files(self, path: str) -> None:
+        """Load the files at ``path`` that are not done yet. A file must be complete when it appears there."""
         n_runs = len(self.log.batches())
-        if n_runs:
-            done = SizedTable.of(self.files().withColumn("_is_done", F.lit(True)))
-            lines = storage.stage(lookup(lines, done, ["file_id"]).where("_is_done IS NULL").drop("_is_done"))
+        lines = read_new_lines(self.spark, path, self.files()) if n_runs else read_lines(self.spark, path)
         if not lines.isEmpty():
             self.append(f"run-{n_runs}", lines)
 
@@ -43,8 +42,13 @@ class RecordStore:
             {"outcome": outcome, "line_text": F.expr("if(reason IS NULL, NULL, line_text)")}
         )
         with self.log.writing(name) as folder:
-            checked.write.partitionBy("outcome").parquet(f"{folder}/lines")
-            lines.select("file_id").distinct().write.parquet(f"{folder}/files")
+            run_together(
+                self.spark,
+                [
+                    lambda: checked.write.partitionBy("outcome").parquet(f"{folder}/lines"),
+                    lambda: lines.select("file_id").distinct().write.parquet(f"{folder}/files"),
+                ],
+            )
 
     def records(self) -> DataFrame:
         """One row per loaded line: its place and its typed fields."""

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.delimited import split_stripped
+from leafline.functions.expressions import constant
+from leafline.functions.text import lower_case
 from leafline.operators.lookup import SizedTable, lookup
 from leafline.parallel import spread
 from leafline.sources.layout import Layout, Quoting
@@ -29,8 +31,8 @@ def check_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     counted = copies.groupBy("file_id", "header", "n_lines").agg(F.expr("count(*) - 1 AS n_header_repeats"))
     named = counted.withColumns(
         {
-            "found": split_stripped(F.lower("header"), layout.delimiter),
-            "declared": F.lit([name.lower() for name in layout.schema.names]),
+            "found": split_stripped(lower_case(F.col("header")), layout.delimiter),
+            "declared": constant([name.lower() for name in layout.schema.names], "array<string>"),
         }
     )
     return named.selectExpr(
@@ -50,7 +52,7 @@ def quoting_differences(lines: DataFrame, layout: Layout, ignored: Sequence[str]
     ``difference`` is 'quoted_only' or 'stripped_only' if only that reading has the declared number
     of fields, and 'values' if both have it but disagree on a field that is not ``ignored``.
     """
-    body = spread(lines.where(F.expr("line_no > 1") & F.col("line_text").contains('"')), *LINE_KEY)
+    body = spread(lines.where("line_no > 1"), LINE_KEY).where(F.col("line_text").contains('"'))
     stripped = split_lines(body, replace(layout, quoting=Quoting.STRIP), "stripped")
     both = split_lines(stripped, replace(layout, quoting=Quoting.ENCLOSE), "honoured")
     sized = both.selectExpr("*", "array_size(stripped) AS n_stripped", "array_size(honoured) AS n_quoted")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import get_type_hints
@@ -10,17 +11,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from leafline.functions.delimited import split_plain, split_quoted, split_stripped
+from leafline.functions.expressions import quoted
 
 # A field is an id, a number or text.
 FIELD_TYPES = {int: LongType(), float: DoubleType(), str: StringType()}
+# The columns that readers and loaders put beside the fields. Their working columns start with '_'.
+RESERVED_NAMES = ("file_id", "line_no", "line_text", "reason", "field_name", "field_text", "outcome")
 
 
 class Quoting(StrEnum):
     """What a double quote means in a line."""
 
     NONE = "none"
+    """It is an ordinary character."""
     STRIP = "strip"
+    """It is deleted before the line is cut."""
     ENCLOSE = "enclose"
+    """It encloses a field, inside which a delimiter is data and a quote is doubled."""
 
 
 _SPLITTERS = {Quoting.NONE: split_plain, Quoting.STRIP: split_stripped, Quoting.ENCLOSE: split_quoted}
@@ -40,6 +47,9 @@ class Layout:
         unsupported = [field.name for field in self.schema if field.dataType not in FIELD_TYPES.values()]
         if unsupported:
             raise ValueError(f"fields must be bigint, double or string: {unsupported}")
+        reserved = [name for name in self.schema.names if name.lower() in RESERVED_NAMES or name.startswith("_")]
+        if reserved:
+            raise ValueError(f"these names are kept for the columns that describe a line: {reserved}")
 
     def split(self, line: Column) -> Column:
         """The line's fields as an array of text, or null if its quoting is broken."""
@@ -52,7 +62,7 @@ def schema_of(record_type: type) -> StructType:
     return StructType([StructField(name, FIELD_TYPES[kind]) for name, kind in hints.items()])
 
 
-def narrow(schema: StructType, names: tuple[str, ...] | list[str]) -> StructType:
+def narrow(schema: StructType, names: Sequence[str]) -> StructType:
     """The named fields of a schema, in the order given."""
     unknown = [name for name in names if name not in schema.names]
     if unknown:
@@ -66,4 +76,4 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     wrong = [field.simpleString() for field in schema if found.get(field.name) != field.dataType]
     if wrong:
         raise TypeError(f"expected columns {wrong} in {rows.schema.simpleString()}")
-    return rows.select(*schema.names)
+    return rows.select(*map(quoted, schema.names))

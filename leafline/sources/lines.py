@@ -8,19 +8,38 @@ it is a table that already has these three columns. Anything else is read as tex
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leafline.operators.lookup import SizedTable, lookup
 from leafline.operators.numbering import number_chunked_rows
 from leafline.sources.watch import watch
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 LINE_KEY = ("file_id", "line_no")
 
+_FILE_URI = "_metadata.file_path AS file_id"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """All lines at ``path``. A large text file is read and numbered by many tasks."""
-    if _is_line_table(path):
-        return spark.read.schema(LINE_SCHEMA).parquet(path)
-    return number_lines(_with_origin(spark.read.text(path)))
+    return number_lines(_scan(spark, path))
+
+
+def read_new_lines(spark: SparkSession, path: str, known_files: DataFrame) -> DataFrame:
+    """The lines of those files at ``path`` whose ``file_id`` is not among ``known_files``.
+
+    Files that sort before or after all new ones are skipped unread, which is nearly all of them
+    if deliveries are named or numbered in order.
+    """
+    lines = _scan(spark, path)
+    # As a binary file of which only the name is wanted, a text file is not opened.
+    listed = lines if _is_line_table(path) else spark.read.format("binaryFile").load(path).selectExpr(_FILE_URI)
+    unknown = listed.select("file_id").distinct().join(known_files, "file_id", "left_anti")
+    new_files = SizedTable.of(unknown.withColumn("_is_new", F.lit(True)))
+
+    first, last = new_files.rows.select(F.min("file_id"), F.max("file_id")).first()
+    in_range = number_lines(lines.where(F.col("file_id").between(first, last)))
+    return lookup(in_range, new_files, ["file_id"]).where("_is_new").drop("_is_new")
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,11 +57,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return numbered.select(*LINE_KEY, "line_text")
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    if _is_line_table(path):
+        return spark.read.schema(LINE_SCHEMA).parquet(path)
+    return _with_origin(spark.read.text(path))
+
+
 def _is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr(
-        "_metadata.file_path AS file_id", "_metadata.file_block_start AS block_start", "value AS line_text"
-    )
+    return text.selectExpr(_FILE_URI, "_metadata.file_block_start AS block_start", "value AS line_text")

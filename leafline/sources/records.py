@@ -10,13 +10,15 @@ import logging
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField
 
-from leafline.functions.values import is_missing, quoted, to_decimals, to_integer
+from leafline.functions.expressions import constant, quoted, with_computed_once
+from leafline.functions.text import lower_case
+from leafline.functions.values import decimal_sql, integer_sql, missing_sql
 from leafline.operators.lookup import SizedTable, lookup
-from leafline.parallel import spread
+from leafline.parallel import run_together, spread
 from leafline.sources.layout import Layout, narrow
 from leafline.sources.lines import LINE_KEY
 
@@ -40,6 +42,7 @@ class Binding(StrEnum):
 
 def drop_header_copies(lines: DataFrame) -> DataFrame:
     """Remove the first line of the first file, and every line equal to it in any file."""
+    # Finding its place first spares a pass over the text of all lines.
     first = lines.select(*LINE_KEY).orderBy(*LINE_KEY).first()
     if first is None:
         return lines
@@ -48,9 +51,9 @@ def drop_header_copies(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_text") != header)
 
 
-def split_lines(lines: DataFrame, layout: Layout, name: str = "cells") -> DataFrame:
+def split_lines(lines: DataFrame, layout: Layout, name: str) -> DataFrame:
     """Add each line's fields as an array of text, which is null if the line's quoting is broken."""
-    return _with_computed_once(lines, name, layout.split(F.col("line_text")))
+    return with_computed_once(lines, name, layout.split(F.col("line_text")))
 
 
 def header_positions(lines: DataFrame, layout: Layout, names: Sequence[str]) -> DataFrame:
@@ -59,8 +62,8 @@ def header_positions(lines: DataFrame, layout: Layout, names: Sequence[str]) ->
     One row per file: ``n_fields`` in its header, the ``positions`` of ``names`` (from 1; the first
     of equal names counts) and the names that are ``lacking``.
     """
-    wanted = F.lit([name.lower() for name in names])
-    found = F.coalesce(layout.split(F.lower("line_text")), F.array())
+    wanted = constant([name.lower() for name in names], "array<string>")
+    found = F.coalesce(layout.split(lower_case(F.col("line_text"))), F.array())
     headers = lines.where("line_no = 1").select("file_id", found.alias("found"), wanted.alias("wanted"))
     return headers.selectExpr(
         "file_id",
@@ -75,13 +78,18 @@ def read_fields(lines: DataFrame, layout: Layout, binding: Binding, names: Seque
 
     A line that cannot be cut into fields at all has one of ``SHAPE_REASONS`` in column ``reason``.
     """
+    fields = narrow(layout.schema, names)
     if binding is Binding.HEADER:
-        bound = _bind_by_header(lines, layout, names)
+        cut = _cut_by_header(lines, layout, names)
+        positions = [f"_positions[{no}] - 1" for no in range(len(names))]
     else:
         body = drop_header_copies(lines) if binding is Binding.LINES else lines.where("line_no > 1")
-        bound = _bind_by_position(body, layout, names)
-    typed = _with_typed_fields(bound, narrow(layout.schema, names), empty_is_null=binding is not Binding.LINES)
-    return typed.selectExpr(*LINE_KEY, "reason", *map(quoted, names))
+        cut = _cut_by_schema(body, layout)
+        positions = [layout.schema.names.index(name) for name in names]
+
+    empty_is_null = binding is not Binding.LINES
+    typed = [_typed_sql(field, position, empty_is_null) for field, position in zip(fields, positions)]
+    return cut.selectExpr(*LINE_KEY, "reason", *typed)
 
 
 def check_records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -92,85 +100,79 @@ def check_records(lines: DataFrame, layout: Layout) -> DataFrame:
     integer) and 'bad_number' (a number is neither decimal nor marked as missing). For the last two,
     ``field_name`` and ``field_text`` show the leftmost field at fault.
     """
-    schema = layout.schema
-    typed = _with_typed_fields(_bind_by_position(lines.where("line_no > 1"), layout, schema.names), schema)
-
-    ids, numbers = _positions(schema, LongType()), _positions(schema, DoubleType())
-    id_is_bad = F.array(*(F.col(schema.names[position]).isNull() for position in ids))
-    number_is_bad = F.zip_with("_texts", "_numbers", lambda text, number: number.isNull() & ~is_missing(text))
-    flagged = _with_computed_once(typed, "_fault", F.array_position(F.concat(id_is_bad, number_is_bad), True))
-
-    at_fault = f"get(array({', '.join(map(str, ids + numbers))}), int(_fault) - 1)"
-    return flagged.withColumn("_names", F.lit(schema.names)).selectExpr(
-        *LINE_KEY,
-        "line_text",
-        f"coalesce(reason, CASE WHEN _fault > {len(ids)} THEN 'bad_number' WHEN _fault > 0 THEN 'bad_id' END) reason",
-        f"get(_names, {at_fault}) AS field_name",
-        f"get(cells, {at_fault}) AS field_text",
-        *map(quoted, schema.names),
+    fields = list(enumerate(layout.schema))
+    cut = _cut_by_schema(lines.where("line_no > 1"), layout)
+    typed = cut.selectExpr("*", *(_typed_sql(field, position) for position, field in fields))
+
+    bad_ids = [
+        f"WHEN {quoted(field.name)} IS NULL THEN {position}"
+        for position, field in fields
+        if field.dataType == LongType()
+    ]
+    bad_numbers = [
+        f"WHEN {quoted(field.name)} IS NULL AND NOT {missing_sql(_cell_sql(position))} THEN {position}"
+        for position, field in fields
+        if field.dataType == DoubleType()
+    ]
+    at_fault = F.expr(f"CASE WHEN reason IS NOT NULL THEN int(NULL) {' '.join(bad_ids + bad_numbers)} END")
+    reasons = ["bad_id" if field.dataType == LongType() else "bad_number" for field in layout.schema]
+    explained = {
+        "reason": F.coalesce("reason", constant(reasons, "array<string>")[F.col("_fault")]),
+        "field_name": constant(layout.schema.names, "array<string>")[F.col("_fault")],
+        "field_text": F.expr(_cell_sql("_fault")),
+    }
+    return with_computed_once(typed, "_fault", at_fault).withColumns(explained).drop("_cells", "_fault")
+
+
+def _cut_by_schema(body: DataFrame, layout: Layout) -> DataFrame:
+    split = split_lines(spread(body, LINE_KEY), layout, "_cells")
+    return _with_shape_checked(split, n_fields=str(len(layout.schema)), has_header="true")
+
+
+def _cut_by_header(lines: DataFrame, layout: Layout, names: Sequence[str]) -> DataFrame:
+    headers, body = run_together(
+        lines.sparkSession,
+        [lambda: _read_headers(lines, layout, names), lambda: spread(lines.where("line_no > 1"), LINE_KEY)],
     )
+    split = split_lines(lookup(body, headers, ["file_id"]), layout, "_cells")
+    return _with_shape_checked(split, "n_fields", has_header="size(lacking) <=> 0", keep=["positions AS _positions"])
 
 
-def _bind_by_position(body: DataFrame, layout: Layout, names: Sequence[str]) -> DataFrame:
-    cells = ", ".join(f"cells[{layout.schema.names.index(name)}]" for name in names)
-    split = split_lines(spread(body, *LINE_KEY), layout)
-    return _with_named_cells(split, f"array({cells})", n_fields=str(len(layout.schema)), has_header="true")
-
-
-def _bind_by_header(lines: DataFrame, layout: Layout, names: Sequence[str]) -> DataFrame:
+def _read_headers(lines: DataFrame, layout: Layout, names: Sequence[str]) -> SizedTable:
+    """``header_positions``, with a warning about the files that lack a column and so give no records."""
     headers = SizedTable.of(header_positions(lines, layout, names))
-    _warn_of_lacking_columns(headers.rows)
-    body = lookup(spread(lines.where("line_no > 1"), *LINE_KEY), headers, ["file_id"])
-    return _with_named_cells(
-        split_lines(body, layout),
-        "transform(positions, position -> element_at(cells, position))",
-        n_fields="n_fields",
-        has_header="size(lacking) <=> 0",
-    )
+    incomplete = headers.rows.where("size(lacking) > 0")
+    examples = incomplete.orderBy("file_id").take(FILES_NAMED_IN_WARNING + 1)
+    for header in examples[:FILES_NAMED_IN_WARNING]:
+        log.warning("file %s gives no records: its header lacks %s", header.file_id, ", ".join(header.lacking))
+    if len(examples) > FILES_NAMED_IN_WARNING:
+        log.warning("%d files in all lack a needed column; header_positions lists them", incomplete.count())
+    return headers
 
 
-def _with_named_cells(split: DataFrame, picked: str, n_fields: str, has_header: str) -> DataFrame:
-    """Keep the ``picked`` cells of lines that have the right shape, and say what is wrong with the rest."""
+def _with_shape_checked(split: DataFrame, n_fields: str, has_header: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Keep the cells of the lines that have the right shape, and give the others a ``reason`` instead."""
     judged = split.selectExpr(
         "*",
         f"""CASE WHEN NOT ({has_header}) THEN 'header'
-                 WHEN size(cells) = {n_fields} THEN NULL
+                 WHEN size(_cells) = {n_fields} THEN NULL
                  WHEN line_text = '' THEN 'blank'
-                 WHEN cells IS NULL THEN 'quoting'
+                 WHEN _cells IS NULL THEN 'quoting'
                  ELSE 'field_count' END AS reason""",
     )
-    return judged.selectExpr(*LINE_KEY, "line_text", "reason", f"if(reason IS NULL, {picked}, NULL) AS cells")
-
-
-def _with_typed_fields(bound: DataFrame, schema: StructType, empty_is_null: bool = True) -> DataFrame:
-    """Add one typed column per cell. All numbers are parsed as one array, which keeps the plan small."""
-    numbers = _positions(schema, DoubleType())
-    texts = bound.selectExpr("*", f"array({', '.join(f'cells[{position}]' for position in numbers)}) AS _texts")
-    parsed = _with_computed_once(texts, "_numbers", to_decimals(F.col("_texts")))
+    return judged.selectExpr(*LINE_KEY, "line_text", "reason", "if(reason IS NULL, _cells, NULL) AS _cells", *keep)
 
-    def typed(position: int, kind: DataType) -> Column:
-        if kind == DoubleType():
-            return F.expr(f"get(_numbers, {numbers.index(position)})")
-        if kind == LongType():
-            return to_integer(F.expr(f"cells[{position}]"))
-        return F.expr(f"nullif(cells[{position}], '')" if empty_is_null else f"cells[{position}]")
 
-    return parsed.withColumns({field.name: typed(position, field.dataType) for position, field in enumerate(schema)})
+def _cell_sql(position: int | str) -> str:
+    return f"get(_cells, {position})"
 
 
-def _positions(schema: StructType, kind: DataType) -> list[int]:
-    return [position for position, field in enumerate(schema) if field.dataType == kind]
-
-
-def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Spark would copy a plain projection into each later filter on it."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
-def _warn_of_lacking_columns(headers: DataFrame) -> None:
-    incomplete = headers.where("size(lacking) > 0").orderBy("file_id")
-    examples = incomplete.take(FILES_NAMED_IN_WARNING + 1)
-    for header in examples[:FILES_NAMED_IN_WARNING]:
-        log.warning("file %s gives no records: its header lacks %s", header.file_id, ", ".join(header.lacking))
-    if len(examples) > FILES_NAMED_IN_WARNING:
-        log.warning("%d files in all lack a needed column; header_positions lists them", incomplete.count())
+def _typed_sql(field: StructField, position: int | str, empty_is_null: bool = True) -> str:
+    cell = _cell_sql(position)
+    if field.dataType == DoubleType():
+        value = decimal_sql(cell)
+    elif field.dataType == LongType():
+        value = integer_sql(cell)
+    else:
+        value = f"nullif({cell}, '')" if empty_is_null else cell
+    return f"{value} AS {quoted(field.name)}"

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, read under their declared schemas.
 
-Table ``name`` is the file or folder ``name.parquet``.
+Table ``name`` is the file or folder ``name.parquet``. Delivered files may instead lie as they are in a
+folder ``hour_lines`` or ``page_lines``.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leafline.datasets import DEMAND, DEMAND_FILES, PAGE_FILES, PAGES
 from leafline.sources.lines import LINE_SCHEMA
 from leafline.sources.watch import watch
+from leafline.storage import exists
 
 _DEMAND_FIELDS = [f"{field.name} {field.dataType.simpleString()}" for field in DEMAND_FILES.schema]
 _PAGE_FIELDS = [f"{field.name} {field.dataType.simpleString()}" for field in PAGE_FILES.schema]
@@ -29,10 +31,18 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def lines_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder keeps delivered files: in a table of lines if it has one, or else as text."""
+    table = table_path(data_dir, name)
+    return table if exists(spark, table) else table.removesuffix(".parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """All rows of the table. Its schema is declared, so no job has to look it up."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -7,6 +7,7 @@ that get removed are the scratch folders that this module has made itself.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -14,9 +15,12 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -34,12 +38,14 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that was given no place of its own."""
-    return f"{shared_root(spark)}/leafline/{purpose}-{uuid.uuid4().hex}"
+    folder = _unused_path(spark, purpose)
+    log.info("writing %s to %s", purpose, folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = new_folder(spark, "scratch")
+    folder = _unused_path(spark, "scratch")
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     scoped = _scoped_folders.get()
@@ -80,11 +86,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession))
 
 
-def stage_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``stage``, with named aggregates over all rows that are taken in the same pass."""
+def stage_and_measure(rows: DataFrame, **sizes: str) -> tuple[DataFrame, dict[str, int]]:
+    """``stage``, with SQL aggregates over all rows that are taken in the same pass; 0 if there are no rows."""
     observation = Observation()
-    staged = stage(rows.observe(observation, *aggregates))
-    return staged, observation.get
+    staged = stage(rows.observe(observation, *(F.expr(size).alias(name) for name, size in sizes.items())))
+    return staged, {name: size or 0 for name, size in observation.get.items()}
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -93,6 +99,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, in ascending order."""
     file_system, location = _locate(spark, pattern)
@@ -119,6 +131,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_root(spark)}/leafline/{purpose}-{uuid.uuid4().hex}"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects; PySpark has no file API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

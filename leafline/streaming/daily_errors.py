@@ -34,9 +34,9 @@ class DailyErrors(FeedJob):
 
     def prepare(self, hours: DataFrame) -> DataFrame:
         is_usable = F.col("prediction").isNotNull() & DEMAND.has_label()
-        versions = score(hours, self.tree).withColumns(
-            {"day": F.when(is_usable, to_iso_date(F.col("dteday"))), "squared_error": F.expr("pow(prediction - cnt, 2)")}
-        )
+        day = F.when(is_usable, to_iso_date(F.col("dteday")))
+        squared_error = F.expr("pow(prediction - cnt, 2)")
+        versions = score(hours, self.tree).withColumns({"day": day, "squared_error": squared_error})
         by_hour = versions.groupBy("instant").agg(
             F.max(F.struct(*HOUR_ORDER, "day", "squared_error")).alias("newest"), F.collect_set("day").alias("days")
         )
@@ -45,14 +45,14 @@ class DailyErrors(FeedJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.hours.upsert(batch_name(batch_no), batch)
+        self.hours.upsert_unique(batch_name(batch_no), batch)
 
     def refresh(self, batch_no: int) -> None:
         name = batch_name(batch_no)
         touched = self.hours.read_batch(name).select("rental_day").distinct().collect()
         if not touched:
             return
-        # As a list of dates the filter reaches the files, which are sorted by day.
+        # The calendar bounds this list. As a list, the filter reaches the files, which are sorted by day.
         dates = ", ".join(f"DATE '{row.rental_day.isoformat()}'" for row in touched)
         totals = (
             self.hours.read()
@@ -60,7 +60,7 @@ class DailyErrors(FeedJob):
             .groupBy("rental_day")
             .agg(F.expr("count(squared_error) AS n_hours"), F.expr("sqrt(avg(squared_error)) AS rmse"))
         )
-        self.days.upsert(name, totals.selectExpr("*", f"bigint({batch_no}) AS batch_no"))
+        self.days.upsert_unique(name, totals.selectExpr("*", f"bigint({batch_no}) AS batch_no"))
 
     def result(self) -> DataFrame:
         return self.days.read().where("n_hours > 0").drop("batch_no")

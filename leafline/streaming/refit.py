@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from leafline.datasets import DEMAND
 from leafline.feeds import DemandHistory
 from leafline.operators.reshape import small_frame
+from leafline.parallel import cached
 from leafline.sinks.batch_log import BatchLog
 from leafline.sinks.keyed_table import KeyedTable
 from leafline.sources.layout import conform
@@ -36,6 +37,7 @@ class ModelRegistry:
         return list(self.log.batches())
 
     def publish(self, name: str, model: TreeModel) -> None:
+        """Save the model under a new name, and make it the newest."""
         with self.log.writing(name) as folder:
             model.save(self.spark, folder)
 
@@ -85,7 +87,8 @@ class DemandTrainer(FeedJob):
         return small_frame(self.spark, enumerate(self.registry.names()), "model_no int, fitted_up_to string")
 
     def _fit_and_publish(self) -> None:
-        model = fit_tree(DEMAND.examples(self.history.read()), DEMAND, self.settings)
+        with cached(DEMAND.examples(self.history.read()).select(*DEMAND.columns)) as examples:
+            model = fit_tree(examples, DEMAND, self.settings)
         self.registry.publish(list(self.log.batches())[-1], model)
 
 

@@ -18,7 +18,8 @@ from leafline.trees.tree import Tree
 class DemandScorer(FeedJob):
     """Appends one prediction per demand message, however often it is delivered."""
 
-    SCHEMA = "message_id bigint, instant bigint, city_id bigint, sent_at timestamp_ntz, leaf_no bigint, prediction double"
+    SCHEMA = """message_id bigint, instant bigint, city_id bigint, sent_at timestamp_ntz,
+                leaf_no bigint, prediction double"""
 
     def __init__(self, spark: SparkSession, folder: str, tree: Tree) -> None:
         super().__init__(spark, folder, BatchLog(spark, f"{folder}/predictions"))
@@ -38,7 +39,8 @@ class DemandScorer(FeedJob):
 class LatestPageScores(FeedJob):
     """Keeps the prediction for each page's latest fetch. The table settles which that is, so there is no state."""
 
-    SCHEMA = "urlid bigint, fetch_id bigint, url string, fetched_at timestamp_ntz, probability double, prediction double"
+    SCHEMA = """urlid bigint, fetch_id bigint, url string, fetched_at timestamp_ntz,
+                probability double, prediction double"""
 
     def __init__(self, spark: SparkSession, folder: str, tree: Tree) -> None:
         self.scores = KeyedTable(spark, f"{folder}/scores", self.SCHEMA, ["urlid"], FETCH_ORDER)

@@ -27,7 +27,7 @@ class UnseenCategories(FeedJob):
         self.known = SizedTable.of(known_pages.select(PAGE_CATEGORY).distinct())
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
-        sighted = fetches.select("fetch_id", PAGE_CATEGORY, "fetched_at").where(f"{PAGE_CATEGORY} IS NOT NULL")
+        sighted = fetches.select(PAGE_CATEGORY, "fetch_id", "fetched_at").where(f"{PAGE_CATEGORY} IS NOT NULL")
         if self.known.is_small:
             # Fetches of known categories then never enter the stream's state.
             sighted = sighted.join(F.broadcast(self.known.rows), PAGE_CATEGORY, "left_anti")
@@ -50,7 +50,7 @@ class UnseenCategories(FeedJob):
         changed = totals.where("has_changed").drop("has_changed")
         if not self.known.is_small:
             changed = stage(changed).join(self.known.rows, PAGE_CATEGORY, "left_anti")
-        self.categories.upsert(batch_name(batch_no), changed)
+        self.categories.upsert_unique(batch_name(batch_no), changed)
 
     def result(self) -> DataFrame:
         return self.categories.read()

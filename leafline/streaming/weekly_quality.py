@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.datasets import PAGES
+from leafline.operators.histogram import Histogram
 from leafline.operators.metrics import CONFUSION_CELLS, class_auc
-from leafline.operators.running_totals import ValueRanges, running_totals
 from leafline.sinks.batch_log import BatchLog
 from leafline.sinks.keyed_table import KeyedTable
 from leafline.storage import read_folders
@@ -66,7 +66,7 @@ class WeeklyQuality(FeedJob):
             .groupBy("week_start")
             .agg(*(F.sum(cell).alias(cell) for cell in CONFUSION_CELLS))
         )
-        self.weeks.upsert(batch_name(batch_no), totals.selectExpr("*", f"bigint({batch_no}) AS batch_no"))
+        self.weeks.upsert_unique(batch_name(batch_no), totals.selectExpr("*", f"bigint({batch_no}) AS batch_no"))
 
     def result(self) -> DataFrame:
         return self.weeks.read().where("tp + fp + tn + fn > 0").drop("batch_no").withColumn("auc", class_auc())
@@ -84,19 +84,17 @@ def _signed_pair_counts(events: DataFrame, horizon: int) -> DataFrame:
                       array((3 * micros, -1), (3 * (micros + {horizon}) + 2, 1)),
                       array((3 * micros + 1, 0)))) AS (value, direction)""",
     )
-    histogram = marks.groupBy("urlid", "sign", "value", "week_start", "prediction").agg(
-        F.expr("sum(sign * direction) AS weight"), F.expr("count_if(label = 0) AS n0"), F.expr("count_if(label = 1) AS n1")
-    )
-    counted = running_totals(
-        histogram.selectExpr("*", "0 AS column_no"),
-        ["urlid", "sign", "column_no"],
-        ["n0", "n1"],
-        ValueRanges.of(marks, ["value"]),
-    )
-    return counted.where("prediction IS NOT NULL").selectExpr(
-        "week_start",
-        *(f"if(prediction = {said}, weight * n{was}_so_far, 0) AS {cell}" for cell, (said, was) in CONFUSION_CELLS.items()),
+    by_moment = marks.groupBy("urlid", "sign", "value", "week_start", "prediction").agg(
+        F.expr("sum(sign * direction) AS weight"),
+        F.expr("count_if(label = 0) AS n0"),
+        F.expr("count_if(label = 1) AS n1"),
     )
+    timeline = Histogram.of_any_size(by_moment.selectExpr("*", "0 AS column_no"))
+    counted = timeline.running_totals(["urlid", "sign"], ["n0", "n1"])
+    cells = [
+        f"if(prediction = {said}, weight * n{was}_so_far, 0) AS {cell}" for cell, (said, was) in CONFUSION_CELLS.items()
+    ]
+    return counted.where("prediction IS NOT NULL").selectExpr("week_start", *cells)
 
 
 def _micros(timestamp: str) -> str:

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.values import finite_sql, quoted
+from leafline.functions.expressions import quoted
+from leafline.functions.values import finite_sql
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,12 @@ class Task:
 
     @property
     def features(self) -> tuple[str, ...]:
+        """The columns that a model reads, in the order in which they enter its vector."""
         return (*self.categorical, *self.numeric)
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """The features and then the label."""
         return (*self.features, self.label)
 
     def has_features(self) -> Column:

@@ -1,6 +1,6 @@
 """Trees that come out the same on any cluster.
 
-MLlib picks its thresholds from a sample that depends on the partitioning. Where a model has to be
+Spark ML picks its thresholds from a sample that depends on the partitioning. Where a model has to be
 reproducible, the tree is grown here from exact aggregates instead: one query per level finds the
 best split of all that level's nodes, and only those splits are collected.
 """
@@ -8,20 +8,20 @@ best split of all that level's nodes, and only those splits are collected.
 from __future__ import annotations
 
 import sys
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from leafline.functions.values import quoted
+from leafline.functions.expressions import array_sql, double_sql, quoted
+from leafline.operators.histogram import Histogram
 from leafline.operators.profiling import exact_bin_thresholds
-from leafline.operators.reshape import stack_columns
-from leafline.operators.running_totals import ValueRanges
 from leafline.parallel import cached, spread
 from leafline.storage import scratch_scope
 from leafline.task import Task
 from leafline.trees.scoring import score
-from leafline.trees.settings import check_impurity
-from leafline.trees.split_search import Impurity, best_splits, candidate_splits, label_histogram
+from leafline.trees.settings import Impurity, check_impurity
+from leafline.trees.split_search import best_splits, label_sums
 from leafline.trees.tree import MAX_DEPTH, ROOT, Counts, Mean, Split, Tree
 
 
@@ -38,68 +38,89 @@ def grow_exact_tree(
     if max_depth > MAX_DEPTH:
         raise ValueError(f"max_depth must be at most {MAX_DEPTH}: {max_depth}")
 
-    rows = examples.selectExpr(*map(quoted, task.columns))
+    spark = examples.sparkSession
+    narrow = examples.selectExpr(*map(quoted, task.columns))
+    prepared = spread(narrow)
     if max_bins is not None:
-        rows = _raised_to_thresholds(rows, exact_bin_thresholds(rows, task.numeric, max_bins))
-    # A category's hash stands in for it wherever the work is shared out by value.
-    hashes = {f"_hash_{position}": F.xxhash64(name).cast("double") for position, name in enumerate(task.categorical)}
-    value_columns = [*hashes, *task.numeric]
+        with scratch_scope(spark):
+            prepared = _raised_to_thresholds(prepared, exact_bin_thresholds(narrow, task.numeric, max_bins))
 
-    with cached(spread(rows, *task.columns).withColumns(hashes)) as rows:
+    with cached(prepared) as rows:
         n_rows, label_sum = rows.selectExpr("count(*)", f"sum({quoted(task.label)})").first()
         if n_rows == 0:
             return Tree(task, {}, {})
-        ranges = ValueRanges.of(rows, value_columns)
-        nodes, splits = {ROOT: _node(task, n_rows, label_sum)}, {}
+        tree = Tree(task, {ROOT: _node(task, n_rows, label_sum)}, {})
+        level = None
         for depth in range(max_depth):
-            winners = _best_splits_at(depth, rows, Tree(task, nodes, splits), impurity, value_columns, ranges)
-            for winner in winners:
-                threshold = winner.midpoint if max_bins is None else winner.value
-                feature = task.features[winner.column_no]
-                is_ordered = winner.category is None
-                splits[winner.leaf_no] = Split(feature, threshold if is_ordered else None, category=winner.category)
-                nodes[2 * winner.leaf_no] = _node(task, winner.n_left, winner.sum_left)
-                nodes[2 * winner.leaf_no + 1] = _node(task, winner.n_right, winner.sum_right)
+            with scratch_scope(spark):
+                level = _shared_out(_label_sums_at(depth, rows, tree), above=level)
+                winners = _worthwhile_splits(level, impurity)
             if not winners:
                 break
-    return Tree(task, nodes, splits)
+            tree = _with_splits(tree, winners, at_midpoints=max_bins is None)
+    return tree
 
 
-def _best_splits_at(
-    depth: int, rows: DataFrame, tree: Tree, impurity: Impurity, value_columns: list[str], ranges: ValueRanges
-) -> list[Row]:
-    """The worthwhile splits of the tree's leaves at ``depth``: at most one row per leaf."""
+def _label_sums_at(depth: int, rows: DataFrame, tree: Tree) -> DataFrame:
+    """``label_sums`` for every value of every feature in each of the tree's leaves at ``depth``."""
     task = tree.task
     label = quoted(task.label)
+    # A category's hash stands in for it wherever the work is shared out by value.
+    values = [*(f"xxhash64({quoted(name)})" for name in task.categorical), *map(quoted, task.numeric)]
     placed = score(rows, tree).where(f"leaf_no >= {2**depth}")
-    stacked = stack_columns(placed, value_columns, ["leaf_no", "prediction", task.label, *task.categorical])
+    stacked = placed.selectExpr(
+        "leaf_no",
+        f"{label} AS label",
+        *([] if task.binary else [f"{label} - prediction AS deviation"]),
+        f"{array_sql(map(quoted, task.categorical), 'string')} AS texts",
+        f"{array_sql(values)} AS numbers",
+    ).selectExpr("*", "posexplode(numbers) AS (column_no, value)")
 
-    cells = ["leaf_no", "column_no", "value", f"{label} AS label"]
-    if not task.binary:
-        cells.append(f"{label} - prediction AS deviation")
     keys = ["leaf_no", "column_no", "value"]
     if task.categorical:
-        texts = " ".join(f"WHEN {position} THEN {quoted(name)}" for position, name in enumerate(task.categorical))
-        cells.append(f"CASE column_no {texts} END AS category")
-        keys.append("category")
-
-    with scratch_scope(rows.sparkSession):
-        histogram = label_histogram(stacked.selectExpr(*cells), keys)
-        best = best_splits(candidate_splits(histogram, ["leaf_no", "column_no"], ranges), ["leaf_no"], [impurity])
-        sides = ["n_left", "sum_left", "n_right", "sum_right"]
-        return best.where("is_worthwhile").selectExpr("leaf_no", "column_no", "category", "value", "midpoint", *sides).collect()
+        return label_sums(stacked.selectExpr("*", "get(texts, column_no) AS category"), [*keys, "category"])
+    return label_sums(stacked, keys)
+
+
+def _shared_out(sums: DataFrame, above: Histogram | None) -> Histogram:
+    """No node has values that the root lacks, so the root's histogram decides how all levels are cut."""
+    if above is None:
+        return Histogram.of_any_size(sums)
+    return above.cut_alike(sums) if above.is_cut else Histogram(sums.repartition("leaf_no"))
+
+
+def _worthwhile_splits(level: Histogram, impurity: Impurity) -> list[Row]:
+    """At most one row per leaf."""
+    best = best_splits(level, ["leaf_no"], [impurity]).where("is_worthwhile")
+    sides = ["n_left", "sum_left", "n_right", "sum_right"]
+    return best.selectExpr("leaf_no", "column_no", "category", "value", "midpoint", *sides).collect()
+
+
+def _with_splits(tree: Tree, winners: Sequence[Row], at_midpoints: bool) -> Tree:
+    task, nodes, splits = tree.task, dict(tree.nodes), dict(tree.splits)
+    for winner in winners:
+        feature = task.features[winner.column_no]
+        if winner.category is not None:
+            splits[winner.leaf_no] = Split(feature, category=winner.category)
+        else:
+            splits[winner.leaf_no] = Split(feature, winner.midpoint if at_midpoints else winner.value)
+        nodes[2 * winner.leaf_no] = _node(task, winner.n_left, winner.sum_left)
+        nodes[2 * winner.leaf_no + 1] = _node(task, winner.n_right, winner.sum_right)
+    return Tree(task, nodes, splits)
 
 
-def _raised_to_thresholds(rows: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
+def _raised_to_thresholds(rows: DataFrame, thresholds: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace each value by the lowest threshold that is not below it, or past the last by the greatest double."""
 
-    def raised(name: str, ascending: list[float]) -> str:
+    def raised(name: str, ascending: Sequence[float]) -> str:
         if len(ascending) == 1:
-            return f"{ascending[0]!r}D"
+            return double_sql(ascending[0])
         lower, upper = ascending[: len(ascending) // 2], ascending[len(ascending) // 2 :]
-        return f"if({quoted(name)} <= {lower[-1]!r}D, {raised(name, lower)}, {raised(name, upper)})"
+        return f"if({quoted(name)} <= {double_sql(lower[-1])}, {raised(name, lower)}, {raised(name, upper)})"
 
-    return rows.withColumns({name: F.expr(raised(name, [*cuts, sys.float_info.max])) for name, cuts in thresholds.items()})
+    return rows.withColumns(
+        {name: F.expr(raised(name, [*cuts, sys.float_info.max])) for name, cuts in thresholds.items()}
+    )
 
 
 def _node(task: Task, n_rows: int, label_sum: float) -> Mean | Counts:

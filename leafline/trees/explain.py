@@ -6,40 +6,43 @@ everything about inner nodes is then worked out from the leaves alone.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.values import quoted
+from leafline.functions.expressions import constant, quoted
+from leafline.operators.metrics import confusion
 from leafline.operators.reshape import small_frame
-from leafline.trees.scoring import score_each, with_tree_name
+from leafline.trees.scoring import score_each
 from leafline.trees.tree import Tree
 
 _LEAF_DEPTH = "length(bin(leaf_no)) - 1"
 
 
-def rmse_by_depth(examples: DataFrame, trees: Mapping[str, Tree], max_depth: int) -> DataFrame:
-    """Each regression tree's ``rmse`` when cut off at every depth, and the ``n_nodes`` where rows then stop."""
-    predictions = small_frame(
-        examples.sparkSession,
-        ((no, node_no, node.mean) for no, tree in enumerate(trees.values()) for node_no, node in tree.nodes.items()),
-        "tree_no int, node_no bigint, prediction double",
-    )
-    stops = (
-        _label_by_leaf(examples, list(trees.values()))
-        .selectExpr("*", f"explode(sequence(0, {max_depth})) AS max_depth")
-        .selectExpr("*", f"shiftright(leaf_no, greatest({_LEAF_DEPTH} - max_depth, 0)) AS node_no")
-    )
-    errors = (
-        stops.join(predictions, ["tree_no", "node_no"])
-        .groupBy("tree_no", "max_depth")
+def rmse_by_depth(
+    examples: DataFrame, trees: Sequence[Tree], depths: Iterable[int], by: Sequence[str] = ()
+) -> DataFrame:
+    """The error of each regression tree when it is cut off at each of ``depths``.
+
+    One row per ``tree_no``, ``max_depth`` and group, with its ``n_rows``, the ``n_nodes`` where they stop
+    and their ``rmse``.
+    """
+    return (
+        _stops(examples, trees, depths, by)
+        .groupBy("tree_no", "max_depth", *by)
         .agg(
+            F.expr("sum(n) AS n_rows"),
             F.expr("count(DISTINCT node_no) AS n_nodes"),
-            F.expr("sqrt(sum(n * (variance + pow(mean - prediction, 2))) / sum(n)) AS rmse"),
+            F.expr("sqrt(sum(n * (variance + pow(total / n - prediction, 2))) / sum(n)) AS rmse"),
         )
     )
-    return with_tree_name(errors, trees)
+
+
+def confusion_by_depth(examples: DataFrame, trees: Sequence[Tree], depths: Iterable[int]) -> DataFrame:
+    """The ``confusion`` of each classification tree when it is cut off, by ``tree_no`` and ``max_depth``."""
+    by_label = _stops(examples, trees, depths).selectExpr("*", "explode(array(0, 1)) AS label")
+    return confusion(by_label, "label", ["tree_no", "max_depth"], weight="bigint(if(label = 1, total, n - total))")
 
 
 def feature_importance(examples: DataFrame, tree: Tree) -> DataFrame:
@@ -48,7 +51,7 @@ def feature_importance(examples: DataFrame, tree: Tree) -> DataFrame:
     A split explains the sum of squares between its two sides, which for a class label is half its gini
     gain times its rows. ``importance`` is the feature's share of all that is ``explained``.
     """
-    spark = examples.sparkSession
+    # The bits of a leaf's number spell the turns on the way to it: 0 for left, 1 for right.
     passages = (
         _label_by_leaf(examples, [tree])
         .where("leaf_no > 1")
@@ -56,18 +59,20 @@ def feature_importance(examples: DataFrame, tree: Tree) -> DataFrame:
         .selectExpr("n", "total", "shiftright(leaf_no, steps_up + 1) AS node_no", "getbit(leaf_no, steps_up) AS turn")
     )
     sides = passages.groupBy("node_no").agg(
-        *(F.expr(f"sum({name}) FILTER (WHERE turn = {turn}) AS {name}{turn}") for name in ("n", "total") for turn in (0, 1))
+        F.expr("sum(n) FILTER (WHERE turn = 0) AS n_left"),
+        F.expr("sum(n) FILTER (WHERE turn = 1) AS n_right"),
+        F.expr("sum(total) FILTER (WHERE turn = 0) AS sum_left"),
+        F.expr("sum(total) FILTER (WHERE turn = 1) AS sum_right"),
     )
+    between_sides = "n_left / (n_left + n_right) * n_right * pow(sum_left / n_left - sum_right / n_right, 2)"
+
     splits = [(split.feature, node_no) for node_no, split in tree.splits.items()]
-    unused = [(feature, None) for feature in tree.task.features]
+    every_feature = [(feature, None) for feature in tree.task.features]
     by_feature = (
-        small_frame(spark, splits + unused, "feature string, node_no bigint")
+        small_frame(examples.sparkSession, splits + every_feature, "feature string, node_no bigint")
         .join(sides, "node_no", "left")
         .groupBy("feature")
-        .agg(
-            F.expr("count(node_no) AS n_splits"),
-            F.expr("coalesce(sum(n0 / (n0 + n1) * n1 * pow(total0 / n0 - total1 / n1, 2)), 0D) AS explained"),
-        )
+        .agg(F.expr("count(node_no) AS n_splits"), F.expr(f"coalesce(sum({between_sides}), 0D) AS explained"))
     )
     together = by_feature.selectExpr("collect_list(struct(*)) AS features", "sum(explained) AS in_all")
     return together.selectExpr("in_all", "inline(features)").selectExpr(
@@ -75,11 +80,25 @@ def feature_importance(examples: DataFrame, tree: Tree) -> DataFrame:
     )
 
 
-def _label_by_leaf(examples: DataFrame, trees: list[Tree]) -> DataFrame:
+def _stops(examples: DataFrame, trees: Sequence[Tree], depths: Iterable[int], by: Sequence[str] = ()) -> DataFrame:
+    """Each leaf's examples once per ``max_depth``, with the node where they then stop and its ``prediction``."""
+    predictions = small_frame(
+        examples.sparkSession,
+        ((no, node_no, node.prediction) for no, tree in enumerate(trees) for node_no, node in tree.nodes.items()),
+        "tree_no int, node_no bigint, prediction double",
+    )
+    return (
+        _label_by_leaf(examples, trees, by)
+        .withColumn("max_depth", F.explode(constant(list(depths), "array<int>")))
+        .selectExpr("*", f"shiftright(leaf_no, greatest({_LEAF_DEPTH} - max_depth, 0)) AS node_no")
+        .join(predictions, ["tree_no", "node_no"], "left")
+    )
+
+
+def _label_by_leaf(examples: DataFrame, trees: Sequence[Tree], by: Sequence[str] = ()) -> DataFrame:
     label = quoted(trees[0].task.label)
     return (
         score_each(examples, trees)
-        .groupBy("tree_no", "leaf_no")
+        .groupBy("tree_no", "leaf_no", *by)
         .agg(F.expr("count(*) AS n"), F.expr(f"sum({label}) AS total"), F.expr(f"var_pop({label}) AS variance"))
-        .selectExpr("*", "total / n AS mean")
     )

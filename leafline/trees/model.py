@@ -9,6 +9,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline import storage
+from leafline.functions.expressions import quoted
 from leafline.task import Task
 from leafline.trees.scoring import score
 from leafline.trees.settings import TreeSettings
@@ -22,20 +23,17 @@ class TreeModel:
     Attributes:
         tree: reads the task's columns as they are, so scoring needs no encoding step.
         settings: how the tree was fitted.
+        n_features: how many one-hot categories and numeric features the fit could choose from.
         codes: for each numeric feature that was taken as unordered, its values in numbered order.
-        categories: for each one-hot encoded text feature, its categories in slot order.
+        categories: for each text feature that was put in a vector, its categories in slot order.
     """
 
     tree: Tree
     settings: TreeSettings
+    n_features: int
     codes: Mapping[str, tuple[float, ...]]
     categories: Mapping[str, tuple[str, ...]]
 
-    @property
-    def n_features(self) -> int:
-        """The length of the vectors that the tree was fitted to."""
-        return sum(map(len, self.categories.values())) + len(self.tree.task.numeric)
-
     def cut(self, max_depth: int) -> TreeModel:
         """The model that a fit to a smaller depth gives."""
         return replace(self, tree=self.tree.cut(max_depth), settings=replace(self.settings, max_depth=max_depth))
@@ -46,6 +44,7 @@ class TreeModel:
         description = {
             "task": asdict(self.tree.task),
             "settings": asdict(self.settings),
+            "n_features": self.n_features,
             "codes": self.codes,
             "categories": self.categories,
         }
@@ -53,10 +52,12 @@ class TreeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:
+        """The model that ``save`` wrote."""
         described = json.loads(storage.read_text(spark, f"{folder}/model.json"))
         return cls(
             Tree.from_table(spark.read.parquet(f"{folder}/nodes"), Task(**described["task"])),
             TreeSettings(**described["settings"]),
+            described["n_features"],
             {name: tuple(values) for name, values in described["codes"].items()},
             {name: tuple(values) for name, values in described["categories"].items()},
         )
@@ -68,9 +69,9 @@ def save_and_verify(model: TreeModel, folder: str, rows: DataFrame) -> TreeModel
     model.save(spark, folder)
     loaded = TreeModel.load(spark, folder)
 
-    features = model.tree.task.features
-    before = score(rows.select(*features), model.tree).selectExpr("*", "struct(leaf_no, prediction) AS _before")
-    after = score(before.select(*features, "_before"), loaded.tree)
+    features = [quoted(name) for name in model.tree.task.features]
+    before = score(rows.selectExpr(*features), model.tree)
+    after = score(before.selectExpr(*features, "struct(leaf_no, prediction) AS _before"), loaded.tree)
     n_different = after.where("NOT struct(leaf_no, prediction) <=> _before").count()
     if n_different:
         raise RuntimeError(f"the model saved in {folder} predicts differently for {n_different} rows")

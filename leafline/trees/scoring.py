@@ -11,24 +11,32 @@ in a row that lacks any feature of the task, even one that its path would not ha
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.values import constant, quoted
+from leafline.functions.expressions import array_sql, constant, quoted
 from leafline.task import Task
 from leafline.trees.tree import ROOT, Split, Tree
 
 # The three areas under ROC of a classification tree, and the column that each takes as the score.
 AUC_SCORES = {"auc_hard": "prediction", "auc_raw": "raw_pos", "auc_probability": "probability"}
 
-# A test: which feature, threshold and values to look at, and where to go on a match and otherwise.
-_TEST_TYPE = "struct<f:int,t:double,v:array<double>,yes:int,no:int>"
-_MEAN_LEAF_TYPE = "struct<leaf_no:bigint,prediction:double>"
-_CLASS_LEAF_TYPE = "struct<leaf_no:bigint,raw_neg:bigint,raw_pos:bigint,probability:double,prediction:double>"
+MEAN_COLUMNS = {"leaf_no": "bigint", "prediction": "double"}
+CLASS_COLUMNS = {
+    "leaf_no": "bigint",
+    "raw_neg": "bigint",
+    "raw_pos": "bigint",
+    "probability": "double",
+    "prediction": "double",
+}
+# A row matches a test if the feature in ``slot`` is ``up_to`` a threshold or ``among`` some values.
+# ``yes`` and ``no`` are the positions on the next level where it then goes on.
+_TEST_FIELDS = {"slot": "int", "up_to": "double", "among": "array<double>", "yes": "int", "no": "int"}
+
+Entry = dict[str, Any]
 
 
 def score(rows: DataFrame, tree: Tree) -> DataFrame:
@@ -55,24 +63,28 @@ def score_by(rows: DataFrame, trees: Sequence[Tree], tree_no: Column) -> DataFra
     text_codes = _text_codes(trees)
     levels, leaves = _lay_out(trees, text_codes)
 
-    walked = rows.withColumns({"_x": _feature_array(task, text_codes), "_start": F.when(task.has_features(), tree_no)})
+    walked = rows.withColumns(
+        {"_features": _feature_array(task, text_codes), "_start": F.when(task.has_features(), tree_no)}
+    )
     position = "_start"
     for depth, tests in enumerate(levels):
-        f, t, v, yes, no = names = [f"_{field}{depth}" for field in ("f", "t", "v", "yes", "no")]
-        walked = walked.selectExpr("*", f"{_look_up(tests, _TEST_TYPE, position)} AS ({', '.join(names)})")
-        position = f"if(get(_x, {f}) <= {t} OR array_contains({v}, get(_x, {f})), {yes}, {no})"
-    leaf_type = _CLASS_LEAF_TYPE if task.binary else _MEAN_LEAF_TYPE
-    return walked.selectExpr(*map(quoted, rows.columns), _look_up(leaves, leaf_type, position))
+        slot, up_to, among, yes, no = names = [f"_{field}_{depth}" for field in _TEST_FIELDS]
+        walked = walked.select("*", _fields_at(position, tests, _TEST_FIELDS).alias(*names))
+        value = f"get(_features, {slot})"
+        position = f"if({value} <= {up_to} OR array_contains({among}, {value}), {yes}, {no})"
+
+    verdict = CLASS_COLUMNS if task.binary else MEAN_COLUMNS
+    return walked.select("*", _fields_at(position, leaves, verdict)).selectExpr(*map(quoted, rows.columns), *verdict)
 
 
-def _look_up(entries: list[Any], entry_type: str, position: str) -> str:
-    """SQL for the fields of one entry of a list of numbers.
+def _fields_at(position: str, entries: Sequence[Entry | None], fields: Mapping[str, str]) -> Column:
+    """The fields of the entry at a position, as columns.
 
     As a generator it also keeps the optimizer from pasting each step into the next, which would
     multiply the size of the plan with every level.
     """
-    text = json.dumps(entries, separators=(",", ":"))
-    return f"inline(array(get(from_json('{text}', 'array<{entry_type}>'), {position})))"
+    entry_type = ", ".join(f"{name}: {kind}" for name, kind in fields.items())
+    return F.inline(F.array(F.get(constant(entries, f"array<struct<{entry_type}>>"), F.expr(position))))
 
 
 def _text_codes(trees: Sequence[Tree]) -> dict[str, int]:
@@ -90,12 +102,13 @@ def _listed_values(split: Split) -> Sequence[Any]:
 
 
 def _feature_array(task: Task, text_codes: Mapping[str, int]) -> Column:
-    codes = [F.array_position(constant(list(text_codes), "array<string>"), F.col(name)) for name in task.categorical]
-    numbers = F.expr(f"CAST(array({', '.join(map(quoted, task.numeric))}) AS array<double>)")
-    return F.concat(F.array(*codes).cast("array<double>"), numbers) if codes else numbers
+    texts = constant(list(text_codes), "array<string>")
+    codes = [F.array_position(texts, F.col(quoted(name))).cast("double") for name in task.categorical]
+    numbers = F.expr(array_sql(map(quoted, task.numeric)))
+    return F.concat(F.array(*codes), numbers) if codes else numbers
 
 
-def _lay_out(trees: Sequence[Tree], text_codes: Mapping[str, int]) -> tuple[list[list[dict]], list[dict | None]]:
+def _lay_out(trees: Sequence[Tree], text_codes: Mapping[str, int]) -> tuple[list[list[Entry]], list[Entry | None]]:
     """The tests of each level and the leaves after the last. A shallow leaf is passed down unchanged."""
     levels = []
     frontier = [(tree, ROOT) for tree in trees]
@@ -113,25 +126,20 @@ def _lay_out(trees: Sequence[Tree], text_codes: Mapping[str, int]) -> tuple[list
     return levels, [_leaf(tree, node_no) for tree, node_no in frontier]
 
 
-def _test(task: Task, split: Split, left: int, text_codes: Mapping[str, int]) -> dict[str, Any]:
+def _test(task: Task, split: Split, left: int, text_codes: Mapping[str, int]) -> Entry:
     yes, no = (left, left + 1) if split.category is None else (left + 1, left)
-    test = {"f": task.features.index(split.feature), "yes": yes, "no": no}
+    test = {"slot": task.features.index(split.feature), "yes": yes, "no": no}
     if split.feature in task.categorical:
-        return test | {"v": [text_codes[text] for text in _listed_values(split)]}
+        return test | {"among": [text_codes[text] for text in _listed_values(split)]}
     numbers = [value for value in _listed_values(split) if not isinstance(value, str)]
-    return test | {"t": split.threshold} | ({"v": numbers} if numbers else {})
+    return test | {"up_to": split.threshold} | ({"among": numbers} if numbers else {})
 
 
-def _leaf(tree: Tree, node_no: int) -> dict[str, Any] | None:
+def _leaf(tree: Tree, node_no: int) -> Entry | None:
     node = tree.nodes.get(node_no)
     if node is None:
         return None
-    if not tree.task.binary:
-        return {"leaf_no": node_no, "prediction": node.mean}
-    return {
-        "leaf_no": node_no,
-        "raw_neg": node.n_neg,
-        "raw_pos": node.n_pos,
-        "probability": node.n_pos / node.n_rows if node.n_rows else None,
-        "prediction": float(node.n_pos > node.n_neg),
-    }
+    leaf = {"leaf_no": node_no, "prediction": node.prediction}
+    if tree.task.binary:
+        leaf |= {"raw_neg": node.n_neg, "raw_pos": node.n_pos, "probability": node.probability}
+    return leaf

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import StrEnum
 
 from leafline.task import Task
-from leafline.trees.split_search import Impurity
 from leafline.trees.tree import MAX_DEPTH
 
 
+class Impurity(StrEnum):
+    """How mixed the labels in a node are. A split is chosen to lower it."""
+
+    VARIANCE = "variance"
+    GINI = "gini"
+    ENTROPY = "entropy"
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """How a tree is fitted.

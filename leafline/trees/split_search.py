@@ -1,42 +1,37 @@
 """The best split among all there are, found from one histogram of the label per feature value.
 
 A split's gain is the impurity of all rows minus the row-weighted mean of both sides'. Gains closer
-than rounding can tell apart tie, and then the earlier feature and the lower value win. That makes
+than doubles can tell apart tie, and then the earlier feature and the lower value win. That makes
 the choice independent of how the rows are partitioned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.values import quoted
+from leafline.functions.expressions import quoted
+from leafline.operators.histogram import Histogram
 from leafline.operators.reshape import column_name, stack_columns
-from leafline.operators.running_totals import FEW_VALUES, ValueRanges, running_totals
+from leafline.trees.settings import Impurity
 
 # Variance gains tie within this share of the label's variance; class gains within this distance.
 VARIANCE_TOLERANCE = 1e-9
 CLASS_TOLERANCE = 1e-12
 
 
-class Impurity(StrEnum):
-    VARIANCE = "variance"
-    GINI = "gini"
-    ENTROPY = "entropy"
-
-
-def best_thresholds(examples: DataFrame, features: Sequence[str], label: str, impurities: Sequence[Impurity]) -> DataFrame:
+def best_thresholds(
+    examples: DataFrame, features: Sequence[str], label: str, impurities: Sequence[Impurity]
+) -> DataFrame:
     """For each impurity and each feature of two or more values, the best midpoint of adjacent values.
 
     Gives ``impurity``, ``feature``, ``threshold``, ``gain``, and for both sides the rows (``n_left``,
     ``n_right``) and the sum of their labels (``sum_left``, ``sum_right``).
     """
-    histogram = label_histogram(_stacked(examples, features, label, impurities), ["column_no", "value"])
-    candidates = candidate_splits(histogram, ["column_no"], ValueRanges.of(examples, features))
-    best = best_splits(candidates, ["column_no"], impurities)
+    sums = label_sums(_stacked(examples, features, label, impurities), ["column_no", "value"])
+    best = best_splits(Histogram.of_any_size(sums), ["column_no"], impurities)
     return best.withColumns({"feature": column_name(features), "threshold": F.col("midpoint")})
 
 
@@ -46,24 +41,24 @@ def best_value_sets(examples: DataFrame, features: Sequence[str], label: str, ma
     Under variance the best set is a run of the values ordered by their mean label, so only those are
     tried. Gives ``left_values`` where ``best_thresholds`` gives a threshold.
     """
-    histogram = label_histogram(_stacked(examples, features, label, [Impurity.VARIANCE]), ["column_no", "value"])
+    sums = label_sums(_stacked(examples, features, label, [Impurity.VARIANCE]), ["column_no", "value"])
     # One value more than the limit rules a feature out, and Spark drops the rest before it shuffles.
     by_mean = "PARTITION BY column_no ORDER BY total / n, value"
-    ranked = histogram.selectExpr("*", f"row_number() OVER ({by_mean}) AS place").where(f"place <= {max_values + 1}")
+    ranked = sums.selectExpr("*", f"row_number() OVER ({by_mean}) AS place").where(f"place <= {max_values + 1}")
     coded = ranked.selectExpr(
         "* EXCEPT (value, place)",
         "double(place) AS value",
         f"sort_array(collect_list(value) OVER ({by_mean})) AS left_values",
         "count(*) OVER (PARTITION BY column_no) AS n_values",
     ).where(f"n_values <= {max_values}")
-    best = best_splits(candidate_splits(coded, ["column_no"], FEW_VALUES), ["column_no"], [Impurity.VARIANCE])
+    best = best_splits(Histogram(coded), ["column_no"], [Impurity.VARIANCE])
     return best.withColumn("feature", column_name(features))
 
 
-def label_histogram(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
+def label_sums(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key the number of rows and the sum of column ``label``.
 
-    For variance the rows also have a ``deviation`` of the label from about its mean. Sums of that stay
+    For variance the rows also have a ``deviation`` of the label from its mean. Sums of that stay
     accurate where the sums of a large label with little spread would not.
     """
     sums = ["count(*) AS n", "sum(label) AS total"]
@@ -72,15 +67,35 @@ def label_histogram(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stacked.groupBy(*keys).agg(*map(F.expr, sums))
 
 
-def candidate_splits(histogram: DataFrame, group: Sequence[str], ranges: ValueRanges) -> DataFrame:
-    """Turn each row of a ``label_histogram`` into the split that it stands for, with both sides' sums.
+def best_splits(sums: Histogram, per: Sequence[str], impurities: Sequence[Impurity]) -> DataFrame:
+    """The best split for each ``impurity`` and each group of ``per``, from ``label_sums`` by ``column_no``.
 
-    A row sends its own and all lower values left. If it has a ``category``, it sends all others left.
+    Each row of the histogram stands for the split that sends its own and all lower values left, or if
+    it has a ``category``, all other categories. The winners come back with both sides' sums, their
+    ``midpoint`` and ``gain``, and ``is_worthwhile`` if any gain in the group can be told from none.
     """
-    if "category" not in histogram.columns:
-        histogram = histogram.selectExpr("*", "string(NULL) AS category")
-    amounts = [name for name in ("n", "total", "deviation", "squares") if name in histogram.columns]
-    left = running_totals(histogram, group, amounts, ranges).selectExpr(
+    column = list(dict.fromkeys([*per, "column_no"]))
+    ratings = ", ".join(f"('{impurity}', {_gain_sql(impurity)}, {_tolerance_sql(impurity)})" for impurity in impurities)
+    rated = _candidates(sums, column).selectExpr("*", f"inline(array({ratings})) AS (impurity, gain, tolerance)")
+    if sums.is_cut:
+        rated = _contenders(rated, [*column, "range_no", "impurity"])
+
+    in_group = f"PARTITION BY {', '.join(per)}, impurity"
+    tied = rated.selectExpr("*", f"max(gain) OVER ({in_group}) AS best").where("gain >= best - tolerance")
+    return tied.selectExpr(
+        "*",
+        "best > tolerance AS is_worthwhile",
+        f"row_number() OVER ({in_group} ORDER BY column_no, category, value) AS tie_no",
+    ).where("tie_no = 1")
+
+
+def _candidates(sums: Histogram, column: Sequence[str]) -> DataFrame:
+    """Every split that leaves rows on both sides."""
+    amounts = [name for name in ("n", "total", "deviation", "squares") if name in sums.rows.columns]
+    walked = sums.running_totals(column, amounts)
+    if "category" not in sums.rows.columns:
+        walked = walked.selectExpr("*", "string(NULL) AS category")
+    left = walked.selectExpr(
         "*", *(f"if(category IS NULL, {name}_so_far, {name}_in_all - {name}) AS {name}_left" for name in amounts)
     )
     return left.where("n_left > 0 AND n_left < n_in_all").selectExpr(
@@ -88,36 +103,23 @@ def candidate_splits(histogram: DataFrame, group: Sequence[str], ranges: ValueRa
         "n_in_all - n_left AS n_right",
         "total_left AS sum_left",
         "total_in_all - total_left AS sum_right",
-        # Halfway between two neighbouring doubles may round up to the greater one.
+        # Halfway between two neighbouring doubles may come out as the greater one.
         "if(value / 2 + next_value / 2 < next_value, value / 2 + next_value / 2, value) AS midpoint",
     )
 
 
-def best_splits(candidates: DataFrame, per: Sequence[str], impurities: Sequence[Impurity]) -> DataFrame:
-    """The winner among ``candidate_splits`` for each ``impurity`` and each group of ``per``.
+def _contenders(rated: DataFrame, value_range: Sequence[str]) -> DataFrame:
+    """The few splits that can still win, found where they lie and without a shuffle.
 
-    Adds its ``gain``, and ``is_worthwhile`` if any gain in the group can be told from none.
+    A winner is near the best of its own range of values, and beats everything before it there.
     """
-    ratings = ", ".join(
-        f"named_struct('impurity', '{impurity}', 'gain', {_gain_sql(impurity)}, 'tolerance', {_tolerance_sql(impurity)})"
-        for impurity in impurities
-    )
-    rated = candidates.selectExpr("*", f"inline(array({ratings}))")
-
-    # A winner is near the best of its own range and beats everything before it there. Few rows
-    # pass that test, and they are found where they lie, without a shuffle.
-    in_range = f"PARTITION BY {', '.join(dict.fromkeys([*per, 'column_no']))}, range_no, impurity ORDER BY category, value"
-    contenders = rated.selectExpr(
+    in_range = f"PARTITION BY {', '.join(value_range)} ORDER BY category, value ROWS BETWEEN UNBOUNDED PRECEDING"
+    return rated.selectExpr(
         "*",
-        f"max(gain) OVER ({in_range} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_before",
-        f"max(gain) OVER ({in_range} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS best_in_range",
+        f"max(gain) OVER ({in_range} AND 1 PRECEDING) AS best_before",
+        f"max(gain) OVER ({in_range} AND UNBOUNDED FOLLOWING) AS best_in_range",
     ).where("gain >= best_in_range - tolerance AND (best_before IS NULL OR gain > best_before)")
 
-    in_group = f"PARTITION BY {', '.join(per)}, impurity"
-    tied = contenders.selectExpr("*", f"max(gain) OVER ({in_group}) AS best").where("gain >= best - tolerance")
-    placed = tied.selectExpr("*", f"row_number() OVER ({in_group} ORDER BY column_no, category, value) AS tie_no")
-    return placed.where("tie_no = 1").selectExpr("*", "best > tolerance AS is_worthwhile")
-
 
 def _stacked(examples: DataFrame, features: Sequence[str], label: str, impurities: Sequence[Impurity]) -> DataFrame:
     stacked = stack_columns(examples, features, [label]).withColumnRenamed(label, "label")
@@ -143,4 +145,6 @@ def _entropy_sql(n_pos: str, n: str) -> str:
 
 
 def _tolerance_sql(impurity: Impurity) -> str:
-    return f"{VARIANCE_TOLERANCE}D * squares_in_all / n_in_all" if impurity == Impurity.VARIANCE else f"{CLASS_TOLERANCE}D"
+    if impurity == Impurity.VARIANCE:
+        return f"{VARIANCE_TOLERANCE}D * squares_in_all / n_in_all"
+    return f"{CLASS_TOLERANCE}D"

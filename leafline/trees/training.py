@@ -1,150 +1,163 @@
-"""Fitting a tree with a Spark ML pipeline, and reading it back in terms of the original columns."""
+"""Fitting a tree with Spark ML, and reading it back in terms of the original columns."""
 
 from __future__ import annotations
 
 import logging
+import math
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler, VectorIndexer
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.functions.values import quoted
+from leafline.functions.expressions import quoted
 from leafline.operators.encoding import CodeNumbering
-from leafline.parallel import cached, spread
+from leafline.parallel import run_together, spread, task_sizes
 from leafline.storage import scratch_path, scratch_scope
 from leafline.task import Task
 from leafline.trees.exact import grow_exact_tree
 from leafline.trees.model import TreeModel
 from leafline.trees.settings import TreeSettings, check_impurity
 from leafline.trees.tree import ROOT, Counts, Mean, Split, Tree
+from leafline.trees.vectors import Slot, VectorLayout
 
 log = logging.getLogger(__name__)
 
-# MLlib holds every slot of every training row, so one-hot vectors have to stay narrow.
-MAX_ONE_HOT_SLOTS = 2_000
+# Spark ML holds every slot of every training row, so one-hot vectors have to stay narrow.
+MAX_ONE_HOT_SLOTS = 200
+
+# A fit to at most this many rows would be quick even in one task, and is given a few by its size.
+SMALL_FIT_ROWS = 400_000
+SMALL_FIT_MAX_TASKS = 8
+SMALL_FIT_CELLS_PER_TASK = 250_000
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _SAVED_NODE_SCHEMA = """id int, prediction double, impurityStats array<double>, rawCount bigint,
     leftChild int, rightChild int, split struct<featureIndex:int,leftCategoriesOrThreshold:array<double>>"""
 
 
-def fit_tree(train: DataFrame, task: Task, settings: TreeSettings, categories_from: DataFrame | None = None) -> TreeModel:
-    """Fit one tree to ``train``, all of whose rows must be examples of the task.
+def fit_tree(
+    train: DataFrame, task: Task, settings: TreeSettings, categories_from: DataFrame | None = None
+) -> TreeModel:
+    """Fit one tree to ``train``, whose rows must be examples of the task and cheap to read several times.
 
     Text features are one-hot encoded over the categories of ``train``, or of ``categories_from`` if it is
     given. One with more than ``MAX_ONE_HOT_SLOTS`` categories sends the fit to ``grow_exact_tree``, which
     tries the same splits on all of them without a vector, and takes all numeric features as ordered.
     """
     check_impurity(settings.impurity, task)
-    # Adding zero turns -0.0 into 0.0, which would otherwise be a code of its own.
-    numbers = (f"{quoted(name)} + 0D AS {quoted(name)}" for name in (*task.numeric, task.label))
-    narrow = train.selectExpr(*map(quoted, task.categorical), *numbers)
-
-    with cached(spread(narrow, *task.columns)) as rows:
-        n_rows = rows.count()
-        source = rows if categories_from is None else categories_from
-        categories = {name: _most_frequent(source, name, MAX_ONE_HOT_SLOTS + 1) for name in task.categorical}
-        too_wide = [name for name, values in categories.items() if len(values) > MAX_ONE_HOT_SLOTS]
-        if too_wide:
-            log.warning("%s: too many categories for one-hot vectors, growing the tree from aggregates", too_wide)
-            tree = grow_exact_tree(rows, task, settings.impurity, settings.max_depth, settings.max_bins)
-            return TreeModel(tree, settings, codes={}, categories={})
-        if n_rows < 2:
-            # MLlib refuses to fit when there is nothing to split.
-            codes = CodeNumbering.learn(rows, task.numeric, settings.max_categories).codes if settings.max_categories else {}
-            return TreeModel(grow_exact_tree(rows, task, settings.impurity, max_depth=0), settings, codes, categories)
-        if task.binary:
-            rows = rows.withMetadata(task.label, _TWO_CLASSES)
-        fitted = tree_pipeline(task, settings, categories).fit(rows)
-    return model_of_pipeline(train.sparkSession, fitted, task, settings, categories)
-
-
-def tree_pipeline(task: Task, settings: TreeSettings, categories: Mapping[str, Sequence[str]]) -> Pipeline:
-    """Index and one-hot encode the text features, assemble the vector, detect codes, fit the tree."""
-    stages = []
-    slots = [f"_slots_{position}" for position in range(len(task.categorical))]
-    if task.categorical:
-        # Spark names each slot after its category and refuses an empty name, hence the prefix.
-        tagged = [f"_tagged_{position}" for position in range(len(slots))]
-        indexed = [f"_index_{position}" for position in range(len(slots))]
-        tags = ", ".join(f"concat('=', {quoted(name)}) AS {tag}" for name, tag in zip(task.categorical, tagged))
-        labels = [[f"={category}" for category in categories[name]] for name in task.categorical]
-        stages += [
-            SQLTransformer(statement=f"SELECT *, {tags} FROM __THIS__"),
-            StringIndexerModel.from_arrays_of_labels(labels, tagged, indexed, handleInvalid="keep"),
-            # The last index is that of unseen categories: they match no slot, and every known one keeps its own.
-            OneHotEncoder(inputCols=indexed, outputCols=slots, dropLast=True),
-        ]
-
-    assembled = "_assembled" if settings.max_categories else "features"
-    stages.append(VectorAssembler(inputCols=[*slots, *task.numeric], outputCol=assembled))
-    if settings.max_categories:
-        stages.append(VectorIndexer(inputCol=assembled, outputCol="features", maxCategories=settings.max_categories))
-
-    learner = DecisionTreeClassifier if task.binary else DecisionTreeRegressor
-    stages.append(
-        learner(
-            labelCol=task.label,
-            impurity=settings.impurity.value,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-        )
+    spark = train.sparkSession
+    rows = train.selectExpr(*map(quoted, task.columns))
+    category_source = rows if categories_from is None else categories_from
+    sizes, categories, numbering = run_together(
+        spark,
+        [
+            lambda: task_sizes(rows),
+            lambda: {name: _most_frequent(category_source, name, MAX_ONE_HOT_SLOTS + 1) for name in task.categorical},
+            lambda: CodeNumbering.learn(rows, task.numeric, settings.max_categories),
+        ],
     )
-    return Pipeline(stages=stages)
-
-
-def model_of_pipeline(
-    spark: SparkSession,
-    fitted: PipelineModel,
-    task: Task,
-    settings: TreeSettings,
-    categories: Mapping[str, tuple[str, ...]],
-) -> TreeModel:
-    """A fitted ``tree_pipeline`` with slots and category numbers turned back into columns and values."""
-    codes = CodeNumbering.of_indexer(fitted.stages[-2], task.numeric).codes if settings.max_categories else {}
-    slots = [(name, category) for name in task.categorical for category in categories[name]]
-    slots += [(name, None) for name in task.numeric]
 
+    if any(len(found) > MAX_ONE_HOT_SLOTS for found in categories.values()):
+        n_categories = sum(_category_counts(category_source, name).count() for name in task.categorical)
+        log.info("%d categories are too many for one-hot vectors: growing the tree from aggregates", n_categories)
+        tree = grow_exact_tree(rows, task, settings.impurity, settings.max_depth, settings.max_bins)
+        return TreeModel(tree, settings, n_categories + len(task.numeric), codes={}, categories={})
+
+    layout = VectorLayout(task, categories, numbering)
+    if sum(sizes) < 2:
+        # Spark ML refuses to fit when there is nothing to split.
+        tree = grow_exact_tree(rows, task, settings.impurity, max_depth=0)
+    else:
+        fitted = _learner(task, settings).fit(layout.labeled_vectors(_arranged(rows, sizes, len(layout.slots))))
+        tree = _within_bins(tree_of(spark, fitted, layout), settings.max_bins)
+    return TreeModel(tree, settings, len(layout.slots), numbering.codes, categories)
+
+
+def tree_of(
+    spark: SparkSession, fitted: DecisionTreeClassificationModel | DecisionTreeRegressionModel, layout: VectorLayout
+) -> Tree:
+    """A tree of Spark ML, with the slots of its vector turned back into columns, categories and codes."""
     # The saved form of a tree is the only view of its nodes that PySpark offers.
     with scratch_scope(spark):
         path = scratch_path(spark)
-        fitted.stages[-1].save(path)
+        fitted.save(path)
         rows = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{path}/data").toArrow().to_pylist()
     saved = {row["id"]: row for row in rows}
 
-    nodes: dict[int, Mean | Counts] = {}
-    splits = {}
+    nodes, splits = {}, {}
     pending = [(ROOT, saved[0])]
     while pending:
         node_no, row = pending.pop()
-        nodes[node_no] = Counts(*map(int, row["impurityStats"])) if task.binary else Mean(row["rawCount"], row["prediction"])
+        nodes[node_no] = _node_of(row, layout.task)
         if row["leftChild"] >= 0:
-            splits[node_no], left, right = _split_of(row, slots, codes)
+            splits[node_no], left, right = _split_of(row, layout.slots[row["split"]["featureIndex"]])
             pending += [(2 * node_no, saved[left]), (2 * node_no + 1, saved[right])]
-    return TreeModel(Tree(task, nodes, splits), settings, codes, categories)
+    return Tree(layout.task, nodes, splits)
+
+
+def _learner(task: Task, settings: TreeSettings) -> DecisionTreeClassifier | DecisionTreeRegressor:
+    learner = DecisionTreeClassifier if task.binary else DecisionTreeRegressor
+    return learner(
+        impurity=settings.impurity.value, maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=settings.seed
+    )
+
 
+def _arranged(rows: DataFrame, sizes: Sequence[int], n_slots: int) -> DataFrame:
+    """The rows in the partitions that the fit will work on.
 
-def _split_of(
-    row: Mapping[str, Any], slots: Sequence[tuple[str, str | None]], codes: Mapping[str, Sequence[float]]
-) -> tuple[Split, int, int]:
+    Spark ML draws the sample for its bins by position. A small input is placed and sorted by its content,
+    so that the same rows give the same tree wherever they came from. A large one is not worth that
+    shuffle, in which all copies of a row would meet in one task.
+    """
+    n_rows = sum(sizes)
+    if n_rows > SMALL_FIT_ROWS:
+        return spread(rows, sizes=sizes)
+    n_tasks = min(math.ceil(n_rows * n_slots / SMALL_FIT_CELLS_PER_TASK), SMALL_FIT_MAX_TASKS)
+    content = F.expr(f"xxhash64({', '.join(map(quoted, rows.columns))})")
+    return rows.repartition(n_tasks, content).sortWithinPartitions(content)
+
+
+def _node_of(row: Mapping[str, Any], task: Task) -> Mean | Counts:
+    return Counts(*map(int, row["impurityStats"])) if task.binary else Mean(row["rawCount"], row["prediction"])
+
+
+def _split_of(row: Mapping[str, Any], slot: Slot) -> tuple[Split, int, int]:
     """A saved node's split, and the ids of the children that are left and right under it."""
-    feature, category = slots[row["split"]["featureIndex"]]
     going_left = row["split"]["leftCategoriesOrThreshold"]
     left, right = row["leftChild"], row["rightChild"]
-    if category is not None:
+    if slot.category is not None:
         others, equal = (right, left) if going_left == [1.0] else (left, right)
-        return Split(feature, category=category), others, equal
-    if feature in codes:
-        return Split(feature, left_values=tuple(sorted(codes[feature][int(no)] for no in going_left))), left, right
-    return Split(feature, threshold=going_left[0]), left, right
+        return Split(slot.feature, category=slot.category), others, equal
+    if slot.codes is not None:
+        return Split(slot.feature, left_values=tuple(sorted(slot.codes[int(no)] for no in going_left))), left, right
+    return Split(slot.feature, threshold=going_left[0]), left, right
+
+
+def _within_bins(tree: Tree, max_bins: int) -> Tree:
+    """Stop the tree short wherever it would cut a feature into more than ``max_bins`` bins.
+
+    Spark ML spaces its cut points for the sample size it expects, so a larger draw gives it one too many.
+    If the tree has come to use them all, the one that divides the fewest rows is given up.
+    """
+    rows_divided: dict[str, Counter[float]] = defaultdict(Counter)
+    for node_no, split in sorted(tree.splits.items()):
+        if split.threshold is not None:
+            rows_divided[split.feature][split.threshold] += tree.nodes[node_no].n_rows
+    surplus = {
+        Split(feature, threshold)
+        for feature, by_threshold in rows_divided.items()
+        for threshold, _ in by_threshold.most_common()[max_bins - 1 :]
+    }
+    return tree.with_leaves_at({node_no for node_no, split in tree.splits.items() if split in surplus})
+
+
+def _category_counts(rows: DataFrame, column: str) -> DataFrame:
+    return rows.selectExpr(f"{quoted(column)} AS category").where("category IS NOT NULL").groupBy("category").count()
 
 
 def _most_frequent(rows: DataFrame, column: str, limit: int) -> tuple[str, ...]:
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.expr("count(*) AS _n_rows"))
-    return tuple(row[0] for row in counts.orderBy(F.desc("_n_rows"), column).limit(limit).collect())
+    by_frequency = _category_counts(rows, column).orderBy(F.desc("count"), "category")
+    return tuple(row.category for row in by_frequency.take(limit))

@@ -6,17 +6,18 @@ The root is node 1, and the children of node n are 2n (left) and 2n + 1 (right).
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafline.functions.values import quoted
+from leafline.functions.expressions import quoted
 from leafline.operators.reshape import small_frame
 from leafline.task import Task
 
 ROOT = 1
+# A tree travels to every task as part of the query plan, which these limits keep to a few dozen megabytes.
 MAX_DEPTH = 17
 MAX_NODES = 2 ** (MAX_DEPTH + 1)
 
@@ -38,7 +39,7 @@ class Mean(NamedTuple):
     """The examples in a node of a regression tree. A stored tree need not say how many there were."""
 
     n_rows: int | None
-    mean: float
+    prediction: float
 
 
 class Counts(NamedTuple):
@@ -49,10 +50,22 @@ class Counts(NamedTuple):
 
     @property
     def n_rows(self) -> int:
+        """The examples of both labels."""
         return self.n_neg + self.n_pos
 
+    @property
+    def probability(self) -> float | None:
+        """The share of 1s."""
+        return self.n_pos / self.n_rows if self.n_rows else None
+
+    @property
+    def prediction(self) -> float:
+        """The majority label, and 0 on a tie."""
+        return float(self.n_pos > self.n_neg)
+
 
 def depth_of(node_no: int) -> int:
+    """How many splits lie between the root and the node."""
     return node_no.bit_length() - 1
 
 
@@ -67,8 +80,9 @@ class Tree:
     def __post_init__(self) -> None:
         if self.nodes and ROOT not in self.nodes:
             raise ValueError("the tree has no root")
+        features = set(self.task.features)
         for node_no, split in self.splits.items():
-            if split.feature not in self.task.features:
+            if split.feature not in features:
                 raise ValueError(f"node {node_no} splits on {split.feature!r}, which is not a feature")
             if 2 * node_no not in self.nodes or 2 * node_no + 1 not in self.nodes:
                 raise ValueError(f"node {node_no} has a split but not both children")
@@ -80,16 +94,23 @@ class Tree:
 
     def cut(self, max_depth: int) -> Tree:
         """The top of the tree. A greedy fit to that depth would predict the same."""
-        return Tree(
-            self.task,
-            {node_no: node for node_no, node in self.nodes.items() if depth_of(node_no) <= max_depth},
-            {node_no: split for node_no, split in self.splits.items() if depth_of(node_no) < max_depth},
-        )
+        return self.with_leaves_at({node_no for node_no in self.splits if depth_of(node_no) == max_depth})
+
+    def with_leaves_at(self, node_nos: Collection[int]) -> Tree:
+        """The tree without anything below the given nodes."""
+        nodes, splits = {}, {}
+        for node_no in sorted(self.nodes):
+            if node_no == ROOT or node_no // 2 in splits:
+                nodes[node_no] = self.nodes[node_no]
+                if node_no in self.splits and node_no not in node_nos:
+                    splits[node_no] = self.splits[node_no]
+        return Tree(self.task, nodes, splits)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per node: its split, null in a leaf, and its class counts or its size and mean label."""
-        lists_text = any(s.left_values and s.feature in self.task.categorical for s in self.splits.values())
-        examples = "n_neg bigint, n_pos bigint" if self.task.binary else f"n_rows bigint, {quoted(_mean(self.task))} double"
+        task = self.task
+        lists_text = any(split.left_values and split.feature in task.categorical for split in self.splits.values())
+        examples = "n_neg bigint, n_pos bigint" if task.binary else f"n_rows bigint, {quoted(_mean(task))} double"
         schema = f"""node_no bigint, feature string, threshold double,
                      left_values array<{"string" if lists_text else "double"}>, category string, {examples}"""
         no_split = (None,) * len(Split._fields)
@@ -122,7 +143,10 @@ def _from_rows(rows: Iterable[Mapping[str, Any]], task: Task) -> Tree:
     splits = {}
     for row in rows:
         node_no, listed = row["node_no"], row.get("left_values")
-        nodes[node_no] = Counts(row["n_neg"], row["n_pos"]) if task.binary else Mean(row.get("n_rows"), row[_mean(task)])
+        if task.binary:
+            nodes[node_no] = Counts(row["n_neg"], row["n_pos"])
+        else:
+            nodes[node_no] = Mean(row.get("n_rows"), row[_mean(task)])
         if row["feature"] is not None:
             left_values = None if listed is None else tuple(value for value in listed if value is not None)
             splits[node_no] = Split(row["feature"], row.get("threshold"), left_values, row.get("category"))

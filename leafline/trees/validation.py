@@ -1,81 +1,102 @@
 """Fitting several trees to judge settings: grid search, cross-validation and backtests.
 
-The fits run side by side, and one pass over the rows then evaluates all trees together.
+The examples are read once and cached. The fits run side by side, and one pass then evaluates all
+their trees together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafline.functions.expressions import constant, quoted
 from leafline.functions.text import key_bucket
-from leafline.functions.values import constant
 from leafline.operators.holdout import Holdout
-from leafline.operators.metrics import CONFUSION_CELLS, confusion, rmse
-from leafline.parallel import run_together
+from leafline.operators.metrics import rmse
+from leafline.parallel import cached, run_together
 from leafline.task import Task
+from leafline.trees.explain import confusion_by_depth, rmse_by_depth
 from leafline.trees.model import TreeModel
-from leafline.trees.scoring import score_by, score_each
+from leafline.trees.scoring import score_by
 from leafline.trees.settings import TreeSettings
 from leafline.trees.training import fit_tree
 from leafline.trees.tree import ROOT, Tree
 
 
-@dataclass(frozen=True)
-class Trial:
-    """A fitted model and how it did.
+class Errors(NamedTuple):
+    """How a regression tree did. The baseline predicts the mean training label. An empty side gives None."""
 
-    ``scores`` always has ``n_train`` and ``n_test``. For a class it adds the test side's ``tp``, ``fp``,
-    ``tn``, ``fn`` and ``auc``. For a quantity it adds ``train_rmse``, ``test_rmse`` and the ``baseline_rmse``
-    of predicting the mean training label, which are all None if a side is empty.
-    """
+    n_test: int = 0
+    train_rmse: float | None = None
+    test_rmse: float | None = None
+    baseline_rmse: float | None = None
 
-    model: TreeModel
-    scores: dict[str, Any]
+    @property
+    def loss(self) -> float | None:
+        """The hold-out result on a scale where less is better."""
+        return self.test_rmse
+
+
+class Confusion(NamedTuple):
+    """How a classification tree did on the test side. Without both labels there is no ``auc``."""
+
+    tp: int = 0
+    fp: int = 0
+    tn: int = 0
+    fn: int = 0
+    auc: float | None = None
 
     @property
     def loss(self) -> float | None:
         """The hold-out result on a scale where less is better."""
-        if not self.model.tree.task.binary:
-            return self.scores["test_rmse"]
-        return None if self.scores["auc"] is None else -self.scores["auc"]
+        return None if self.auc is None else -self.auc
 
 
-def fit_grid(train: DataFrame, task: Task, grid: Sequence[TreeSettings]) -> list[TreeModel]:
-    """One model per setting. Settings that differ only in depth share the deepest one's fit."""
+@dataclass(frozen=True)
+class Trial:
+    """A fitted model and how it did."""
 
-    def deepest_like(settings: TreeSettings) -> TreeSettings:
-        alike = [other for other in grid if replace(other, max_depth=settings.max_depth) == settings]
-        return max(alike, key=lambda other: other.max_depth)
+    model: TreeModel
+    scores: Errors | Confusion
 
-    needed = list(dict.fromkeys(map(deepest_like, grid)))
-    fitted = run_together(train.sparkSession, [partial(fit_tree, train, task, settings) for settings in needed])
-    return [fitted[needed.index(deepest_like(settings))].cut(settings.max_depth) for settings in grid]
+
+def fit_each(train: DataFrame, task: Task, grid: Sequence[TreeSettings]) -> list[TreeModel]:
+    """One model per setting."""
+    return run_together(train.sparkSession, [partial(fit_tree, train, task, settings) for settings in grid])
 
 
 def try_settings(holdout: Holdout, task: Task, grid: Sequence[TreeSettings]) -> list[Trial]:
-    """Fit every setting to the training side and evaluate it, in the order of ``grid``."""
-    models = fit_grid(holdout.train, task, grid)
-    evaluate = _class_scores if task.binary else _quantity_scores
-    scores = evaluate(holdout, task, [model.tree for model in models])
-    return [Trial(model, {"n_train": model.tree.n_rows} | found) for model, found in zip(models, scores)]
+    """Fit every setting to the training side and evaluate it, in the order of ``grid``.
+
+    A shallower tree is the top of a deeper one, so settings that differ only in depth share one fit.
+    """
+    fitted_as = [_deepest_like(settings, grid) for settings in grid]
+    fits = list(dict.fromkeys(fitted_as))
+    evaluate, untested = (_confusions, Confusion()) if task.binary else (_errors, Errors())
+    with cached(_narrowed(holdout.rows, task, "side")) as rows:
+        models = fit_each(Holdout(rows).train, task, fits)
+        scores = evaluate(Holdout(rows), [model.tree for model in models], {settings.max_depth for settings in grid})
+    cuts = [(fits.index(fit), settings.max_depth) for fit, settings in zip(fitted_as, grid)]
+    return [Trial(models[tree_no].cut(depth), scores.get((tree_no, depth), untested)) for tree_no, depth in cuts]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial | None:
     """The first of the trials with the least loss, or None if none could be evaluated."""
-    return min((trial for trial in trials if trial.loss is not None), key=lambda trial: trial.loss, default=None)
+    evaluated = [trial for trial in trials if trial.scores.loss is not None]
+    return min(evaluated, key=lambda trial: trial.scores.loss, default=None)
 
 
 def out_of_fold(examples: DataFrame, task: Task, settings: TreeSettings, key: str, n_folds: int) -> DataFrame:
     """Give each example a ``fold`` by its key, and score it with a tree fitted to the other folds only."""
     folded = examples.withColumn("fold", key_bucket(key, n_folds))
-    fits = [partial(fit_tree, folded.where(f"fold != {fold}"), task, settings) for fold in range(n_folds)]
-    trees = [model.tree for model in run_together(examples.sparkSession, fits)]
+    with cached(_narrowed(folded, task, "fold")) as rows:
+        fits = [partial(fit_tree, rows.where(f"fold != {fold}"), task, settings) for fold in range(n_folds)]
+        trees = [model.tree for model in run_together(examples.sparkSession, fits)]
     return score_by(folded, trees, F.col("fold"))
 
 
@@ -85,49 +106,52 @@ def backtest(examples: DataFrame, task: Task, settings: TreeSettings, period_sta
     ``period_start`` is the date on which an example's period begins; examples without one are left out.
     Gives ``period_start``, ``n_train``, ``n_test``, ``baseline_rmse`` and ``rmse``.
     """
-    dated = examples.withColumn("period_start", period_start).where("period_start IS NOT NULL")
-    numbered = dated.selectExpr("*", "unix_date(period_start) AS _day")
-    tested = sorted(row[0] for row in numbered.select("_day").distinct().collect())[1:]
-
-    # The fits that have the most rows start first.
-    fits = [partial(fit_tree, numbered.where(f"_day < {day}"), task, settings) for day in reversed(tested)]
-    trees = [model.tree for model in reversed(run_together(examples.sparkSession, fits))] or [Tree(task, {}, {})]
-
-    tree_no = (F.array_position(constant(tested, "array<int>"), F.col("_day")) - 1).cast("int")
-    scored = score_by(numbered.withColumn("tree_no", tree_no).where("tree_no >= 0"), trees, F.col("tree_no"))
-    errors = _errors(scored, task, trees, ["period_start"])
-    n_train = constant([tree.n_rows for tree in trees], "array<bigint>")[F.col("tree_no")]
-    return errors.select("period_start", n_train.alias("n_train"), F.col("n_rows").alias("n_test"), "baseline_rmse", "rmse")
-
-
-def _class_scores(holdout: Holdout, task: Task, trees: Sequence[Tree]) -> list[dict[str, Any]]:
-    scores = [dict.fromkeys(CONFUSION_CELLS, 0) | {"auc": None} for _ in trees]
-    for row in confusion(score_each(holdout.test, trees), task.label, ["tree_no"]).collect():
-        scores[row.tree_no] = {name: row[name] for name in (*CONFUSION_CELLS, "auc")}
-    return [found | {"n_test": sum(found[cell] for cell in CONFUSION_CELLS)} for found in scores]
-
-
-def _quantity_scores(holdout: Holdout, task: Task, trees: Sequence[Tree]) -> list[dict[str, Any]]:
-    errors = _errors(score_each(holdout.rows, trees), task, trees, ["side"])
-    found = {(row.tree_no, row.side): row for row in errors.collect()}
-    scores = []
-    for tree_no in range(len(trees)):
-        train, test = found.get((tree_no, "train")), found.get((tree_no, "test"))
-        results = (train.rmse, test.rmse, test.baseline_rmse) if train and test else (None, None, None)
-        named = dict(zip(("train_rmse", "test_rmse", "baseline_rmse"), results))
-        scores.append(named | {"n_test": test.n_rows if test else 0})
-    return scores
-
-
-def _errors(scored: DataFrame, task: Task, trees: Sequence[Tree], by: Sequence[str]) -> DataFrame:
-    """Per tree and group the ``rmse`` of the tree, and the ``baseline_rmse`` of its root alone."""
-    means = constant([tree.nodes[ROOT].mean if tree.nodes else None for tree in trees], "array<double>")
+    dated = examples.withColumn("_day", F.unix_date(period_start))
+    with cached(_narrowed(dated, task, "_day")) as rows:
+        tested = sorted(row[0] for row in rows.select("_day").dropna().distinct().collect())[1:]
+        # The fits that have the most rows start first.
+        fits = [partial(fit_tree, rows.where(f"_day < {day}"), task, settings) for day in reversed(tested)]
+        trees = [model.tree for model in reversed(run_together(examples.sparkSession, fits))]
+
+    tree_no = F.array_position(constant(tested, "array<int>"), F.col("_day")).cast("int") - 1
+    roots = constant([tree.nodes[ROOT]._asdict() for tree in trees], "array<struct<n_rows:bigint,prediction:double>>")
+    scored = score_by(dated, trees or [Tree(task, {}, {})], tree_no).where("leaf_no IS NOT NULL")
     return (
-        scored.withColumn("_baseline", means[F.col("tree_no")])
-        .groupBy("tree_no", *by)
+        scored.withColumns({"n_train": roots[tree_no].n_rows, "_baseline": roots[tree_no].prediction})
+        .groupBy(F.date_from_unix_date("_day").alias("period_start"), "n_train")
         .agg(
-            F.expr("count(*) AS n_rows"),
+            F.expr("count(*) AS n_test"),
             rmse(task.label, "_baseline").alias("baseline_rmse"),
             rmse(task.label).alias("rmse"),
         )
     )
+
+
+def _narrowed(examples: DataFrame, task: Task, group: str) -> DataFrame:
+    """The task's columns, and the one that says which fits a row is for."""
+    return examples.selectExpr(*map(quoted, task.columns), group)
+
+
+def _deepest_like(settings: TreeSettings, grid: Sequence[TreeSettings]) -> TreeSettings:
+    alike = [other for other in grid if replace(other, max_depth=settings.max_depth) == settings]
+    return max(alike, key=lambda other: other.max_depth)
+
+
+def _confusions(holdout: Holdout, trees: Sequence[Tree], depths: Collection[int]) -> dict[tuple[int, int], Confusion]:
+    return {
+        (row.tree_no, row.max_depth): Confusion(row.tp, row.fp, row.tn, row.fn, row.auc)
+        for row in confusion_by_depth(holdout.test, trees, sorted(depths)).collect()
+    }
+
+
+def _errors(holdout: Holdout, trees: Sequence[Tree], depths: Collection[int]) -> dict[tuple[int, int], Errors]:
+    # At depth 0 a tree is its own baseline.
+    rows = rmse_by_depth(holdout.rows, trees, sorted({0, *depths}), ["side"]).drop("n_nodes").collect()
+    rmse_of = {(row.tree_no, row.max_depth, row.side): row.rmse for row in rows}
+    return {
+        (row.tree_no, row.max_depth): Errors(
+            row.n_rows, rmse_of.get((row.tree_no, row.max_depth, "train")), row.rmse, rmse_of[row.tree_no, 0, "test"]
+        )
+        for row in rows
+        if row.side == "test"
+    }

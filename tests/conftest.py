@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from leafline.operators import lookup, running_totals
+from leafline.operators import histogram, lookup
 from tests import odd_tables
 
 
@@ -59,5 +59,6 @@ def empty_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
     """Send small tables the way of those that are too large to broadcast or to sort in one task."""
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "HOT_KEYS", 2)
-    monkeypatch.setattr(running_totals, "VALUES_PER_RANGE", 5)
+    monkeypatch.setattr(histogram, "MAX_UNCUT_ROWS", 0)
+    monkeypatch.setattr(histogram, "RANGES_PER_TASK", 20)
+    monkeypatch.setattr(histogram, "PROBES_PER_RANGE", 3)

@@ -29,6 +29,7 @@ SQL_OF = {
     files.page_tsv_typed_load: files_sql.TYPED_PAGES,
     files.page_files_resumable_load: files_sql.PAGE_FILE_ACCOUNTS,
     files.file_header_check: files_sql.HEADER_STATUS,
+    files.files_lacking_columns: files_sql.LACKING_COLUMNS,
     files.rejected_line_reasons: files_sql.REJECTED_LINES,
     files.page_parser_differences: files_sql.QUOTING_DIFFERENCES,
     features.demand_labeled_points: features_sql.DEMAND_VECTORS,
@@ -59,6 +60,7 @@ SQL_OF = {
     evaluation.demand_feature_importance: evaluation_sql.DEMAND_IMPORTANCES,
     evaluation.demand_error_by_city_hour: evaluation_sql.DEMAND_ERRORS_BY_CITY_AND_HOUR,
     evaluation.page_auc_hard: evaluation_sql.PAGE_CONFUSION,
+    evaluation.page_auc_by_depth: evaluation_sql.PAGE_CONFUSION_BY_DEPTH,
     evaluation.page_auc_raw: evaluation_sql.PAGE_SCORE_AUCS,
     evaluation.page_roc_curve: evaluation_sql.PAGE_ROC_POINTS,
     evaluation.page_auc_by_host: evaluation_sql.PAGE_AUCS_BY_HOST,
