@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.datasets import DEMAND_FILES
+from leafline.jobs.presets import CODED_DEMAND_TREE
 from leafline.plans.in_service import serving_demand_tree, serving_page_tree
 from leafline.sources.lines import stream_lines
 from leafline.sources.tables import lines_path, read_table, stream_table
 from leafline.storage import new_folder
 from leafline.streaming.daily_errors import DailyErrors
 from leafline.streaming.ingest import FileIngest
+from leafline.streaming.refit import RefitAndScore
 from leafline.streaming.scorers import DemandScorer, LatestPageScores
 from leafline.streaming.unseen_categories import UnseenCategories
 from leafline.streaming.weekly_quality import WeeklyQuality
 
+HOURS_BETWEEN_REFITS = 100_000
+
 
 def stream_hour_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load arriving demand files, and give each file's loaded and quarantined lines and its total rentals."""
@@ -57,3 +61,12 @@ def stream_unseen_categories(spark: SparkSession, data_dir: str, output_dir: str
     judged = read_table(spark, data_dir, "web_pages")
     job = UnseenCategories(spark, output_dir or new_folder(spark, "unseen-categories"), judged)
     return job.catch_up(stream_table(spark, data_dir, "page_feed"))
+
+
+def stream_refit_and_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refit_after: int = HOURS_BETWEEN_REFITS
+) -> DataFrame:
+    """Each demand message's prediction by the model that was newest when it came, as refits follow the feed."""
+    past_hours = read_table(spark, data_dir, "hourly_demand")
+    jobs = RefitAndScore(spark, output_dir or new_folder(spark, "refit"), past_hours, CODED_DEMAND_TREE, refit_after)
+    return jobs.catch_up(stream_table(spark, data_dir, "hour_feed"))

@@ -116,3 +116,24 @@ class SwitchingScorer(FeedJob):
 
     def result(self) -> DataFrame:
         return self.predictions.read()
+
+
+class RefitAndScore:
+    """A trainer and a scorer for one feed, and the registry between them, all below one folder.
+
+    Start both to keep them running, or call ``catch_up`` after each delivery.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, past_hours: DataFrame, settings: TreeSettings, refit_after: int
+    ) -> None:
+        self.registry = ModelRegistry(spark, f"{folder}/models")
+        self.trainer = DemandTrainer(spark, f"{folder}/trainer", self.registry, settings, refit_after)
+        self.scorer = SwitchingScorer(spark, f"{folder}/scorer", self.registry)
+        self.trainer.begin_with(past_hours)
+
+    def catch_up(self, hours: DataFrame) -> DataFrame:
+        """Score what has arrived, and only then learn from it. Returns all predictions so far."""
+        predictions = self.scorer.catch_up(hours)
+        self.trainer.catch_up(hours)
+        return predictions

@@ -72,8 +72,9 @@ def with_odd_rows(source: str, folder: Path) -> str:
 def _odd_messages(odd_hours: list[Record], ids: itertools.count, chance: random.Random) -> list[Record]:
     """Versions of a few hours that share timestamps, move between days and become unusable."""
     instants = [1, 2, *itertools.islice(ids, 12)]
+    moments = [datetime(2025, 1, day) for day in (1, 2, 3)]
     return [
-        row | {"message_id": next(ids), "instant": chance.choice(instants), "sent_at": datetime(2025, 1, chance.randint(1, 3))}
+        row | {"message_id": next(ids), "instant": chance.choice(instants), "sent_at": chance.choice(moments)}
         for row in chance.sample(odd_hours, len(odd_hours))
     ]
 
@@ -107,7 +108,8 @@ def _odd_files(lines: list[Record], names: list[str], delimiter: str, ids: itert
 
     body = [changed((position, text)) for position in (5, len(names) - 1) for text in ODD_NUMBER_TEXTS]
     body += [changed((id_position, text)) for text in ODD_ID_TEXTS]
-    body += [changed((id_position, "x"), (6, "y")), changed((9, "y"), (6, "x")), [""], [" "], good[:-1], [*good, ""], names]
+    body += [changed((id_position, "x"), (6, "y")), changed((9, "y"), (6, "x"))]
+    body += [[""], [" "], good[:-1], [*good, ""], names]
     quotings = ('""', '""""', '"a\tb"', '"a""b"', '"a"b"', 'a"b', '"a', '"a" ', '"a\\"', '"\t"', "é" * 40_000)
     body += [changed((position, text)) for position in (0, 2, 3) for text in quotings]
     body += [changed((0, '"a'), (1, 'b"')), changed((2, '"' + '""' * 20_000 + '"')), changed((len(names) - 1, '"1'))]

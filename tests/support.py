@@ -87,6 +87,25 @@ def path_of(row: Record, nodes: Mapping[int, Record]) -> list[int]:
     return path
 
 
+def rows_by_node(rows: Iterable[Record], nodes: Mapping[int, Record]) -> dict[int, list[Record]]:
+    """The rows that pass each node."""
+    passing = defaultdict(list)
+    for row in rows:
+        for node_no in path_of(row, nodes):
+            passing[node_no].append(row)
+    return dict(passing)
+
+
+def by_node_no(nodes: Iterable[Record]) -> dict[int, Record]:
+    return {node["node_no"]: node for node in nodes}
+
+
+def sides_of(rows: Iterable[Record], key: str) -> tuple[list[Record], list[Record]]:
+    """The training and the test rows of a 70/30 split by key."""
+    sides = grouped(rows, lambda row: md5_bucket(row[key], 10) < 7)
+    return sides.get(True, []), sides.get(False, [])
+
+
 def rmse_of(pairs: Iterable[tuple[float, float]]) -> float:
     squares = [(prediction - label) ** 2 for prediction, label in pairs]
     return math.sqrt(sum(squares) / len(squares))
