@@ -22,7 +22,12 @@ def split_stripped(line: Column, delimiter: str) -> Column:
 
 
 def split_quoted(line: Column, delimiter: str) -> Column:
-    """Cut at the delimiters outside quotes and unquote the fields; null if the line is not well-formed.
+    """Cut at the delimiters outside quotes and unquote the fields; null if the line is not well-formed."""
+    return F.transform(split_enclosed(line, delimiter), undouble_quotes)
+
+
+def split_enclosed(line: Column, delimiter: str) -> Column:
+    """``split_quoted``, but with the inner quotes left doubled for a reader that needs few fields as text.
 
     In a well-formed line each field either has no double quote, or is wholly enclosed in double quotes
     with the inner ones doubled. Spark's CSV reader guesses at other lines and cannot say that it did.
@@ -33,12 +38,15 @@ def split_quoted(line: Column, delimiter: str) -> Column:
     # Matching stops at the first malformed field, so only a well-formed line gets as far as the mark.
     marked = F.concat(line, F.lit(f"{delimiter}{_END_MARK}{delimiter}"))
 
-    def unquoted(found: Column) -> Column:
-        fields = F.slice(found, 1, F.size(found) - 1)
-        is_well_formed = F.try_element_at(found, F.lit(-1)) == _END_MARK
-        return F.when(is_well_formed, F.transform(fields, lambda field: F.replace(field, F.lit('""'), F.lit('"'))))
+    def before_mark(found: Column) -> Column:
+        return F.when(F.try_element_at(found, F.lit(-1)) == _END_MARK, F.slice(found, 1, F.size(found) - 1))
+
+    return let(F.regexp_extract_all(marked, F.lit(next_field), 2), before_mark)
+
 
-    return let(F.regexp_extract_all(marked, F.lit(next_field), 2), unquoted)
+def undouble_quotes(field: Column) -> Column:
+    """The text that the inside of a quoted field stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def _escaped(delimiter: str) -> str:

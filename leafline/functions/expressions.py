@@ -40,4 +40,4 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Spark copies the expression of an ordinary column into every later filter on it. It does not look
     through a generator, so the value passes through one.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

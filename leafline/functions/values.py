@@ -6,15 +6,21 @@ and raise on the rest. The conversions here check the text first and give null f
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leafline.functions.expressions import quoted
 
 DECIMAL_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+PLAIN_NUMBER_PATTERN = r"-?+[0-9]{1,30}+(?:\.[0-9]*+)?+"
 INTEGER_PATTERN = r"\A *+[+-]?+[0-9]++ *+\z"
 ISO_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# What a file holds in place of a number that is not known.
+MISSING_MARKERS = ("", "?")
+
 
 def finite_sql(name: str) -> str:
     """SQL that is true where a column is finite, false for NaN and the infinities, and null for null."""
@@ -26,20 +32,26 @@ def finite_or_null_sql(name: str) -> str:
     return f"if({finite_sql(name)}, {quoted(name)} + 0D, NULL) AS {quoted(name)}"
 
 
-def decimal_sql(text: str) -> str:
-    """SQL for a text expression as a double, or null unless it is a finite decimal number."""
-    number = f"CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}' THEN double({text}) END"
-    return f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))"
+def to_decimals(texts: Column) -> Column:
+    """An array of one line's texts as doubles; null wherever a text is not a finite decimal number."""
+
+    def checked(text: Column) -> Column:
+        number = text.cast("double")
+        return F.when(text.rlike(DECIMAL_PATTERN), F.when(F.abs(number) < math.inf, number))
+
+    # Most lines hold nothing but plain numbers, which one match can tell and one cast can convert.
+    all_plain = F.array_join(texts, "\n").rlike(rf"\A{PLAIN_NUMBER_PATTERN}(?:\n{PLAIN_NUMBER_PATTERN})*+\z")
+    return F.when(all_plain, texts.cast("array<double>")).otherwise(F.transform(texts, checked))
 
 
-def integer_sql(text: str) -> str:
-    """SQL for a text expression as a bigint, or null unless it is a whole number within 64 bits."""
-    return f"CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN try_cast({text} AS bigint) END"
+def to_integer(text: Column) -> Column:
+    """The text as a bigint, or null unless it is a whole number within 64 bits."""
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-def missing_sql(text: str) -> str:
-    """SQL that is true where a text expression is what files hold for an unknown number: '?' or nothing."""
-    return f"trim({text}) IN ('', '?')"
+def is_missing(text: Column) -> Column:
+    """Whether the text, without outer spaces, stands for an unknown number."""
+    return F.trim(text).isin(*MISSING_MARKERS)
 
 
 def to_iso_date(text: Column) -> Column:

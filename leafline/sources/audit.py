@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafline.functions.delimited import split_stripped
-from leafline.functions.expressions import constant
+from leafline.functions.expressions import array_sql, constant
 from leafline.functions.text import lower_case
 from leafline.operators.lookup import SizedTable, lookup
 from leafline.parallel import spread
@@ -58,8 +58,8 @@ def quoting_differences(lines: DataFrame, layout: Layout, ignored: Sequence[str]
     sized = both.selectExpr("*", "array_size(stripped) AS n_stripped", "array_size(honoured) AS n_quoted")
 
     n_fields = len(layout.schema)
-    compared = [position for position, name in enumerate(layout.schema.names) if name not in ignored]
-    disagree = " OR ".join(f"get(stripped, {position}) != get(honoured, {position})" for position in compared)
+    compared = [str(position) for position, name in enumerate(layout.schema.names) if name not in ignored]
+    disagree = f"exists({array_sql(compared, 'int')}, position -> stripped[position] != honoured[position])"
     difference = f"""
         CASE WHEN n_quoted = {n_fields} AND n_stripped = {n_fields} THEN if({disagree}, 'values', NULL)
              WHEN n_quoted = {n_fields} THEN 'quoted_only'

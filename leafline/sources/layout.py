@@ -10,7 +10,7 @@ from typing import get_type_hints
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from leafline.functions.delimited import split_plain, split_quoted, split_stripped
+from leafline.functions.delimited import split_enclosed, split_plain, split_quoted, split_stripped, undouble_quotes
 from leafline.functions.expressions import quoted
 
 # A field is an id, a number or text.
@@ -55,6 +55,14 @@ class Layout:
         """The line's fields as an array of text, or null if its quoting is broken."""
         return _SPLITTERS[self.quoting](line, self.delimiter)
 
+    def cells(self, line: Column) -> Column:
+        """A cheaper ``split``, whose items have to pass through ``text_of`` if they may hold a quote."""
+        return split_enclosed(line, self.delimiter) if self.quoting == Quoting.ENCLOSE else self.split(line)
+
+    def text_of(self, cell: Column) -> Column:
+        """The field that one of ``cells`` stands for."""
+        return undouble_quotes(cell) if self.quoting == Quoting.ENCLOSE else cell
+
 
 def schema_of(record_type: type) -> StructType:
     """The schema of a class whose attributes are annotated as ``int``, ``float`` or ``str``."""

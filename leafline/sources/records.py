@@ -7,16 +7,16 @@ Every function takes lines as ``leafline.sources.lines`` gives them and keeps ``
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField
+from pyspark.sql.types import DataType, DoubleType, LongType, StructField, StructType
 
-from leafline.functions.expressions import constant, quoted, with_computed_once
+from leafline.functions.expressions import array_sql, constant, quoted, with_computed_once
 from leafline.functions.text import lower_case
-from leafline.functions.values import decimal_sql, integer_sql, missing_sql
+from leafline.functions.values import is_missing, to_decimals, to_integer
 from leafline.operators.lookup import SizedTable, lookup
 from leafline.parallel import run_together, spread
 from leafline.sources.layout import Layout, narrow
@@ -78,18 +78,15 @@ def read_fields(lines: DataFrame, layout: Layout, binding: Binding, names: Seque
 
     A line that cannot be cut into fields at all has one of ``SHAPE_REASONS`` in column ``reason``.
     """
-    fields = narrow(layout.schema, names)
     if binding is Binding.HEADER:
         cut = _cut_by_header(lines, layout, names)
-        positions = [f"_positions[{no}] - 1" for no in range(len(names))]
+        cells = {name: f"element_at(_cells, _positions[{no}])" for no, name in enumerate(names)}
     else:
         body = drop_header_copies(lines) if binding is Binding.LINES else lines.where("line_no > 1")
         cut = _cut_by_schema(body, layout)
-        positions = [layout.schema.names.index(name) for name in names]
-
-    empty_is_null = binding is not Binding.LINES
-    typed = [_typed_sql(field, position, empty_is_null) for field, position in zip(fields, positions)]
-    return cut.selectExpr(*LINE_KEY, "reason", *typed)
+        cells = _declared_cells(layout, names)
+    typed = _with_typed_fields(cut, layout, cells, empty_is_null=binding is not Binding.LINES)
+    return typed.selectExpr(*LINE_KEY, "reason", *map(quoted, names))
 
 
 def check_records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -100,32 +97,20 @@ def check_records(lines: DataFrame, layout: Layout) -> DataFrame:
     integer) and 'bad_number' (a number is neither decimal nor marked as missing). For the last two,
     ``field_name`` and ``field_text`` show the leftmost field at fault.
     """
-    fields = list(enumerate(layout.schema))
-    cut = _cut_by_schema(lines.where("line_no > 1"), layout)
-    typed = cut.selectExpr("*", *(_typed_sql(field, position) for position, field in fields))
-
-    bad_ids = [
-        f"WHEN {quoted(field.name)} IS NULL THEN {position}"
-        for position, field in fields
-        if field.dataType == LongType()
-    ]
-    bad_numbers = [
-        f"WHEN {quoted(field.name)} IS NULL AND NOT {missing_sql(_cell_sql(position))} THEN {position}"
-        for position, field in fields
-        if field.dataType == DoubleType()
-    ]
-    at_fault = F.expr(f"CASE WHEN reason IS NOT NULL THEN int(NULL) {' '.join(bad_ids + bad_numbers)} END")
-    reasons = ["bad_id" if field.dataType == LongType() else "bad_number" for field in layout.schema]
-    explained = {
-        "reason": F.coalesce("reason", constant(reasons, "array<string>")[F.col("_fault")]),
-        "field_name": constant(layout.schema.names, "array<string>")[F.col("_fault")],
-        "field_text": F.expr(_cell_sql("_fault")),
-    }
-    return with_computed_once(typed, "_fault", at_fault).withColumns(explained).drop("_cells", "_fault")
+    cells = _declared_cells(layout, layout.schema.names)
+    typed = _with_typed_fields(_cut_by_schema(lines.where("line_no > 1"), layout), layout, cells)
+    explained = with_computed_once(typed, "_fault", _first_fault(layout.schema, cells)).withColumns(
+        {
+            "reason": F.coalesce("reason", "_fault.reason"),
+            "field_name": F.col("_fault.name"),
+            "field_text": layout.text_of(F.get("_cells", "_fault.position")),
+        }
+    )
+    return explained.drop("_cells", "_numbers", "_fault")
 
 
 def _cut_by_schema(body: DataFrame, layout: Layout) -> DataFrame:
-    split = split_lines(spread(body, LINE_KEY), layout, "_cells")
+    split = with_computed_once(spread(body, LINE_KEY), "_cells", layout.cells(F.col("line_text")))
     return _with_shape_checked(split, n_fields=str(len(layout.schema)), has_header="true")
 
 
@@ -134,7 +119,7 @@ def _cut_by_header(lines: DataFrame, layout: Layout, names: Sequence[str]) -> Da
         lines.sparkSession,
         [lambda: _read_headers(lines, layout, names), lambda: spread(lines.where("line_no > 1"), LINE_KEY)],
     )
-    split = split_lines(lookup(body, headers, ["file_id"]), layout, "_cells")
+    split = with_computed_once(lookup(body, headers, ["file_id"]), "_cells", layout.cells(F.col("line_text")))
     return _with_shape_checked(split, "n_fields", has_header="size(lacking) <=> 0", keep=["positions AS _positions"])
 
 
@@ -163,16 +148,54 @@ def _with_shape_checked(split: DataFrame, n_fields: str, has_header: str, keep:
     return judged.selectExpr(*LINE_KEY, "line_text", "reason", "if(reason IS NULL, _cells, NULL) AS _cells", *keep)
 
 
-def _cell_sql(position: int | str) -> str:
-    return f"get(_cells, {position})"
+def _declared_cells(layout: Layout, names: Sequence[str]) -> dict[str, str]:
+    """SQL for the cell of each named field in a line that keeps to the declared order."""
+    return {field.name: f"_cells[{layout.schema.names.index(field.name)}]" for field in narrow(layout.schema, names)}
 
 
-def _typed_sql(field: StructField, position: int | str, empty_is_null: bool = True) -> str:
-    cell = _cell_sql(position)
-    if field.dataType == DoubleType():
-        value = decimal_sql(cell)
-    elif field.dataType == LongType():
-        value = integer_sql(cell)
-    else:
-        value = f"nullif({cell}, '')" if empty_is_null else cell
-    return f"{value} AS {quoted(field.name)}"
+def _with_typed_fields(
+    cut: DataFrame, layout: Layout, cells: Mapping[str, str], empty_is_null: bool = True
+) -> DataFrame:
+    """Add one typed column for each of ``cells``.
+
+    The numbers are parsed as one array, ``_numbers``. With an expression for each, the generated code
+    outgrows what the JVM compiles at about a dozen columns, and then runs three times slower.
+    """
+    schema = narrow(layout.schema, list(cells))
+    numbers = _names_of(schema, DoubleType())
+
+    def typed(field: StructField) -> Column:
+        if field.dataType == DoubleType():
+            return F.expr(f"get(_numbers, {numbers.index(field.name)})")
+        if field.dataType == LongType():
+            return to_integer(F.expr(cells[field.name]))
+        text = layout.text_of(F.expr(cells[field.name]))
+        return F.nullif(text, F.lit("")) if empty_is_null else text
+
+    parsed = with_computed_once(cut, "_numbers", to_decimals(_texts(cells, numbers)))
+    return parsed.withColumns({field.name: typed(field) for field in schema})
+
+
+def _first_fault(schema: StructType, cells: Mapping[str, str]) -> Column:
+    """The ``reason``, ``name`` and ``position`` of the first id, or else number, that could not be typed."""
+    ids, numbers = _names_of(schema, LongType()), _names_of(schema, DoubleType())
+    faults = [
+        {"reason": "bad_id" if name in ids else "bad_number", "name": name, "position": schema.names.index(name)}
+        for name in ids + numbers
+    ]
+    is_null = [f"{quoted(name)} IS NULL" for name in ids + numbers]
+    is_bad = F.concat(
+        F.expr(array_sql(is_null[: len(ids)], "boolean")),
+        F.zip_with(_texts(cells, numbers), "_numbers", lambda text, number: number.isNull() & ~is_missing(text)),
+    )
+    is_suspect = F.expr(f"reason IS NULL AND ({' OR '.join(['false', *is_null])})")
+    first_bad = F.when(is_suspect, F.array_position(is_bad, True).cast("int") - 1)
+    return F.get(constant(faults, "array<struct<reason:string,name:string,position:int>>"), first_bad)
+
+
+def _texts(cells: Mapping[str, str], names: Sequence[str]) -> Column:
+    return F.expr(array_sql((cells[name] for name in names), "string"))
+
+
+def _names_of(schema: StructType, kind: DataType) -> list[str]:
+    return [field.name for field in schema if field.dataType == kind]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.delimited import split_plain, split_quoted, split_stripped
 from leafline.functions.text import key_bucket, lower_case, plain_decimal, url_host, url_line
-from leafline.functions.values import decimal_sql, integer_sql, to_iso_date
+from leafline.functions.values import to_decimals, to_integer, to_iso_date
 from leafline.operators.reshape import small_frame
 from tests.support import md5_bucket
 
@@ -56,14 +56,15 @@ def test_a_very_long_quoted_field_stays_whole(spark):
 def test_only_finite_decimal_numbers_are_numbers(spark):
     numbers = {".5": 0.5, "+3.": 3.0, " 5e-01 ": 0.5, "-12": -12.0, "1E2": 100.0, "1e-999": 0.0, "007": 7.0}
     junk = ["", " ", "?", "nan", "Infinity", "-1e999", "9" * 400, "1d", "2f", "0x1p3", "1,5", "1\t", ".", "e5", "١"]
-    found = evaluated(spark, F.expr(decimal_sql("x")), [*numbers, *junk, None])
-    assert found == [*numbers.values(), *[None] * (len(junk) + 1)]
+    expected = numbers | dict.fromkeys([*junk, "-", "1.2.3", None])
+    found = evaluated(spark, to_decimals(F.expr("array('2.5', x, '-1')")), expected)
+    assert found == [[2.5, number, -1.0] for number in expected.values()]
 
 
 def test_only_whole_numbers_within_64_bits_are_ids(spark):
     ids = {" +7 ": 7, "-9223372036854775808": -(2**63), "0" * 30 + "1": 1}
     junk = ["9223372036854775808", "1.0", "1.", "1e3", "1L", "", "-", "7\t"]
-    assert evaluated(spark, F.expr(integer_sql("x")), [*ids, *junk]) == [*ids.values(), *[None] * len(junk)]
+    assert evaluated(spark, to_integer(F.col("x")), [*ids, *junk]) == [*ids.values(), *[None] * len(junk)]
 
 
 def test_only_valid_iso_days_are_dates(spark):
