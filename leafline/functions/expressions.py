@@ -34,6 +34,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def count_below(value: Column, ascending: Column, max_length: int) -> Column:
+    """How many items of an ascending array are less than ``value``, by binary search."""
+    steps = [2**power for power in reversed(range(max_length.bit_length()))]
+    return F.aggregate(
+        constant(steps, "array<int>"),
+        F.lit(0),
+        lambda count, step: F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count),
+    )
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column.
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.expressions import constant
+from leafline.functions.expressions import constant, count_below
 from leafline.parallel import task_slots
 from leafline.storage import stage, stage_and_measure
 
@@ -83,7 +83,8 @@ class Histogram:
         )
 
     def _running_totals_by_range(self, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-        ranged = self.rows.withColumn("range_no", self._range_no())
+        cuts = constant(self.cuts, "array<array<double>>")[F.col("column_no")]
+        ranged = self.rows.withColumn("range_no", count_below(F.col("value"), cuts, max(map(len, self.cuts))))
 
         by_range = f"PARTITION BY {', '.join(group)} ORDER BY range_no"
         around_range = (
@@ -109,13 +110,3 @@ class Histogram:
             *(f"{name}_in_all" for name in amounts),
             "coalesce(next_within, value_after) AS next_value",
         )
-
-    def _range_no(self) -> Column:
-        """How many cuts of column ``column_no`` lie below ``value``, by binary search."""
-        cuts = constant(self.cuts, "array<array<double>>")[F.col("column_no")]
-        steps = [2**power for power in reversed(range(max(map(len, self.cuts)).bit_length()))]
-        return F.aggregate(
-            constant(steps, "array<int>"),
-            F.lit(0),
-            lambda low, step: F.when(F.get(cuts, low + step - 1) < F.col("value"), low + step).otherwise(low),
-        )

@@ -18,6 +18,7 @@ Result = TypeVar("Result")
 JOBS_AT_ONCE = 5
 # With fewer rows than this, starting a task costs more than its work.
 MIN_ROWS_PER_TASK = 5_000
+MAX_SPLITS_PER_SKETCH = 64
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -55,12 +56,14 @@ def spread(rows: DataFrame, unique_key: Sequence[str] = (), sizes: Sequence[int]
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """Let each task read many input splits, without a shuffle.
+    """Let each task of a large scan read several input splits, without a shuffle.
 
-    Every task sends one sketch per group to the task that merges that group. This ties their number
-    to the size of the cluster and not to the size of the table.
+    Every task sends one sketch per group to the task that merges that group, so fewer tasks leave it less
+    to do. They stay enough for all cores, and short enough to be repeated when an executor is lost.
     """
-    return rows.coalesce(task_slots(rows.sparkSession))
+    n_splits = rows.rdd.getNumPartitions()
+    n_tasks = max(task_slots(rows.sparkSession), n_splits // MAX_SPLITS_PER_SKETCH)
+    return rows.coalesce(n_tasks) if n_splits > 2 * n_tasks else rows
 
 
 @contextmanager

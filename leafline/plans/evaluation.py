@@ -24,6 +24,7 @@ from leafline.plans.in_service import demand_trees, page_trees, serving_demand_t
 from leafline.sources.tables import demand_examples, page_examples
 from leafline.trees.explain import confusion_by_depth, feature_importance, rmse_by_depth
 from leafline.trees.scoring import AUC_SCORES, score, score_each, with_tree_name
+from leafline.trees.tree import Tree
 
 
 def demand_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def demand_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_error_by_city_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving tree's error by city and hour of day, with the worst record; of equally bad ones the first."""
     return (
-        _demand_errors(spark, data_dir)
+        _with_errors(demand_examples(spark, data_dir), serving_demand_tree(spark, data_dir))
         .groupBy("city_id", "hr")
         .agg(
             F.expr("count(*) AS n_rows"),
@@ -63,7 +64,7 @@ def demand_error_by_city_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the serving tree's absolute error in each city."""
     quantiles = F.percentile_approx("error", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("found")
-    errors = for_sketching(_demand_errors(spark, data_dir))
+    errors = _with_errors(for_sketching(demand_examples(spark, data_dir)), serving_demand_tree(spark, data_dir))
     by_city = errors.groupBy("city_id").agg(F.expr("count(*) AS n_rows"), quantiles)
     return by_city.selectExpr("city_id", "n_rows", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
 
@@ -114,6 +115,5 @@ def page_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_importance(page_examples(spark, data_dir), serving_page_tree(spark, data_dir))
 
 
-def _demand_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = score(demand_examples(spark, data_dir), serving_demand_tree(spark, data_dir))
-    return scored.selectExpr("*", "abs(prediction - cnt) AS error")
+def _with_errors(hours: DataFrame, tree: Tree) -> DataFrame:
+    return score(hours, tree).selectExpr("*", "abs(prediction - cnt) AS error")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafline import storage
-from leafline.parallel import run_together
+from leafline.operators.lookup import SizedTable
 from leafline.sinks.batch_log import BatchLog
 from leafline.sources.layout import Layout
-from leafline.sources.lines import read_lines, read_new_lines
+from leafline.sources.lines import list_files, read_lines_of
 from leafline.sources.records import check_records
 
 QUARANTINE_FIELDS = ("line_text", "reason", "field_name", "field_text")
+FILES_PER_COMMIT = 50_000
 
 
 class RecordStore:
@@ -28,27 +29,25 @@ class RecordStore:
         self.log = BatchLog(spark, path)
         self.layout = layout
 
-    def load_new_files(self, path: str) -> None:
-        """Load the files at ``path`` that are not done yet. A file must be complete when it appears there."""
-        n_runs = len(self.log.batches())
-        lines = read_new_lines(self.spark, path, self.files()) if n_runs else read_lines(self.spark, path)
-        if not lines.isEmpty():
-            self.append(f"run-{n_runs}", lines)
+    def load_new_files(self, path: str, files_per_commit: int = FILES_PER_COMMIT) -> None:
+        """Load all files at ``path`` that are not done yet. A file must be complete when it appears there.
+
+        They are committed in groups, so that a stop costs only the work on the last group.
+        """
+        delivered = list_files(self.spark, path)
+        while True:
+            n_commits = len(self.log.batches())
+            pending = delivered.join(self.files(), "file_id", "left_anti") if n_commits else delivered
+            with storage.scratch_scope(self.spark):
+                group = SizedTable.of(pending.orderBy("file_id").limit(files_per_commit))
+                if group.n_rows:
+                    self._commit(f"load-{n_commits}", read_lines_of(self.spark, path, group), group.rows)
+            if group.n_rows < files_per_commit:
+                return
 
     def append(self, name: str, lines: DataFrame) -> None:
         """Load ``lines`` as batch ``name``: all of them, or none if the job is stopped."""
-        outcome = F.expr("if(reason IS NULL, 'loaded', 'quarantined')")
-        checked = check_records(lines, self.layout).withColumns(
-            {"outcome": outcome, "line_text": F.expr("if(reason IS NULL, NULL, line_text)")}
-        )
-        with self.log.writing(name) as folder:
-            run_together(
-                self.spark,
-                [
-                    lambda: checked.write.partitionBy("outcome").parquet(f"{folder}/lines"),
-                    lambda: lines.select("file_id").distinct().write.parquet(f"{folder}/files"),
-                ],
-            )
+        self._commit(name, lines, lines.select("file_id").distinct())
 
     def records(self) -> DataFrame:
         """One row per loaded line: its place and its typed fields."""
@@ -77,6 +76,15 @@ class RecordStore:
             F.expr("count_if(_is_loaded) AS n_loaded"), F.expr("count_if(NOT _is_loaded) AS n_rejected"), *of_records
         )
 
+    def _commit(self, name: str, lines: DataFrame, files: DataFrame) -> None:
+        outcome = F.expr("if(reason IS NULL, 'loaded', 'quarantined')")
+        checked = check_records(lines, self.layout).withColumns(
+            {"outcome": outcome, "line_text": F.expr("if(reason IS NULL, NULL, line_text)")}
+        )
+        with self.log.writing(name) as folder:
+            checked.write.partitionBy("outcome").parquet(f"{folder}/lines")
+            files.write.parquet(f"{folder}/files")
+
     def _key_schema(self) -> StructType:
         """A file is known by a number if it came from a table of lines, and by its URI otherwise."""
         listed = self.log.parts("files")

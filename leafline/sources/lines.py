@@ -7,6 +7,8 @@ it is a table that already has these three columns. Anything else is read as tex
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,21 +27,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(_scan(spark, path))
 
 
-def read_new_lines(spark: SparkSession, path: str, known_files: DataFrame) -> DataFrame:
-    """The lines of those files at ``path`` whose ``file_id`` is not among ``known_files``.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_id`` of every file at ``path`` that has a line. No text is read."""
+    if _is_line_table(path):
+        return _scan(spark, path).select("file_id").distinct()
+    return spark.read.format("binaryFile").load(path).where("length > 0").selectExpr(_FILE_URI)
+
+
+def read_lines_of(spark: SparkSession, path: str, files: SizedTable) -> DataFrame:
+    """The lines of some of ``list_files``.
 
-    Files that sort before or after all new ones are skipped unread, which is nearly all of them
-    if deliveries are named or numbered in order.
+    Files that sort before or after all of these are skipped unread, which is nearly all others if
+    deliveries are named or numbered in order.
     """
-    lines = _scan(spark, path)
-    # As a binary file of which only the name is wanted, a text file is not opened.
-    listed = lines if _is_line_table(path) else spark.read.format("binaryFile").load(path).selectExpr(_FILE_URI)
-    unknown = listed.select("file_id").distinct().join(known_files, "file_id", "left_anti")
-    new_files = SizedTable.of(unknown.withColumn("_is_new", F.lit(True)))
-
-    first, last = new_files.rows.select(F.min("file_id"), F.max("file_id")).first()
-    in_range = number_lines(lines.where(F.col("file_id").between(first, last)))
-    return lookup(in_range, new_files, ["file_id"]).where("_is_new").drop("_is_new")
+    first, last = files.rows.select(F.min("file_id"), F.max("file_id")).first()
+    in_range = number_lines(_scan(spark, path).where(F.col("file_id").between(first, last)))
+    wanted = replace(files, rows=files.rows.withColumn("_is_wanted", F.lit(True)))
+    return lookup(in_range, wanted, ["file_id"]).where("_is_wanted").drop("_is_wanted")
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from leafline.functions.expressions import array_sql, double_sql, quoted
+from leafline.functions.expressions import array_sql, constant, count_below, quoted, with_computed_once
 from leafline.operators.histogram import Histogram
 from leafline.operators.profiling import exact_bin_thresholds
 from leafline.parallel import cached, spread
@@ -76,10 +76,14 @@ def _label_sums_at(depth: int, rows: DataFrame, tree: Tree) -> DataFrame:
         f"{array_sql(values)} AS numbers",
     ).selectExpr("*", "posexplode(numbers) AS (column_no, value)")
 
-    keys = ["leaf_no", "column_no", "value"]
+    # Spark's quickest hash table takes no null keys and collides on doubles that are whole numbers.
+    # Empty text for null and one more key, neither of which changes a group, keep the rows in it.
+    keys = {"_value_hash": F.hash("value")}
     if task.categorical:
-        return label_sums(stacked.selectExpr("*", "get(texts, column_no) AS category"), [*keys, "category"])
-    return label_sums(stacked, keys)
+        keys["_text"] = F.expr("coalesce(get(texts, column_no), '')")
+    sums = label_sums(stacked.withColumns(keys), ["leaf_no", "column_no", "value", *keys])
+    category = f"if(column_no < {len(task.categorical)}, _text, NULL)" if task.categorical else "string(NULL)"
+    return sums.withColumn("category", F.expr(category)).drop(*keys)
 
 
 def _shared_out(sums: DataFrame, above: Histogram | None) -> Histogram:
@@ -111,16 +115,14 @@ def _with_splits(tree: Tree, winners: Sequence[Row], at_midpoints: bool) -> Tree
 
 def _raised_to_thresholds(rows: DataFrame, thresholds: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace each value by the lowest threshold that is not below it, or past the last by the greatest double."""
-
-    def raised(name: str, ascending: Sequence[float]) -> str:
-        if len(ascending) == 1:
-            return double_sql(ascending[0])
-        lower, upper = ascending[: len(ascending) // 2], ascending[len(ascending) // 2 :]
-        return f"if({quoted(name)} <= {double_sql(lower[-1])}, {raised(name, lower)}, {raised(name, upper)})"
-
-    return rows.withColumns(
-        {name: F.expr(raised(name, [*cuts, sys.float_info.max])) for name, cuts in thresholds.items()}
+    tops = [[*cuts, sys.float_info.max] for cuts in thresholds.values()]
+    raised = F.zip_with(
+        F.expr(array_sql(map(quoted, thresholds))),
+        constant(tops, "array<array<double>>"),
+        lambda value, ascending: ascending[count_below(value, ascending, max(map(len, tops), default=0))],
     )
+    columns = {name: F.expr(f"get(_raised, {position})") for position, name in enumerate(thresholds)}
+    return with_computed_once(rows, "_raised", raised).withColumns(columns).drop("_raised")
 
 
 def _node(task: Task, n_rows: int, label_sum: float) -> Mean | Counts:

@@ -65,10 +65,17 @@ def test_a_job_survives_being_written_as_json(name):
     assert JobConfig.from_dict(json.loads(json.dumps(PRESETS[name].to_dict()))) == PRESETS[name]
 
 
+def test_without_a_list_all_fields_that_have_no_other_role_are_features():
+    described = {key: value for key, value in FLATS.items() if key != "features"}
+    assert JobConfig.from_dict(described) == JobConfig.from_dict(FLATS)
+    assert JobConfig.from_dict(described | {"drop": ["part of town"]}).task.features == ("size.m2",)
+
+
 @pytest.mark.parametrize(
     ("change", "complaint"),
     [
         ({"metrik": "mae"}, "unknown keys"),
+        ({"drop": ["no"]}, "either its features or"),
         ({"features": ["floor"]}, "no field"),
         ({"features": ["no"]}, "must be declared as double"),
         ({"features": ["rent"]}, "only one role"),

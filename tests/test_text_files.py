@@ -114,6 +114,24 @@ def test_a_store_takes_each_text_file_once(spark, inbox, tmp_path):
     assert store.quarantine().drop("file_id").collect() == [(4, '2;x;"high"', "bad_number", "level", "high")]
 
 
+def test_a_stop_keeps_the_groups_of_files_that_were_committed(spark, inbox, tmp_path, monkeypatch):
+    for no in range(3):
+        (inbox / f"{no}.csv").write_text(f"id;place;level\n{no};x;1\n")
+    store = RecordStore(spark, str(tmp_path / "store"), READINGS)
+    write_text = storage.write_text
+
+    def commit_and_stop(*arguments):
+        write_text(*arguments)
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(storage, "write_text", commit_and_stop)
+        store.load_new_files(str(inbox), files_per_commit=1)
+    assert accounts(store) == {"0.csv": (1, 0)}
+    store.load_new_files(str(inbox), files_per_commit=1)
+    assert accounts(store) == {"0.csv": (1, 0), "1.csv": (1, 0), "2.csv": (1, 0)}
+
+
 def test_arriving_text_files_are_ingested_as_a_stream(spark, inbox, tmp_path):
     for name, text in (("a.csv", "id;place;level\n1;x;2\n\n"), ("b.csv", "id;place;level\n2;x;3\n3;x;4\n")):
         (inbox / name).write_text(text)
