@@ -1,3 +1,27 @@
-"""Decision-tree jobs on Spark: from delivered text files to evaluated, served models."""
+"""Decision-tree jobs on Spark: from delivered text files to evaluated, served models.
+
+``run_job`` goes the whole way for a set of files. ``fit_tree`` and ``score`` work on any DataFrame.
+The ready-made queries are in ``leafline.plans``.
+"""
+
+from leafline.jobs import PRESETS, JobConfig, predict, run_job
+from leafline.task import Task
+from leafline.trees.model import TreeModel
+from leafline.trees.scoring import score
+from leafline.trees.settings import Impurity, TreeSettings
+from leafline.trees.training import fit_tree
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "PRESETS",
+    "Impurity",
+    "JobConfig",
+    "Task",
+    "TreeModel",
+    "TreeSettings",
+    "fit_tree",
+    "predict",
+    "run_job",
+    "score",
+]

@@ -10,12 +10,13 @@ from leafline.sources.layout import Quoting
 from leafline.sources.records import Binding
 from leafline.trees.settings import Impurity, TreeSettings
 
-# Up to 24 values make the hour of day a code. Spark's default of 20 leaves it ordered.
-HOUR_AS_CODE = 24
-HOUR_AS_NUMBER = 20
+# The most values that a numeric feature may have to be taken as an unordered code.
+# 24 makes the hour of day one; Spark ML's default of 20 leaves it ordered.
+CODE_LIMIT = 24
+DEFAULT_CODE_LIMIT = 20
 
 DEMAND_TREE = TreeSettings(Impurity.VARIANCE, max_depth=10, max_bins=100)
-CODED_DEMAND_TREE = replace(DEMAND_TREE, max_categories=HOUR_AS_CODE)
+CODED_DEMAND_TREE = replace(DEMAND_TREE, max_categories=CODE_LIMIT)
 ENTROPY_PAGE_TREE = TreeSettings(Impurity.ENTROPY, max_depth=10, max_bins=200)
 GINI_PAGE_TREE = TreeSettings(Impurity.GINI, max_depth=10, max_bins=14)
 
@@ -26,7 +27,7 @@ DEMAND_HEADER_CSV = JobConfig(DEMAND_FILES, Binding.HEADER, DEMAND, CODED_DEMAND
 DEMAND_TYPED_CSV = replace(
     DEMAND_HEADER_CSV,
     binding=Binding.SCHEMA,
-    settings=replace(DEMAND_TREE, max_categories=HOUR_AS_NUMBER),
+    settings=replace(DEMAND_TREE, max_categories=DEFAULT_CODE_LIMIT),
     keep=("instant",),
 )
 

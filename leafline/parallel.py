@@ -21,9 +21,11 @@ MIN_ROWS_PER_TASK = 5_000
 MAX_SPLITS_PER_SKETCH = 64
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = JOBS_AT_ONCE
+) -> list[Result]:
     """Run independent Spark actions side by side, in the caller's job group; results keep their order."""
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 

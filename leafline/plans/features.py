@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafline.datasets import DEMAND, PAGE_CATEGORY, PAGES
 from leafline.functions.values import finite_or_null_sql, finite_sql
-from leafline.jobs.presets import HOUR_AS_CODE, HOUR_AS_NUMBER
+from leafline.jobs.presets import CODE_LIMIT, DEFAULT_CODE_LIMIT
 from leafline.operators.encoding import CategoryIndex, CodeNumbering, labeled_points
 from leafline.operators.holdout import split_by_key
 from leafline.operators.profiling import distinct_values
@@ -70,10 +70,10 @@ def demand_one_hot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_category_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which demand features are codes under the limits of 24 and 20 values, and their values in numbered order."""
-    return distinct_values(demand_examples(spark, data_dir), DEMAND.numeric, HOUR_AS_CODE).selectExpr(
+    return distinct_values(demand_examples(spark, data_dir), DEMAND.numeric, CODE_LIMIT).selectExpr(
         "column_name AS feature",
         "n_distinct",
-        *(f"n_distinct <= {limit} AS categorical_at_{limit}" for limit in (HOUR_AS_CODE, HOUR_AS_NUMBER)),
+        *(f"n_distinct <= {limit} AS categorical_at_{limit}" for limit in (CODE_LIMIT, DEFAULT_CODE_LIMIT)),
         "concat(filter(ascending, v -> v = 0), filter(ascending, v -> v != 0)) AS indexed_values",
     )
 
@@ -81,14 +81,14 @@ def demand_category_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_indexed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand vectors of both sides, with the features of at most 24 training values as category numbers."""
     holdout = split_by_key(demand_examples(spark, data_dir), "instant")
-    numbering = CodeNumbering.learn(holdout.train, DEMAND.numeric, HOUR_AS_CODE)
+    numbering = CodeNumbering.learn(holdout.train, DEMAND.numeric, CODE_LIMIT)
     indexed = holdout.rows.withColumn("features", numbering.vector())
     return indexed.selectExpr("instant", "side", "cnt AS label", "features")
 
 
 def hour_feed_indexed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of new hours under the history's numbering (at most 20 values), with their unseen codes counted."""
-    numbering = CodeNumbering.learn(demand_examples(spark, data_dir), DEMAND.numeric, HOUR_AS_NUMBER)
+    numbering = CodeNumbering.learn(demand_examples(spark, data_dir), DEMAND.numeric, DEFAULT_CODE_LIMIT)
     complete = read_table(spark, data_dir, "hour_feed").where(DEMAND.has_features())
     messages = complete.select("message_id", "instant", *DEMAND.numeric).dropDuplicates(["message_id"])
     return messages.select(

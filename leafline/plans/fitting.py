@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafline.datasets import DEMAND, PAGES
 from leafline.feeds import current_page_examples
-from leafline.jobs.presets import CODED_DEMAND_TREE, DEMAND_TREE, ENTROPY_PAGE_TREE, GINI_PAGE_TREE, HOUR_AS_CODE
+from leafline.jobs.presets import CODE_LIMIT, CODED_DEMAND_TREE, DEMAND_TREE, ENTROPY_PAGE_TREE, GINI_PAGE_TREE
 from leafline.operators.holdout import Holdout, split_by_key
 from leafline.operators.metrics import confusion
 from leafline.parallel import run_together
@@ -17,11 +17,12 @@ from leafline.plans.in_service import serving_page_tree
 from leafline.sources.tables import demand_examples, page_examples, read_table
 from leafline.storage import new_folder, stage, write_table
 from leafline.trees.exact import grow_exact_tree
-from leafline.trees.model import save_and_verify
+from leafline.trees.model import TreeModel, save_and_verify
 from leafline.trees.scoring import score, score_each, with_tree_name
-from leafline.trees.settings import Impurity, TreeSettings
+from leafline.trees.settings import Impurity
 from leafline.trees.split_search import CLASS_TOLERANCE, best_thresholds, best_value_sets
 from leafline.trees.training import fit_tree
+from leafline.trees.validation import fit_each
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +42,13 @@ def page_tree_fit(spark: SparkSession, data_dir: str, output_dir: str | None = N
     examples = page_examples(spark, data_dir)
     folder = output_dir or new_folder(spark, "page-models")
 
-    def nodes(settings: TreeSettings) -> DataFrame:
-        saved = save_and_verify(fit_tree(examples, PAGES, settings), f"{folder}/{settings.impurity}", examples)
-        return saved.tree.to_table(spark).selectExpr(f"'{settings.impurity}' AS impurity", "* EXCEPT (left_values)")
+    def nodes(model: TreeModel) -> DataFrame:
+        impurity = model.settings.impurity
+        saved = save_and_verify(model, f"{folder}/{impurity}", examples)
+        return saved.tree.to_table(spark).selectExpr(f"'{impurity}' AS impurity", "* EXCEPT (left_values)")
 
-    gini, entropy = run_together(spark, [partial(nodes, GINI_PAGE_TREE), partial(nodes, ENTROPY_PAGE_TREE)])
+    models = fit_each(examples, PAGES, [GINI_PAGE_TREE, ENTROPY_PAGE_TREE])
+    gini, entropy = run_together(spark, [partial(nodes, model) for model in models])
     return gini.unionByName(entropy)
 
 
@@ -70,7 +73,7 @@ def demand_best_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_best_category_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each demand feature of at most 24 values the set of them that best separates low from high demand."""
-    best = best_value_sets(demand_examples(spark, data_dir), DEMAND.numeric, DEMAND.label, HOUR_AS_CODE)
+    best = best_value_sets(demand_examples(spark, data_dir), DEMAND.numeric, DEMAND.label, CODE_LIMIT)
     return best.selectExpr("feature", "left_values", *_SIDE_MEANS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafline.datasets import DEMAND, PAGES
 from leafline.feeds import DemandHistory
-from leafline.jobs.presets import ENTROPY_PAGE_TREE, GINI_PAGE_TREE, HOUR_AS_CODE
+from leafline.jobs.presets import CODE_LIMIT, ENTROPY_PAGE_TREE, GINI_PAGE_TREE
 from leafline.operators.holdout import split_at_random, split_by_key
 from leafline.operators.profiling import (
     distinct_estimates,
@@ -63,7 +63,7 @@ def page_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each page column has, to tell keys, categories and measures apart."""
     pages = read_table(spark, data_dir, "web_pages").drop("boilerplate")
     estimates = distinct_estimates(pages, pages.columns)
-    return estimates.selectExpr("*", f"distinct_estimate <= {HOUR_AS_CODE} AS looks_categorical")
+    return estimates.selectExpr("*", f"distinct_estimate <= {CODE_LIMIT} AS looks_categorical")
 
 
 def page_bin_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from leafline.datasets import DEMAND, PAGES
 from leafline.functions.values import to_iso_date
-from leafline.jobs.presets import DEMAND_TREE, ENTROPY_PAGE_TREE, GINI_PAGE_TREE, HOUR_AS_CODE, HOUR_AS_NUMBER
+from leafline.jobs.presets import CODE_LIMIT, DEFAULT_CODE_LIMIT, DEMAND_TREE, ENTROPY_PAGE_TREE, GINI_PAGE_TREE
 from leafline.operators.holdout import Holdout, split_by_key
 from leafline.operators.lookup import SizedTable, lookup
 from leafline.operators.metrics import areas_under_roc, confusion
@@ -59,7 +59,7 @@ def page_parameter_search(spark: SparkSession, data_dir: str, output_dir: str |
 
 def demand_style_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it does to the hold-out RMSE to take no features, or those of up to 20 or 24 values, as codes."""
-    grid = [replace(DEMAND_TREE, max_categories=limit) for limit in (0, HOUR_AS_NUMBER, HOUR_AS_CODE)]
+    grid = [replace(DEMAND_TREE, max_categories=limit) for limit in (0, DEFAULT_CODE_LIMIT, CODE_LIMIT)]
     return _as_table(
         spark,
         try_settings(_demand_holdout(spark, data_dir), DEMAND, grid),

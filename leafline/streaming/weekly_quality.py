@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +13,13 @@ from leafline.operators.histogram import Histogram
 from leafline.operators.metrics import CONFUSION_CELLS, class_auc
 from leafline.sinks.batch_log import BatchLog
 from leafline.sinks.keyed_table import KeyedTable
-from leafline.storage import read_folders
+from leafline.storage import read_folders, read_text, write_table, write_text
 from leafline.streaming.feed_job import FeedJob, batch_name, first_deliveries
 from leafline.trees.scoring import score
 from leafline.trees.tree import Tree
 
 MICROS_PER_HOUR = 3_600_000_000
+SPAN_FILE = "_span.json"
 
 
 class WeeklyQuality(FeedJob):
@@ -34,6 +38,7 @@ class WeeklyQuality(FeedJob):
         self.weeks = KeyedTable(spark, f"{folder}/weeks", self.WEEKS, ["week_start"], ["batch_no"])
         self.tree = tree
         self.horizon = horizon_hours * MICROS_PER_HOUR
+        self._spans: dict[str, list[int | None]] = {}
 
     def prepare(self, fetches: DataFrame, verdicts: DataFrame) -> DataFrame:
         predicted = score(fetches.where(PAGES.has_features()), self.tree).selectExpr(
@@ -44,19 +49,21 @@ class WeeklyQuality(FeedJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with self.log.writing(batch_name(batch_no)) as folder:
-            batch.sortWithinPartitions("micros").write.parquet(folder)
+            written = write_table(batch.sortWithinPartitions("micros"), folder)
+            span = written.selectExpr("min(micros)", "max(micros)").first()
+            write_text(self.spark, f"{folder}/{SPAN_FILE}", json.dumps(span))
 
     def refresh(self, batch_no: int) -> None:
         folders = self.log.batches()
-        new = read_folders(self.spark, [folders.pop(batch_name(batch_no))], self.EVENTS)
-        first, last = new.selectExpr("min(micros)", "max(micros)").first()
+        new_folder = folders.pop(batch_name(batch_no))
+        first, last = self._span_of(new_folder)
         if first is None:
             return
 
+        new = read_folders(self.spark, [new_folder], self.EVENTS)
         events = new.selectExpr("*", "1 AS sign")
         if folders:
-            in_reach = F.col("micros").between(first - self.horizon, last + self.horizon)
-            earlier = read_folders(self.spark, list(folders.values()), self.EVENTS).where(in_reach)
+            earlier = self._events_between(first - self.horizon, last + self.horizon, folders.values())
             related = earlier.join(new.select("urlid").distinct(), "urlid", "left_semi")
             events = events.unionByName(related.selectExpr("*", "explode(array(1, -1)) AS sign"))
 
@@ -71,6 +78,22 @@ class WeeklyQuality(FeedJob):
     def result(self) -> DataFrame:
         return self.weeks.read().where("tp + fp + tn + fn > 0").drop("batch_no").withColumn("auc", class_auc())
 
+    def _events_between(self, start: int, end: int, folders: Iterable[str]) -> DataFrame:
+        """The stored events of a stretch of time. Batches that lie outside it are not opened."""
+
+        def overlaps(folder: str) -> bool:
+            first, last = self._span_of(folder)
+            return first is not None and first <= end and last >= start
+
+        stored = read_folders(self.spark, list(filter(overlaps, folders)), self.EVENTS)
+        return stored.where(F.col("micros").between(start, end))
+
+    def _span_of(self, folder: str) -> list[int | None]:
+        """The first and the last moment in a stored batch."""
+        if folder not in self._spans:
+            self._spans[folder] = json.loads(read_text(self.spark, f"{folder}/{SPAN_FILE}"))
+        return self._spans[folder]
+
 
 def _signed_pair_counts(events: DataFrame, horizon: int) -> DataFrame:
     """Rows that add up, per week and confusion cell, to the pairs among events of equal ``sign``, times it.

@@ -1,12 +1,11 @@
 """Fitting several trees to judge settings: grid search, cross-validation and backtests.
 
-The examples are read once and cached. The fits run side by side, and one pass then evaluates all
-their trees together.
+The examples are read once and cached for all fits, and one pass then evaluates all their trees together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -18,7 +17,7 @@ from leafline.functions.expressions import constant, quoted
 from leafline.functions.text import key_bucket
 from leafline.operators.holdout import Holdout
 from leafline.operators.metrics import rmse
-from leafline.parallel import cached, run_together
+from leafline.parallel import JOBS_AT_ONCE, cached, run_together
 from leafline.task import Task
 from leafline.trees.explain import confusion_by_depth, rmse_by_depth
 from leafline.trees.model import TreeModel
@@ -27,6 +26,9 @@ from leafline.trees.settings import TreeSettings
 from leafline.trees.training import fit_tree
 from leafline.trees.tree import ROOT, Tree
 
+# Each running fit keeps its own copy of its rows in memory, at a few hundred bytes a row.
+FITTED_ROWS_PER_CORE = 2_000_000
+
 
 class Errors(NamedTuple):
     """How a regression tree did. The baseline predicts the mean training label. An empty side gives None."""
@@ -67,7 +69,7 @@ class Trial:
 
 def fit_each(train: DataFrame, task: Task, grid: Sequence[TreeSettings]) -> list[TreeModel]:
     """One model per setting."""
-    return run_together(train.sparkSession, [partial(fit_tree, train, task, settings) for settings in grid])
+    return _run_fits([partial(fit_tree, train, task, settings) for settings in grid], train)
 
 
 def try_settings(holdout: Holdout, task: Task, grid: Sequence[TreeSettings]) -> list[Trial]:
@@ -96,7 +98,7 @@ def out_of_fold(examples: DataFrame, task: Task, settings: TreeSettings, key: st
     folded = examples.withColumn("fold", key_bucket(key, n_folds))
     with cached(_narrowed(folded, task, "fold")) as rows:
         fits = [partial(fit_tree, rows.where(f"fold != {fold}"), task, settings) for fold in range(n_folds)]
-        trees = [model.tree for model in run_together(examples.sparkSession, fits)]
+        trees = [model.tree for model in _run_fits(fits, rows)]
     return score_by(folded, trees, F.col("fold"))
 
 
@@ -111,7 +113,7 @@ def backtest(examples: DataFrame, task: Task, settings: TreeSettings, period_sta
         tested = sorted(row[0] for row in rows.select("_day").dropna().distinct().collect())[1:]
         # The fits that have the most rows start first.
         fits = [partial(fit_tree, rows.where(f"_day < {day}"), task, settings) for day in reversed(tested)]
-        trees = [model.tree for model in reversed(run_together(examples.sparkSession, fits))]
+        trees = [model.tree for model in reversed(_run_fits(fits, rows))]
 
     tree_no = F.array_position(constant(tested, "array<int>"), F.col("_day")).cast("int") - 1
     roots = constant([tree.nodes[ROOT]._asdict() for tree in trees], "array<struct<n_rows:bigint,prediction:double>>")
@@ -127,6 +129,13 @@ def backtest(examples: DataFrame, task: Task, settings: TreeSettings, period_sta
     )
 
 
+def _run_fits(fits: Sequence[Callable[[], TreeModel]], rows: DataFrame) -> list[TreeModel]:
+    """Run fits to parts of ``rows``: side by side if they are small, in turn if one alone fills the cluster."""
+    spark = rows.sparkSession
+    room = FITTED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return run_together(spark, fits, at_once=min(1 + room // max(rows.count(), 1), JOBS_AT_ONCE))
+
+
 def _narrowed(examples: DataFrame, task: Task, group: str) -> DataFrame:
     """The task's columns, and the one that says which fits a row is for."""
     return examples.selectExpr(*map(quoted, task.columns), group)
