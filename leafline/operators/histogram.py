@@ -19,8 +19,8 @@ from leafline.storage import stage, stage_and_measure
 
 # Up to this many rows, even a single task is through with a histogram sooner than ranges could be cut.
 MAX_UNCUT_ROWS = 500_000
-RANGES_PER_TASK = 4
-PROBES_PER_RANGE = 20
+RANGES_PER_TASK = 16
+PROBES_PER_RANGE = 8
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"

@@ -19,7 +19,7 @@ from leafline.operators.profiling import exact_bin_thresholds
 from leafline.parallel import cached, spread
 from leafline.storage import scratch_scope
 from leafline.task import Task
-from leafline.trees.scoring import score
+from leafline.trees.scoring import score_deepest
 from leafline.trees.settings import Impurity, check_impurity
 from leafline.trees.split_search import best_splits, label_sums
 from leafline.trees.tree import MAX_DEPTH, ROOT, Counts, Mean, Split, Tree
@@ -51,9 +51,9 @@ def grow_exact_tree(
             return Tree(task, {}, {})
         tree = Tree(task, {ROOT: _node(task, n_rows, label_sum)}, {})
         level = None
-        for depth in range(max_depth):
+        for _ in range(max_depth):
             with scratch_scope(spark):
-                level = _shared_out(_label_sums_at(depth, rows, tree), above=level)
+                level = _shared_out(_label_sums(score_deepest(rows, tree, max_depth - 1), task), above=level)
                 winners = _worthwhile_splits(level, impurity)
             if not winners:
                 break
@@ -61,13 +61,11 @@ def grow_exact_tree(
     return tree
 
 
-def _label_sums_at(depth: int, rows: DataFrame, tree: Tree) -> DataFrame:
-    """``label_sums`` for every value of every feature in each of the tree's leaves at ``depth``."""
-    task = tree.task
+def _label_sums(placed: DataFrame, task: Task) -> DataFrame:
+    """``label_sums`` for every value of every feature in each leaf that the rows have been placed in."""
     label = quoted(task.label)
     # A category's hash stands in for it wherever the work is shared out by value.
     values = [*(f"xxhash64({quoted(name)})" for name in task.categorical), *map(quoted, task.numeric)]
-    placed = score(rows, tree).where(f"leaf_no >= {2**depth}")
     stacked = placed.selectExpr(
         "leaf_no",
         f"{label} AS label",

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.expressions import array_sql, constant, quoted
 from leafline.task import Task
-from leafline.trees.tree import ROOT, Split, Tree
+from leafline.trees.tree import ROOT, Split, Tree, depth_of
 
 # The three areas under ROC of a classification tree, and the column that each takes as the score.
 AUC_SCORES = {"auc_hard": "prediction", "auc_raw": "raw_pos", "auc_probability": "probability"}
@@ -59,10 +59,31 @@ def score_by(rows: DataFrame, trees: Sequence[Tree], tree_no: Column) -> DataFra
     """Score each row with the tree at position ``tree_no``. The trees must share their task."""
     if len({tree.task for tree in trees}) != 1:
         raise ValueError("scoring needs at least one tree, and all for the same task")
-    task = trees[0].task
     text_codes = _text_codes(trees)
-    levels, leaves = _lay_out(trees, text_codes)
+    return _walk(rows, trees[0].task, text_codes, tree_no, *_lay_out(trees, text_codes))
 
+
+def score_deepest(rows: DataFrame, tree: Tree, n_steps: int) -> DataFrame:
+    """``score`` for just the rows that reach the last level of a tree that is still growing.
+
+    Idle steps bring each walk to ``n_steps``. Only the constants then differ from one level to the next,
+    so all levels run the same generated code and the JVM compiles it once.
+    """
+    text_codes = _text_codes([tree])
+    levels, leaves = _lay_out([tree], text_codes)
+    idle = [[{"no": 0}]] * (n_steps - len(levels))
+    deepest = [leaf if depth_of(leaf["leaf_no"]) == len(levels) else None for leaf in leaves]
+    return _walk(rows, tree.task, text_codes, F.lit(0), idle + levels, deepest).where("leaf_no IS NOT NULL")
+
+
+def _walk(
+    rows: DataFrame,
+    task: Task,
+    text_codes: Mapping[str, int],
+    tree_no: Column,
+    levels: Sequence[Sequence[Entry]],
+    leaves: Sequence[Entry | None],
+) -> DataFrame:
     walked = rows.withColumns(
         {"_features": _feature_array(task, text_codes), "_start": F.when(task.has_features(), tree_no)}
     )
