@@ -23,6 +23,15 @@ _SCORED_HOURS = f"(FROM {DEMAND_EXAMPLES} JOIN {hour_leaves('hourly_demand', 'in
 _SCORED_PAGES = f"(FROM {PAGE_EXAMPLES} JOIN {page_leaves('web_pages', 'urlid')} USING (urlid))"
 
 
+def _stops(paths: str) -> str:
+    """A table ``stops`` with the node where each row stops at every ``max_depth``.
+
+    It is materialized because DuckDB now and then fails an internal check when it streams this into a join.
+    """
+    return f"""stops AS MATERIALIZED (
+        SELECT *, unnest(generate_series(depth, if(feature IS NULL, 10, depth)))::INT AS max_depth FROM {paths})"""
+
+
 def _importances(scored: str, label: str, trees: str, features: Sequence[str]) -> str:
     return f"""
         WITH passing AS (
@@ -46,11 +55,9 @@ DEMAND_ERRORS = f"""
     FROM {_SCORED_HOURS} GROUP BY tree_name"""
 
 DEMAND_ERRORS_BY_DEPTH = f"""
-    SELECT tree_name, max_depth::INT AS max_depth, count(DISTINCT node_no) AS n_nodes,
-           sqrt(avg((mean_cnt - cnt) ** 2)) AS rmse
-    FROM (SELECT *, unnest(generate_series(depth, if(feature IS NULL, 10, depth))) AS max_depth
-          FROM {hour_paths("hourly_demand", "instant")})
-    JOIN {DEMAND_EXAMPLES} USING (instant) GROUP BY ALL"""
+    WITH {_stops(hour_paths("hourly_demand", "instant"))}
+    SELECT tree_name, max_depth, count(DISTINCT node_no) AS n_nodes, sqrt(avg((mean_cnt - cnt) ** 2)) AS rmse
+    FROM stops JOIN {DEMAND_EXAMPLES} USING (instant) GROUP BY ALL"""
 
 DEMAND_IMPORTANCES = _importances(_SCORED_HOURS, DEMAND.label, "demand_trees", DEMAND.features)
 PAGE_IMPORTANCES = _importances(_SCORED_PAGES, PAGES.label, "page_trees", PAGES.features)
@@ -64,11 +71,10 @@ DEMAND_ERRORS_BY_CITY_AND_HOUR = f"""
 PAGE_CONFUSION = f"SELECT tree_name, {CONFUSION} FROM {_SCORED_PAGES} GROUP BY tree_name"
 
 PAGE_CONFUSION_BY_DEPTH = f"""
-    SELECT tree_name, max_depth::INT AS max_depth, {CONFUSION}
-    FROM (SELECT *, unnest(generate_series(depth, if(feature IS NULL, 10, depth))) AS max_depth,
-                 (n_pos > n_neg)::DOUBLE AS prediction
-          FROM {page_paths("web_pages", "urlid")})
-    JOIN {PAGE_EXAMPLES} USING (urlid) GROUP BY tree_name, max_depth"""
+    WITH {_stops(page_paths("web_pages", "urlid"))}
+    SELECT tree_name, max_depth, {CONFUSION}
+    FROM (SELECT *, (n_pos > n_neg)::DOUBLE AS prediction FROM stops) JOIN {PAGE_EXAMPLES} USING (urlid)
+    GROUP BY tree_name, max_depth"""
 
 PAGE_SCORE_AUCS = f"""
     WITH scored AS {_SCORED_PAGES}

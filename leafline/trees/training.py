@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from leafline.functions.expressions import quoted
 from leafline.operators.encoding import CodeNumbering
-from leafline.parallel import run_together, spread, task_sizes
+from leafline.parallel import cached, run_together, spread, task_sizes
 from leafline.storage import scratch_path, scratch_scope
 from leafline.task import Task
 from leafline.trees.exact import grow_exact_tree
@@ -26,6 +26,8 @@ from leafline.trees.vectors import Slot, VectorLayout
 
 log = logging.getLogger(__name__)
 
+SparkTree = DecisionTreeClassificationModel | DecisionTreeRegressionModel
+
 # Spark ML holds every slot of every training row, so one-hot vectors have to stay narrow.
 MAX_ONE_HOT_SLOTS = 200
 
@@ -71,14 +73,11 @@ def fit_tree(
         # Spark ML refuses to fit when there is nothing to split.
         tree = grow_exact_tree(rows, task, settings.impurity, max_depth=0)
     else:
-        fitted = _learner(task, settings).fit(layout.labeled_vectors(_arranged(rows, sizes, len(layout.slots))))
-        tree = _within_bins(tree_of(spark, fitted, layout), settings.max_bins)
+        tree = _within_bins(tree_of(spark, _fit(rows, sizes, layout, settings), layout), settings.max_bins)
     return TreeModel(tree, settings, len(layout.slots), numbering.codes, categories)
 
 
-def tree_of(
-    spark: SparkSession, fitted: DecisionTreeClassificationModel | DecisionTreeRegressionModel, layout: VectorLayout
-) -> Tree:
+def tree_of(spark: SparkSession, fitted: SparkTree, layout: VectorLayout) -> Tree:
     """A tree of Spark ML, with the slots of its vector turned back into columns, categories and codes."""
     # The saved form of a tree is the only view of its nodes that PySpark offers.
     with scratch_scope(spark):
@@ -98,26 +97,24 @@ def tree_of(
     return Tree(layout.task, nodes, splits)
 
 
-def _learner(task: Task, settings: TreeSettings) -> DecisionTreeClassifier | DecisionTreeRegressor:
-    learner = DecisionTreeClassifier if task.binary else DecisionTreeRegressor
-    return learner(
-        impurity=settings.impurity.value, maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=settings.seed
-    )
-
-
-def _arranged(rows: DataFrame, sizes: Sequence[int], n_slots: int) -> DataFrame:
-    """The rows in the partitions that the fit will work on.
+def _fit(rows: DataFrame, sizes: Sequence[int], layout: VectorLayout, settings: TreeSettings) -> SparkTree:
+    """Run Spark ML's learner on rows whose partitions have the given ``sizes``.
 
-    Spark ML draws the sample for its bins by position. A small input is placed and sorted by its content,
-    so that the same rows give the same tree wherever they came from. A large one is not worth that
-    shuffle, in which all copies of a row would meet in one task.
+    It draws the sample for its bins by position. A small input is placed and sorted by its content, so that
+    the same rows give the same tree wherever they came from. A large one is not worth that shuffle, in
+    which all copies of a row would meet in one task.
     """
+    learner = (DecisionTreeClassifier if layout.task.binary else DecisionTreeRegressor)(
+        impurity=settings.impurity.value, maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=settings.seed
+    )
     n_rows = sum(sizes)
     if n_rows > SMALL_FIT_ROWS:
-        return spread(rows, sizes=sizes)
-    n_tasks = min(math.ceil(n_rows * n_slots / SMALL_FIT_CELLS_PER_TASK), SMALL_FIT_MAX_TASKS)
+        return learner.fit(layout.labeled_vectors(spread(rows, sizes=sizes)))
+
+    n_tasks = min(math.ceil(n_rows * len(layout.slots) / SMALL_FIT_CELLS_PER_TASK), SMALL_FIT_MAX_TASKS)
     content = F.expr(f"xxhash64({', '.join(map(quoted, rows.columns))})")
-    return rows.repartition(n_tasks, content).sortWithinPartitions(content)
+    with cached(layout.labeled_vectors(rows.repartition(n_tasks, content).sortWithinPartitions(content))) as vectors:
+        return learner.fit(vectors)
 
 
 def _node_of(row: Mapping[str, Any], task: Task) -> Mean | Counts:

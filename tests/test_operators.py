@@ -148,3 +148,11 @@ def test_spread_deals_out_copies_of_one_row_but_leaves_even_inputs_alone(spark):
     even = spark.range(0, n_rows, 1, cores)
     assert parallel.task_sizes(parallel.spread(lopsided)) == [parallel.MIN_ROWS_PER_TASK] * cores
     assert parallel.spread(even) is even
+
+
+def test_sketches_are_made_by_few_tasks_of_bounded_length(spark):
+    def n_tasks(n_splits):
+        return parallel.for_sketching(spark.range(0, 10_000, 1, n_splits)).rdd.getNumPartitions()
+
+    slots = parallel.task_slots(spark)
+    assert (n_tasks(2), n_tasks(10 * slots), n_tasks(100 * parallel.MAX_SPLITS_PER_SKETCH)) == (2, slots, 100)
