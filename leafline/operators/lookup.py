@@ -25,11 +25,11 @@ class SizedTable:
     largest_row_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> SizedTable:
-        """Compute ``rows`` once and measure them on the way."""
+    def of(cls, rows: DataFrame, path: str | None = None) -> SizedTable:
+        """Compute ``rows`` once, into ``path`` or a scratch table, and measure them on the way."""
         row_bytes = "octet_length(to_json(struct(*)))"
         staged, measured = stage_and_measure(
-            rows, n_rows="count(*)", n_bytes=f"sum({row_bytes})", largest_row_bytes=f"max({row_bytes})"
+            rows, path, n_rows="count(*)", n_bytes=f"sum({row_bytes})", largest_row_bytes=f"max({row_bytes})"
         )
         return cls(staged, **measured)
 

@@ -81,15 +81,15 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table that later steps can read as often as they like."""
-    return write_table(rows, scratch_path(rows.sparkSession))
+def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a table that later steps can read as often as they like; a scratch one by default."""
+    return write_table(rows, path or scratch_path(rows.sparkSession))
 
 
-def stage_and_measure(rows: DataFrame, **sizes: str) -> tuple[DataFrame, dict[str, int]]:
+def stage_and_measure(rows: DataFrame, path: str | None = None, /, **sizes: str) -> tuple[DataFrame, dict[str, int]]:
     """``stage``, with SQL aggregates over all rows that are taken in the same pass; 0 if there are no rows."""
     observation = Observation()
-    staged = stage(rows.observe(observation, *(F.expr(size).alias(name) for name, size in sizes.items())))
+    staged = stage(rows.observe(observation, *(F.expr(size).alias(name) for name, size in sizes.items())), path)
     return staged, {name: size or 0 for name, size in observation.get.items()}
 
 
@@ -99,6 +99,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a whole URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a new folder and return its whole URI. Fails if ``path`` exists."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return qualified(spark, path)
+
+
 def size_of(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, location = _locate(spark, path)
@@ -113,12 +128,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file. Fails if ``path`` exists."""
+    _write_bytes(spark, path, text.encode())
+
+
+def write_session_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+    """Write a small file that lasts until the application ends, and return its path."""
+    path = _unused_path(spark, "file") + suffix
+    _write_bytes(spark, path, content)
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    file_system.deleteOnExit(location)
+    return qualified(spark, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -131,6 +150,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/leafline/{purpose}-{uuid.uuid4().hex}"
 
