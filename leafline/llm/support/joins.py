@@ -13,6 +13,7 @@ from leafline.operators.lookup import SizedTable
 from leafline.storage import scratch_path, scratch_scope
 
 BROADCAST_BYTES = 32 * 1024 * 1024
+KEY_BYTES = 64
 # The rows of a heavy key are dealt out in lanes of about this many. So many keys, at most, count as heavy.
 LANE_ROWS = 1_000
 HEAVY_KEYS = 100_000
@@ -45,6 +46,15 @@ def attach(docs: DataFrame, findings: SizedTable, how: str = "left") -> DataFram
     return docs.join(packed, is_match, how).withColumns(added).drop(name)
 
 
+def attach_inner(docs: DataFrame, findings: SizedTable) -> DataFrame:
+    """Only the documents that have findings, with those. If the keys can be broadcast, no other text is shuffled."""
+    key = [part for part in findings.rows.columns if part in DOCUMENT_KEY]
+    keys = SizedTable(findings.rows.select(key), findings.n_rows, findings.n_rows * KEY_BYTES, KEY_BYTES)
+    if fits_broadcast(keys) and not fits_broadcast(findings):
+        docs = attach(docs, keys, "left_semi")
+    return attach(docs, findings, "inner")
+
+
 def salted_join(rows: DataFrame, table: SizedTable, key: str, salt: Column, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table whose column ``n_rows`` says how many of them have each key.
 

@@ -78,6 +78,17 @@ def by_column(names: Iterable[str], rows: Iterable[tuple]) -> Columns:
     return {name: [row[index] for row in rows] for index, name in enumerate(names)}
 
 
+def in_bounded_lots(names: Iterable[str], rows: Iterable[tuple], size_of: Callable[[tuple], int]) -> Iterator[Columns]:
+    """``by_column`` for any amount of rows, handed over whenever their sizes add up to a batch."""
+    lot, n_bytes = [], 0
+    for row in rows:
+        lot.append(row)
+        if (n_bytes := n_bytes + size_of(row)) >= BATCH_BYTES:
+            yield by_column(names, lot)
+            lot, n_bytes = [], 0
+    yield by_column(names, lot)
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; a null has none."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from leafline.llm.support.columns import text_or_empty
 from leafline.llm.support.files import new_file, open_file
 from leafline.llm.support.joins import distill, salted_join
-from leafline.llm.support.tasks import BATCH_BYTES, Columns, by_column, map_batches, map_partitions
+from leafline.llm.support.tasks import Columns, in_bounded_lots, map_batches, map_partitions
 from leafline.llm.warc.members import GZIP_FORMAT, INDEX_SCHEMA, rewrite_as_members
 from leafline.llm.warc.records import fields_of, page_id_in, page_record, read_head
 from leafline.storage import make_folder, qualified, write_table
@@ -127,17 +127,14 @@ def read_records(spark: SparkSession, folder: str, wanted: Column | None = None)
     by_split = places.repartition(n_splits, "archive", F.expr(f"offset div {SPLIT_BYTES}"))
     root = qualified(spark, folder)
 
-    def read(batch: pa.RecordBatch) -> Iterator[Columns]:
-        records, n_bytes = [], 0
+    def records(batch: pa.RecordBatch) -> Iterator[Record]:
         for archive, entries in groupby(batch.to_pylist(), itemgetter("archive")):
             with open_file(f"{root}/{archive}") as file:
                 for entry in entries:
-                    member = zlib.decompress(file.read_at(entry["length"], entry["offset"]), GZIP_FORMAT)
-                    records.append(_parse(member))
-                    if (n_bytes := n_bytes + len(member)) >= BATCH_BYTES:
-                        yield by_column(Record._fields, records)
-                        records, n_bytes = [], 0
-        yield by_column(Record._fields, records)
+                    yield _parse(zlib.decompress(file.read_at(entry["length"], entry["offset"]), GZIP_FORMAT))
+
+    def read(batch: pa.RecordBatch) -> Iterator[Columns]:
+        return in_bounded_lots(Record._fields, records(batch), lambda record: len(record.payload or b""))
 
     return map_batches(by_split.sortWithinPartitions("archive", "offset"), read, _RECORD_SCHEMA)
 
