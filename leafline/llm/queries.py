@@ -13,6 +13,9 @@ from leafline.llm import bpe, chat, token_store, warc
 from leafline.llm.decontamination import contamination
 from leafline.llm.phrase_index import PhraseIndex
 from leafline.llm.quality import apply_quality_rules
+from leafline.llm.simhash import near_duplicate_groups
+from leafline.llm.substrings import remove_repeats
+from leafline.llm.suffixes import remove_repeated_bytes
 from leafline.llm.support.columns import text_or_empty
 from leafline.llm.support.ragged import Ragged
 from leafline.llm.support.tasks import Columns, with_computed
@@ -53,6 +56,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 50-word passages of earlier documents, and a digest of the others."""
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def formatted_conversation_digests(turns: DataFrame) -> DataFrame:
     """Format plain-text conversations, and digest the turns and the trained text as they are read back from that.
 
@@ -96,6 +107,13 @@ def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id among the documents that near copies link it to."""
+    return near_duplicate_groups(read_documents(spark, data_dir)).select(
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it overflows the model's context."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir))
@@ -114,6 +132,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's bytes lie in 200-byte strings that occur twice, and a digest of the others."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        _n_bytes(),
+        "n_removed",
+        _size("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def _size(array: str) -> Column:
     return F.size(array).cast("bigint")
 
