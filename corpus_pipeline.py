@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafline.llm.bpe import Vocabulary, decode, encode
+from leafline.llm.bpe import Vocabulary, round_trip
 from leafline.llm.decontamination import drop_contaminated
 from leafline.llm.quality import apply_quality_rules
 from leafline.llm.simhash import drop_near_duplicates
@@ -49,7 +49,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``ids`` and ``n_tokens``, and whether the ids decode to its text; a null one has none."""
     vocabulary = Vocabulary.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER))
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, vocabulary).select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding: token ids, their texts, and token counts."""
 
-from leafline.llm.bpe.operators import count_tokens, decode, encode
+from leafline.llm.bpe.operators import count_tokens, decode, encode, round_trip
 from leafline.llm.bpe.vocabulary import Vocabulary
 
-__all__ = ["Vocabulary", "count_tokens", "decode", "encode"]
+__all__ = ["Vocabulary", "count_tokens", "decode", "encode", "round_trip"]

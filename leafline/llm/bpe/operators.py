@@ -42,6 +42,17 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(docs, compute, "decoded string", "ids")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` and then ``decode``, in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def compute(texts: pa.Array) -> Columns:
+        ids = encode_batch(texts, shared.value)
+        return {"ids": ids, "decoded": decode_batch(ids, shared.value)}
+
+    return with_computed(docs, compute, "ids array<int>, decoded string", F.make_valid_utf8("text"))
+
+
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens``, the number of ids that ``encode`` would give; 0 for a null or empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)

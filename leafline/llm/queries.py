@@ -101,7 +101,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir))
-    decoded = bpe.decode(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary)
+    decoded = bpe.round_trip(read_documents(spark, data_dir), vocabulary)
     return with_computed(decoded, _sha256_of_ids, "ids_sha256 string", "ids").select(
         "doc_id", _size("ids").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
