@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,13 @@ def count_below(value: Column, ascending: Column, max_length: int) -> Column:
     )
 
 
+def count_below_sql(value: str, ascending: Sequence[float]) -> str:
+    """``count_below`` as SQL, for finite doubles that are known now."""
+    items = f"from_json('{json.dumps(list(ascending))}', 'array<double>')"
+    steps = array_sql((str(2**power) for power in reversed(range(len(ascending).bit_length()))), "int")
+    return f"aggregate({steps}, 0, (_count, _step) -> _count + if(get({items}, _count + _step - 1) < {value}, _step, 0))"
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column.
 

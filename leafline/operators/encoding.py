@@ -98,6 +98,8 @@ class CodeNumbering:
         A feature that has too many values within a few rows has too many in all of them. Leaving it out
         of the pass over the table changes nothing, and keeps its values out of the shuffle.
         """
+        if max_categories == 0:
+            return cls(tuple(features), {})
         glimpse = rows.selectExpr(*map(quoted, features)).take(GLIMPSE_ROWS)
         candidates = [name for name in features if len({row[name] for row in glimpse}) <= max_categories]
 
@@ -114,15 +116,16 @@ class CodeNumbering:
 
     def vector(self) -> Column:
         """All features as an array, with each code replaced by its number."""
-        slots = [self._number_sql(name) if name in self.codes else quoted(name) for name in self.features]
+        slots = [self.number_sql(name) if name in self.codes else quoted(name) for name in self.features]
         return F.expr(array_sql(slots))
 
     def n_unseen(self) -> Column:
         """How many of a row's codes were not seen in learning."""
-        unseen = [f"int({self._number_sql(name)} = {len(values)})" for name, values in self.codes.items()]
+        unseen = [f"int({self.number_sql(name)} = {len(values)})" for name, values in self.codes.items()]
         return F.expr(" + ".join(["0", *unseen]))
 
-    def _number_sql(self, name: str) -> str:
+    def number_sql(self, name: str) -> str:
+        """SQL for the number of a coded feature's value."""
         values = self.codes[name]
         position = f"array_position({array_sql(map(double_sql, values))}, {quoted(name)})"
         # An unseen value has position 0, which the modulus turns into the number after the last.

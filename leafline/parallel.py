@@ -40,18 +40,16 @@ def task_sizes(rows: DataFrame) -> list[int]:
     return [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
-def spread(rows: DataFrame, unique_key: Sequence[str] = (), sizes: Sequence[int] | None = None) -> DataFrame:
+def spread(rows: DataFrame, unique_key: Sequence[str] = ()) -> DataFrame:
     """Deal the rows out evenly ahead of costly work per row, if that more than halves the time.
 
     A Parquet row group or a compressed file is read by a single task, so a small input can leave most
     cores idle. An input with more partitions than there are cores stays in place and is not counted.
-    A caller that already has the ``task_sizes`` can pass them.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if sizes is None:
-        if rows.rdd.getNumPartitions() > cores:
-            return rows
-        sizes = task_sizes(rows)
+    if rows.rdd.getNumPartitions() > cores:
+        return rows
+    sizes = task_sizes(rows)
     n_tasks = min(cores, sum(sizes) // MIN_ROWS_PER_TASK)
     is_lopsided = max(sizes, default=0) * n_tasks > 2 * sum(sizes)
     return rows.repartition(n_tasks, *unique_key) if is_lopsided else rows
@@ -68,6 +66,13 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(n_tasks) if n_splits > 2 * n_tasks else rows
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """A scan whose splits are settled now, so that every pass sees the same rows in the same tasks. Nothing is copied."""
+    spark = rows.sparkSession
+    # The same detour in PySpark would take every row through Python.
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the passes made inside the block. Lost parts are recomputed."""

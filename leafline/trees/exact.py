@@ -1,8 +1,7 @@
-"""Trees that come out the same on any cluster.
+"""Trees over every possible threshold, or over bins cut at exact quantiles.
 
-Spark ML picks its thresholds from a sample that depends on the partitioning. Where a model has to be
-reproducible, the tree is grown here from exact aggregates instead: one query per level finds the
-best split of all that level's nodes, and only those splits are collected.
+A fit with Spark ML estimates its thresholds from a sample. Here the tree is grown from exact aggregates
+instead: one query per level finds the best split of all that level's nodes, and only those are collected.
 """
 
 from __future__ import annotations

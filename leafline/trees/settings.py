@@ -17,6 +17,15 @@ class Impurity(StrEnum):
     ENTROPY = "entropy"
 
 
+class Learner(StrEnum):
+    """What grows the tree."""
+
+    SPARK_ML = "spark_ml"
+    """Spark ML's learner, which holds four bytes per row for every numeric feature and every category."""
+    AGGREGATES = "aggregates"
+    """One query per level, over exact bins. Slower, but its cost does not grow with the number of categories."""
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """How a tree is fitted.
@@ -28,6 +37,7 @@ class TreeSettings:
         max_categories: a numeric feature with at most this many training values is a code, whose
             values have no order. With 0, all numeric features are ordered.
         seed: picks the rows from which the bins are estimated.
+        learner: what grows the tree. The choice is never made for you.
     """
 
     impurity: Impurity
@@ -35,9 +45,13 @@ class TreeSettings:
     max_bins: int = 32
     max_categories: int = 0
     seed: int = 0
+    learner: Learner = Learner.SPARK_ML
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "impurity", Impurity(self.impurity))
+        object.__setattr__(self, "learner", Learner(self.learner))
+        if self.learner is Learner.AGGREGATES and self.max_categories:
+            raise ValueError("a tree grown from aggregates takes all numeric features as ordered")
         if not 0 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must be from 0 to {MAX_DEPTH}: {self.max_depth}")
         if self.max_bins < 2:

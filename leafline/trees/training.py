@@ -2,39 +2,30 @@
 
 from __future__ import annotations
 
-import logging
-import math
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leafline.functions.expressions import quoted
 from leafline.operators.encoding import CodeNumbering
-from leafline.parallel import cached, run_together, spread, task_sizes
+from leafline.parallel import cached, run_together, spread
 from leafline.storage import scratch_path, scratch_scope
 from leafline.task import Task
+from leafline.trees.binning import RowCounts, learn_cut_points
 from leafline.trees.exact import grow_exact_tree
 from leafline.trees.model import TreeModel
-from leafline.trees.settings import TreeSettings, check_impurity
+from leafline.trees.settings import Learner, TreeSettings, check_impurity
 from leafline.trees.tree import ROOT, Counts, Mean, Split, Tree
 from leafline.trees.vectors import Slot, VectorLayout
 
-log = logging.getLogger(__name__)
-
 SparkTree = DecisionTreeClassificationModel | DecisionTreeRegressionModel
 
-# Spark ML holds every slot of every training row, so one-hot vectors have to stay narrow.
-MAX_ONE_HOT_SLOTS = 200
-
-# A fit to at most this many rows would be quick even in one task, and is given a few by its size.
-SMALL_FIT_ROWS = 400_000
-SMALL_FIT_MAX_TASKS = 8
-SMALL_FIT_CELLS_PER_TASK = 250_000
+# Spark ML is given bin numbers, and looks for them in as many rows as the square of its own limit on bins.
+# This is the greatest limit whose square it can hold. It sets no memory aside for bins that it does not find.
+_NO_BIN_LIMIT = 46_340
 
 _SAVED_NODE_SCHEMA = """id int, prediction double, impurityStats array<double>, rawCount bigint,
     leftChild int, rightChild int, split struct<featureIndex:int,leftCategoriesOrThreshold:array<double>>"""
@@ -43,38 +34,32 @@ _SAVED_NODE_SCHEMA = """id int, prediction double, impurityStats array<double>,
 def fit_tree(
     train: DataFrame, task: Task, settings: TreeSettings, categories_from: DataFrame | None = None
 ) -> TreeModel:
-    """Fit one tree to ``train``, whose rows must be examples of the task and cheap to read several times.
+    """Fit one tree to all rows of ``train``, which must be examples of the task.
 
-    Text features are one-hot encoded over the categories of ``train``, or of ``categories_from`` if it is
-    given. One with more than ``MAX_ONE_HOT_SLOTS`` categories sends the fit to ``grow_exact_tree``, which
-    tries the same splits on all of them without a vector, and takes all numeric features as ordered.
+    Text features are one-hot encoded over all categories of ``train``, or of ``categories_from`` if it is
+    given. Encodings and thresholds follow from the rows' content, so the tree does not depend on their order.
     """
     check_impurity(settings.impurity, task)
     spark = train.sparkSession
-    rows = train.selectExpr(*map(quoted, task.columns))
-    category_source = rows if categories_from is None else categories_from
-    sizes, categories, numbering = run_together(
-        spark,
-        [
-            lambda: task_sizes(rows),
-            lambda: {name: _most_frequent(category_source, name, MAX_ONE_HOT_SLOTS + 1) for name in task.categorical},
-            lambda: CodeNumbering.learn(rows, task.numeric, settings.max_categories),
-        ],
-    )
-
-    if any(len(found) > MAX_ONE_HOT_SLOTS for found in categories.values()):
-        n_categories = sum(_category_counts(category_source, name).count() for name in task.categorical)
-        log.info("%d categories are too many for one-hot vectors: growing the tree from aggregates", n_categories)
-        tree = grow_exact_tree(rows, task, settings.impurity, settings.max_depth, settings.max_bins)
-        return TreeModel(tree, settings, n_categories + len(task.numeric), codes={}, categories={})
-
-    layout = VectorLayout(task, categories, numbering)
-    if sum(sizes) < 2:
-        # Spark ML refuses to fit when there is nothing to split.
-        tree = grow_exact_tree(rows, task, settings.impurity, max_depth=0)
-    else:
-        tree = _within_bins(tree_of(spark, _fit(rows, sizes, layout, settings), layout), settings.max_bins)
-    return TreeModel(tree, settings, len(layout.slots), numbering.codes, categories)
+    with cached(spread(train.selectExpr(*map(quoted, task.columns)))) as rows:
+        counts, category_source = RowCounts.of(rows), rows if categories_from is None else categories_from
+        encodings = run_together(
+            spark,
+            [
+                lambda: {name: _by_frequency(category_source, name) for name in task.categorical},
+                lambda: CodeNumbering.learn(rows, task.numeric, settings.max_categories),
+                lambda: learn_cut_points(rows, counts, task.numeric, settings.max_bins, settings.seed),
+            ],
+        )
+        layout = VectorLayout(task, *encodings)
+        if settings.learner is Learner.AGGREGATES:
+            tree = grow_exact_tree(rows, task, settings.impurity, settings.max_depth, settings.max_bins)
+        elif counts.n_rows < 2:
+            # Spark ML refuses to fit when there is nothing to split.
+            tree = grow_exact_tree(rows, task, settings.impurity, max_depth=0)
+        else:
+            tree = tree_of(spark, _fit(rows, layout, settings), layout)
+    return TreeModel(tree, settings, len(layout.slots), layout.numbering.codes, layout.categories)
 
 
 def tree_of(spark: SparkSession, fitted: SparkTree, layout: VectorLayout) -> Tree:
@@ -97,24 +82,12 @@ def tree_of(spark: SparkSession, fitted: SparkTree, layout: VectorLayout) -> Tre
     return Tree(layout.task, nodes, splits)
 
 
-def _fit(rows: DataFrame, sizes: Sequence[int], layout: VectorLayout, settings: TreeSettings) -> SparkTree:
-    """Run Spark ML's learner on rows whose partitions have the given ``sizes``.
-
-    It draws the sample for its bins by position. A small input is placed and sorted by its content, so that
-    the same rows give the same tree wherever they came from. A large one is not worth that shuffle, in
-    which all copies of a row would meet in one task.
-    """
+def _fit(rows: DataFrame, layout: VectorLayout, settings: TreeSettings) -> SparkTree:
     learner = (DecisionTreeClassifier if layout.task.binary else DecisionTreeRegressor)(
-        impurity=settings.impurity.value, maxDepth=settings.max_depth, maxBins=settings.max_bins, seed=settings.seed
+        impurity=settings.impurity.value, maxDepth=settings.max_depth, maxBins=_NO_BIN_LIMIT
     )
-    n_rows = sum(sizes)
-    if n_rows > SMALL_FIT_ROWS:
-        return learner.fit(layout.labeled_vectors(spread(rows, sizes=sizes)))
-
-    n_tasks = min(math.ceil(n_rows * len(layout.slots) / SMALL_FIT_CELLS_PER_TASK), SMALL_FIT_MAX_TASKS)
-    content = F.expr(f"xxhash64({', '.join(map(quoted, rows.columns))})")
-    with cached(layout.labeled_vectors(rows.repartition(n_tasks, content).sortWithinPartitions(content))) as vectors:
-        return learner.fit(vectors)
+    with cached(layout.numbered(rows)) as numbered:
+        return learner.fit(layout.labeled_vectors(numbered))
 
 
 def _node_of(row: Mapping[str, Any], task: Task) -> Mean | Counts:
@@ -130,31 +103,9 @@ def _split_of(row: Mapping[str, Any], slot: Slot) -> tuple[Split, int, int]:
         return Split(slot.feature, category=slot.category), others, equal
     if slot.codes is not None:
         return Split(slot.feature, left_values=tuple(sorted(slot.codes[int(no)] for no in going_left))), left, right
-    return Split(slot.feature, threshold=going_left[0]), left, right
-
-
-def _within_bins(tree: Tree, max_bins: int) -> Tree:
-    """Stop the tree short wherever it would cut a feature into more than ``max_bins`` bins.
-
-    Spark ML spaces its cut points for the sample size it expects, so a larger draw gives it one too many.
-    If the tree has come to use them all, the one that divides the fewest rows is given up.
-    """
-    rows_divided: dict[str, Counter[float]] = defaultdict(Counter)
-    for node_no, split in sorted(tree.splits.items()):
-        if split.threshold is not None:
-            rows_divided[split.feature][split.threshold] += tree.nodes[node_no].n_rows
-    surplus = {
-        Split(feature, threshold)
-        for feature, by_threshold in rows_divided.items()
-        for threshold, _ in by_threshold.most_common()[max_bins - 1 :]
-    }
-    return tree.with_leaves_at({node_no for node_no, split in tree.splits.items() if split in surplus})
-
-
-def _category_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.selectExpr(f"{quoted(column)} AS category").where("category IS NOT NULL").groupBy("category").count()
+    return Split(slot.feature, threshold=slot.cuts[int(going_left[0])]), left, right
 
 
-def _most_frequent(rows: DataFrame, column: str, limit: int) -> tuple[str, ...]:
-    by_frequency = _category_counts(rows, column).orderBy(F.desc("count"), "category")
-    return tuple(row.category for row in by_frequency.take(limit))
+def _by_frequency(rows: DataFrame, column: str) -> tuple[str, ...]:
+    counts = rows.selectExpr(f"{quoted(column)} AS category").dropna().groupBy("category").count().collect()
+    return tuple(category for category, _ in sorted(counts, key=lambda row: (-row["count"], row["category"])))

@@ -6,7 +6,7 @@ The root is node 1, and the children of node n are 2n (left) and 2n + 1 (right).
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -94,15 +94,11 @@ class Tree:
 
     def cut(self, max_depth: int) -> Tree:
         """The top of the tree. A greedy fit to that depth would predict the same."""
-        return self.with_leaves_at({node_no for node_no in self.splits if depth_of(node_no) == max_depth})
-
-    def with_leaves_at(self, node_nos: Collection[int]) -> Tree:
-        """The tree without anything below the given nodes."""
         nodes, splits = {}, {}
         for node_no in sorted(self.nodes):
             if node_no == ROOT or node_no // 2 in splits:
                 nodes[node_no] = self.nodes[node_no]
-                if node_no in self.splits and node_no not in node_nos:
+                if node_no in self.splits and depth_of(node_no) < max_depth:
                     splits[node_no] = self.splits[node_no]
         return Tree(self.task, nodes, splits)
 

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafline.functions.expressions import constant, quoted
+from leafline.functions.expressions import array_sql, constant, count_below_sql, quoted
 from leafline.operators.encoding import CodeNumbering, one_hot_sql
 from leafline.task import Task
 
@@ -19,11 +19,12 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class Slot(NamedTuple):
-    """What one position of the vector holds: a category's 0 or 1, the number of one of some codes, or a number."""
+    """What one position of the vector holds: a category's 0 or 1, the number of one of some codes, or a bin."""
 
     feature: str
     category: str | None = None
     codes: tuple[float, ...] | None = None
+    cuts: tuple[float, ...] = ()
 
     @property
     def n_values(self) -> int:
@@ -33,34 +34,47 @@ class Slot(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorLayout:
-    """One-hot slots for each text feature, and then the numeric features with their codes numbered.
+    """One-hot slots for each text feature, and then the numeric features as the numbers of their codes or bins.
 
-    It is the vector that ``StringIndexer``, ``OneHotEncoder``, ``VectorAssembler`` and ``VectorIndexer``
-    build in turn. As a single expression it saves four conversions per row in each pass of a fit.
+    It is the vector that ``StringIndexer``, ``OneHotEncoder``, ``Bucketizer``, ``VectorAssembler`` and
+    ``VectorIndexer`` build in turn, without their conversions per row in each pass of a fit.
     """
 
     task: Task
     categories: Mapping[str, tuple[str, ...]]
     numbering: CodeNumbering
+    cuts: Mapping[str, tuple[float, ...]]
 
     @cached_property
     def slots(self) -> list[Slot]:
         """The meaning of every position."""
         one_hot = [Slot(name, category) for name in self.task.categorical for category in self.categories[name]]
-        return one_hot + [Slot(name, codes=self.numbering.codes.get(name)) for name in self.task.numeric]
-
-    def labeled_vectors(self, examples: DataFrame) -> DataFrame:
+        codes = self.numbering.codes
+        return one_hot + [Slot(name, codes=codes.get(name), cuts=self.cuts[name]) for name in self.task.numeric]
+
+    def numbered(self, examples: DataFrame) -> DataFrame:
+        """``label``, and a small whole number for each feature: a form that is cheap to keep between passes."""
+        positions = [
+            F.array_position(constant(self.categories[name], "array<string>"), F.col(quoted(name))) - 1
+            for name in self.task.categorical
+        ]
+        numbers = [F.expr(self._number_sql(name)) for name in self.task.numeric]
+        columns = (number.cast("int").alias(f"no_{no}") for no, number in enumerate(positions + numbers))
+        return examples.select(F.col(quoted(self.task.label)).alias("label"), *columns)
+
+    def labeled_vectors(self, numbered: DataFrame) -> DataFrame:
         """Columns ``label`` and ``features``, with the metadata that tells Spark ML which slots are unordered."""
-        positions, parts = {}, []
-        for no, name in enumerate(self.task.categorical):
-            known = constant(self.categories[name], "array<string>")
-            positions[f"_slot_{no}"] = F.array_position(known, F.col(quoted(name))).cast("int") - 1
-            parts.append(F.expr(one_hot_sql(f"_slot_{no}", len(self.categories[name]))))
-        vector = F.concat(*parts, self.numbering.vector()) if parts else self.numbering.vector()
+        columns = dict(zip(self.task.features, numbered.columns[1:]))
+        parts = [one_hot_sql(columns[name], len(self.categories[name])) for name in self.task.categorical]
+        vector = F.expr(f"concat({', '.join([*parts, array_sql(map(columns.get, self.task.numeric))])})")
 
         unordered = [{"idx": no, "num_vals": slot.n_values} for no, slot in enumerate(self.slots) if slot.n_values]
         attributes = {"num_attrs": len(self.slots), "attrs": {"nominal": unordered} if unordered else {}}
-        return examples.withColumns(positions).select(
-            F.col(quoted(self.task.label)).alias("label", metadata=_TWO_CLASSES if self.task.binary else None),
+        return numbered.select(
+            F.col("label").alias("label", metadata=_TWO_CLASSES if self.task.binary else None),
             array_to_vector(vector).alias("features", metadata={"ml_attr": attributes}),
         )
+
+    def _number_sql(self, name: str) -> str:
+        is_coded = name in self.numbering.codes
+        return self.numbering.number_sql(name) if is_coded else count_below_sql(quoted(name), self.cuts[name])
