@@ -6,9 +6,9 @@ The ready-made queries are in ``leafline.plans``.
 
 from leafline.jobs import PRESETS, JobConfig, predict, run_job
 from leafline.task import Task
-from leafline.trees.model import TreeModel
+from leafline.trees.model import OnUnseen, TreeModel
 from leafline.trees.scoring import score
-from leafline.trees.settings import Impurity, TreeSettings
+from leafline.trees.settings import Impurity, Learner, TreeSettings
 from leafline.trees.training import fit_tree
 
 __version__ = "0.1.0"
@@ -17,6 +17,8 @@ __all__ = [
     "PRESETS",
     "Impurity",
     "JobConfig",
+    "Learner",
+    "OnUnseen",
     "Task",
     "TreeModel",
     "TreeSettings",

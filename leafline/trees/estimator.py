@@ -1,21 +1,49 @@
-"""Trees as stages of a Spark ML ``Pipeline``, for use with its transformers, evaluators and tuners."""
+"""Trees as stages of a Spark ML ``Pipeline``, for use with its transformers, evaluators and tuners.
+
+Both stages can be saved and loaded, on their own or inside a pipeline.
+"""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from collections.abc import Mapping
+from dataclasses import asdict
+from typing import Any, Self
+
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
-from pyspark.sql import DataFrame
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.task import Task
-from leafline.trees.model import TreeModel
-from leafline.trees.scoring import score
+from leafline.trees.model import OnUnseen, TreeModel
 from leafline.trees.settings import TreeSettings
 from leafline.trees.training import fit_tree
 
 
-class TreeEstimator(Estimator["TreeScorer"]):
+class _Stage(Params, MLReadable, MLWritable):
+    on_unseen: Param[OnUnseen] = Param(Params._dummy(), "on_unseen", "what to do about an unseen category or code")
+
+    def write(self) -> MLWriter:
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _Reader(cls)
+
+    @abstractmethod
+    def store(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        """Write the stage's files below ``path``, and return what else ``restore`` needs."""
+
+    @classmethod
+    @abstractmethod
+    def restore(cls, spark: SparkSession, path: str, stored: Mapping[str, Any]) -> Self:
+        """The stage that ``store`` wrote."""
+
+
+class TreeEstimator(Estimator["TreeScorer"], _Stage):
     """Encodes the task's columns and fits a tree to the rows that are examples of it.
 
     ``settings`` is a parameter, so a ``ParamGridBuilder`` can vary it.
@@ -23,25 +51,62 @@ class TreeEstimator(Estimator["TreeScorer"]):
 
     settings: Param[TreeSettings] = Param(Params._dummy(), "settings", "how the tree is fitted")
 
-    def __init__(self, task: Task, settings: TreeSettings) -> None:
+    def __init__(self, task: Task, settings: TreeSettings, on_unseen: OnUnseen = OnUnseen.ERROR) -> None:
         super().__init__()
         self.task = task
-        self.set(self.settings, settings)
+        self._set(settings=settings, on_unseen=OnUnseen(on_unseen))
+
+    def store(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        return {"task": asdict(self.task), "settings": asdict(self.getOrDefault(self.settings))}
+
+    @classmethod
+    def restore(cls, spark: SparkSession, path: str, stored: Mapping[str, Any]) -> Self:
+        return cls(Task(**stored["task"]), TreeSettings(**stored["settings"]), stored["on_unseen"])
 
     def _fit(self, dataset: DataFrame) -> TreeScorer:
-        return TreeScorer(fit_tree(self.task.examples(dataset), self.task, self.getOrDefault(self.settings)))
+        model = fit_tree(self.task.examples(dataset), self.task, self.getOrDefault(self.settings))
+        return TreeScorer(model, self.getOrDefault(self.on_unseen))
 
 
-class TreeScorer(Model):
-    """Adds the columns of ``score``, and for a class the vector ``rawPrediction`` that evaluators read."""
+class TreeScorer(Model, _Stage):
+    """Adds the columns of ``TreeModel.score``, and for a class the vector ``rawPrediction`` that evaluators read."""
 
-    def __init__(self, model: TreeModel) -> None:
+    def __init__(self, model: TreeModel, on_unseen: OnUnseen = OnUnseen.ERROR) -> None:
         super().__init__()
         self.model = model
+        self._set(on_unseen=OnUnseen(on_unseen))
+
+    def store(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        self.model.save(spark, path)
+        return {}
+
+    @classmethod
+    def restore(cls, spark: SparkSession, path: str, stored: Mapping[str, Any]) -> Self:
+        return cls(TreeModel.load(spark, path), stored["on_unseen"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = score(dataset, self.model.tree)
+        scored = self.model.score(dataset, self.getOrDefault(self.on_unseen))
         if not self.model.tree.task.binary:
             return scored
         counts = array_to_vector(F.expr("array(double(raw_neg), double(raw_pos))"))
         return scored.withColumn("rawPrediction", F.when(F.col("leaf_no").isNotNull(), counts))
+
+
+class _Writer(MLWriter):
+    def __init__(self, stage: _Stage) -> None:
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        stored = self.stage.store(self.sparkSession, path) | {"on_unseen": self.stage.getOrDefault("on_unseen")}
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, paramMap=stored)
+
+
+class _Reader(MLReader):
+    def __init__(self, kind: type[_Stage]) -> None:
+        super().__init__()
+        self.kind = kind
+
+    def load(self, path: str) -> _Stage:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        return self.kind.restore(self.sparkSession, path, metadata["paramMap"])._resetUid(metadata["uid"])

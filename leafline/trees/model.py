@@ -5,17 +5,30 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
+from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leafline import storage
-from leafline.functions.expressions import quoted
+from leafline.functions.expressions import constant, quoted
 from leafline.task import Task
-from leafline.trees.scoring import score
+from leafline.trees.scoring import score, score_by
 from leafline.trees.settings import TreeSettings
 from leafline.trees.tree import Tree
 
 
+class OnUnseen(StrEnum):
+    """What to do about a row with a category or code that no training row had."""
+
+    ERROR = "error"
+    """Stop, and name the value."""
+    SET_ASIDE = "set_aside"
+    """Keep the row, but give it no prediction."""
+    SCORE = "score"
+    """Predict all the same. The value matches none of the tree's tests."""
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A tree and the encodings it was fitted under.
@@ -25,7 +38,7 @@ class TreeModel:
         settings: how the tree was fitted.
         n_features: how many one-hot categories and numeric features the fit could choose from.
         codes: for each numeric feature that was taken as unordered, its values in numbered order.
-        categories: for each text feature that was put in a vector, its categories in slot order.
+        categories: for each text feature, all its categories in slot order.
     """
 
     tree: Tree
@@ -38,6 +51,25 @@ class TreeModel:
         """The model that a fit to a smaller depth gives."""
         return replace(self, tree=self.tree.cut(max_depth), settings=replace(self.settings, max_depth=max_depth))
 
+    def unseen_value(self) -> Column:
+        """A row's first category or code that no training row had, as ``feature=value``; null if it has none."""
+        known = {name: constant(values, "array<string>") for name, values in self.categories.items()}
+        known |= {name: constant(values, "array<double>") for name, values in self.codes.items()}
+        unseen = (
+            F.when(~F.array_contains(values, F.col(quoted(name))), F.concat(F.lit(f"{name}="), quoted(name)))
+            for name, values in known.items()
+        )
+        return F.coalesce(*unseen, F.lit(None).cast("string"))
+
+    def score(self, rows: DataFrame, on_unseen: OnUnseen = OnUnseen.ERROR) -> DataFrame:
+        """Add the tree's verdict to each row, minding the values that its encodings cannot represent."""
+        if on_unseen == OnUnseen.SCORE:
+            return score(rows, self.tree)
+        unseen = self.unseen_value()
+        complaint = F.raise_error(F.concat(F.lit("no training row had "), unseen))
+        tree_no = F.when(unseen.isNull(), 0).when(self.tree.task.has_features() & (on_unseen == OnUnseen.ERROR), complaint)
+        return score_by(rows, [self.tree], tree_no)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the table ``nodes`` and then the file ``model.json`` into a new folder."""
         self.tree.to_table(spark).coalesce(1).write.parquet(f"{folder}/nodes")

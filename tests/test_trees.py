@@ -11,6 +11,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
+from pyspark.sql import functions as F
 
 from leafline.datasets import DEMAND, PAGE_CATEGORY, PAGES
 from leafline.jobs.presets import CODED_DEMAND_TREE, GINI_PAGE_TREE
@@ -18,14 +19,14 @@ from leafline.operators.reshape import small_frame
 from leafline.plans.fitting import demand_tree_fit, page_retrain_with_verdicts, page_tree_fit
 from leafline.sources.tables import demand_examples, page_examples, read_table
 from leafline.task import Task
-from leafline.trees import training
 from leafline.trees.estimator import TreeEstimator
 from leafline.trees.exact import grow_exact_tree
-from leafline.trees.model import TreeModel
+from leafline.trees.model import OnUnseen, TreeModel
 from leafline.trees.scoring import score
-from leafline.trees.settings import Impurity, TreeSettings
+from leafline.trees.settings import Impurity, Learner, TreeSettings
 from leafline.trees.training import fit_tree
 from leafline.trees.tree import Counts, Mean, Split, Tree
+from leafline.trees.validation import backtest
 from tests.support import (
     auc_of,
     by_node_no,
@@ -91,14 +92,19 @@ def test_page_nodes_count_the_rows_that_reach_them_and_keep_to_their_bins(spark,
 
 
 @pytest.mark.parametrize("seed", range(4))
-def test_a_deep_tree_never_has_a_threshold_too_many(spark, monkeypatch, seed):
-    monkeypatch.setattr(training, "SMALL_FIT_ROWS", 0)
+def test_a_deep_tree_never_has_a_threshold_too_many(spark, seed):
     rows = spark.range(1, 30_000, 1, 1).selectExpr("double(id) AS x", "double(id) AS y")
     tree = fit_tree(rows, Task("y", ("x",)), TreeSettings(Impurity.VARIANCE, 4, max_bins=4, seed=seed)).tree
     thresholds = sorted({split.threshold for split in tree.splits.values()})
     assert thresholds == pytest.approx([7_500, 15_000, 22_500], rel=0.1)
 
 
+@pytest.mark.parametrize("seed", range(1, 4))
+def test_the_page_tree_keeps_to_its_bins_under_other_seeds(spark, large_dir, seed):
+    splits = set(fit_tree(page_examples(spark, large_dir), PAGES, replace(GINI_PAGE_TREE, seed=seed)).tree.splits.values())
+    assert max(sum(split.feature == name for split in splits) for name in PAGES.numeric) < GINI_PAGE_TREE.max_bins
+
+
 def test_demand_tree_predicts_like_the_stock_stages(spark, tiny_dir):
     examples = demand_examples(spark, tiny_dir)
     stages = [
@@ -141,9 +147,36 @@ def test_the_same_rows_give_the_same_tree_however_they_are_partitioned(spark, da
     assert fit_tree(examples, DEMAND, settings) == fit_tree(examples.repartition(7), DEMAND, settings)
 
 
-def test_any_number_of_categories_can_be_split_on(spark):
+def test_many_rows_give_the_same_tree_in_any_partitions_and_later_ones_leave_a_backtest_alone(spark):
+    def rows(n_rows, n_partitions):
+        # A third of them are copies of one.
+        numbers = spark.range(0, n_rows, 1, n_partitions).selectExpr("id", "if(id % 3 = 0, 0, id) AS no")
+        return numbers.selectExpr("id", "double(hash(no)) AS x", "double(hash(no) DIV 1000000 + no % 99) AS y")
+
+    task, settings = Task("y", ("x",)), TreeSettings(Impurity.VARIANCE, max_depth=3, max_bins=20)
+    assert fit_tree(rows(400_001, 4), task, settings) == fit_tree(rows(400_001, 7), task, settings)
+    period = F.expr("date_from_unix_date(int(greatest(id DIV 50000, 8)))")
+    before, after = (sorted(backtest(rows(*size), task, settings, period).collect()) for size in ((500_000, 4), (550_000, 7)))
+    assert (len(before), len(after), before[0].n_train) == (1, 2, 450_000)
+    assert after[0].rmse == pytest.approx(before[0].rmse, rel=1e-12)
+
+
+@pytest.mark.parametrize("n_categories", [200, 201, 1_000])
+def test_codes_and_all_categories_are_kept_however_many_there_are(spark, tmp_path, n_categories):
+    rows = [(f"word {no % n_categories}", float(no % 7), 0.0, 10.0 * (no % 7 % 2)) for no in range(2_000)]
+    settings = TreeSettings(Impurity.VARIANCE, max_depth=1, max_categories=7)
+    fit_tree(small_frame(spark, rows, SMALL_SCHEMA), SMALL_QUANTITY, settings).save(spark, str(tmp_path))
+    model = TreeModel.load(spark, str(tmp_path))
+    assert model.tree.splits == {1: Split("a", left_values=(0.0, 2.0, 4.0, 6.0))}
+    assert model.codes == {"a": tuple(range(7)), "b": (0.0,)}
+    assert sorted(model.categories["word"]) == sorted({row[0] for row in rows})
+
+
+@pytest.mark.parametrize("learner", Learner)
+def test_any_number_of_categories_can_be_split_on(spark, learner):
     rows = [(f"rare {no}", 0.0, 0.0, 0.0) for no in range(1_000)] + [("zz telling", 0.0, 0.0, 1.0)]
-    model = fit_tree(small_frame(spark, rows, SMALL_SCHEMA), SMALL_CLASS, GINI_PAGE_TREE)
+    model = fit_tree(small_frame(spark, rows, SMALL_SCHEMA), SMALL_CLASS, replace(GINI_PAGE_TREE, learner=learner))
+    assert len(model.categories["word"]) == 1_001
     assert model.n_features == 1_003
     assert model.tree.splits == {1: Split("word", category="zz telling")}
     assert model.tree.nodes == {1: Counts(1_000, 1), 2: Counts(1_000, 0), 3: Counts(0, 1)}
@@ -184,7 +217,7 @@ def test_every_kind_of_split_scores_and_is_saved_unchanged(spark, tmp_path):
 
 
 def test_a_tree_works_as_a_stage_under_a_tuner_and_an_evaluator(spark, data_dir):
-    estimator = TreeEstimator(PAGES, GINI_PAGE_TREE)
+    estimator = TreeEstimator(PAGES, GINI_PAGE_TREE, OnUnseen.SCORE)
     cleaning = SQLTransformer(statement="SELECT * EXCEPT (boilerplate) FROM __THIS__")
     grid = ParamGridBuilder().addGrid(estimator.settings, [replace(GINI_PAGE_TREE, max_depth=d) for d in (0, 2)])
     tuner = TrainValidationSplit(
@@ -239,6 +272,7 @@ def test_retraining_uses_each_pages_latest_fetch_and_verdict(spark, odd_dir, tmp
         lambda: TreeSettings("median"),
         lambda: TreeSettings(Impurity.GINI, max_depth=40),
         lambda: TreeSettings(Impurity.GINI, max_bins=14, max_categories=24),
+        lambda: TreeSettings(Impurity.GINI, max_categories=24, learner=Learner.AGGREGATES),
         lambda: Tree(SMALL_CLASS, {1: Counts(1, 1), 2: Counts(1, 0)}, {1: Split("a", 0.0)}),
         lambda: Tree(SMALL_CLASS, dict.fromkeys((1, 2, 3), Counts(1, 1)), {1: Split("y", 0.0)}),
     ],
