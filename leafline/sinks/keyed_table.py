@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leafline.operators.by_key import latest
+from leafline.operators.lookup import SizedTable
 from leafline.sinks.batch_log import BatchLog
 from leafline.storage import read_folders, size_of
 
@@ -15,6 +17,8 @@ SNAPSHOT_PREFIX = "snapshot-"
 # share of its size. A row is thus rewritten only a few times, however large the table grows.
 COMPACTION_INTERVAL = 16
 COMPACTION_SHARE = 0.25
+# Up to so many sought keys reach the scan as a list; more do as a range.
+LISTED_KEYS = 1_000
 
 
 class KeyedTable:
@@ -49,24 +53,38 @@ class KeyedTable:
             if self._compaction_is_due():
                 self.compact()
 
+    def merge(self, name: str, rows: DataFrame) -> None:
+        """``upsert`` straight into a new snapshot: for a large batch, after which readers should only have to scan."""
+        if f"{SNAPSHOT_PREFIX}{name}" not in self.log:
+            self._write(f"{SNAPSHOT_PREFIX}{name}", self._newer_of(self.read(), self._latest(rows)))
+
     def compact(self) -> None:
         """Fold the changes into a new snapshot, after which ``read`` needs none of the earlier folders."""
         self._write(f"{SNAPSHOT_PREFIX}{len(self.log.batches())}", self.read())
 
     def read(self) -> DataFrame:
-        """The current row of every key. A filter on key columns reaches the scans."""
-        snapshot_folders, change_folders = self._current_folders()
-        if len(snapshot_folders + change_folders) <= 1:
-            return self._read(snapshot_folders + change_folders)
-        changes = self._read(change_folders)
-        if not snapshot_folders:
-            return self._latest(changes)
-
-        # Only changed keys are merged; while they are few, Spark does not shuffle the snapshot.
-        snapshot, changed_keys = self._read(snapshot_folders), changes.select(*self.key)
-        contested = changes.unionByName(snapshot.join(changed_keys, self.key, "left_semi"))
-        untouched = snapshot.join(changed_keys, self.key, "left_anti")
-        return self._latest(contested).unionByName(untouched)
+        """The current row of every key. The snapshot is scanned once, and shuffled only if there are changes."""
+        snapshot, changes = self._current_folders()
+        if len(snapshot + changes) <= 1:
+            return self._read(snapshot + changes)
+        changed = self._latest(self._read(changes))
+        return self._newer_of(self._read(snapshot), changed) if snapshot else changed
+
+    def read_matching(self, sought: SizedTable, before: str) -> DataFrame:
+        """The rows, as they stood before a batch, that match a row of ``sought`` in its whole-number key columns.
+
+        The files are sorted by key, so the scan can skip the pages that hold none of them.
+        """
+        names = sought.rows.columns
+        if sought.n_rows <= LISTED_KEYS:
+            listed = sought.rows.collect()
+            tests = [f"{name} IN ({', '.join({str(row[name]) for row in listed}) or 'NULL'})" for name in names]
+        else:
+            ends = sought.rows.selectExpr(*(f"concat(min({name}), ' AND ', max({name}))" for name in names)).first()
+            tests = [f"{name} BETWEEN {both}" if both else "false" for name, both in zip(names, ends)]
+        snapshot, changes = self._current_folders(before)
+        near = self._read(snapshot + changes).where(" AND ".join(tests))
+        return self._latest(near.join(F.broadcast(sought.rows) if sought.is_small else sought.rows, names, "left_semi"))
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows that one upsert brought, whether or not they are still current."""
@@ -78,11 +96,13 @@ class KeyedTable:
         later = list(batches)[0 if after is None else list(batches).index(after) + 1 :]
         return self._read([batches[name] for name in later if not name.startswith(SNAPSHOT_PREFIX)])
 
-    def _current_folders(self) -> tuple[list[str], list[str]]:
-        """The last snapshot if there is one, and the changes after it."""
+    def _current_folders(self, before: str | None = None) -> tuple[list[str], list[str]]:
+        """The last snapshot if there is one, and the changes after it; now, or before some batch."""
         snapshot: list[str] = []
         changes: list[str] = []
         for name, folder in self.log.batches().items():
+            if name == before:
+                break
             if name.startswith(SNAPSHOT_PREFIX):
                 snapshot, changes = [folder], []
             else:
@@ -101,6 +121,14 @@ class KeyedTable:
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, self.order)
 
+    def _newer_of(self, many: DataFrame, few: DataFrame) -> DataFrame:
+        """Merge two tables of one row per key, in one hash join that sorts neither."""
+        packed = f"struct({', '.join(many.columns)}) AS _row", f"struct({', '.join(self.order)}) AS _order"
+        old, new = (rows.selectExpr(*self.key, *packed).alias(name) for name, rows in (("old", many), ("new", few)))
+        is_match = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
+        winner = "if(new._row IS NULL OR old._order > new._order, old._row, new._row) AS _row"
+        return old.join(new.hint("shuffle_hash"), is_match, "full").selectExpr(winner).select("_row.*")
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, folders, self.schema)
 

@@ -7,12 +7,16 @@ that get removed are the scratch folders that this module has made itself.
 
 from __future__ import annotations
 
+import atexit
+import hashlib
 import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,10 +34,9 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="leafline-"))
-    return context.getCheckpointDir()
+    return _local_root()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -120,6 +123,13 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def stamp_of(spark: SparkSession, files: Sequence[str]) -> str:
+    """A short name for these files as they are now, which changes with their paths, sizes or times."""
+    statuses = (file_system.getFileStatus(location) for file_system, location in (_locate(spark, file) for file in files))
+    described = sorted((file, status.getLen(), status.getModificationTime()) for file, status in zip(files, statuses))
+    return hashlib.sha256(repr(described).encode()).hexdigest()[:32]
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, in ascending order."""
     file_system, location = _locate(spark, pattern)
@@ -159,6 +169,14 @@ def _write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+@cache
+def _local_root() -> str:
+    """What stands in for the shared folder on a single machine, until the process ends."""
+    folder = tempfile.mkdtemp(prefix="leafline-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
+
 def _unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/leafline/{purpose}-{uuid.uuid4().hex}"
 
