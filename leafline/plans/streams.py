@@ -23,6 +23,8 @@ from leafline.streaming.unseen_categories import UnseenCategories
 from leafline.streaming.weekly_quality import WeeklyQuality
 
 HOURS_BETWEEN_REFITS = 100_000
+# A backlog is scored in batches of so many files, between which the model can change.
+FILES_PER_BATCH = 1_000
 
 
 def stream_hour_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,4 +71,6 @@ def stream_refit_and_score(
     """Each demand message's prediction by the model that was newest when it came, as refits follow the feed."""
     past_hours = read_table(spark, data_dir, "hourly_demand")
     jobs = RefitAndScore(spark, output_dir or new_folder(spark, "refit"), past_hours, CODED_DEMAND_TREE, refit_after)
-    return jobs.catch_up(stream_table(spark, data_dir, "hour_feed"))
+    with jobs.start(stream_table(spark, data_dir, "hour_feed", FILES_PER_BATCH), every="100 milliseconds") as running:
+        running.wait_until_caught_up()
+    return jobs.scorer.result()

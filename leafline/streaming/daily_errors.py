@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from leafline.datasets import DEMAND
 from leafline.feeds import HOUR_ORDER
-from leafline.functions.values import to_iso_date
+from leafline.functions.values import finite_sql, to_iso_date
+from leafline.operators.lookup import SizedTable
 from leafline.sinks.keyed_table import KeyedTable
 from leafline.streaming.feed_job import FeedJob, batch_name
 from leafline.trees.scoring import score
@@ -19,48 +20,64 @@ class DailyErrors(FeedJob):
 
     A correction may change an hour's error, move it to another day or make it unusable. The stream's
     state remembers the days that each hour has been counted in, so the correction can strike it from
-    them. The touched days are then added up afresh: taking an old error back out of a running sum
-    would leave the rounding of one absurd count in it for good.
+    them. A batch adds its own errors to the days' sums and takes out only those that it replaces. The sums
+    are whole numbers, one per binary exponent, so taking out even an absurd error leaves no rounding behind.
     """
 
-    HOURS = "rental_day date, instant bigint, sent_at timestamp_ntz, message_id bigint, squared_error double"
-    DAYS = "rental_day date, n_hours bigint, rmse double, batch_no bigint"
+    HOURS = "day int, instant bigint, squared_error double, is_repeat boolean, batch_no bigint"
+    SUMS = "day int, exponent int, n_hours bigint, mantissas decimal(38, 0), batch_no bigint"
 
     def __init__(self, spark: SparkSession, folder: str, tree: Tree) -> None:
-        self.hours = KeyedTable(spark, f"{folder}/hours", self.HOURS, ["rental_day", "instant"], HOUR_ORDER)
-        self.days = KeyedTable(spark, f"{folder}/days", self.DAYS, ["rental_day"], ["batch_no"])
+        self.hours = KeyedTable(spark, f"{folder}/hours", self.HOURS, ["day", "instant"], ["batch_no"])
+        self.sums = KeyedTable(spark, f"{folder}/sums", self.SUMS, ["day", "exponent"], ["batch_no"])
         super().__init__(spark, folder, self.hours.log)
         self.tree = tree
 
     def prepare(self, hours: DataFrame) -> DataFrame:
         is_usable = F.col("prediction").isNotNull() & DEMAND.has_label()
-        day = F.when(is_usable, to_iso_date(F.col("dteday")))
+        day = F.when(is_usable, F.unix_date(to_iso_date(F.col("dteday"))))
         squared_error = F.expr("pow(prediction - cnt, 2)")
         versions = score(hours, self.tree).withColumns({"day": day, "squared_error": squared_error})
-        by_hour = versions.groupBy("instant").agg(
-            F.max(F.struct(*HOUR_ORDER, "day", "squared_error")).alias("newest"), F.collect_set("day").alias("days")
+        by_hour = (
+            versions.withColumn("batch_time", F.current_timestamp())
+            .groupBy("instant")
+            .agg(
+                F.max(F.struct(*HOUR_ORDER, "day", "squared_error")).alias("newest"),
+                F.collect_set("day").alias("days"),
+                F.expr("min(batch_time) < max(batch_time) AS is_repeat"),
+            )
         )
-        return by_hour.selectExpr("explode(days) AS rental_day", "instant", "newest.*").selectExpr(
-            "rental_day", "instant", *HOUR_ORDER, "if(day = rental_day, squared_error, NULL) AS squared_error"
+        return by_hour.withColumn("day", F.explode("days")).selectExpr(
+            "day", "instant", "if(newest.day = day, newest.squared_error, NULL) AS squared_error", "is_repeat"
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.hours.upsert_unique(batch_name(batch_no), batch)
+        self.hours.upsert_unique(batch_name(batch_no), batch.selectExpr("*", f"{batch_no}L AS batch_no"))
 
     def refresh(self, batch_no: int) -> None:
         name = batch_name(batch_no)
-        touched = self.hours.read_batch(name).select("rental_day").distinct().collect()
-        if not touched:
-            return
-        # The calendar bounds this list. As a list, the filter reaches the files, which are sorted by day.
-        dates = ", ".join(f"DATE '{row.rental_day.isoformat()}'" for row in touched)
+        new = self.hours.read_batch(name)
+        changes = _terms(new, 1, batch_no)
+        if batch_no > 0 and (repeats := SizedTable.of(new.where("is_repeat").select(*self.hours.key))).n_rows:
+            changes = changes.union(_terms(self.hours.read_matching(repeats, before=name), -1, batch_no))
         totals = (
-            self.hours.read()
-            .where(f"rental_day IN ({dates})")
-            .groupBy("rental_day")
-            .agg(F.expr("count(squared_error) AS n_hours"), F.expr("sqrt(avg(squared_error)) AS rmse"))
+            self.sums.read()
+            .unionByName(changes)
+            .groupBy(*self.sums.key)
+            .agg(*map(F.expr, ["sum(n_hours) AS n_hours", "sum(mantissas) AS mantissas", "max(batch_no) AS batch_no"]))
         )
-        self.days.upsert_unique(name, totals.selectExpr("*", f"bigint({batch_no}) AS batch_no"))
+        self.sums.upsert_unique(name, totals.where(f"batch_no = {batch_no}"))
 
     def result(self) -> DataFrame:
-        return self.days.read().where("n_hours > 0").drop("batch_no")
+        days = self.sums.read().where("n_hours > 0").groupBy(F.date_from_unix_date("day").alias("rental_day"))
+        rmse = "sqrt(sum(double(mantissas) * pow(2, exponent)) / sum(n_hours))"
+        return days.agg(F.expr("sum(n_hours) AS n_hours"), F.expr(f"{rmse} AS rmse"))
+
+
+def _terms(hours: DataFrame, sign: int, batch_no: int) -> DataFrame:
+    """Each squared error, exactly, as a whole number times a power of two. Infinity is 2**1024."""
+    is_finite = finite_sql("squared_error")
+    exponent = f"int(if({is_finite}, greatest(floor(log2(squared_error)) - 54, -1074), 1024)) AS exponent"
+    mantissa = f"CAST({sign} * if({is_finite}, bigint(squared_error / pow(2, exponent)), 1) AS decimal(38, 0))"
+    counted = hours.where("squared_error IS NOT NULL").selectExpr("day", "squared_error", exponent)
+    return counted.selectExpr("day", "exponent", f"{sign}L AS n_hours", f"{mantissa} AS mantissas", f"{batch_no}L AS batch_no")

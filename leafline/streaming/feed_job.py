@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,16 +83,19 @@ def batch_name(batch_no: int) -> str:
     return f"batch-{batch_no}"
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first brings it.
+def first_deliveries(messages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key of a stream, in the micro-batch that first brings it, whatever later copies hold.
 
     ``dropDuplicates`` would send every copy of a message to one task. An aggregate merges the copies
     before the shuffle. The current timestamp is that of the micro-batch, also when one is repeated,
-    so a row is new exactly if it has been seen under a single timestamp.
+    so a key is new exactly if it has been seen under a single timestamp.
     """
     stamped = messages.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*messages.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    return seen.where("_is_new").drop("_is_new")
+    seen = stamped.groupBy(*key).agg(
+        F.expr("min(_batch_time) = max(_batch_time) AS _is_new"),
+        *(F.first(name).alias(name) for name in messages.columns if name not in key),
+    )
+    return seen.where("_is_new").select(*messages.columns)
 
 
 @contextmanager

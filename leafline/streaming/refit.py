@@ -1,22 +1,25 @@
 """Refitting the demand tree while a scorer keeps running.
 
-The trainer and the scorer are separate queries that share only a registry of models. A fit can
-take as long as it needs without holding up a prediction.
+The trainer and the scorer are separate queries, so a fit can take as long as it needs without holding up
+a prediction. The scorer hands its messages on to the trainer, and gets models back through a registry.
+No model is therefore fitted to a message before that has been scored.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from leafline.datasets import DEMAND
 from leafline.feeds import DemandHistory
 from leafline.operators.reshape import small_frame
-from leafline.parallel import cached
 from leafline.sinks.batch_log import BatchLog
 from leafline.sinks.keyed_table import KeyedTable
-from leafline.sources.layout import conform
+from leafline.sources.tables import SCHEMAS
+from leafline.sources.watch import watch
 from leafline.streaming.feed_job import FeedJob, batch_name
 from leafline.trees.model import TreeModel
 from leafline.trees.scoring import score
@@ -87,19 +90,18 @@ class DemandTrainer(FeedJob):
         return small_frame(self.spark, enumerate(self.registry.names()), "model_no int, fitted_up_to string")
 
     def _fit_and_publish(self) -> None:
-        with cached(DEMAND.examples(self.history.read()).select(*DEMAND.columns)) as examples:
-            model = fit_tree(examples, DEMAND, self.settings)
+        model = fit_tree(DEMAND.examples(self.history.read()), DEMAND, self.settings)
         self.registry.publish(list(self.log.batches())[-1], model)
 
 
 class SwitchingScorer(FeedJob):
-    """Scores each micro-batch with the newest published model.
+    """Scores each micro-batch with the newest published model, and then hands its messages on.
 
     A message that is delivered again keeps its first prediction, since a later model may have been
     fitted to it.
     """
 
-    SCHEMA = "message_id bigint, instant bigint, model_no int, leaf_no bigint, prediction double, cnt double"
+    SCHEMA = f"{SCHEMAS['hour_feed']}, leaf_no bigint, prediction double, model_no int"
 
     def __init__(self, spark: SparkSession, folder: str, registry: ModelRegistry) -> None:
         self.predictions = KeyedTable(spark, f"{folder}/predictions", self.SCHEMA, ["message_id"], ["-model_no"])
@@ -112,17 +114,45 @@ class SwitchingScorer(FeedJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         model_no, model = self.registry.newest()
         scored = score(batch, model.tree).withColumn("model_no", F.lit(model_no))
-        self.predictions.upsert(batch_name(batch_no), conform(scored, StructType.fromDDL(self.SCHEMA)))
+        self.predictions.upsert(batch_name(batch_no), scored)
+
+    def refresh(self, batch_no: int) -> None:
+        # A batch that is repeated is handed on twice, which the history takes as copies.
+        self.predictions.read_batch(batch_name(batch_no)).write.mode("append").parquet(f"{self.folder}/handed-on")
+
+    def scored_messages(self) -> DataFrame:
+        """The messages whose predictions have been stored, as a stream."""
+        return watch(self.spark, f"{self.folder}/handed-on", "parquet", SCHEMAS["hour_feed"])
 
     def result(self) -> DataFrame:
-        return self.predictions.read()
+        return self.predictions.read().select("message_id", "instant", "model_no", "leaf_no", "prediction", "cnt")
 
 
-class RefitAndScore:
-    """A trainer and a scorer for one feed, and the registry between them, all below one folder.
+@dataclass(frozen=True)
+class RunningPair:
+    """A scorer and a trainer that run side by side. At the end of a ``with`` block both are stopped."""
 
-    Start both to keep them running, or call ``catch_up`` after each delivery.
-    """
+    scoring: StreamingQuery
+    training: StreamingQuery
+
+    def wait_until_caught_up(self) -> None:
+        """Return once all that has arrived is scored and learned from. Raises if either query has failed."""
+        self.scoring.processAllAvailable()
+        self.training.processAllAvailable()
+
+    def stop(self) -> None:
+        self.scoring.stop()
+        self.training.stop()
+
+    def __enter__(self) -> RunningPair:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.stop()
+
+
+class RefitAndScore:
+    """A trainer and a scorer for one feed, and the registry between them, all below one folder."""
 
     def __init__(
         self, spark: SparkSession, folder: str, past_hours: DataFrame, settings: TreeSettings, refit_after: int
@@ -132,8 +162,7 @@ class RefitAndScore:
         self.scorer = SwitchingScorer(spark, f"{folder}/scorer", self.registry)
         self.trainer.begin_with(past_hours)
 
-    def catch_up(self, hours: DataFrame) -> DataFrame:
-        """Score what has arrived, and only then learn from it. Returns all predictions so far."""
-        predictions = self.scorer.catch_up(hours)
-        self.trainer.catch_up(hours)
-        return predictions
+    def start(self, hours: DataFrame, every: str = "1 minute") -> RunningPair:
+        """Start or resume both. The scorer switches to each new model without stopping."""
+        scoring = self.scorer.start(hours, every=every)
+        return RunningPair(scoring, self.trainer.start(self.scorer.scored_messages(), every=every))

@@ -16,7 +16,7 @@ from leafline.trees.tree import Tree
 
 
 class DemandScorer(FeedJob):
-    """Appends one prediction per demand message, however often it is delivered."""
+    """Appends one prediction per demand message, however often it is delivered and whichever tree is in service then."""
 
     SCHEMA = """message_id bigint, instant bigint, city_id bigint, sent_at timestamp_ntz,
                 leaf_no bigint, prediction double"""
@@ -26,7 +26,7 @@ class DemandScorer(FeedJob):
         self.tree = tree
 
     def prepare(self, hours: DataFrame) -> DataFrame:
-        return first_deliveries(conform(score(hours, self.tree), StructType.fromDDL(self.SCHEMA)))
+        return first_deliveries(conform(score(hours, self.tree), StructType.fromDDL(self.SCHEMA)), ["message_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with self.log.writing(batch_name(batch_no)) as folder:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.datasets import PAGE_CATEGORY
-from leafline.operators.lookup import SizedTable
 from leafline.sinks.keyed_table import KeyedTable
-from leafline.storage import stage
 from leafline.streaming.feed_job import FeedJob, batch_name, first_deliveries
 
 
 class UnseenCategories(FeedJob):
     """Keeps, for each category that no row of ``known_pages`` has, how often and when it was fetched.
 
-    A fitted encoding cannot tell these categories apart, so a growing count is a reason to refit.
+    A fitted encoding cannot tell these categories apart, so a growing count is a reason to refit. All
+    categories are counted and the known ones left out on reading, since the training data changes between runs.
     """
 
     SCHEMA = f"{PAGE_CATEGORY} string, n_fetches bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
@@ -24,14 +23,11 @@ class UnseenCategories(FeedJob):
         # A count only ever grows, so the greater one is the newer.
         self.categories = KeyedTable(spark, f"{folder}/categories", self.SCHEMA, [PAGE_CATEGORY], ["n_fetches"])
         super().__init__(spark, folder, self.categories.log)
-        self.known = SizedTable.of(known_pages.select(PAGE_CATEGORY).distinct())
+        self.known = known_pages.select(PAGE_CATEGORY).distinct()
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
         sighted = fetches.select(PAGE_CATEGORY, "fetch_id", "fetched_at").where(f"{PAGE_CATEGORY} IS NOT NULL")
-        if self.known.is_small:
-            # Fetches of known categories then never enter the stream's state.
-            sighted = sighted.join(F.broadcast(self.known.rows), PAGE_CATEGORY, "left_anti")
-        return first_deliveries(sighted)
+        return first_deliveries(sighted, [PAGE_CATEGORY, "fetch_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         sightings = batch.selectExpr(
@@ -47,10 +43,7 @@ class UnseenCategories(FeedJob):
                 F.bool_or("is_new").alias("has_changed"),
             )
         )
-        changed = totals.where("has_changed").drop("has_changed")
-        if not self.known.is_small:
-            changed = stage(changed).join(self.known.rows, PAGE_CATEGORY, "left_anti")
-        self.categories.upsert_unique(batch_name(batch_no), changed)
+        self.categories.upsert_unique(batch_name(batch_no), totals.where("has_changed").drop("has_changed"))
 
     def result(self) -> DataFrame:
-        return self.categories.read()
+        return self.categories.read().join(self.known, PAGE_CATEGORY, "left_anti")

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafline.datasets import PAGES
 from leafline.operators.histogram import Histogram
+from leafline.operators.lookup import SizedTable
 from leafline.operators.metrics import CONFUSION_CELLS, class_auc
-from leafline.sinks.batch_log import BatchLog
 from leafline.sinks.keyed_table import KeyedTable
-from leafline.storage import read_folders, read_text, write_table, write_text
 from leafline.streaming.feed_job import FeedJob, batch_name, first_deliveries
 from leafline.trees.scoring import score
 from leafline.trees.tree import Tree
 
 MICROS_PER_HOUR = 3_600_000_000
-SPAN_FILE = "_span.json"
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+# One page's fetches, or its verdicts, of one day.
+_CELL = ["urlid", "day", "kind"]
+_FETCH, _VERDICT = 0, 1
 
 
 class WeeklyQuality(FeedJob):
@@ -28,71 +30,72 @@ class WeeklyQuality(FeedJob):
     A fetch is paired with every verdict on its page from that moment to ``horizon_hours`` later. A join
     of the two streams would produce all those pairs, and for a much-fetched page in one task. Here
     they are only counted: each batch adds the pairs that its pages have now, less those they had.
+    For that it needs earlier events one by one only on the first and last day of a new event's window.
+    The days between come as counts.
     """
 
-    EVENTS = "urlid bigint, micros bigint, week_start date, prediction double, label double"
+    EVENTS = "urlid bigint, day int, kind int, event_id bigint, micros bigint, prediction double, label double"
+    COUNTS = "urlid bigint, day int, kind int, prediction double, label double, batch_no bigint, n bigint"
     WEEKS = "week_start date, tp bigint, fp bigint, tn bigint, fn bigint, batch_no bigint"
 
     def __init__(self, spark: SparkSession, folder: str, tree: Tree, horizon_hours: int = 168) -> None:
-        super().__init__(spark, folder, BatchLog(spark, f"{folder}/events"))
+        self.events = KeyedTable(spark, f"{folder}/events", self.EVENTS, [*_CELL, "event_id"], ["micros"])
+        count_key = [*_CELL, "prediction", "label", "batch_no"]
+        self.counts = KeyedTable(spark, f"{folder}/counts", self.COUNTS, count_key, ["n"])
         self.weeks = KeyedTable(spark, f"{folder}/weeks", self.WEEKS, ["week_start"], ["batch_no"])
+        super().__init__(spark, folder, self.events.log)
         self.tree = tree
         self.horizon = horizon_hours * MICROS_PER_HOUR
-        self._spans: dict[str, list[int | None]] = {}
 
     def prepare(self, fetches: DataFrame, verdicts: DataFrame) -> DataFrame:
         predicted = score(fetches.where(PAGES.has_features()), self.tree).selectExpr(
-            "fetch_id", "urlid", _micros("fetched_at"), "trunc(date(fetched_at), 'week') AS week_start", "prediction"
+            f"{_FETCH} AS kind", "fetch_id AS event_id", "urlid", _micros("fetched_at"), "prediction"
+        )
+        judged = verdicts.where(PAGES.has_label()).selectExpr(
+            f"{_VERDICT} AS kind", "verdict_id AS event_id", "urlid", _micros("judged_at"), "label"
         )
-        judged = verdicts.where(PAGES.has_label()).selectExpr("verdict_id", "urlid", _micros("judged_at"), "label")
-        return first_deliveries(predicted.unionByName(judged, allowMissingColumns=True)).drop("fetch_id", "verdict_id")
+        events = first_deliveries(predicted.unionByName(judged, allowMissingColumns=True), ["kind", "event_id"])
+        return events.selectExpr("*", f"{_day_of('micros')} AS day")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        with self.log.writing(batch_name(batch_no)) as folder:
-            written = write_table(batch.sortWithinPartitions("micros"), folder)
-            span = written.selectExpr("min(micros)", "max(micros)").first()
-            write_text(self.spark, f"{folder}/{SPAN_FILE}", json.dumps(span))
+        self.events.upsert_unique(batch_name(batch_no), batch)
 
     def refresh(self, batch_no: int) -> None:
-        folders = self.log.batches()
-        new_folder = folders.pop(batch_name(batch_no))
-        first, last = self._span_of(new_folder)
-        if first is None:
-            return
-
-        new = read_folders(self.spark, [new_folder], self.EVENTS)
-        events = new.selectExpr("*", "1 AS sign")
-        if folders:
-            earlier = self._events_between(first - self.horizon, last + self.horizon, folders.values())
-            related = earlier.join(new.select("urlid").distinct(), "urlid", "left_semi")
-            events = events.unionByName(related.selectExpr("*", "explode(array(1, -1)) AS sign"))
-
+        name, numbered = batch_name(batch_no), F.lit(batch_no).cast("bigint")
+        new = self.events.read_batch(name)
+        counted = new.withColumn("batch_no", numbered).groupBy(*self.counts.key).agg(F.expr("count(*) AS n"))
+        self.counts.upsert_unique(name, counted)
+
+        events = new.selectExpr("*", "1L AS n", "1 AS sign")
+        if batch_no > 0:
+            earlier = self.earlier_partners(name).selectExpr("*", "explode(array(1, -1)) AS sign")
+            events = events.unionByName(earlier, allowMissingColumns=True)
         totals = (
             _signed_pair_counts(events, self.horizon)
             .unionByName(self.weeks.read().drop("batch_no"))
             .groupBy("week_start")
             .agg(*(F.sum(cell).alias(cell) for cell in CONFUSION_CELLS))
         )
-        self.weeks.upsert_unique(batch_name(batch_no), totals.selectExpr("*", f"bigint({batch_no}) AS batch_no"))
+        self.weeks.upsert_unique(name, totals.withColumn("batch_no", numbered))
 
     def result(self) -> DataFrame:
         return self.weeks.read().where("tp + fp + tn + fn > 0").drop("batch_no").withColumn("auc", class_auc())
 
-    def _events_between(self, start: int, end: int, folders: Iterable[str]) -> DataFrame:
-        """The stored events of a stretch of time. Batches that lie outside it are not opened."""
-
-        def overlaps(folder: str) -> bool:
-            first, last = self._span_of(folder)
-            return first is not None and first <= end and last >= start
-
-        stored = read_folders(self.spark, list(filter(overlaps, folders)), self.EVENTS)
-        return stored.where(F.col("micros").between(start, end))
-
-    def _span_of(self, folder: str) -> list[int | None]:
-        """The first and the last moment in a stored batch."""
-        if folder not in self._spans:
-            self._spans[folder] = json.loads(read_text(self.spark, f"{folder}/{SPAN_FILE}"))
-        return self._spans[folder]
+    def earlier_partners(self, name: str) -> DataFrame:
+        """The events before a batch that its own may pair with. A row stands for ``n`` of them."""
+        opens = f"micros - if(kind = {_VERDICT}, {self.horizon}, 0)"
+        windows = self.events.read_batch(name).selectExpr(
+            "urlid",
+            f"if(kind = {_FETCH}, {_VERDICT}, {_FETCH}) AS kind",
+            f"{_day_of(opens)} AS first_day",
+            f"{_day_of(f'{opens} + {self.horizon}')} AS last_day",
+        )
+        days = windows.distinct().selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
+        reached = SizedTable.of(days.groupBy(*_CELL).agg(F.expr("bool_or(day IN (first_day, last_day)) AS is_end")))
+        ends, between = (replace(reached, rows=reached.rows.where(test).select(_CELL)) for test in ("is_end", "!is_end"))
+        single = self.events.read_matching(ends, before=name).selectExpr("*", "1L AS n")
+        summed = self.counts.read_matching(between, before=name).selectExpr("*", f"day * {MICROS_PER_DAY} AS micros")
+        return single.drop("event_id").unionByName(summed.drop("batch_no"))
 
 
 def _signed_pair_counts(events: DataFrame, horizon: int) -> DataFrame:
@@ -103,14 +106,15 @@ def _signed_pair_counts(events: DataFrame, horizon: int) -> DataFrame:
     """
     marks = events.selectExpr(
         "*",
+        "trunc(date_from_unix_date(day), 'week') AS week_start",
         f"""inline(if(label IS NULL,
                       array((3 * micros, -1), (3 * (micros + {horizon}) + 2, 1)),
                       array((3 * micros + 1, 0)))) AS (value, direction)""",
     )
     by_moment = marks.groupBy("urlid", "sign", "value", "week_start", "prediction").agg(
-        F.expr("sum(sign * direction) AS weight"),
-        F.expr("count_if(label = 0) AS n0"),
-        F.expr("count_if(label = 1) AS n1"),
+        F.expr("sum(n * sign * direction) AS weight"),
+        F.expr("sum(if(label = 0, n, 0)) AS n0"),
+        F.expr("sum(if(label = 1, n, 0)) AS n1"),
     )
     timeline = Histogram.of_any_size(by_moment.selectExpr("*", "0 AS column_no"))
     counted = timeline.running_totals(["urlid", "sign"], ["n0", "n1"])
@@ -120,6 +124,10 @@ def _signed_pair_counts(events: DataFrame, horizon: int) -> DataFrame:
     return counted.where("prediction IS NOT NULL").selectExpr("week_start", *cells)
 
 
+def _day_of(micros: str) -> str:
+    return f"int(({micros} - pmod({micros}, {MICROS_PER_DAY})) DIV {MICROS_PER_DAY})"
+
+
 def _micros(timestamp: str) -> str:
     """Microseconds on the wall clock, whatever the session's time zone."""
     return f"bigint(CAST({timestamp} - TIMESTAMP_NTZ '1970-01-01' AS decimal(19, 6)) * 1000000) AS micros"

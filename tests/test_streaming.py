@@ -1,17 +1,23 @@
 """The streaming jobs under shuffled arrival, repeated messages, small batches and stops."""
 
+import shutil
+from unittest import mock
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from leafline import storage
-from leafline.datasets import DEMAND
-from leafline.plans import streams, streams_sql
+from leafline.datasets import DEMAND, PAGE_CATEGORY
+from leafline.plans import in_service, streams, streams_sql
 from leafline.plans.training_data_sql import MERGED_HISTORY
 from leafline.sinks import keyed_table
-from leafline.sources.tables import read_table, stream_table
+from leafline.sources.tables import read_table, stream_table, table_path
 from leafline.streaming.daily_errors import DailyErrors
 from leafline.streaming.feed_job import FeedJob
 from leafline.streaming.refit import RefitAndScore
+from leafline.streaming.unseen_categories import UnseenCategories
 from leafline.streaming.weekly_quality import WeeklyQuality
 from leafline.trees.settings import Impurity, TreeSettings
 from tests.deliveries import Deliveries, stopping
@@ -55,6 +61,40 @@ def test_order_repeats_and_stops_do_not_change_the_result(spark, odd_dir, tmp_pa
     assert_matches_sql(query(spark, deliveries.deliver(), output), sql, odd_dir)
 
 
+@pytest.mark.parametrize("query", [streams.stream_demand_scoring, streams.stream_weekly_auc], ids=lambda query: query.__name__)
+def test_messages_that_come_again_under_another_tree_still_count_once(spark, tiny_dir, tmp_path, query):
+    feeds, _, sql = STREAMS[query]
+    folder = Deliveries(tiny_dir, tmp_path / "data", feeds, n_parts=1).deliver()
+    query(spark, folder, str(tmp_path / "job"))
+    for name in feeds:
+        shutil.copyfile(table_path(tiny_dir, name), f"{table_path(folder, name)}/again.parquet")
+    with mock.patch.object(in_service, "IN_SERVICE", "previous"):
+        assert_matches_sql(query(spark, folder, str(tmp_path / "job")), sql, tiny_dir)
+
+
+def test_a_category_is_listed_only_while_the_training_data_lacks_it(spark, tiny_dir, tmp_path):
+    def listed(known_pages):
+        job = UnseenCategories(spark, str(tmp_path), known_pages)
+        return sorted(job.catch_up(stream_table(spark, tiny_dir, "page_feed")).collect())
+
+    judged = read_table(spark, tiny_dir, "web_pages").select(PAGE_CATEGORY)
+    first, *others = listed(judged)
+    assert listed(judged.union(spark.sql("SELECT ?", [first[0]]))) == others
+    assert listed(judged) == [first, *others]
+
+
+def test_an_absurd_count_leaves_no_trace_once_it_is_corrected(spark, tiny_dir, tmp_path):
+    folder = Deliveries(tiny_dir, tmp_path / "data", ["hour_feed"], n_parts=1).deliver()
+    feed = pq.read_table(table_path(tiny_dir, "hour_feed"))
+    message = max(examples_of(feed.to_pylist(), DEMAND), key=lambda message: message["sent_at"])
+    for version, counts in enumerate(([1e150, 1e200, 1e-160], [None] * 3)):
+        # Made-up hours that are first far off, and then unusable.
+        rows = [message | {"instant": -no, "message_id": version * 3 - no - 9, "cnt": cnt} for no, cnt in enumerate(counts, 1)]
+        pq.write_table(pa.Table.from_pylist(rows, feed.schema), f"{table_path(folder, 'hour_feed')}/{version}.parquet")
+        result = streams.stream_daily_rmse(spark, folder, str(tmp_path / "job"))
+    assert_matches_sql(result, streams_sql.DAILY_ERRORS, tiny_dir)
+
+
 def test_a_running_scorer_switches_to_each_refitted_model(spark, odd_dir, tmp_path):
     deliveries = Deliveries(odd_dir, tmp_path / "data", ["hour_feed"], n_parts=3)
     past_hours = read_table(spark, odd_dir, "hourly_demand")
@@ -62,14 +102,10 @@ def test_a_running_scorer_switches_to_each_refitted_model(spark, odd_dir, tmp_pa
     jobs = RefitAndScore(spark, str(tmp_path / "job"), past_hours, settings, refit_after=1)
     feed = stream_table(spark, deliveries.folder, "hour_feed")
 
-    scoring = jobs.scorer.start(feed, every="100 milliseconds")
-    try:
+    with jobs.start(feed, every="100 milliseconds") as running:
         for _ in range(3):
             deliveries.deliver()
-            scoring.processAllAvailable()
-            jobs.trainer.catch_up(feed)
-    finally:
-        scoring.stop()
+            running.wait_until_caught_up()
 
     messages = table_records(odd_dir, "hour_feed")
     arrivals = sorted(zip(deliveries.part_of_row["hour_feed"], messages), key=lambda arrival: -arrival[0])
