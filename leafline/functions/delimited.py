@@ -1,4 +1,4 @@
-"""Three ways to cut a line of text into fields. All of them keep empty fields, trailing ones too."""
+"""Four ways to cut a line of text into fields. All of them keep empty fields, trailing ones too."""
 
 from __future__ import annotations
 
@@ -34,14 +34,22 @@ def split_enclosed(line: Column, delimiter: str) -> Column:
     """
     separator = _escaped(delimiter)
     enclosed, bare = '(?<=")[^"]*+(?:""[^"]*+)*+', f'[^"{separator}]*+'
-    next_field = rf'\G("?+)({enclosed}|{bare})\1{separator}'
-    # Matching stops at the first malformed field, so only a well-formed line gets as far as the mark.
-    marked = F.concat(line, F.lit(f"{delimiter}{_END_MARK}{delimiter}"))
+    return _well_formed_fields(line, delimiter, rf'\G("?+)({enclosed}|{bare})\1{separator}', group=2)
 
-    def before_mark(found: Column) -> Column:
-        return F.when(F.try_element_at(found, F.lit(-1)) == _END_MARK, F.slice(found, 1, F.size(found) - 1))
 
-    return let(F.regexp_extract_all(marked, F.lit(next_field), 2), before_mark)
+def split_escaped(line: Column, delimiter: str) -> Column:
+    """``split_quoted`` for lines whose enclosed fields put a backslash before each inner quote and backslash.
+
+    That is how Spark writes CSV by default. Outside quotes, and before any other character, a backslash is data.
+    """
+    separator = _escaped(delimiter)
+    next_field = rf'(?s)\G("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"{separator}]*+){separator}'
+
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), r'\\(["\\])', "$1")
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    return F.transform(_well_formed_fields(line, delimiter, next_field, group=1), unquoted)
 
 
 def undouble_quotes(field: Column) -> Column:
@@ -49,5 +57,15 @@ def undouble_quotes(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
+def _well_formed_fields(line: Column, delimiter: str, next_field: str, group: int) -> Column:
+    # Matching stops at the first malformed field, so only a well-formed line gets as far as the mark.
+    marked = F.concat(line, F.lit(f"{delimiter}{_END_MARK}{delimiter}"))
+
+    def before_mark(found: Column) -> Column:
+        return F.when(F.try_element_at(found, F.lit(-1)) == _END_MARK, F.slice(found, 1, F.size(found) - 1))
+
+    return let(F.regexp_extract_all(marked, F.lit(next_field), group), before_mark)
+
+
 def _escaped(delimiter: str) -> str:
     return delimiter if delimiter.isalnum() else "\\" + delimiter

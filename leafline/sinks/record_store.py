@@ -10,7 +10,7 @@ from leafline import storage
 from leafline.operators.lookup import SizedTable
 from leafline.sinks.batch_log import BatchLog
 from leafline.sources.layout import Layout
-from leafline.sources.lines import list_files, read_lines_of
+from leafline.sources.lines import file_openings, list_files, read_lines_of
 from leafline.sources.records import check_records
 
 QUARANTINE_FIELDS = ("line_text", "reason", "field_name", "field_text")
@@ -47,7 +47,7 @@ class RecordStore:
 
     def append(self, name: str, lines: DataFrame) -> None:
         """Load ``lines`` as batch ``name``: all of them, or none if the job is stopped."""
-        self._commit(name, lines, lines.select("file_id").distinct())
+        self._commit(name, lines, file_openings(lines).select("file_id").distinct())
 
     def records(self) -> DataFrame:
         """One row per loaded line: its place and its typed fields."""

@@ -10,7 +10,14 @@ from typing import get_type_hints
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from leafline.functions.delimited import split_enclosed, split_plain, split_quoted, split_stripped, undouble_quotes
+from leafline.functions.delimited import (
+    split_enclosed,
+    split_escaped,
+    split_plain,
+    split_quoted,
+    split_stripped,
+    undouble_quotes,
+)
 from leafline.functions.expressions import quoted
 
 # A field is an id, a number or text.
@@ -28,9 +35,16 @@ class Quoting(StrEnum):
     """It is deleted before the line is cut."""
     ENCLOSE = "enclose"
     """It encloses a field, inside which a delimiter is data and a quote is doubled."""
+    ESCAPE = "escape"
+    """It encloses a field, inside which a delimiter is data and a quote or backslash follows a backslash."""
 
 
-_SPLITTERS = {Quoting.NONE: split_plain, Quoting.STRIP: split_stripped, Quoting.ENCLOSE: split_quoted}
+_SPLITTERS = {
+    Quoting.NONE: split_plain,
+    Quoting.STRIP: split_stripped,
+    Quoting.ENCLOSE: split_quoted,
+    Quoting.ESCAPE: split_escaped,
+}
 
 
 @dataclass(frozen=True)

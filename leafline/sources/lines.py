@@ -9,17 +9,19 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leafline.functions.expressions import with_computed_once
 from leafline.operators.lookup import SizedTable, lookup
-from leafline.operators.numbering import number_chunked_rows
+from leafline.parallel import pinned
 from leafline.sources.watch import watch
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 LINE_KEY = ("file_id", "line_no")
 
 _FILE_URI = "_metadata.file_path AS file_id"
+_BLOCK = ("file_id", "block_start")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,11 +56,40 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines that come straight from a text scan their position in their file."""
+    """Give lines that come straight from a text scan their position in their file.
+
+    A first pass notes one count per block of a file, and each file's first line. The passes that parse then
+    read the same blocks and add the counts of those before, so the text is never copied.
+    """
     if "line_no" in lines.columns:
         return lines
-    numbered = number_chunked_rows(lines, ["file_id"], "block_start", "line_no", start=1)
-    return numbered.select(*LINE_KEY, "line_text")
+    # As bytes, the lines are spared two changes of their encoding.
+    counted = pinned(lines.selectExpr(*_BLOCK, "binary(line_text) AS line", "monotonically_increasing_id() AS count"))
+    blocks = SizedTable.of(_blocks(counted))
+    shifted = lookup(counted, replace(blocks, rows=blocks.rows.drop("header")), _BLOCK)
+    # Kept apart like this, a reader that asks for line 1 alone scans no text.
+    later = with_computed_once(shifted, "line_no", F.expr("count + shift")).where("line_no > 1")
+    first = blocks.rows.where("header IS NOT NULL").selectExpr("file_id", "1L", "string(header)")
+    return later.selectExpr(*LINE_KEY, "string(line) AS line_text").union(first)
+
+
+def file_openings(lines: DataFrame) -> DataFrame:
+    """Lines among which is the first of every file. A text file has a line 1, but a table of lines may lack it."""
+    return lines.where("line_no = 1") if dict(lines.dtypes)["file_id"] == "string" else lines
+
+
+def _blocks(counted: DataFrame) -> DataFrame:
+    """Per block the ``shift`` from ``count`` to the line number, and the file's ``header`` if the block has it."""
+    blocks = counted.groupBy(*_BLOCK).agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("min(count) AS first_count"),
+        F.expr("min_by(line, count) AS first_line"),
+        # With a collection among them, Spark keeps these aggregates in a hash table and does not sort the text.
+        F.expr("collect_set(block_start)[0] AS start"),
+    )
+    n_before = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("start")) - F.col("n_lines")
+    shift, header = n_before - F.col("first_count") + 1, F.when(n_before == 0, F.col("first_line"))
+    return blocks.select(*_BLOCK, shift.alias("shift"), header.alias("header"))
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:

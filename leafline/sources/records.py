@@ -20,7 +20,7 @@ from leafline.functions.values import is_missing, to_decimals, to_integer
 from leafline.operators.lookup import SizedTable, lookup
 from leafline.parallel import run_together, spread
 from leafline.sources.layout import Layout, narrow
-from leafline.sources.lines import LINE_KEY
+from leafline.sources.lines import LINE_KEY, file_openings
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ class Binding(StrEnum):
 def drop_header_copies(lines: DataFrame) -> DataFrame:
     """Remove the first line of the first file, and every line equal to it in any file."""
     # Finding its place first spares a pass over the text of all lines.
-    first = lines.select(*LINE_KEY).orderBy(*LINE_KEY).first()
+    first = file_openings(lines).select(*LINE_KEY).orderBy(*LINE_KEY).first()
     if first is None:
         return lines
     is_first = (F.col("file_id") == first.file_id) & (F.col("line_no") == first.line_no)

@@ -12,6 +12,7 @@ from leafline.datasets import PAGE_FILES
 from leafline.plans.files import page_files_resumable_load, page_tsv_typed_load
 from leafline.plans.files_sql import PAGE_FILE_ACCOUNTS
 from leafline.sinks.record_store import RecordStore
+from leafline.sources.headed import read_by_headers
 from leafline.sources.layout import Layout, Quoting, conform, schema_of
 from leafline.sources.lines import read_lines, stream_lines
 from leafline.sources.records import Binding, read_fields
@@ -61,6 +62,31 @@ def test_lines_are_numbered_within_their_files_across_blocks(spark, inbox):
     assert found == {name: list(enumerate(lines, start=1)) for name, lines in expected.items()}
 
 
+def test_numbering_copies_no_text_and_holds_if_the_splits_would_change(spark, inbox):
+    (inbox / "long.txt").write_text("".join(f"{no}\n" for no in range(1, 20_000)))
+    lines = read_lines(spark, str(inbox))
+    staged = spark.read.parquet(*lines.inputFiles())
+    assert "line_text" not in staged.columns and staged.count() == 1
+    assert "RDD" not in lines.where("line_no = 1")._jdf.queryExecution().optimizedPlan().toString()
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9k")
+    try:
+        assert lines.where("line_text = string(line_no)").count() == lines.count() == 19_999
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_files_as_spark_writes_them_are_read_by_their_headers_alone(spark, inbox):
+    rows = spark.sql(r"""SELECT 'say "x;y" \\"' AS Place, 2.5 AS b, 'n/a' AS a UNION ALL SELECT 'c:\\\\dir', 1, '-3'""")
+    rows.coalesce(1).write.options(header=True, sep=";", compression="gzip").mode("append").csv(str(inbox))
+    (inbox / "other.csv").write_bytes(b'place;a;b\r\n;1;2\r\n"open;3;4\r\nshort;5\r\n')
+    (inbox / "lacking.csv").write_text("name;a;b\nx;1;2\n")
+
+    read = read_by_headers(read_lines(spark, str(inbox)), ";", Quoting.ESCAPE, ["place"], n_leading=1)
+    expected = {'say "x;y" \\"': [None, 2.5], "c:\\\\dir": [-3.0, 1.0], None: [1.0, 2.0]}
+    assert dict(read.select("place", "numbers").collect()) == expected
+
+
 def test_a_path_may_be_bare_or_a_uri_of_a_file_folder_or_pattern(spark, inbox):
     (inbox / "a.csv").write_text("x\ny\n")
     paths = [f"{inbox}/a.csv", f"file:{inbox}/a.csv", f"file://{inbox}", f"{inbox}/*.csv"]
