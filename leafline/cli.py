@@ -9,11 +9,12 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from dataclasses import replace
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from leafline import storage
-from leafline.jobs import PRESETS, JobConfig, RejectedLinesError, predict, run_job
+from leafline.jobs import PRESETS, JobConfig, RejectedLinesError, predict, run_job, with_fields_from_header
 from leafline.plans.catalog import QUERIES, purpose_of, takes_output_dir
 
 _INPUT_HELP = "a text file, a folder or pattern of them, or a .parquet table of lines; a bare path or a URI"
@@ -54,20 +55,33 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _job_config(preset_or_path: str) -> JobConfig:
+def _job_config(preset_or_path: str) -> JobConfig | dict[str, Any]:
+    """The job, or its description if the fields have yet to be read from the input's header."""
     if preset_or_path in PRESETS:
         return PRESETS[preset_or_path]
     try:
-        return JobConfig.from_dict(json.loads(Path(preset_or_path).read_text(encoding="utf-8")))
+        described = json.loads(Path(preset_or_path).read_text(encoding="utf-8"))
+        return JobConfig.from_dict(described) if "fields" in described else described
     except (OSError, TypeError, ValueError) as error:
         raise ArgumentTypeError(f"neither a preset nor a usable job description: {error}") from error
 
 
+def _completed(spark: SparkSession, config: JobConfig | dict[str, Any], path: str) -> JobConfig:
+    if isinstance(config, JobConfig):
+        return config
+    try:
+        return JobConfig.from_dict(with_fields_from_header(spark, config, path))
+    except (TypeError, ValueError) as error:
+        sys.exit(f"leafline: the job description does not suit the header in {path}: {error}")
+
+
 def _job(arguments: Namespace) -> None:
     spark = _session()
     if arguments.output and storage.glob(spark, f"{arguments.output}/*"):
         sys.exit(f"leafline: {arguments.output} is not empty, and results are never overwritten")
-    config = arguments.config if arguments.seed is None else replace(arguments.config, seed=arguments.seed)
+    config = _completed(spark, arguments.config, arguments.input)
+    if arguments.seed is not None:
+        config = replace(config, seed=arguments.seed)
     try:
         result = run_job(spark, arguments.input, config)
     except RejectedLinesError as error:

@@ -1,6 +1,6 @@
 """The whole way from delimited files to an evaluated tree, as one configurable job."""
 
-from leafline.jobs.config import JobConfig, Metric, OnMissing, ReportStyle
+from leafline.jobs.config import JobConfig, Metric, OnMissing, ReportStyle, with_fields_from_header
 from leafline.jobs.presets import PRESETS
 from leafline.jobs.result import JobResult, predict
 from leafline.jobs.run import RejectedLinesError, run_job
@@ -15,4 +15,5 @@ __all__ = [
     "ReportStyle",
     "predict",
     "run_job",
+    "with_fields_from_header",
 ]

@@ -28,7 +28,7 @@ DEMAND_TYPED_CSV = replace(
     DEMAND_HEADER_CSV,
     binding=Binding.SCHEMA,
     settings=replace(DEMAND_TREE, max_categories=DEFAULT_CODE_LIMIT),
-    keep=("instant",),
+    ids=("instant",),
 )
 
 PAGE_TEXT_LINES = JobConfig(
@@ -44,7 +44,7 @@ PAGE_TEXT_LINES = JobConfig(
 PAGE_HEADER_TSV = JobConfig(
     PAGE_FILES, Binding.HEADER, PAGES, GINI_PAGE_TREE, Metric.AUC_RAW, keep=("url",), report=ReportStyle.KEPT
 )
-PAGE_TYPED_TSV = replace(PAGE_HEADER_TSV, binding=Binding.SCHEMA, keep=("url", "urlid"))
+PAGE_TYPED_TSV = replace(PAGE_HEADER_TSV, binding=Binding.SCHEMA, ids=("urlid",))
 
 PRESETS = {
     "demand-text-lines": DEMAND_TEXT_LINES,

@@ -5,9 +5,11 @@ from dataclasses import replace
 from statistics import fmean
 
 import pytest
+from pyspark.errors import PySparkException
 
 from leafline.cli import main
-from leafline.jobs import PRESETS, JobConfig, RejectedLinesError, run_job
+from leafline.datasets import DEMAND
+from leafline.jobs import PRESETS, JobConfig, RejectedLinesError, predict, run_job
 from leafline.plans.catalog import QUERIES
 from tests.support import grouped, records, table_records
 
@@ -102,6 +104,28 @@ def test_presets_report_ten_test_records_of_a_folder_as_text(spark, tiny_dir, tm
     assert sum(line.startswith(start) and "prediction:" in line for line in report.splitlines()) == 10
 
 
+@pytest.mark.parametrize(
+    ("preset", "table", "n_fields", "shown"),
+    [("demand-typed-csv", "hour_lines", 12, DEMAND.columns), ("page-typed-tsv", "page_lines", 25, ("url",))],
+)
+def test_typed_jobs_check_their_narrowed_record_and_report_just_its_columns(spark, tiny_dir, preset, table, n_fields, shown):
+    config = replace(PRESETS[preset], settings=replace(PRESETS[preset].settings, max_depth=1))
+    result = run_job(spark, f"{tiny_dir}/{table}.parquet", config)
+    assert len(config.record_schema) == len(result.first_record) == n_fields
+    assert [list(row.asDict()) for row in result.shown] == [[*shown, "prediction"]] * 10
+
+
+def test_fields_can_come_from_the_header_and_an_unseen_category_can_stop_a_job(spark, flats, tmp_path, capsys):
+    described = {key: value for key, value in FLATS.items() if key not in ("fields", "features")}
+    (tmp_path / "job.json").write_text(json.dumps(described | {"text": ["part of town"], "on_unseen": "error"}))
+    main(["job", str(tmp_path / "job.json"), flats, "--output", str(tmp_path / "saved")])
+    assert "test mae: 0.0" in capsys.readouterr().out
+
+    (tmp_path / "new.csv").write_text("size.m2;part of town;no\n85;suburb;1\n")
+    with pytest.raises(PySparkException, match="part of town=suburb"):
+        predict(spark, str(tmp_path / "saved"), str(tmp_path / "new.csv")).collect()
+
+
 def test_the_command_line_fits_saves_and_predicts(spark, flats, tmp_path, capsys):
     (tmp_path / "job.json").write_text(json.dumps(FLATS))
     job = ["job", str(tmp_path / "job.json"), flats, "--output", str(tmp_path / "saved")]
