@@ -14,8 +14,8 @@ from leafline.storage import stage
 def number_chunked_rows(rows: DataFrame, group: Sequence[str], chunk: str, name: str, start: int = 0) -> DataFrame:
     """Number each group's rows from ``start``, by ascending ``chunk`` and then in their present order.
 
-    Each chunk of a group must be an unbroken run of rows in one partition, as the blocks of a text
-    file are. Tasks count within their chunks, and only one row per chunk is shuffled to find out how
+    Each chunk of a group must be an unbroken run of rows in one partition, as the ranges of a sorted
+    table are. Tasks count within their chunks, and only one row per chunk is shuffled to find out how
     many rows come before it. The counts are written down first, so that both steps see the same ones.
     """
     counted = stage(rows.withColumn("_count", F.monotonically_increasing_id()))

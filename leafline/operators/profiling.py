@@ -116,15 +116,44 @@ def exact_bin_thresholds(rows: DataFrame, columns: Sequence[str], n_bins: int) -
     thresholds: dict[str, list[float]] = {name: [] for name in columns}
     if not columns:
         return thresholds
-    counts = stack_columns(rows, columns).groupBy("column_no", "value").agg(F.expr("count(*) AS n"))
-    ranked = Histogram.of_any_size(counts).running_totals(["column_no"], ["n"])
-    # The first r ranks include floor(r * n_bins / n) of those that are sought.
-    holds_a_cut = f"least(n_so_far * {n_bins} DIV n_in_all, {n_bins - 1}) > (n_so_far - n) * {n_bins} DIV n_in_all"
-    for column_no, value in sorted(ranked.where(holds_a_cut).select("column_no", "value").collect()):
+    for column_no, value in sorted(values_at_bin_edges(rows, columns, n_bins).collect()):
         thresholds[columns[column_no]].append(value)
     return thresholds
 
 
+def values_at_bin_edges(rows: DataFrame, columns: Sequence[str], n_bins: int, by: Sequence[str] = ()) -> DataFrame:
+    """``exact_bin_thresholds`` of each group, as rows of ``by``, ``column_no`` and ``value``."""
+    counts = stack_columns(rows, columns, by).groupBy(*by, "column_no", "value").agg(F.expr("count(*) AS n"))
+    ranked = Histogram.of_any_size(counts).running_totals([*by, "column_no"], ["n"])
+    # The first r ranks include floor(r * n_bins / n) of those that are sought.
+    holds_a_cut = f"least(n_so_far * {n_bins} DIV n_in_all, {n_bins - 1}) > (n_so_far - n) * {n_bins} DIV n_in_all"
+    return ranked.where(holds_a_cut).select(*by, "column_no", "value")
+
+
+def drift(history: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far each column's finite values in ``feed`` have moved from those in ``history``.
+
+    Gives their counts, ``max_gap``, the greatest difference between the two sides' shares up to any value,
+    and ``n_outside``, the feed's values beyond the history's range. Those two are null if a side has none.
+    """
+    names = list(map(quoted, columns))
+    both = history.selectExpr(*names, "false AS _is_fed").union(feed.selectExpr(*names, "true"))
+    counts = (
+        _finite_cells(both, columns, ["_is_fed"])
+        .groupBy("column_no", "value")
+        .agg(F.expr("count_if(NOT _is_fed) AS old"), F.expr("count_if(_is_fed) AS new"))
+    )
+    walked = Histogram.of_any_size(counts).running_totals(["column_no"], ["old", "new"])
+    outside = "if(old = 0 AND old_so_far IN (0, old_in_all), new, 0)"
+    gaps = walked.groupBy("column_no").agg(
+        F.expr("sum(old) AS n_history"),
+        F.expr("sum(new) AS n_feed"),
+        F.expr("max(abs(try_divide(old_so_far, old_in_all) - try_divide(new_so_far, new_in_all))) AS max_gap"),
+        F.expr(f"sum({outside}) FILTER (WHERE old_in_all > 0 AND new_in_all > 0) AS n_outside"),
+    )
+    return _for_every_column(gaps, columns).fillna(0, ["n_history", "n_feed"])
+
+
 def feature_aucs(rows: DataFrame, task: Task) -> DataFrame:
     """The exact area under ROC of each numeric feature as a score, over the labelled rows where it is finite."""
     cells = _finite_cells(rows.where(task.has_label()), task.numeric, [task.label])

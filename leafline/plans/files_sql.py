@@ -13,14 +13,15 @@ _ID_FIELDS = ("instant", "urlid")
 _FIELD = r'(?:"(?:[^"]|"")*"|[^"\t]*)'
 _COMMA_CELLS = "string_split(line_text, ',')"
 _STRIPPED_CELLS = """string_split(replace(line_text, '"', ''), chr(9))"""
-_QUOTED_CELLS = rf"""
+QUOTED_CELLS = rf"""
     CASE WHEN regexp_full_match(line_text, '{_FIELD}(?:\t{_FIELD})*') THEN
         [if(starts_with(cell, '"'), replace(cell[2:-2], '""', '"'), cell)
          FOR cell IN regexp_extract_all(line_text || chr(9), '({_FIELD})\t', 1)]
     END"""
 
 
-def _decimal(text: str) -> str:
+def decimal(text: str) -> str:
+    """The text as a double, or null unless it is a finite decimal number."""
     return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                       AND isfinite(try_cast({text} AS DOUBLE)) THEN try_cast({text} AS DOUBLE) END"""
 
@@ -32,7 +33,7 @@ def _integer(text: str) -> str:
 def _typed(name: str, text: str) -> str:
     if name in _TEXT_FIELDS:
         return f"nullif({text}, '') AS {name}"
-    return f"{_integer(text) if name in _ID_FIELDS else _decimal(text)} AS {name}"
+    return f"{_integer(text) if name in _ID_FIELDS else decimal(text)} AS {name}"
 
 
 def _names(fields: Sequence[str]) -> str:
@@ -75,7 +76,7 @@ def _checked(table: str, cells: str, fields: Sequence[str]) -> str:
                     WHEN len(bad_numbers) > 0 THEN 'bad_number' END AS reason,
                CASE reason WHEN 'bad_id' THEN {id_no} WHEN 'bad_number' THEN bad_numbers[1] END AS fault
         FROM (SELECT *, [i FOR i IN {number_nos}
-                         IF {_decimal("cells[i]")} IS NULL AND trim(cells[i], ' ') NOT IN ('', '?')] AS bad_numbers
+                         IF {decimal("cells[i]")} IS NULL AND trim(cells[i], ' ') NOT IN ('', '?')] AS bad_numbers
               FROM (SELECT *, {cells} AS cells FROM {table} WHERE line_no > 1)))"""
 
 
@@ -102,17 +103,17 @@ def _rejected(table: str, checked: str, fields: Sequence[str]) -> str:
 
 
 CHECKED_HOUR_LINES = _checked("hour_lines", _COMMA_CELLS, DemandRecord._fields)
-CHECKED_PAGE_LINES = _checked("page_lines", _QUOTED_CELLS, PageRecord._fields)
+CHECKED_PAGE_LINES = _checked("page_lines", QUOTED_CELLS, PageRecord._fields)
 
 HOUR_CELLS = _without_header_copies("hour_lines", _COMMA_CELLS)
 UNQUOTED_PAGE_CELLS = _without_header_copies("page_lines", _STRIPPED_CELLS)
 
 HOURS_BY_HEADER = _by_header("hour_lines", _COMMA_CELLS, [DEMAND.label, *DEMAND.numeric])
-PAGES_BY_HEADER = _by_header("page_lines", _QUOTED_CELLS, ["url", *PAGES.columns])
+PAGES_BY_HEADER = _by_header("page_lines", QUOTED_CELLS, ["url", *PAGES.columns])
 
 LACKING_COLUMNS = f"""
     {_lacking("hour_lines", _COMMA_CELLS, DEMAND.columns)}
-    UNION ALL {_lacking("page_lines", _QUOTED_CELLS, ["url", *PAGES.columns])}"""
+    UNION ALL {_lacking("page_lines", QUOTED_CELLS, ["url", *PAGES.columns])}"""
 
 TYPED_HOURS = f"SELECT * EXCLUDE (cells, reason, fault) FROM {CHECKED_HOUR_LINES} WHERE reason IS NULL"
 TYPED_PAGES = f"SELECT * EXCLUDE (cells, reason, fault) FROM {CHECKED_PAGE_LINES} WHERE reason IS NULL"
@@ -137,5 +138,5 @@ QUOTING_DIFFERENCES = f"""
                 WHEN len(honoured) IS DISTINCT FROM 27 THEN 'stripped_only'
                 WHEN stripped[:2] != honoured[:2] OR stripped[4:] != honoured[4:] THEN 'values' END AS difference,
            len(stripped)::INT AS n_stripped, len(honoured)::INT AS n_quoted
-    FROM (SELECT *, {_STRIPPED_CELLS} AS stripped, {_QUOTED_CELLS} AS honoured FROM page_lines WHERE line_no > 1)
+    FROM (SELECT *, {_STRIPPED_CELLS} AS stripped, {QUOTED_CELLS} AS honoured FROM page_lines WHERE line_no > 1)
     WHERE difference IS NOT NULL"""

@@ -6,18 +6,23 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leafline.datasets import DEMAND, PAGES
 from leafline.feeds import current_page_examples
 from leafline.jobs.presets import CODE_LIMIT, CODED_DEMAND_TREE, DEMAND_TREE, ENTROPY_PAGE_TREE, GINI_PAGE_TREE
 from leafline.operators.holdout import Holdout, split_by_key
-from leafline.operators.metrics import confusion
+from leafline.operators.lookup import SizedTable, lookup
+from leafline.operators.metrics import confusion, rmse
 from leafline.parallel import run_together
 from leafline.plans.in_service import serving_page_tree
+from leafline.sinks.batch_log import BatchLog
 from leafline.sources.tables import demand_examples, page_examples, read_table
 from leafline.storage import new_folder, stage, write_table
+from leafline.trees.estimator import TreeEstimator, TreeScorer
 from leafline.trees.exact import grow_exact_tree
-from leafline.trees.model import TreeModel, save_and_verify
+from leafline.trees.grouped import fit_group_trees
+from leafline.trees.model import OnUnseen, TreeModel, save_and_verify
 from leafline.trees.scoring import score, score_each, with_tree_name
 from leafline.trees.settings import Impurity
 from leafline.trees.split_search import CLASS_TOLERANCE, best_thresholds, best_value_sets
@@ -52,6 +57,44 @@ def page_tree_fit(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return gini.unionByName(entropy)
 
 
+def page_saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Classify the training pages and all fetches with a saved model, setting aside those that it cannot represent.
+
+    The first run with an ``output_dir`` fits and saves the ``model``; later ones only load it. Each run writes
+    a new table below ``pages``.
+    """
+    folder, examples = output_dir or new_folder(spark, "page-model"), page_examples(spark, data_dir)
+    models, runs = BatchLog(spark, f"{folder}/model"), BatchLog(spark, f"{folder}/pages")
+    if "fitted" not in models:
+        with models.writing("fitted") as path:
+            TreeEstimator(PAGES, GINI_PAGE_TREE).fit(examples).save(path)
+    scorer = TreeScorer.load(models.batches()["fitted"])
+
+    is_seen = scorer.model.unseen_value().isNull()
+    status = F.when(~PAGES.has_features(), "incomplete").when(is_seen, "scored").otherwise("unseen")
+    fetches = read_table(spark, data_dir, "page_feed").select("urlid", *PAGES.features, "fetch_id").distinct()
+    trained = examples.selectExpr("urlid", *PAGES.features, "bigint(NULL) AS fetch_id", "'train' AS status")
+    pages = trained.unionByName(fetches.withColumn("status", status))
+    scored = scorer.transform(pages, {scorer.on_unseen: OnUnseen.SET_ASIDE})
+    columns = "urlid", "fetch_id", "status", "leaf_no AS leaf", "probability", "prediction"
+    with runs.writing(f"run-{len(runs.batches())}") as path:
+        return write_table(scored.selectExpr(*columns), path)
+
+
+def demand_city_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A demand tree for every city, fitted to its own training hours, with each hour's prediction and the city's RMSE.
+
+    Writes the trees' ``nodes``, the ``scored`` hours and each city's test ``errors``.
+    """
+    folder = output_dir or new_folder(spark, "city-trees")
+    holdout = split_by_key(demand_examples(spark, data_dir).select("instant", "city_id", *DEMAND.columns), "instant")
+    trees = fit_group_trees(holdout, "city_id", DEMAND, DEMAND_TREE.max_depth, DEMAND_TREE.max_bins, folder)
+    errors = Holdout(trees.scored).test.groupBy("city_id").agg(rmse(DEMAND.label).alias("city_rmse"))
+    return lookup(trees.scored, SizedTable.of(errors, f"{folder}/errors"), ["city_id"]).selectExpr(
+        "instant", "city_id", "cnt", "side", "leaf_no AS leaf", "prediction", "city_rmse"
+    )
+
+
 def demand_exact_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the depth-10 demand tree over every possible threshold, the same on any cluster."""
     tree = grow_exact_tree(demand_examples(spark, data_dir), DEMAND, Impurity.VARIANCE, DEMAND_TREE.max_depth)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,24 +12,28 @@ from leafline.jobs.presets import CODE_LIMIT, ENTROPY_PAGE_TREE, GINI_PAGE_TREE
 from leafline.operators.holdout import split_at_random, split_by_key
 from leafline.operators.profiling import (
     distinct_estimates,
+    drift,
     estimate_bin_thresholds,
     estimate_feature_rocs,
     feature_aucs,
     unusable_values,
 )
+from leafline.parallel import run_together
 from leafline.sources.tables import read_table
-from leafline.storage import new_folder
+from leafline.storage import new_folder, stamp_of
 
 
 def demand_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into the demand history at ``output_dir``: one row per hour, from its latest message.
 
-    The history is written by the first run only. Running again, also after a stop, ends with the same table.
+    The history is loaded by the first run only, and a merge is named after the feed's files. So running again,
+    also after a stop, ends with the same table, and writes nothing unless the feed has changed.
     """
     past_hours = read_table(spark, data_dir, "hourly_demand")
     history = DemandHistory(spark, output_dir or new_folder(spark, "demand-history"))
     history.create(past_hours)
-    history.upsert(f"merge-{uuid.uuid4().hex}", read_table(spark, data_dir, "hour_feed"))
+    feed = read_table(spark, data_dir, "hour_feed")
+    history.merge(stamp_of(spark, feed.inputFiles()), feed)
     return history.read().select(*past_hours.columns, "message_id")
 
 
@@ -59,6 +63,24 @@ def training_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.unionByName(pages)
 
 
+def feed_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric feature's distribution in the feeds has moved from the history, which calls for a refit."""
+
+    def compared(history: str, feed: str, message_id: str, features: Sequence[str]) -> DataFrame:
+        messages = read_table(spark, data_dir, feed).select(message_id, *features).dropDuplicates([message_id])
+        gaps = drift(read_table(spark, data_dir, history), messages, features)
+        return gaps.selectExpr(f"'{feed}' AS feed_name", "column_name AS feature", "* EXCEPT (column_name)")
+
+    hours, pages = run_together(
+        spark,
+        [
+            lambda: compared("hourly_demand", "hour_feed", "message_id", DEMAND.numeric),
+            lambda: compared("web_pages", "page_feed", "fetch_id", PAGES.numeric),
+        ],
+    )
+    return hours.unionByName(pages)
+
+
 def page_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each page column has, to tell keys, categories and measures apart."""
     pages = read_table(spark, data_dir, "web_pages").drop("boilerplate")

@@ -21,6 +21,27 @@ def _unusable_values(table: str, columns: Sequence[str]) -> str:
     )
 
 
+def _drift(history: str, feed: str, features: Sequence[str]) -> str:
+    return f"""(
+        WITH cells AS (
+            SELECT name, x, false AS is_fed FROM {stacked(history, features)}
+            UNION ALL SELECT name, x, true FROM {stacked(f"(SELECT DISTINCT * FROM {feed})", features)}
+        ), ranked AS (
+            SELECT *, count(*) FILTER (is_fed) OVER up_to / count(*) FILTER (is_fed) OVER whole
+                      - count(*) FILTER (NOT is_fed) OVER up_to / count(*) FILTER (NOT is_fed) OVER whole AS gap,
+                   x NOT BETWEEN min(x) FILTER (NOT is_fed) OVER whole AND max(x) FILTER (NOT is_fed) OVER whole AS is_out
+            FROM cells WHERE isfinite(x) WINDOW whole AS (PARTITION BY name), up_to AS (PARTITION BY name ORDER BY x)
+        )
+        SELECT '{feed}' AS feed_name, name AS feature,
+               count(*) FILTER (NOT is_fed) AS n_history, count(*) FILTER (is_fed) AS n_feed,
+               if(least(n_history, n_feed) > 0, max(abs(gap)), NULL) AS max_gap,
+               if(least(n_history, n_feed) > 0, count(*) FILTER (is_out), NULL) AS n_outside
+        FROM (SELECT unnest([{each("'{name}'", features)}]) AS name) LEFT JOIN ranked USING (name) GROUP BY name)"""
+
+
+FEATURE_DRIFT = f"""
+    {_drift("hourly_demand", "hour_feed", DEMAND.numeric)} UNION ALL {_drift("web_pages", "page_feed", PAGES.numeric)}"""
+
 MERGED_HISTORY = f"""
     SELECT DISTINCT *, NULL::BIGINT AS message_id FROM hourly_demand ANTI JOIN hour_feed USING (instant)
     UNION ALL BY NAME

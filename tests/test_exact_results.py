@@ -44,6 +44,7 @@ SQL_OF = {
     training_data.demand_history_upsert: training_data_sql.MERGED_HISTORY,
     training_data.page_key_split: training_data_sql.PAGE_SIDES,
     training_data.training_input_check: training_data_sql.UNUSABLE_VALUES,
+    training_data.feed_feature_drift: training_data_sql.FEATURE_DRIFT,
     training_data.page_measure_auc: training_data_sql.MEASURE_AUCS,
     fitting.demand_exact_tree: fitting_sql.EXACT_DEMAND_NODES,
     fitting.page_exact_tree: fitting_sql.EXACT_PAGE_NODES,
@@ -81,6 +82,7 @@ SIZE_DEPENDENT = [
     features.category_frequency_index,
     features.page_feed_vectors,
     features.demand_one_hot_columns,
+    training_data.feed_feature_drift,
     training_data.page_measure_auc,
     fitting.demand_exact_tree,
     fitting.page_exact_tree,

@@ -1,6 +1,7 @@
 """Tables that survive a stop, and the scratch folders below the checkpoint folder."""
 
 import random
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from leafline import storage
+from leafline.operators.lookup import SizedTable
 from leafline.operators.reshape import small_frame
 from leafline.parallel import run_together
 from leafline.plans.training_data import demand_history_upsert
@@ -71,6 +73,28 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch
     assert list(table.log.batches()) == ["snapshot-0", "one"]
 
 
+def test_a_read_scans_and_shuffles_the_snapshot_once(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, ["k"], ["version"])
+    table.create(small_frame(spark, [(1, 5), (2, 0), (None, 0)], VERSIONS))
+    table.upsert("one", small_frame(spark, [(1, 1), (3, None), (None, 1)], VERSIONS))
+    assert set(table.read().collect()) == {(1, 5), (2, 0), (3, None), (None, 1)}
+
+    table.read().explain()
+    steps = re.findall("FileScan|BroadcastExchange|Exchange|SortMergeJoin", capsys.readouterr().out)
+    # The snapshot is the left side of the one join, and the only other scan is that of the changes.
+    assert steps[:2] == ["Exchange", "FileScan"] and steps.count("FileScan") == 2 and "BroadcastExchange" not in steps
+
+
+@pytest.mark.parametrize("listed_keys", [0, 10])
+def test_some_keys_can_be_read_as_they_stood_before_a_batch(spark, tmp_path, monkeypatch, listed_keys):
+    monkeypatch.setattr(keyed_table, "LISTED_KEYS", listed_keys)
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, ["k"], ["version"])
+    for version, keys in enumerate([(1, 2, 3), (3,), (1, 4)]):
+        table.upsert(f"batch-{version}", small_frame(spark, [(key, version) for key in keys], VERSIONS))
+    sought = SizedTable.of(small_frame(spark, [(1,), (3,), (4,)], "k int"))
+    assert sorted(table.read_matching(sought, before="batch-2").collect()) == [(1, 0), (3, 1)]
+
+
 def test_history_is_the_same_however_the_feed_came(spark, odd_dir, tmp_path):
     deliveries = Deliveries(odd_dir, tmp_path / "data", ["hour_feed"], n_parts=2)
     output = str(tmp_path / "history")
@@ -78,7 +102,11 @@ def test_history_is_the_same_however_the_feed_came(spark, odd_dir, tmp_path):
         demand_history_upsert(spark, deliveries.deliver(), output)
     demand_history_upsert(spark, deliveries.folder, output)
     demand_history_upsert(spark, deliveries.deliver(), output)
-    assert_matches_sql(demand_history_upsert(spark, deliveries.folder, output), MERGED_HISTORY, odd_dir)
+    stored = sorted(Path(output).iterdir())
+    history = demand_history_upsert(spark, deliveries.folder, output)
+    assert_matches_sql(history, MERGED_HISTORY, odd_dir)
+    assert sorted(Path(output).iterdir()) == stored
+    assert len({Path(file).parent for file in history.inputFiles()}) == 1
 
 
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
