@@ -20,8 +20,11 @@ import numpy as np
 from leafline.llm.suffixes.external import SpillingQueue, Workspace
 
 MAX_SYMBOLS = 2**31 - 1
-# A tuple's key is its first symbol, a flag that it is a seed, and its turn. Its value is its start and common prefix.
-_SYMBOL_SHIFT, _IS_SEED, _LOW_HALF = 33, 1 << 32, 0xFFFFFFFF
+RUN_SUFFIXES_AT_ONCE = 8_192
+# A tuple's key is its first symbol, a flag that it is a seed, and its turn.
+_SYMBOL_SHIFT, _IS_SEED = 33, 1 << 32
+# Its value is its start, a flag that the suffix it would induce is queued already, and its common prefix.
+_HAS_INDUCED, _COMMON_MASK = 1 << 31, (1 << 31) - 1
 
 
 class SortedSuffixes(NamedTuple):
@@ -40,8 +43,9 @@ def sort_suffixes(text: np.ndarray, n_symbols: int, cap: int, space: Workspace)
     level = _Level(text, n_symbols, cap, space, _classify(text, space))
     stars = _sort_stars(level)
     seeds = ((stars.starts[block], stars.common[block]) for block in space.blocks(len(stars.starts)))
-    upward = _induce(level, seeds, len(stars.starts) + len(text) - np.count_nonzero(level.is_small), small=False)
-    downward = _induce(level, _large_ones_backward(level, upward), len(text), small=True)
+    n_large = len(text) - int(np.count_nonzero(level.is_small))
+    upward = _Induction(level, len(stars.starts) + n_large, small=False).run(seeds)
+    downward = _Induction(level, len(text), small=True).run(_large_ones_backward(level, upward))
     # Going down, a suffix knew its common prefix with the next greater one. The spare last entry is 0.
     return SortedSuffixes(downward.starts[::-1], downward.common[:0:-1])
 
@@ -192,54 +196,87 @@ def _large_ones_backward(level: _Level, upward: SortedSuffixes) -> Iterable[tupl
         yield upward.starts[ranks], np.where(is_before_star, 0, upward.common[ranks + 1])
 
 
-def _induce(level: _Level, seeds: Iterable[tuple[np.ndarray, np.ndarray]], n_out: int, small: bool) -> SortedSuffixes:
-    """Merge sorted seeds with the large suffixes, going up, or with the ``small`` ones, going down.
+class _Induction:
+    """One pass that merges sorted seeds with the large suffixes, going up, or with the ``small`` ones, going down.
 
-    Whenever a suffix leaves the queue, the one that starts a symbol earlier enters it if it is of the wanted kind.
+    Whenever a suffix leaves the queue, its child, which starts a symbol earlier, enters if it is of the wanted kind.
     Suffixes with the same first symbol leave in the order in which they entered, and before the seeds.
     """
-    space, queue, n_seeds = level.space, SpillingQueue(level.space), 0
-
-    def symbols_at(places: np.ndarray) -> np.ndarray:
-        symbols = level.text[places].astype(np.int64)
-        return level.n_symbols - 1 - symbols if small else symbols
-
-    for starts, common in seeds:
-        turns = np.arange(n_seeds, n_seeds := n_seeds + len(starts))
-        queue.push(symbols_at(starts) << _SYMBOL_SHIFT | _IS_SEED | turns, starts.astype(np.int64) << 32 | common)
-
-    in_order, minima = space.zeros(n_out, np.int32), _RangeMinima(int(n_out), level.cap, space)
-    # For each symbol, one more than the turn at which a suffix that starts with it last entered; 0 if none has.
-    entered = space.zeros(level.n_symbols, np.int32)
-    symbol_type, n_done, lot = np.min_scalar_type(level.n_symbols), 0, 1
-    while n_done < n_out:
-        keys, values = queue.peek(4 * lot + 256)
-        starts = values >> 32
-        # Before the first suffix comes the closing 0, which thus leaves last on the way down.
-        parents = (level.is_small[starts - 1] == small).nonzero()[0]
-        symbols = symbols_at(starts[parents] - 1)
-        lot = int(keys.searchsorted(symbols.min() << _SYMBOL_SHIFT | n_done)) if len(parents) else len(keys)
-        queue.drop(lot)
-
-        in_order[n_done : n_done + lot] = starts[:lot]
-        common = values[:lot] & _LOW_HALF
+
+    def __init__(self, level: _Level, n_out: int, small: bool):
+        self._level, self._small, self._n_done = level, small, 0
+        self._queue = SpillingQueue(level.space)
+        self._in_order, self._minima = level.space.zeros(n_out, np.int32), _RangeMinima(n_out, level.cap, level.space)
+        # For each symbol, one more than the turn at which a suffix that starts with it last entered; 0 if none has.
+        self._entered = level.space.zeros(level.n_symbols, np.int32)
+        self._symbol_type = np.min_scalar_type(level.n_symbols)
+
+    def run(self, seeds: Iterable[tuple[np.ndarray, np.ndarray]]) -> SortedSuffixes:
+        n_seeds = lot = 0
+        for starts, common in seeds:
+            turns = np.arange(n_seeds, n_seeds := n_seeds + len(starts))
+            keys = self._symbols_at(starts) << _SYMBOL_SHIFT | _IS_SEED | turns
+            self._queue.push(keys, starts.astype(np.int64) << 32 | common)
+        while self._n_done < len(self._in_order):
+            lot = self._step(*self._queue.peek(4 * lot + 256))
+        return SortedSuffixes(self._in_order, self._minima.values)
+
+    def _step(self, keys: np.ndarray, values: np.ndarray) -> int:
+        """Take as many of the least tuples as come before all their children, queue those, and return how many."""
+        starts, first_turn = values >> 32, self._n_done
+        # The child of the whole text is the closing 0, which thus leaves last on the way down.
+        parents = ((self._level.is_small[starts - 1] == self._small) & (values & _HAS_INDUCED == 0)).nonzero()[0]
+        symbols = self._symbols_at(starts[parents] - 1)
+        lot = int(keys.searchsorted(symbols.min() << _SYMBOL_SHIFT | _IS_SEED)) if len(parents) else len(keys)
+        self._queue.drop(lot)
+        self._put_out(keys[:lot], starts[:lot], values[:lot] & _COMMON_MASK)
+
+        order = symbols[: parents.searchsorted(lot)].astype(self._symbol_type).argsort(kind="stable")
+        parents, symbols = parents[order], symbols[order]
+        children, turns = starts[parents] - 1, parents + first_turn
+        n_in_runs = symbols.searchsorted(keys[lot - 1] >> _SYMBOL_SHIFT, "right")
+        if n_in_runs and (self._queue.peek(1)[0] >> 32 > keys[lot - 1] >> 32).all():
+            self._queue_runs(symbols[0], children[:n_in_runs], turns[:n_in_runs])
+            symbols, children, turns = symbols[n_in_runs:], children[n_in_runs:], turns[n_in_runs:]
+        if len(children):
+            self._queue_children(symbols, children, turns)
+        return lot
+
+    def _put_out(self, keys: np.ndarray, starts: np.ndarray, common: np.ndarray) -> None:
+        first = self._n_done
+        self._in_order[first : first + len(starts)] = starts
         # The first seed with some symbol follows a suffix that it has not been compared with.
-        seams = ((common == 0) & (keys[:lot] & _IS_SEED != 0)).nonzero()[0][n_done == 0 :]
+        seams = (common == 0).nonzero()[0][first == 0 :]
+        seams = seams[keys[seams] & _IS_SEED != 0]
         if len(seams):
-            common[seams] = level.common_prefixes(starts[seams], in_order[seams + (n_done - 1)])
-        minima.put(n_done, common)
-
-        order = symbols[: parents.searchsorted(lot)].astype(symbol_type).argsort(kind="stable")
-        if len(order):
-            parents, symbols = parents[order], symbols[order]
-            turns = parents + n_done
-            is_first = np.concatenate([[True], symbols[1:] != symbols[:-1], [True]])
-            since = np.where(is_first[:-1], entered[symbols], np.concatenate([[0], turns[:-1] + 1]))
-            entered[symbols[is_first[1:]]] = turns[is_first[1:]] + 1
-            # Two suffixes with one first symbol share that, and then what all between their parents share.
-            shared = (np.minimum(minima.least(since, turns), level.cap - 1) + 1) * (since > 0)
-            children = starts[parents] - 1
-            children[children < 0] = len(level.text) - 1
-            queue.push(symbols << _SYMBOL_SHIFT | turns, children << 32 | shared)
-        n_done += lot
-    return SortedSuffixes(in_order, minima.values)
+            common[seams] = self._level.common_prefixes(starts[seams], self._in_order[seams + (first - 1)])
+        self._minima.put(first, common)
+        self._n_done += len(starts)
+
+    def _queue_children(self, symbols: np.ndarray, children: np.ndarray, turns: np.ndarray) -> None:
+        """Two suffixes with one first symbol share that, and then what all suffixes between their parents share."""
+        is_first = np.concatenate([[True], symbols[1:] != symbols[:-1], [True]])
+        since = np.where(is_first[:-1], self._entered[symbols], np.concatenate([[0], turns[:-1] + 1]))
+        self._entered[symbols[is_first[1:]]] = turns[is_first[1:]] + 1
+        common = (np.minimum(self._minima.least(since, turns), self._level.cap - 1) + 1) * (since > 0)
+        children[-1] %= len(self._level.text)
+        self._queue.push(symbols << _SYMBOL_SHIFT | turns, children << 32 | common)
+
+    def _queue_runs(self, symbol: int, children: np.ndarray, turns: np.ndarray) -> None:
+        """Queue children that are next to leave, with their descendants along runs of their symbol.
+
+        These leave generation by generation with nothing between them, and would else take a step each.
+        """
+        text = self._level.text
+        lineages = children - np.arange(1 + min(len(text), RUN_SUFFIXES_AT_ONCE) // (len(children) + 8))[:, None]
+        in_run = np.logical_and.accumulate(text[lineages] == text[children[0]])
+        starts = lineages[in_run]
+        has_induced = np.append(in_run[1:], np.zeros_like(in_run[:1]), axis=0)[in_run]
+        turns = np.append(turns, self._n_done + has_induced.nonzero()[0])
+        self._entered[symbol] = turns[-1] + 1
+        common = self._level.common_prefixes(starts, np.append(self._in_order[self._n_done - 1], starts[:-1]))
+        self._queue.push(symbol << _SYMBOL_SHIFT | turns, starts << 32 | has_induced * _HAS_INDUCED | common)
+
+    def _symbols_at(self, places: np.ndarray) -> np.ndarray:
+        symbols = self._level.text[places].astype(np.int64)
+        return self._level.n_symbols - 1 - symbols if self._small else symbols
