@@ -24,7 +24,7 @@ from leafline.llm.suffixes.external import Workspace
 from leafline.llm.suffixes.shards import FINDINGS_SCHEMA, SPAN_TYPE, search_shards
 from leafline.llm.support.columns import DOCUMENT_KEY, document_key
 from leafline.llm.support.files import mounted_path
-from leafline.llm.support.joins import attach, attach_inner, distill, salted_join
+from leafline.llm.support.joins import attach, attach_inner, distill, join_in_lanes, salted_join
 from leafline.llm.support.packets import Arrivals, combine, deliver, pack, packet_schema, select
 from leafline.llm.support.ragged import Ragged, run_offsets
 from leafline.llm.support.tasks import Columns, by_column, map_batches, map_partitions, utf8, with_computed
@@ -112,7 +112,7 @@ def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
     group = F.when(n_lanes > 1, F.col("anchor")).otherwise(by_stretch)
     shared = counts.where("n_places > 1").select("anchor", "n_rows", group.alias("group"), n_lanes.alias("n_lanes"))
 
-    grouped = salted_join(pieces, SizedTable.of(shared), "anchor", F.xxhash64("doc_no", "start"))
+    grouped = join_in_lanes(pieces, stage(shared), "anchor", F.xxhash64("doc_no", "start"))
     return grouped.groupBy(F.expr(_DOC_ID), "text_hash").agg(
         F.sort_array(F.collect_set(F.array("start", "end", "group", "n_lanes"))).alias("pieces"),
         F.sum(F.col("end") - F.col("start") + window // 4).alias("n_bytes"),

@@ -37,40 +37,48 @@ def attach(docs: DataFrame, findings: SizedTable, how: str = "left") -> DataFram
 
     Findings that are too large to broadcast meet the documents in a hash join, so that no text is sorted.
     """
-    name = unused_name(docs)
-    packed = findings.rows.select(F.struct("*").alias(name))
-    packed = packed.hint("broadcast" if fits_broadcast(findings) else "shuffle_hash")
-    own_key = dict(zip(DOCUMENT_KEY, document_key()))
-    is_match = [own_key[part].eqNullSafe(F.col(name)[part]) for part in findings.rows.columns if part in own_key]
-    added = {field: F.col(name)[field] for field in findings.rows.columns if field not in own_key}
-    return docs.join(packed, is_match, how).withColumns(added).drop(name)
+    return _attach(docs, findings.rows, how, "broadcast" if fits_broadcast(findings) else "shuffle_hash")
 
 
 def attach_inner(docs: DataFrame, findings: SizedTable) -> DataFrame:
-    """Only the documents that have findings, with those. If the keys can be broadcast, no other text is shuffled."""
-    key = [part for part in findings.rows.columns if part in DOCUMENT_KEY]
-    keys = SizedTable(findings.rows.select(key), findings.n_rows, findings.n_rows * KEY_BYTES, KEY_BYTES)
-    if fits_broadcast(keys) and not fits_broadcast(findings):
-        docs = attach(docs, keys, "left_semi")
-    return attach(docs, findings, "inner")
+    """Only the documents that have some bulky findings, with those.
 
+    The findings are always shuffled. If their keys can be broadcast, no other document's text is.
+    """
+    if findings.n_rows * KEY_BYTES <= BROADCAST_BYTES:
+        keys = findings.rows.select([part for part in findings.rows.columns if part in DOCUMENT_KEY])
+        docs = _attach(docs, keys, "left_semi", "broadcast")
+    return _attach(docs, findings.rows, "inner", "shuffle_hash")
 
-def salted_join(rows: DataFrame, table: SizedTable, key: str, salt: Column, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table whose column ``n_rows`` says how many of them have each key.
 
-    A small table is broadcast. Otherwise the rows of a heavy key are dealt out over lanes by ``salt``, a
-    hash of the row, and its entry is copied into each lane. Only the list of heavy keys is broadcast then.
-    """
+def salted_join(rows: DataFrame, table: SizedTable, key: str, salt: Column, how: str = "inner") -> DataFrame:
+    """``join_in_lanes``, unless the table is small enough to broadcast."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.rows), key, how)
-    heaviest = table.rows.where(F.col("n_rows") > LANE_ROWS).orderBy(F.desc("n_rows"), key).limit(HEAVY_KEYS)
+    return join_in_lanes(rows, table.rows, key, salt, how)
+
+
+def join_in_lanes(rows: DataFrame, table: DataFrame, key: str, salt: Column, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a written table whose column ``n_rows`` says how many of them have each key.
+
+    The rows of a heavy key are dealt out over lanes by ``salt``, a hash of the row, and its entry is copied into
+    each lane. Only the capped list of heavy keys is broadcast.
+    """
+    heaviest = table.where(F.col("n_rows") > LANE_ROWS).orderBy(F.desc("n_rows"), key).limit(HEAVY_KEYS)
     lanes = F.broadcast(heaviest.select(key, F.ceil(F.col("n_rows") / LANE_ROWS).alias("_lanes")))
     n_lanes = F.coalesce("_lanes", F.lit(1))
     dealt = rows.join(lanes, key, "left").withColumn("_lane", F.pmod(salt, n_lanes)).drop("_lanes")
-    copied = table.rows.join(lanes, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    copied = table.join(lanes, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
     return dealt.join(copied.drop("_lanes").hint("shuffle_hash"), [key, "_lane"], how).drop("_lane")
 
 
+def _attach(docs: DataFrame, findings: DataFrame, how: str, hint: str) -> DataFrame:
+    name, own_key = unused_name(docs), dict(zip(DOCUMENT_KEY, document_key()))
+    is_match = [own_key[part].eqNullSafe(F.col(name)[part]) for part in findings.columns if part in own_key]
+    added = {field: F.col(name)[field] for field in findings.columns if field not in own_key}
+    return docs.join(findings.select(F.struct("*").alias(name)).hint(hint), is_match, how).withColumns(added).drop(name)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop shuffle files when their query ends, and not only at its next garbage collection."""
