@@ -33,7 +33,7 @@ from leafline.parallel import task_slots
 from leafline.storage import make_folder, scratch_path, stage, stage_and_measure
 
 # Regions with the same anchors form a group. Whole groups make up a shard, and a task sorts a few shards in turn.
-GROUP_BYTES = 256 * 1024
+GROUP_BYTES = 96 * 1024
 SHARD_BYTES = 2 * 1024 * 1024
 SHARDS_PER_TASK = 2
 REGION_WINDOWS = 2_048
