@@ -27,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 
 from leafline.llm.support.columns import DOCUMENT_KEY, document_key
 from leafline.llm.support.hashing import scramble, window_hashes
-from leafline.llm.support.joins import attach, attach_inner, distill, salted_join
+from leafline.llm.support.joins import attach, attach_inner, distill, join_in_lanes
 from leafline.llm.support.packets import Arrivals, Entries, combine, deliver, pack, packet_schema, select
 from leafline.llm.support.ragged import Ragged, offsets_of, ranges, run_offsets, true_runs
 from leafline.llm.support.tasks import Columns, by_column, in_bounded_lots, map_batches, utf8, with_computed
@@ -159,8 +159,8 @@ class _RepeatSearch:
             F.collect_list(F.struct("passage", "n_rows")).alias("requests")
         )
         schema = f"passage {dict(seeds.dtypes)['passage']}, n_rows bigint, words binary"
-        passages = SizedTable.of(map_batches(attach_inner(suspects, SizedTable.of(by_source)), _passages, schema))
-        supplied = salted_join(seeds, passages, "passage", F.xxhash64("doc_id"))
+        passages = stage(map_batches(attach_inner(suspects, SizedTable.of(by_source)), _passages, schema))
+        supplied = join_in_lanes(seeds, passages, "passage", F.xxhash64("doc_id"))
         by_document = supplied.groupBy("doc_id").agg(F.collect_list(F.struct("passage.*", "shift", "words")).alias("seeds"))
         seeded = suspects.join(by_document.hint("merge"), "doc_id")
         extended = with_computed(seeded, self._extend_batch, f"repeats array<{REPEAT_TYPE}>", "text", "seeds")
