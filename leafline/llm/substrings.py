@@ -110,9 +110,9 @@ class _RepeatSearch:
 
     def _seeds(self, suspects: DataFrame) -> DataFrame:
         """Rows of ``doc_id``, a ``passage`` of a partner, and the ``shift`` from own word numbers to the partner's."""
-        grown = map_batches(suspects, self._grown_hits, packet_schema(hash="bigint", doc_id="bigint", start="int"))
-        schema = packet_schema(doc_id="bigint", source_id="bigint", shift="int", start="int")
-        paired = deliver(grown, self.n_buckets, self._partners, schema)
+        place = {"doc_id": "bigint", "version": "int", "start": "int"}
+        grown = map_batches(suspects, self._grown_hits, packet_schema(hash="bigint", **place))
+        paired = deliver(grown, self.n_buckets, self._partners, packet_schema(**place, source_id="bigint", shift="int"))
         seeds = deliver(paired, self.n_buckets, self._chains, "doc_id bigint, shift int, source_id bigint, start int, end int")
         return seeds.select("doc_id", "shift", F.struct("source_id", "start", "end").alias("passage"))
 
@@ -124,6 +124,7 @@ class _RepeatSearch:
         entries = {
             "hash": grown.hashes.view(np.int64),
             "doc_id": batch["doc_id"].to_numpy()[grown.text_nos],
+            "version": batch["text_hash"].to_numpy().astype(np.int32)[grown.text_nos],
             "start": grown.starts.astype(np.int32),
         }
         for is_probe, hits in ((False, is_hit & (short.starts % self.block_words == 0)), (True, is_hit)):
@@ -133,23 +134,24 @@ class _RepeatSearch:
 
     def _partners(self, arrivals: Arrivals) -> Iterator[Columns]:
         for probes, index, found in _earlier_matches(arrivals):
-            pairs = {
-                "doc_id": probes["doc_id"],
-                "source_id": index["doc_id"][found],
-                "shift": index["start"][found] - probes["start"],
-                "start": probes["start"],
-            }
+            pairs = probes | {"source_id": index["doc_id"][found], "shift": index["start"][found] - probes["start"]}
             yield pack(pairs, scramble(probes["doc_id"].view(np.uint64)), self.n_buckets)
 
     def _chains(self, arrivals: Arrivals) -> Iterator[Columns]:
         if not (lots := [entries for _, entries in arrivals]):
             return
         pairs = combine(lots)
-        pairs = select(pairs, np.lexsort([pairs[name] for name in ("start", "shift", "source_id", "doc_id")]))
-        steps = pairs["start"] - np.arange(len(pairs["start"]))
-        runs = run_offsets(pairs["doc_id"], pairs["source_id"], pairs["shift"], steps)
-        seeds = select(pairs, runs[:-1])
-        start, end = seeds["start"] + seeds["shift"], pairs["start"][runs[1:] - 1] + seeds["shift"] + self.min_words
+        diagonal = ("doc_id", "version", "source_id", "shift")
+        pairs = _in_order(pairs, *diagonal, "start")
+        runs = run_offsets(*map(pairs.get, diagonal), pairs["start"] - np.arange(len(pairs["start"])))
+        seeds = select(pairs, runs[:-1]) | {"end": pairs["start"][runs[1:] - 1] + self.min_words}
+
+        # Periodic text has a seed for every period. Of those that start in one block, two cover what all do.
+        seeds = _in_order(seeds, "doc_id", "version", "start")
+        blocks = run_offsets(seeds["doc_id"], seeds["version"], seeds["start"] // self.block_words)
+        by_end = np.lexsort([seeds["end"], np.repeat(blocks[:-1], np.diff(blocks))])
+        seeds = select(seeds, np.union1d(blocks[:-1], by_end[blocks[1:] - 1]))
+        start, end = seeds["start"] + seeds["shift"], seeds["end"] + seeds["shift"]
         yield seeds | {"start": np.maximum(start - self.block_words, 0), "end": end + self.block_words}
 
     def _extended(self, suspects: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -199,8 +201,12 @@ def _earlier_matches(arrivals: Arrivals) -> Iterator[tuple[Entries, Entries, np.
 
 def _earliest_by_hash(entries: Entries) -> Entries:
     """One entry per hash, the least by its other fields, in ascending order of the hashes."""
-    order = np.lexsort(list(entries.values())[::-1])
-    return select(entries, order[run_offsets(entries["hash"][order])[:-1]])
+    entries = _in_order(entries, *entries)
+    return select(entries, run_offsets(entries["hash"])[:-1])
+
+
+def _in_order(entries: Entries, *names: str) -> Entries:
+    return select(entries, np.lexsort([entries[name] for name in reversed(names)]))
 
 
 def _hits(arrivals: Arrivals) -> Iterator[Columns]:
