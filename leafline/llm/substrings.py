@@ -4,7 +4,7 @@ A repeat of n words holds a whole block if its source is cut into blocks of n/2,
 
 1. Every rolling window of block length probes that index. Documents without a hit take no further part.
 2. A block may stand in any number of documents, so a hit is not paired with them all. For each way of growing it to
-   n words, it takes as its partner the earliest indexed occurrence that grows alike.
+   n words, it takes as its partner one earlier indexed occurrence that grows alike.
 3. Hits that continue each other in one partner form a seed, which is extended word by word in both directions.
 
 Hashes only propose partners. What is removed has been compared as text.
@@ -38,6 +38,7 @@ from leafline.storage import stage, stage_and_measure
 REPEAT_TYPE = "struct<start: int, end: int, source_id: bigint, source_start: int>"
 # The grown hits of so much text go to one task.
 BUCKET_TEXT_BYTES = 6 * 1024 * 1024
+FREQUENT_IN_BATCH = 16
 
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
@@ -46,8 +47,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Remove every word in a run of ``min_words`` that a document with a smaller id also has.
 
     Adds ``repeats``, ``n_words``, ``n_removed`` and ``kept_text``. A repeat has its ``start`` and exclusive ``end`` in
-    words from 0, and where its source has it. It ends where the two differ, or inside a repeat of a still earlier
-    source. Words are runs between ASCII white space, and a removed word takes the space after it along.
+    words from 0, and where its source has it. It ends where the two differ, or inside the next repeat.
+    Words are runs between ASCII white space, and a removed word takes the space after it along.
 
     All runs are judged on the input. A null text is empty. Rows that share an id are not earlier than each other, and
     a row with a null id is neither earlier nor later than any: it stays whole and is no source.
@@ -127,10 +128,26 @@ class _RepeatSearch:
             "version": batch["text_hash"].to_numpy().astype(np.int32)[grown.text_nos],
             "start": grown.starts.astype(np.int32),
         }
-        for is_probe, hits in ((False, is_hit & (short.starts % self.block_words == 0)), (True, is_hit)):
+
+        def around(hits: np.ndarray) -> Entries:
             n_before = offsets_of(np.bincount(short.places[hits], minlength=len(words.values)))
-            holds_hit = n_before[grown.places + self.min_words - self.block_words + 1] > n_before[grown.places]
-            yield pack(select(entries, holds_hit), grown.hashes[holds_hit], self.n_buckets, is_probe)
+            return select(entries, n_before[grown.places + self.min_words - self.block_words + 1] > n_before[grown.places])
+
+        yield from self._salted(_earliest_by_hash(around(is_hit & (short.starts % self.block_words == 0))), around(is_hit))
+
+    def _salted(self, index: Entries, probes: Entries) -> Iterator[Columns]:
+        """Packets in which a window that many documents have does not draw them all to one task.
+
+        Only the earliest of them in this batch looks for a partner in the whole corpus. The others meet that one
+        in a bucket of the batch's own choice.
+        """
+        hashes, counts = np.unique(probes["hash"], return_counts=True)
+        frequent = select(index, np.isin(index["hash"], hashes[counts > FREQUENT_IN_BATCH]))
+        is_settled, salt = _look_up(frequent, probes)[0], np.bitwise_xor.reduce(hashes)
+        for entries, is_probe in ((index, False), (select(probes, ~is_settled), True)):
+            yield pack(entries, entries["hash"].view(np.uint64), self.n_buckets, is_probe)
+        for entries, is_probe in ((frequent, False), (select(probes, is_settled), True)):
+            yield pack(entries, scramble((entries["hash"] ^ salt).view(np.uint64)), self.n_buckets, is_probe)
 
     def _partners(self, arrivals: Arrivals) -> Iterator[Columns]:
         for probes, index, found in _earlier_matches(arrivals):
@@ -194,11 +211,18 @@ def _earlier_matches(arrivals: Arrivals) -> Iterator[tuple[Entries, Entries, np.
         if not is_probe:
             index = _earliest_by_hash(combine([index, entries]) if index else entries)
         elif index:
-            found = np.minimum(np.searchsorted(index["hash"], entries["hash"]), len(index["hash"]) - 1)
-            is_hit = (index["hash"][found] == entries["hash"]) & (index["doc_id"][found] < entries["doc_id"])
+            is_hit, found = _look_up(index, entries)
             yield select(entries, is_hit), index, found[is_hit]
 
 
+def _look_up(index: Entries, probes: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each probe's hash is in the index under an earlier document, and if so, where."""
+    found = np.searchsorted(index["hash"][:-1], probes["hash"])
+    if not len(index["hash"]):
+        return np.zeros(len(found), bool), found
+    return (index["hash"][found] == probes["hash"]) & (index["doc_id"][found] < probes["doc_id"]), found
+
+
 def _earliest_by_hash(entries: Entries) -> Entries:
     """One entry per hash, the least by its other fields, in ascending order of the hashes."""
     entries = _in_order(entries, *entries)

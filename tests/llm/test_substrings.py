@@ -6,7 +6,7 @@ import pytest
 
 from leafline.llm.substrings import remove_repeats
 from tests.llm.brute_force import words_of, words_of_earlier_documents
-from tests.llm.corpora import Doc, as_frame, in_given_order
+from tests.llm.corpora import Doc, as_frame, in_given_order, prose
 
 
 def assert_like_brute_force(docs, result, width):
@@ -31,3 +31,9 @@ def test_blocks_that_stand_in_many_different_surroundings(spark, width):
     chance = random.Random(width)
     docs = [Doc(no, " ".join(chance.choices("ab", k=chance.randrange(40)))) for no in range(150)]
     assert_like_brute_force(docs, in_given_order(remove_repeats(as_frame(spark, docs), width)), width)
+
+
+def test_batches_that_share_passages_and_periods_still_leave_only_the_first_document_whole(spark):
+    docs = [Doc(no, f"{prose(no % 30, no)} {prose(60, 'shared')} {'to and fro ' * (no % 40)}") for no in range(200)]
+    result = remove_repeats(as_frame(spark, docs).repartition(5, "doc_id"))
+    assert_like_brute_force(docs, in_given_order(result), 50)
