@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from leafline.llm.bpe.lockstep import count_survivors
 from leafline.llm.bpe.segment_tree import merge_by_trees
 from leafline.llm.bpe.vocabulary import Vocabulary
-from leafline.llm.support.ragged import offsets_of
+from leafline.llm.support.ragged import blocks_within, little_endian, offsets_of
 from leafline.llm.support.tasks import Columns, with_computed
 
+IDS_AT_ONCE = 2**16
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text``; none for a null or empty one."""
@@ -42,15 +44,16 @@ def decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(docs, compute, "decoded string", "ids")
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encode`` and then ``decode``, in one pass."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """``encode`` and then ``decode``, in one pass. If ``packed``, the ids come as little-endian 32-bit numbers."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(texts: pa.Array) -> Columns:
         ids = encode_batch(texts, shared.value)
-        return {"ids": ids, "decoded": decode_batch(ids, shared.value)}
+        return {"ids": little_endian(ids) if packed else ids, "decoded": decode_batch(ids, shared.value)}
 
-    return with_computed(docs, compute, "ids array<int>, decoded string", F.make_valid_utf8("text"))
+    schema = f"ids {'binary' if packed else 'array<int>'}, decoded string"
+    return with_computed(docs, compute, schema, F.make_valid_utf8("text"))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -69,10 +72,12 @@ def encode_batch(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 
 
 def decode_batch(ids: pa.ListArray, vocabulary: Vocabulary) -> list[str]:
-    numbers, unknown = ids.flatten().fill_null(-1).to_numpy(), len(vocabulary.spellings) - 1
-    spelled = vocabulary.spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
-    texts = spelled.joined(offsets_of(ids.value_lengths().fill_null(0).to_numpy())).to_binary()
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    texts, lengths, unknown = [], ids.value_lengths().fill_null(0).to_numpy(), len(vocabulary.spellings) - 1
+    for block in blocks_within(lengths, IDS_AT_ONCE):
+        numbers = ids[block].flatten().fill_null(-1).to_numpy()
+        spelled = vocabulary.spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
+        texts += spelled.joined(offsets_of(lengths[block])).to_binary().to_pylist()
+    return [text.decode(errors="replace") for text in texts]
 
 
 def count_batch(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 
 import pyarrow as pa
@@ -17,7 +16,7 @@ from leafline.llm.simhash import near_duplicate_groups
 from leafline.llm.substrings import remove_repeats
 from leafline.llm.suffixes import remove_repeated_bytes
 from leafline.llm.support.columns import text_or_empty
-from leafline.llm.support.ragged import Ragged
+from leafline.llm.support.ragged import little_endian
 from leafline.llm.support.tasks import Columns, with_computed
 from leafline.llm.tables import BYTE_LEVEL_TOKENIZER, WORD_LEVEL_TOKENIZER, read_documents, read_table, tokenizer_file
 from leafline.storage import scratch_path, scratch_scope
@@ -101,9 +100,11 @@ def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER, tokenizer_dir))
-    decoded = bpe.round_trip(read_documents(spark, data_dir), vocabulary)
-    return with_computed(decoded, _sha256_of_ids, "ids_sha256 string", "ids").select(
-        "doc_id", _size("ids").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    return bpe.round_trip(read_documents(spark, data_dir), vocabulary, packed=True).select(
+        "doc_id",
+        F.expr("length(ids) div 4 AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -152,13 +153,4 @@ def _n_bytes() -> Column:
 
 
 def _crc32_of_ids(ids: pa.ListArray) -> Columns:
-    return {"ids_crc32": [zlib.crc32(packed) for packed in _little_endian(ids)]}
-
-
-def _sha256_of_ids(ids: pa.ListArray) -> Columns:
-    return {"ids_sha256": [hashlib.sha256(packed).hexdigest() for packed in _little_endian(ids)]}
-
-
-def _little_endian(ids: pa.ListArray) -> list[bytes]:
-    numbers = ids.flatten().to_numpy().astype("<u4")
-    return Ragged.of_lengths(numbers, ids.value_lengths().to_numpy()).to_binary().to_pylist()
+    return {"ids_crc32": list(map(zlib.crc32, little_endian(ids).to_pylist()))}

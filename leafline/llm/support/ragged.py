@@ -56,6 +56,11 @@ class Ragged:
         return pa.Array.from_buffers(pa.binary(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(self.values)])
 
 
+def little_endian(lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list of numbers as the bytes of unsigned 32-bit ones."""
+    return Ragged.of_lengths(lists.flatten().to_numpy().astype("<u4"), lists.value_lengths().to_numpy()).to_binary()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Zero and the running totals."""
     return np.cumulative_sum(np.asarray(lengths), dtype=np.int64, include_initial=True)
