@@ -32,7 +32,8 @@ class PreTokenizer:
     def __init__(self, byte_ids: Sequence[int], specials: Mapping[bytes, int]):
         self._byte_ids = np.array(byte_ids, np.int64)
         self._specials = dict(specials)
-        self._special_pattern = re.compile(b"|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or b"(?!)")
+        longest_first = sorted(specials, key=len, reverse=True)
+        self._special_pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         self._classes = _character_classes()
 
     def split(self, texts: pa.Array) -> tuple[Ragged, Ragged]:

@@ -1,7 +1,7 @@
 """Connected components of a graph of any size.
 
-Rounds of the large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014)
-turn each component into a star. Before each round every task contracts the links that it holds, which saves most rounds.
+Alternating large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014)
+turn each component into a star. In between, every task contracts the links that it holds, which saves most steps.
 """
 
 from __future__ import annotations
@@ -64,7 +64,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    return _with_least_beside(links, "node").selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+    beside = _with_least_beside(links, "node")
+    return beside.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _with_least_beside(links: DataFrame, end: str) -> DataFrame:

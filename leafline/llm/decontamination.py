@@ -45,12 +45,14 @@ def contamination(index: PhraseIndex, benchmark: DataFrame, rule: ContaminationR
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    hit = tallies.withColumn("n_hit", _covered(F.col("spans"))).withColumn("row", F.expr("explode(sequence(1, n_rows))"))
+    hit = tallies.withColumn("n_hit", _covered(F.col("spans"))).selectExpr("*", "explode(sequence(1, n_rows))")
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= rule.min_hit_percent * F.col("n_words"))
     return hit.select(*DOCUMENT_KEY, "n_words", "n_hit", "item_ids", contaminated.alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """The rows that are not contaminated, unchanged. The index is built for this one search and then removed."""
     spark = docs.sparkSession
 

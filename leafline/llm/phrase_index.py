@@ -34,7 +34,7 @@ _CONTENTS_TERM = b""
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """Rows of ``segment``, ``term`` and either its packed ``gaps`` or, for the empty term, the segment's ``contents``."""
+    """Rows of ``segment``, ``term`` and its packed ``gaps`` or, for the empty term, the segment's ``contents``."""
 
     rows: DataFrame
 
@@ -122,7 +122,7 @@ def _matches(lists: pa.Table, window: int | None, slop: int) -> Iterator[Columns
 def _windows(
     terms: np.ndarray, offsets: np.ndarray, window: int | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Item numbers, starts and terms of each item's distinct windows, but for those with a term of -1, a missing one."""
+    """Item numbers, starts and terms of each item's distinct windows, but for those with a missing term (-1)."""
     n_words = np.diff(offsets)
     widths = n_words if window is None else np.minimum(n_words, window)
     for width in np.unique(widths[widths > 0]).tolist():

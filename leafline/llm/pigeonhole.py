@@ -9,10 +9,10 @@ all values within them, and verifies what it finds. The estimates steer only the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,12 @@ from leafline.parallel import task_slots
 
 # Shuffling a probe costs about as much as verifying so many candidates.
 PROBE_COST = 30
+MIN_PART_BITS = 20
 HISTOGRAM_BITS = 11
 # A value of a part is crowded if more fingerprints than this have it. The most crowded ones get finer keys.
 CROWDED_FINGERPRINTS = 4_096
 MAX_CROWDED_VALUES = 30_000
+FINER_KEY_BLOCKS = 5
 ENTRIES_AT_ONCE = 1_000_000
 
 
@@ -67,9 +69,11 @@ class Part:
         at_distance = np.eye(1, width)
         for histogram in self.histograms:
             shares = histogram.shares[_gather(fingerprints, histogram.bits)]
-            at_distance = np.column_stack([(at_distance[:, : d + 1] * shares[:, d::-1]).sum(axis=1) for d in range(width)])
+            products = (at_distance[:, : distance + 1] * shares[:, distance::-1] for distance in range(width))
+            at_distance = np.column_stack([product.sum(axis=1) for product in products])
         n_probes = np.array([math.comb(len(self.bits), distance) for distance in range(width)])
-        return np.cumulative_sum(self.n_fingerprints * at_distance + PROBE_COST * n_probes, axis=1, include_initial=True)
+        added_costs = self.n_fingerprints * at_distance + PROBE_COST * n_probes
+        return np.cumulative_sum(added_costs, axis=1, include_initial=True)
 
     def keys(self, fingerprints: np.ndarray, threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The keys of all values within ``threshold`` of each fingerprint's, and for each key its fingerprint.
@@ -79,9 +83,9 @@ class Part:
         """
         mask = _mask(self.bits)
         flips = np.array([_mask(some) for size in range(threshold + 1) for some in combinations(self.bits, size)])
-        outside = np.array_split(np.setdiff1d(np.arange(64), self.bits), self.max_distance + 5)
-        finer_masks = np.array([~_mask(np.concatenate([[], *some])) for some in combinations(outside, self.max_distance)])
-        for block in blocks_within(np.full(len(fingerprints), len(flips)), ENTRIES_AT_ONCE // len(finer_masks) * 8):
+        outside = np.array_split(np.setdiff1d(np.arange(64), self.bits), self.max_distance + FINER_KEY_BLOCKS)
+        finer_masks = np.array([~_mask(chain(*some)) for some in combinations(outside, self.max_distance)])
+        for block in blocks_within(np.full(len(fingerprints), len(flips)), ENTRIES_AT_ONCE):
             values = (fingerprints[block, None] ^ flips).ravel()
             owners = np.repeat(fingerprints[block], len(flips))
             is_crowded = np.isin(values & mask, self.crowded)
@@ -158,8 +162,8 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
 
 
 def _number_of_parts(n_rows: int, max_distance: int) -> int:
-    """Parts are kept wide enough that a probe meets few fingerprints by chance, and narrow enough to need few probes."""
-    width = max(16, math.log2(max(1, n_rows) / PROBE_COST)) + 1
+    """Narrow parts need few probes, but a probe should not meet more fingerprints by chance than it costs."""
+    width = max(MIN_PART_BITS, math.log2(max(1, n_rows) / PROBE_COST))
     return max(2, min(max_distance + 1, int(64 // width)))
 
 
@@ -217,7 +221,7 @@ def _key(values: np.ndarray, masks: np.ndarray) -> np.ndarray:
     return scramble(scramble(values[:, None] & masks) + masks).ravel()
 
 
-def _mask(bits: Sequence[int]) -> np.uint64:
+def _mask(bits: Iterable[int]) -> np.uint64:
     return np.uint64(sum(1 << int(bit) for bit in bits))
 
 

@@ -37,7 +37,7 @@ def invert(texts: pa.Array) -> tuple[pa.Array, Ragged, np.ndarray]:
 
 
 def pack_gaps(positions: Ragged) -> pa.Array:
-    """Each list, none of them empty, as the gaps between its positions, in seven bits a byte. A high bit says "more"."""
+    """Each list, none of them empty, as the gaps between its positions: seven bits a byte, and a bit for "more"."""
     firsts = positions.offsets[:-1]
     gaps = np.diff(positions.values, prepend=0)
     gaps[firsts] = positions.values[firsts]

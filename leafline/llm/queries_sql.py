@@ -14,7 +14,8 @@ QUALITY_VERDICTS = r"""
         GROUP BY doc_id
     ), lines AS (
         SELECT doc_id, source, md5(body) AS version, line, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS n,
-               regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D\p{P}]+', '', 'g'), '[0-9]+', '0', 'g') AS plain
+               regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D\p{P}]+', '', 'g'), '[0-9]+', '0', 'g')
+               AS plain
         FROM (SELECT *, unnest(string_split(body, chr(10))) AS line FROM docs)
     ), marked AS (
         SELECT *, plain <> '' AND (count(DISTINCT version) OVER (PARTITION BY source, plain) > 10
@@ -69,7 +70,8 @@ REPEATED_PASSAGES = r"""
     ), started AS (
         SELECT *, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS starts_repeat FROM placed
     ), judged AS (
-        SELECT *, bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS goes FROM started
+        SELECT *, bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS goes
+        FROM started
     )
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
            sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
@@ -85,6 +87,7 @@ ARCHIVED_PAGES = """
                   AS refers_to
         FROM payloads
     )
-    SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    SELECT page_id, payload_bytes, payload_digest,
+           if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
     FROM referring
 """

@@ -80,7 +80,8 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 
 def _shared_fingerprints(marks: DataFrame, max_distance: int) -> DataFrame:
     """The fingerprints of the groups of several rows, with their ``n_rows``, ``group`` and its ``least_id``."""
-    distinct = SizedTable.of(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs")))
+    counts = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs"))
+    distinct = SizedTable.of(counts)
     roots = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.rows.join(roots, "fingerprint", "left").withColumn("group", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("group").agg(
@@ -95,5 +96,6 @@ def _surplus(groups: DataFrame) -> DataFrame:
     members = stage(groups.where("group IS NOT NULL").groupBy("group", *DOCUMENT_KEY).count())
     rank = F.struct(F.isnull("doc_id"), *DOCUMENT_KEY)
     firsts = SizedTable.of(members.groupBy("group").agg(F.min(rank).alias("first"), F.count("*").alias("n_rows")))
-    judged = salted_join(members, firsts, "group", F.xxhash64(*DOCUMENT_KEY)).withColumn("stays", F.col("first") == rank)
+    beside_first = salted_join(members, firsts, "group", F.xxhash64(*DOCUMENT_KEY))
+    judged = beside_first.withColumn("stays", F.col("first") == rank)
     return judged.where("NOT stays OR count > 1").select(*DOCUMENT_KEY, "stays")

@@ -56,7 +56,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     repeats = distill(docs.sparkSession, lambda: _RepeatSearch(min_words, task_slots(docs.sparkSession)).run(docs))
     marked = attach(docs, repeats).withColumn("repeats", F.coalesce("repeats", F.array()))
     schema = "n_words bigint, n_removed bigint, kept_text binary"
-    return with_computed(marked, _cut_batch, schema, "text", "repeats").withColumn("kept_text", F.expr("string(kept_text)"))
+    cut = with_computed(marked, _cut_batch, schema, "text", "repeats")
+    return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,8 @@ class _RepeatSearch:
         place = {"doc_id": "bigint", "version": "int", "start": "int"}
         grown = map_batches(suspects, self._grown_hits, packet_schema(hash="bigint", **place))
         paired = deliver(grown, self.n_buckets, self._partners, packet_schema(**place, source_id="bigint", shift="int"))
-        seeds = deliver(paired, self.n_buckets, self._chains, "doc_id bigint, shift int, source_id bigint, start int, end int")
+        schema = "doc_id bigint, shift int, source_id bigint, start int, end int"
+        seeds = deliver(paired, self.n_buckets, self._chains, schema)
         return seeds.select("doc_id", "shift", F.struct("source_id", "start", "end").alias("passage"))
 
     def _grown_hits(self, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -131,9 +133,11 @@ class _RepeatSearch:
 
         def around(hits: np.ndarray) -> Entries:
             n_before = offsets_of(np.bincount(short.places[hits], minlength=len(words.values)))
-            return select(entries, n_before[grown.places + self.min_words - self.block_words + 1] > n_before[grown.places])
+            last_places = grown.places + self.min_words - self.block_words
+            return select(entries, n_before[last_places + 1] > n_before[grown.places])
 
-        yield from self._salted(_earliest_by_hash(around(is_hit & (short.starts % self.block_words == 0))), around(is_hit))
+        index = _earliest_by_hash(around(is_hit & (short.starts % self.block_words == 0)))
+        yield from self._salted(index, around(is_hit))
 
     def _salted(self, index: Entries, probes: Entries) -> Iterator[Columns]:
         """Packets in which a window that many documents have does not draw them all to one task.
@@ -180,13 +184,15 @@ class _RepeatSearch:
         schema = f"passage {dict(seeds.dtypes)['passage']}, n_rows bigint, words binary"
         passages = stage(map_batches(attach_inner(suspects, SizedTable.of(by_source)), _passages, schema))
         supplied = join_in_lanes(seeds, passages, "passage", F.xxhash64("doc_id"))
-        by_document = supplied.groupBy("doc_id").agg(F.collect_list(F.struct("passage.*", "shift", "words")).alias("seeds"))
+        seed = F.struct("passage.*", "shift", "words")
+        by_document = supplied.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
         seeded = suspects.join(by_document.hint("merge"), "doc_id")
         extended = with_computed(seeded, self._extend_batch, f"repeats array<{REPEAT_TYPE}>", "text", "seeds")
         return extended.select(*DOCUMENT_KEY, "repeats").dropDuplicates(DOCUMENT_KEY)
 
     def _extend_batch(self, texts: pa.Array, seeds: pa.Array) -> Columns:
-        return {"repeats": [sorted(set(self._extend(text.split(), own))) for text, own in zip(utf8(texts), seeds.to_pylist())]}
+        repeats = map(self._extend, map(bytes.split, utf8(texts)), seeds.to_pylist())
+        return {"repeats": [sorted(set(own)) for own in repeats]}
 
     def _extend(self, words: list[bytes], seeds: list[dict[str, Any]]) -> Iterator[tuple[int, int, int, int]]:
         for seed in seeds:

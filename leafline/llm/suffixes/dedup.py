@@ -74,13 +74,16 @@ def _repeated_spans(docs: DataFrame, window: int, spill_dir: str | None) -> Data
 
     space = Workspace(spill_dir or mounted_path(make_folder(spark, scratch_path(spark))))
     found = _search(attach_inner(texts, shared), shared.rows.agg(F.sum("n_bytes")).first()[0] or 0, window, space)
-    spans = found.selectExpr(_DOC_ID, "text_hash", "start", "end").union(copies.selectExpr(*DOCUMENT_KEY, "0", "n_bytes"))
-    return spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
+    whole_texts = copies.selectExpr(*DOCUMENT_KEY, "0", "n_bytes")
+    spans = found.selectExpr(_DOC_ID, "text_hash", "start", "end").union(whole_texts)
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return spans.groupBy(*DOCUMENT_KEY).agg(in_order.alias("removed_spans"))
 
 
 def _exact_copies(texts: DataFrame) -> DataFrame:
     """The documents whose whole text is in several rows, with their ``n_bytes`` and whether they are the first."""
-    digests = stage(texts.selectExpr(*DOCUMENT_KEY, "octet_length(text) AS n_bytes", "unhex(sha2(text, 256)) AS digest"))
+    described = "octet_length(text) AS n_bytes", "unhex(sha2(text, 256)) AS digest"
+    digests = stage(texts.selectExpr(*DOCUMENT_KEY, *described))
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
     copies = salted_join(digests, SizedTable.of(groups.where("n_rows > 1")), "digest", F.xxhash64("doc_id"))
     return stage(copies.selectExpr(*DOCUMENT_KEY, "n_bytes", "doc_id <=> first_id AS is_first").distinct())
@@ -130,7 +133,8 @@ def _search(suspects: DataFrame, n_bytes: int, window: int, space: Workspace) ->
         .sortWithinPartitions("group")
     )
     search = partial(search_shards, window=window, shard_bytes=SHARD_BYTES, space=space)
-    findings, size = stage_and_measure(map_partitions(regions, search, FINDINGS_SCHEMA), n_open="sum(size(open_starts))")
+    searched = map_partitions(regions, search, FINDINGS_SCHEMA)
+    findings, size = stage_and_measure(searched, n_open="sum(size(open_starts))")
     spans = findings.select("doc_no", "text_hash", F.inline("spans"))
     if not size["n_open"]:
         return spans
@@ -175,7 +179,8 @@ def _listed_twice(arrivals: Arrivals, window: int) -> Iterator[Columns]:
 
 
 def _cut_batch(texts: pa.Array, spans: pa.Array) -> Columns:
-    return by_column(["removed_spans", "n_removed", "kept_bytes", "kept_text"], map(_cut, utf8(texts), spans.to_pylist()))
+    names = ["removed_spans", "n_removed", "kept_bytes", "kept_text"]
+    return by_column(names, map(_cut, utf8(texts), spans.to_pylist()))
 
 
 def _cut(text: bytes, spans: list[dict[str, int]] | None) -> tuple[list[dict[str, int]], int, bytes, bytes]:

@@ -63,7 +63,7 @@ class _Level:
         common, going, depth, width = np.zeros(len(left), np.int64), np.arange(len(left)), 0, 4
         while len(going) and depth < self.cap:
             steps = np.arange(depth, depth + width)[:, None]
-            agree = self.text.take(left[going] + steps, mode="clip") == self.text.take(right[going] + steps, mode="clip")
+            agree = np.equal(*(self.text.take(starts[going] + steps, mode="clip") for starts in (left, right)))
             n_agreeing = np.logical_and.accumulate(agree).sum(axis=0)
             common[going] += n_agreeing
             going, depth = going[n_agreeing == width], depth + width
@@ -139,7 +139,7 @@ def _sort_stars(level: _Level) -> SortedSuffixes:
 def _name_stretches(level: _Level, stars: np.ndarray) -> tuple[np.ndarray, int]:
     """Name the stretch from each star through the next by the number of lesser ones; also count the distinct names.
 
-    Each round sorts the stretches that have not ended yet by their name so far and their next few symbols.
+    Each pass sorts the stretches that have not ended yet by their name so far and their next few symbols.
     """
     space, code_bits = level.space, (2 * level.n_symbols).bit_length()
     n_codes = (63 - len(stars).bit_length()) // code_bits

@@ -14,13 +14,17 @@ from leafline.llm.support.ragged import Ragged, ranges, run_offsets, true_runs
 from leafline.llm.support.tasks import Columns
 
 SPAN_TYPE = "struct<start: int, end: int>"
-FINDINGS_SCHEMA = f"doc_no bigint, text_hash bigint, spans array<{SPAN_TYPE}>, open_starts array<int>, open_digests binary"
+FINDINGS_SCHEMA = (
+    f"doc_no bigint, text_hash bigint, spans array<{SPAN_TYPE}>, open_starts array<int>, open_digests binary"
+)
 
 # Symbol 0 closes a shard, byte b is symbol b + 1, and this one follows each region.
 _DIVIDER = 257
 
 
-def search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int, space: Workspace) -> Iterator[Columns]:
+def search_shards(
+    batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int, space: Workspace
+) -> Iterator[Columns]:
     """Gather regions, which come in the order of their ``group``, into shards of whole groups, and search each."""
     held, n_bytes, last_group = [], 0, None
     for batch in batches:

@@ -58,4 +58,4 @@ def _arrivals(batches: Iterator[pa.RecordBatch]) -> Arrivals:
         lists = batch.drop_columns("is_probe")
         for is_probe, part in ((False, lists[:n_index]), (True, lists[n_index:])):
             if len(part):
-                yield is_probe, {name: part[name].flatten().to_numpy(zero_copy_only=False) for name in part.column_names}
+                yield is_probe, {name: np.asarray(part[name].flatten()) for name in part.column_names}

@@ -83,7 +83,8 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.StringArray) -> Ragged:
         words = pc.ascii_split_whitespace(texts)
         numbered = pc.dictionary_encode(words.flatten())
-        return self._ids_of(utf8(numbered.dictionary)).take(numbered.indices.to_numpy()).joined(words.offsets.to_numpy())
+        by_word = self._ids_of(utf8(numbered.dictionary)).take(numbered.indices.to_numpy())
+        return by_word.joined(words.offsets.to_numpy())
 
     def _ids_of(self, words: list[bytes]) -> Ragged:
         packed = list(map(self._known.get, words))

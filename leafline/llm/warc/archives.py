@@ -104,8 +104,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     def rewrite(batch: pa.RecordBatch) -> Iterator[Columns]:
         for source in batch["path"].to_pylist():
             name = f"{hashlib.sha256(source.encode()).hexdigest()[:16]}-{posixpath.basename(source)}"
-            path = f"{folder}/{name}"
-            with new_file(f"{folder}/index/{name}.jsonl") as sidecar, new_file(path) as archive, open_file(source) as file:
+            path, index_path = f"{folder}/{name}", f"{folder}/index/{name}.jsonl"
+            with new_file(index_path) as sidecar, new_file(path) as archive, open_file(source) as file:
                 n_records, n_bytes = rewrite_as_members(file, archive, sidecar, name), archive.tell()
             yield {"path": [path], "n_records": [n_records], "n_bytes": [n_bytes]}
 

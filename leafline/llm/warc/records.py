@@ -30,7 +30,9 @@ class Head(NamedTuple):
         return int(self.fields["content-length"])
 
 
-def page_record(page_id: int | None, url: str | None, payload: bytes, digest: str, first_id: int | None, date: str) -> bytes:
+def page_record(
+    page_id: int | None, url: str | None, payload: bytes, digest: str, first_id: int | None, date: str
+) -> bytes:
     """A response with the payload or, if the page ``first_id`` holds that already, a revisit without it."""
     http_head = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     block = http_head + payload if first_id is None else http_head
@@ -76,9 +78,8 @@ def read_head(stream: BinaryIO) -> Head | None:
 
 def fields_of(head: bytes) -> dict[str, str]:
     """The fields that follow the first line of a WARC or HTTP head. An indented line continues the one before."""
-    lines = re.sub(rb"\r?\n[ \t]+", b" ", head).split(b"\n")[1:]
-    named = (line.partition(b":") for line in lines)
-    return {name.lower().decode("latin-1"): value.strip().decode(errors="replace") for name, colon, value in named if colon}
+    lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")[1:]
+    return {name.lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
 
 
 def _head(first_line: str, fields: Mapping[str, object]) -> bytes:

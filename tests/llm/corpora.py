@@ -73,7 +73,8 @@ def odd_corpus() -> list[Doc]:
 
 def as_frame(spark: SparkSession, rows: Iterable[Doc]) -> DataFrame:
     """The rows with their position as ``no``, and a column of its own name under each of the ``CLASHING`` names."""
-    frame = small_frame(spark, ((no, *row) for no, row in enumerate(rows)), "no int, doc_id bigint, text string, source string")
+    numbered = ((no, *row) for no, row in enumerate(rows))
+    frame = small_frame(spark, numbered, "no int, doc_id bigint, text string, source string")
     return frame.withColumns({name: F.lit(name) for name in CLASHING})
 
 

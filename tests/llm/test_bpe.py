@@ -44,7 +44,8 @@ def test_any_texts_are_encoded_counted_and_decoded_like_the_library(vocabulary,
 
 def test_contractions_and_white_space_in_every_order(vocabulary, library):
     chance = random.Random(0)
-    assert_like_library(["".join(chance.choices(SCRAPS, k=chance.randrange(12))) for _ in range(20_000)], vocabulary, library)
+    texts = ["".join(chance.choices(SCRAPS, k=chance.randrange(12))) for _ in range(20_000)]
+    assert_like_library(texts, vocabulary, library)
 
 
 def test_characters_of_all_planes_are_classed_like_the_library(vocabulary, library):
@@ -83,7 +84,8 @@ def test_odd_rows_keep_their_columns_and_come_back_as_they_were(odd_rows, odd_do
     result = in_given_order(count_tokens(decode(encode(clashing, vocabulary), vocabulary), vocabulary))
     for doc, row in zip(odd_rows, result, strict=True):
         ids = library.encode(doc.text or "").ids
-        assert (row["doc_id"], row["ids"], row["n_tokens"], row["decoded"]) == (doc.doc_id, ids, len(ids), doc.text or "")
+        assert (row["doc_id"], row["ids"], row["n_tokens"]) == (doc.doc_id, ids, len(ids))
+        assert row["decoded"] == (doc.text or "")
 
 
 def test_bytes_that_are_no_text_become_replacement_characters(spark, vocabulary):

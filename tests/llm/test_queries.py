@@ -85,7 +85,8 @@ def test_stored_ids_are_the_librarys_in_the_order_of_the_documents(spark, data_d
 
 
 def test_round_trips_and_counts_are_the_librarys(spark, data_dir, texts):
-    round_trips, counts = by_id(queries.token_round_trips(spark, data_dir)), by_id(queries.token_counts(spark, data_dir))
+    round_trips = by_id(queries.token_round_trips(spark, data_dir))
+    counts = by_id(queries.token_counts(spark, data_dir))
     assert round_trips.keys() == counts.keys() == texts.keys()
     for (doc_id, text), ids in zip(texts.items(), library_ids(BYTE_LEVEL_TOKENIZER, texts.values())):
         assert round_trips[doc_id] == (len(ids), sha256(packed(ids)), sha256(text.encode()))

@@ -57,7 +57,8 @@ def test_links_connect_what_comparing_all_pairs_does(spark):
 
     roots = connected_components(hamming_links(SizedTable.of(as_table(spark, fingerprints)), 3))
     least = [fingerprints[min(group)] for group in reached(fingerprints)]
-    assert sorted(roots.collect()) == [(signed(own), signed(root)) for own, root in zip(fingerprints, least) if own != root]
+    expected = [(signed(own), signed(root)) for own, root in zip(fingerprints, least) if own != root]
+    assert sorted(roots.collect()) == expected
 
 
 @pytest.mark.usefixtures("either_size")

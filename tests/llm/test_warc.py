@@ -19,7 +19,11 @@ def record(kind, block):
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-RECORDS = [record("warcinfo", b""), record("resource", record("inner", b"x")), record("resource", b"y" * 3 * CHUNK_BYTES)]
+RECORDS = [
+    record("warcinfo", b""),
+    record("resource", record("inner", b"x")),
+    record("resource", b"y" * 3 * CHUNK_BYTES),
+]
 STREAM = b"".join(RECORDS)
 
 
@@ -67,11 +71,11 @@ def test_odd_pages_come_back_from_their_archives(spark, tmp_path):
     assert manifest.agg(F.sum("n_records")).first() == (len(pages),)
 
     result = read_records(spark, str(tmp_path / "seekable"))
-    expected = [
-        (page_id, len(payload), hashlib.sha256(payload).hexdigest(), *(("revisit", None) if first else ("response", payload)), first)
-        for page_id, _, html, first in pages
-        for payload in [(html or "").encode()]
-    ]
+    expected = []
+    for page_id, _, html, first_id in pages:
+        payload = (html or "").encode()
+        stored = ("revisit", None) if first_id else ("response", payload)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *stored, first_id))
     found = result.select("page_id", "payload_bytes", "payload_digest", "record_type", "payload", "refers_to")
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
 
