@@ -48,7 +48,8 @@ def count_below_sql(value: str, ascending: Sequence[float]) -> str:
     """``count_below`` as SQL, for finite doubles that are known now."""
     items = f"from_json('{json.dumps(list(ascending))}', 'array<double>')"
     steps = array_sql((str(2**power) for power in reversed(range(len(ascending).bit_length()))), "int")
-    return f"aggregate({steps}, 0, (_count, _step) -> _count + if(get({items}, _count + _step - 1) < {value}, _step, 0))"
+    is_below = f"get({items}, _count + _step - 1) < {value}"
+    return f"aggregate({steps}, 0, (_count, _step) -> _count + if({is_below}, _step, 0))"
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

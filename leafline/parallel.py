@@ -67,7 +67,7 @@ def for_sketching(rows: DataFrame) -> DataFrame:
 
 
 def pinned(rows: DataFrame) -> DataFrame:
-    """A scan whose splits are settled now, so that every pass sees the same rows in the same tasks. Nothing is copied."""
+    """A scan whose splits are settled now, so that all passes see the same rows in the same tasks, uncopied."""
     spark = rows.sparkSession
     # The same detour in PySpark would take every row through Python.
     return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema()), spark)

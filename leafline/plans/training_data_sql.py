@@ -29,7 +29,8 @@ def _drift(history: str, feed: str, features: Sequence[str]) -> str:
         ), ranked AS (
             SELECT *, count(*) FILTER (is_fed) OVER up_to / count(*) FILTER (is_fed) OVER whole
                       - count(*) FILTER (NOT is_fed) OVER up_to / count(*) FILTER (NOT is_fed) OVER whole AS gap,
-                   x NOT BETWEEN min(x) FILTER (NOT is_fed) OVER whole AND max(x) FILTER (NOT is_fed) OVER whole AS is_out
+                   x NOT BETWEEN min(x) FILTER (NOT is_fed) OVER whole
+                             AND max(x) FILTER (NOT is_fed) OVER whole AS is_out
             FROM cells WHERE isfinite(x) WINDOW whole AS (PARTITION BY name), up_to AS (PARTITION BY name ORDER BY x)
         )
         SELECT '{feed}' AS feed_name, name AS feature,
@@ -40,7 +41,8 @@ def _drift(history: str, feed: str, features: Sequence[str]) -> str:
 
 
 FEATURE_DRIFT = f"""
-    {_drift("hourly_demand", "hour_feed", DEMAND.numeric)} UNION ALL {_drift("web_pages", "page_feed", PAGES.numeric)}"""
+    {_drift("hourly_demand", "hour_feed", DEMAND.numeric)}
+    UNION ALL {_drift("web_pages", "page_feed", PAGES.numeric)}"""
 
 MERGED_HISTORY = f"""
     SELECT DISTINCT *, NULL::BIGINT AS message_id FROM hourly_demand ANTI JOIN hour_feed USING (instant)

@@ -40,7 +40,7 @@ def read_by_headers(
         "file_id",
         "size(names) AS n_fields",
         "transform(texts, name -> int(array_position(names, name)) - 1) AS text_places",
-        f"sort_array(filter(transform(names, (name, at) -> (name, at)), field -> field.at >= {n_leading})).at AS places",
+        f"sort_array(filter(transform(names, (name, at) -> (name, at)), it -> it.at >= {n_leading})).at AS places",
     )
     complete = SizedTable.of(headers.where("NOT array_contains(text_places, -1)"))
 

@@ -125,7 +125,8 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 def stamp_of(spark: SparkSession, files: Sequence[str]) -> str:
     """A short name for these files as they are now, which changes with their paths, sizes or times."""
-    statuses = (file_system.getFileStatus(location) for file_system, location in (_locate(spark, file) for file in files))
+    located = (_locate(spark, file) for file in files)
+    statuses = (file_system.getFileStatus(location) for file_system, location in located)
     described = sorted((file, status.getLen(), status.getModificationTime()) for file, status in zip(files, statuses))
     return hashlib.sha256(repr(described).encode()).hexdigest()[:32]
 

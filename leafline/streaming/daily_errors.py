@@ -80,4 +80,6 @@ def _terms(hours: DataFrame, sign: int, batch_no: int) -> DataFrame:
     exponent = f"int(if({is_finite}, greatest(floor(log2(squared_error)) - 54, -1074), 1024)) AS exponent"
     mantissa = f"CAST({sign} * if({is_finite}, bigint(squared_error / pow(2, exponent)), 1) AS decimal(38, 0))"
     counted = hours.where("squared_error IS NOT NULL").selectExpr("day", "squared_error", exponent)
-    return counted.selectExpr("day", "exponent", f"{sign}L AS n_hours", f"{mantissa} AS mantissas", f"{batch_no}L AS batch_no")
+    return counted.selectExpr(
+        "day", "exponent", f"{sign}L AS n_hours", f"{mantissa} AS mantissas", f"{batch_no}L AS batch_no"
+    )

@@ -16,7 +16,7 @@ from leafline.trees.tree import Tree
 
 
 class DemandScorer(FeedJob):
-    """Appends one prediction per demand message, however often it is delivered and whichever tree is in service then."""
+    """Appends one prediction per demand message, however often it comes and whichever tree is in service then."""
 
     SCHEMA = """message_id bigint, instant bigint, city_id bigint, sent_at timestamp_ntz,
                 leaf_no bigint, prediction double"""

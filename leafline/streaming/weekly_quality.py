@@ -92,7 +92,8 @@ class WeeklyQuality(FeedJob):
         )
         days = windows.distinct().selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
         reached = SizedTable.of(days.groupBy(*_CELL).agg(F.expr("bool_or(day IN (first_day, last_day)) AS is_end")))
-        ends, between = (replace(reached, rows=reached.rows.where(test).select(_CELL)) for test in ("is_end", "!is_end"))
+        ends = replace(reached, rows=reached.rows.where("is_end").select(_CELL))
+        between = replace(reached, rows=reached.rows.where("NOT is_end").select(_CELL))
         single = self.events.read_matching(ends, before=name).selectExpr("*", "1L AS n")
         summed = self.counts.read_matching(between, before=name).selectExpr("*", f"day * {MICROS_PER_DAY} AS micros")
         return single.drop("event_id").unionByName(summed.drop("batch_no"))

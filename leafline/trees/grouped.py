@@ -78,14 +78,13 @@ def _binned(rows: DataFrame, train: DataFrame, group: str, task: Task, max_bins:
 def _splits(rows: DataFrame, group: str, task: Task, depth: int) -> DataFrame:
     """The best split of every node at this depth that gains by one."""
     label = quoted(task.label)
-    stacked = Holdout(rows).train.where(f"leaf_no >= {2**depth}")
-    stacked = stacked.selectExpr(
-        group, "leaf_no", f"{label} AS label", f"{label} - prediction AS deviation", "posexplode(_values) AS (column_no, value)"
-    )
+    reached = Holdout(rows).train.where(f"leaf_no >= {2**depth}")
+    amounts = f"{label} AS label", f"{label} - prediction AS deviation"
+    stacked = reached.selectExpr(group, "leaf_no", *amounts, "posexplode(_values) AS (column_no, value)")
     sums = label_sums(stacked, [group, "leaf_no", "column_no", "value"]).repartition(group, "leaf_no")
     best = best_splits(Histogram(sums), [group, "leaf_no"], [Impurity.VARIANCE]).where("is_worthwhile")
-    children = ", ".join(f"named_struct('n_rows', n_{side}, 'mean', sum_{side} / n_{side})" for side in ("left", "right"))
-    return best.selectExpr(group, "leaf_no", "column_no", "value AS threshold", f"array({children}) AS children")
+    left, right = (f"named_struct('n_rows', n_{side}, 'mean', sum_{side} / n_{side})" for side in ("left", "right"))
+    return best.selectExpr(group, "leaf_no", "column_no", "value AS threshold", f"array({left}, {right}) AS children")
 
 
 def _stepped(rows: DataFrame, group: str, splits: SizedTable) -> DataFrame:

@@ -67,7 +67,8 @@ class TreeModel:
             return score(rows, self.tree)
         unseen = self.unseen_value()
         complaint = F.raise_error(F.concat(F.lit("no training row had "), unseen))
-        tree_no = F.when(unseen.isNull(), 0).when(self.tree.task.has_features() & (on_unseen == OnUnseen.ERROR), complaint)
+        stops = self.tree.task.has_features() & (on_unseen == OnUnseen.ERROR)
+        tree_no = F.when(unseen.isNull(), 0).when(stops, complaint)
         return score_by(rows, [self.tree], tree_no)
 
     def save(self, spark: SparkSession, folder: str) -> None:

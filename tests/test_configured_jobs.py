@@ -108,7 +108,7 @@ def test_presets_report_ten_test_records_of_a_folder_as_text(spark, tiny_dir, tm
     ("preset", "table", "n_fields", "shown"),
     [("demand-typed-csv", "hour_lines", 12, DEMAND.columns), ("page-typed-tsv", "page_lines", 25, ("url",))],
 )
-def test_typed_jobs_check_their_narrowed_record_and_report_just_its_columns(spark, tiny_dir, preset, table, n_fields, shown):
+def test_typed_jobs_check_and_report_just_their_narrowed_record(spark, tiny_dir, preset, table, n_fields, shown):
     config = replace(PRESETS[preset], settings=replace(PRESETS[preset].settings, max_depth=1))
     result = run_job(spark, f"{tiny_dir}/{table}.parquet", config)
     assert len(config.record_schema) == len(result.first_record) == n_fields

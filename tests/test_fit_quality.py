@@ -27,7 +27,14 @@ def test_the_demand_job_halves_the_spread(spark, large_dir):
 def test_a_page_job_is_right_three_times_in_four(spark, large_dir, job):
     tested = records(job(spark, large_dir).where("side = 'test'"))
     assert fmean(row["prediction"] == row["label"] for row in tested) > 0.74
-    assert tested[0]["auc"] > 0.74
+    recalls = [fmean(row["prediction"] == label for row in rows) for label, rows in grouped(tested, "label").items()]
+    assert fmean(recalls) > 0.74
+
+
+def test_compared_and_retrained_page_trees_are_as_good(spark, large_dir):
+    assert all(leaf["auc_hard"] > 0.74 for leaf in records(tuning.page_style_comparison(spark, large_dir)))
+    tested = records(fitting.page_retrain_with_verdicts(spark, large_dir).where("side = 'test'"))
+    assert fmean(row["new_prediction"] == row["label"] for row in tested) > 0.74
 
 
 def test_the_root_split_is_nearly_the_best(spark, large_dir):
@@ -39,14 +46,16 @@ def test_the_root_split_is_nearly_the_best(spark, large_dir):
 
 
 def test_the_demand_search_agrees_with_stock_trees(spark, large_dir, hours):
-    trials = grouped(records(tuning.demand_parameter_search(spark, large_dir)), lambda row: (row["max_depth"], row["max_bins"]))
+    result = records(tuning.demand_parameter_search(spark, large_dir))
+    trials = grouped(result, lambda row: (row["max_depth"], row["max_bins"]))
     for setting in ((5, 14), (10, 100)):
         assert trials[setting][0]["test_rmse"] == pytest.approx(stock_rmse(hours.train, hours.test, *setting), rel=0.1)
 
 
 def test_the_demand_styles_agree_with_stock_trees(spark, large_dir, hours):
     for row in records(tuning.demand_style_comparison(spark, large_dir)):
-        assert row["rmse"] == pytest.approx(stock_rmse(hours.train, hours.test, 10, 100, row["max_categories"]), rel=0.1)
+        stock = stock_rmse(hours.train, hours.test, 10, 100, row["max_categories"])
+        assert row["rmse"] == pytest.approx(stock, rel=0.1)
         assert row["rmse"] < row["baseline_rmse"] / 2
 
 

@@ -70,7 +70,8 @@ def test_a_later_run_scores_pages_from_the_saved_model_alone(spark, odd_dir, tmp
 def test_every_city_is_scored_by_the_tree_that_is_handed_over_for_it(spark, data_dir, tmp_path):
     rows = records(demand_city_trees(spark, data_dir, str(tmp_path)))
     examples = examples_of(table_records(data_dir, "hourly_demand"), DEMAND)
-    hours, trees = grouped(examples, "instant"), grouped(records(spark.read.parquet(str(tmp_path / "nodes"))), "city_id")
+    hours = grouped(examples, "instant")
+    trees = grouped(records(spark.read.parquet(str(tmp_path / "nodes"))), "city_id")
 
     assert len(rows) == len(examples)
     for city_id, own in grouped(rows, "city_id").items():

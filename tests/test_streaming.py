@@ -61,7 +61,7 @@ def test_order_repeats_and_stops_do_not_change_the_result(spark, odd_dir, tmp_pa
     assert_matches_sql(query(spark, deliveries.deliver(), output), sql, odd_dir)
 
 
-@pytest.mark.parametrize("query", [streams.stream_demand_scoring, streams.stream_weekly_auc], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [streams.stream_demand_scoring, streams.stream_weekly_auc])
 def test_messages_that_come_again_under_another_tree_still_count_once(spark, tiny_dir, tmp_path, query):
     feeds, _, sql = STREAMS[query]
     folder = Deliveries(tiny_dir, tmp_path / "data", feeds, n_parts=1).deliver()
@@ -89,7 +89,10 @@ def test_an_absurd_count_leaves_no_trace_once_it_is_corrected(spark, tiny_dir, t
     message = max(examples_of(feed.to_pylist(), DEMAND), key=lambda message: message["sent_at"])
     for version, counts in enumerate(([1e150, 1e200, 1e-160], [None] * 3)):
         # Made-up hours that are first far off, and then unusable.
-        rows = [message | {"instant": -no, "message_id": version * 3 - no - 9, "cnt": cnt} for no, cnt in enumerate(counts, 1)]
+        rows = [
+            message | {"instant": -no, "message_id": version * 3 - no - 9, "cnt": cnt}
+            for no, cnt in enumerate(counts, 1)
+        ]
         pq.write_table(pa.Table.from_pylist(rows, feed.schema), f"{table_path(folder, 'hour_feed')}/{version}.parquet")
         result = streams.stream_daily_rmse(spark, folder, str(tmp_path / "job"))
     assert_matches_sql(result, streams_sql.DAILY_ERRORS, tiny_dir)

@@ -101,7 +101,8 @@ def test_a_deep_tree_never_has_a_threshold_too_many(spark, seed):
 
 @pytest.mark.parametrize("seed", range(1, 4))
 def test_the_page_tree_keeps_to_its_bins_under_other_seeds(spark, large_dir, seed):
-    splits = set(fit_tree(page_examples(spark, large_dir), PAGES, replace(GINI_PAGE_TREE, seed=seed)).tree.splits.values())
+    model = fit_tree(page_examples(spark, large_dir), PAGES, replace(GINI_PAGE_TREE, seed=seed))
+    splits = set(model.tree.splits.values())
     assert max(sum(split.feature == name for split in splits) for name in PAGES.numeric) < GINI_PAGE_TREE.max_bins
 
 
@@ -156,7 +157,8 @@ def test_many_rows_give_the_same_tree_in_any_partitions_and_later_ones_leave_a_b
     task, settings = Task("y", ("x",)), TreeSettings(Impurity.VARIANCE, max_depth=3, max_bins=20)
     assert fit_tree(rows(400_001, 4), task, settings) == fit_tree(rows(400_001, 7), task, settings)
     period = F.expr("date_from_unix_date(int(greatest(id DIV 50000, 8)))")
-    before, after = (sorted(backtest(rows(*size), task, settings, period).collect()) for size in ((500_000, 4), (550_000, 7)))
+    before = backtest(rows(500_000, 4), task, settings, period).collect()
+    after = sorted(backtest(rows(550_000, 7), task, settings, period).collect())
     assert (len(before), len(after), before[0].n_train) == (1, 2, 450_000)
     assert after[0].rmse == pytest.approx(before[0].rmse, rel=1e-12)
 
