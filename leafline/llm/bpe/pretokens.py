@@ -3,6 +3,9 @@ r"""Cutting texts into the pre-tokens within which pairs are merged.
 The cuts are those of the usual byte-level pattern, worked out for a whole batch of texts at once:
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+
+A text is also cut between two bytes that no token holds side by side. No merge could reach across there, so this
+changes no token, and it breaks up long stretches without spaces.
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ _CLASSIFIED = np.r_[0:0xD800, 0xE000:0x40000]
 class PreTokenizer:
     """Finds the distinct pre-tokens of a batch, so that each has to be merged only once."""
 
-    def __init__(self, byte_ids: Sequence[int], specials: Mapping[bytes, int]):
+    def __init__(self, byte_ids: Sequence[int], specials: Mapping[bytes, int], spellings: Ragged):
+        self._is_parting = np.ones(2**16, bool)
+        self._is_parting[_byte_pairs(spellings.values)[np.diff(spellings.owners()) == 0]] = False
         self._byte_ids = np.array(byte_ids, np.int64)
         self._specials = dict(specials)
         longest_first = sorted(specials, key=len, reverse=True)
@@ -42,7 +47,10 @@ class PreTokenizer:
         The string of a special token is a pre-token of one symbol.
         """
         text = Ragged.of_bytes(texts)
-        cuts = self._cuts(text)
+        is_cut = np.zeros(len(text.values) + 1, bool)
+        is_cut[1:-1] = self._is_parting[_byte_pairs(text.values)]
+        is_cut[self._cuts(text)] = True
+        cuts = np.flatnonzero(is_cut)
         numbered = pc.dictionary_encode(Ragged(text.values, cuts).to_binary())
         by_text = Ragged(numbered.indices.to_numpy(), np.searchsorted(cuts, text.offsets))
         return self._symbols(numbered.dictionary), by_text
@@ -87,6 +95,10 @@ class PreTokenizer:
         return Ragged.of_lengths(symbols[ranges(starts, lengths)], lengths)
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 @cache
 def _character_classes() -> np.ndarray:
     """The class of every code point, asked of ``tokenizers`` because other packages follow other Unicode versions."""

@@ -2,7 +2,7 @@
 
 Every pre-token has its own tree, whose root names its leftmost pair of the lowest rank. A merge changes three
 leaves and their paths to the root, so n symbols take O(n log n) steps. Trees of one width share their arrays and
-take each step together.
+take each step together. Where there are too few to make that pay, as with very long pre-tokens, each goes alone.
 """
 
 from __future__ import annotations
@@ -16,27 +16,28 @@ from leafline.llm.support.ragged import Ragged, offsets_of, ranges
 
 # Few enough for a forest to stay in the processor's cache.
 FOREST_LEAVES = 2**16
+MIN_FOREST_TREES = 12
 
 
 class RankForest:
     """Segment trees of ``width`` leaves each, a power of two. Leaves are numbered on from one tree to the next."""
 
     def __init__(self, ranks: np.ndarray, width: int):
-        self._levels = [_nodes(ranks, np.arange(len(ranks)))]
+        self.levels = [_nodes(ranks, np.arange(len(ranks)))]
         for _ in range(width.bit_length() - 1):
-            below = self._levels[-1]
-            self._levels.append(np.minimum(below[::2], below[1::2]))
+            below = self.levels[-1]
+            self.levels.append(np.minimum(below[::2], below[1::2]))
 
     def next_merges(self) -> tuple[np.ndarray, np.ndarray]:
         """The lowest rank and the leftmost leaf that has it, for every tree with a mergeable pair left."""
-        roots = self._levels[-1]
+        roots = self.levels[-1]
         roots = roots[roots < NO_MERGE << 32]
         return roots >> 32, roots & 0xFFFFFFFF
 
     def update(self, leaves: np.ndarray, ranks: np.ndarray) -> None:
-        self._levels[0][leaves] = _nodes(ranks, leaves)
+        self.levels[0][leaves] = _nodes(ranks, leaves)
         nodes = leaves
-        for below, level in pairwise(self._levels):
+        for below, level in pairwise(self.levels):
             lowest = np.minimum(below[nodes], below[nodes ^ 1])
             nodes = nodes >> 1
             level[nodes] = lowest
@@ -56,13 +57,17 @@ def merge_by_trees(symbols: Ragged, vocabulary: Vocabulary) -> Ragged:
             leaves = ranges(np.arange(len(group)) * width + 1, lengths[group])
             padded = np.full(len(group) * width, BLANK)
             padded[leaves] = merged[sources]
-            _merge_in_place(padded, width, vocabulary)
+            if len(group) >= MIN_FOREST_TREES:
+                _merge_together(padded, width, vocabulary)
+            else:
+                for sequence in padded.reshape(-1, width):
+                    _merge_alone(sequence, vocabulary)
             merged[sources] = padded[leaves]
     is_token = merged != BLANK
     return Ragged(merged[is_token].astype(np.int32), offsets_of(is_token)[symbols.offsets])
 
 
-def _merge_in_place(symbols: np.ndarray, width: int, vocabulary: Vocabulary) -> None:
+def _merge_together(symbols: np.ndarray, width: int, vocabulary: Vocabulary) -> None:
     """A merged token takes the place of its left part and blanks the right one. A leaf ranks the pair it starts."""
     before, after = np.arange(-1, len(symbols) - 1), np.arange(1, len(symbols) + 1)
     forest = RankForest(vocabulary.ranks(symbols, np.roll(symbols, -1)), width)
@@ -78,6 +83,27 @@ def _merge_in_place(symbols: np.ndarray, width: int, vocabulary: Vocabulary) ->
         forest.update(changed, vocabulary.ranks(symbols[changed], symbols[after[changed]]))
 
 
+def _merge_alone(sequence: np.ndarray, vocabulary: Vocabulary) -> None:
+    """``_merge_together`` for one tree, in plain numbers."""
+    tree = RankForest(vocabulary.ranks(sequence, np.roll(sequence, -1)), len(sequence))
+    symbols, merged_ids, rank_of = memoryview(sequence), memoryview(vocabulary.merged_ids), vocabulary.rank_by_pair.get
+    before, after = memoryview(np.arange(-1, len(symbols) - 1)), memoryview(np.arange(1, len(symbols) + 1))
+    levels = list(map(memoryview, tree.levels))
+    while (root := levels[-1][0]) < NO_MERGE << 32:
+        left = root & 0xFFFFFFFF
+        right = after[left]
+        symbols[left], symbols[right] = merged_ids[root >> 32], BLANK
+        after[left] = after[right]
+        before[after[left]] = left
+        for node in (before[left], right, left):
+            lowest = levels[0][node] = rank_of(symbols[node] << 32 | symbols[after[node]], NO_MERGE) << 32 | node
+            for below, level in pairwise(levels):
+                lowest, node = min(lowest, below[node ^ 1]), node >> 1
+                if level[node] == lowest:
+                    break
+                level[node] = lowest
+
+
 def _nodes(ranks: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """Rank and leaf in one number, so that the least node is the leftmost of the lowest rank."""
     return ranks.astype(np.int64) << 32 | leaves

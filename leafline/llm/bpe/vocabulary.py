@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import cached_property
 from pathlib import Path
 from typing import Any
 
@@ -35,7 +36,8 @@ class Vocabulary:
         spellings |= {number: content for content, number in specials.items()}
         # One more entry than there are ids: the empty spelling of all unknown ones.
         self.spellings = Ragged.of_bytes(pa.array([spellings.get(number) for number in range(max(spellings) + 2)]))
-        self.pre_tokenizer = PreTokenizer([ids[letter] for letter in sorted(byte_of, key=byte_of.get)], specials)
+        byte_ids = [ids[letter] for letter in sorted(byte_of, key=byte_of.get)]
+        self.pre_tokenizer = PreTokenizer(byte_ids, specials, self.spellings)
 
         triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
         left, right, self.merged_ids = np.array(triples, np.int64).reshape(-1, 3).T.copy()
@@ -61,6 +63,12 @@ class Vocabulary:
             astray = astray[(held != pairs[astray]) & (held != _FREE)]
         return self._ranks[slots]
 
+    @cached_property
+    def rank_by_pair(self) -> dict[int, int]:
+        """The ranks under ``left << 32 | right``, for looking them up one at a time."""
+        used = self._pairs != _FREE
+        return dict(zip(self._pairs[used].tolist(), self._ranks[used].tolist()))
+
     def _fill_table(self, pairs: np.ndarray) -> None:
         """An open-addressing hash table, at most a quarter full, with room to run over at its end."""
         self._slot_bits = len(pairs).bit_length() + 2

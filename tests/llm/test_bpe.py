@@ -56,6 +56,7 @@ def test_characters_of_all_planes_are_classed_like_the_library(vocabulary, libra
 def test_very_long_pre_tokens(vocabulary, library):
     letters = "".join(random.Random(0).choices("etaoinshr", k=5_000))
     assert_like_library([letters, "a" * 4_097, "=" * 3_001, " " * 2_000 + "x", "0" * 1_023], vocabulary, library)
+    assert_like_library(["x" * 100_000, *("ab" * times for times in range(130, 250))], vocabulary, library)
 
 
 def test_merges_in_any_order_of_rank():
