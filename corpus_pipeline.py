@@ -7,6 +7,7 @@ through as one. A stage that changes a text also brings its ``n_chars`` up to da
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from leafline.llm.simhash import drop_near_duplicates
 from leafline.llm.suffixes import remove_repeated_bytes
 from leafline.llm.support.columns import text_or_empty
 from leafline.llm.tables import BYTE_LEVEL_TOKENIZER, on_all_cores, read_table, tokenizer_file
-from leafline.storage import stage
+from leafline.storage import scratch_path, scratch_scope, stage
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +67,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages, each written as Parquet to the shared folder and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take ``documents`` through all stages, each written as Parquet and read again by the next.
+
+    The last table goes to the new folder ``output_dir``, if one is given. The others are removed at the end.
+    """
+    paths = [*[None] * (len(STAGES) - 1), output_dir or scratch_path(spark)]
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, on_all_cores(docs), sf_dir))
+    with scratch_scope(spark):
+        for (_, apply), path in zip(STAGES, paths):
+            docs = stage(apply(spark, on_all_cores(docs), sf_dir), path)
     return docs
 
 
@@ -87,3 +93,9 @@ def _with_kept_text(wrapped: DataFrame) -> DataFrame:
         n_chars = F.length("kept_text").cast(fields["n_chars"].dataType)
         row = row.withField("n_chars", F.when(is_changed, n_chars).otherwise(F.col("row.n_chars")))
     return wrapped.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("usage: spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR")
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), *sys.argv[1:])

@@ -51,7 +51,7 @@ def search_shard(regions: pa.RecordBatch, window: int, space: Workspace) -> Colu
     suffixes = sort_suffixes(text, _DIVIDER + 1, window, space)
 
     # Equal windows are neighbours in the suffix array. One that holds a divider equals no proper window.
-    is_repeated, is_copy = np.zeros(len(text), bool), np.zeros(len(text), bool)
+    is_repeated, is_copy = space.zeros(len(text), bool), space.zeros(len(text), bool)
     for block in space.blocks(len(text)):
         copies = block[suffixes.common[block] == window]
         is_copy[suffixes.starts[copies]] = is_repeated[suffixes.starts[copies - 1]] = True
