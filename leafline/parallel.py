@@ -46,11 +46,14 @@ def spread(rows: DataFrame, unique_key: Sequence[str] = ()) -> DataFrame:
     A Parquet row group or a compressed file is read by a single task, so a small input can leave most
     cores idle. An input with more partitions than there are cores stays in place and is not counted.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() > cores:
+    if rows.rdd.getNumPartitions() > rows.sparkSession.sparkContext.defaultParallelism:
         return rows
-    sizes = task_sizes(rows)
-    n_tasks = min(cores, sum(sizes) // MIN_ROWS_PER_TASK)
+    return evened_out(rows, task_sizes(rows), MIN_ROWS_PER_TASK, unique_key)
+
+
+def evened_out(rows: DataFrame, sizes: Sequence[int], min_task_rows: int, unique_key: Sequence[str] = ()) -> DataFrame:
+    """``spread`` for a caller that has the ``task_sizes``, and knows how many rows are worth a task."""
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, sum(sizes) // min_task_rows)
     is_lopsided = max(sizes, default=0) * n_tasks > 2 * sum(sizes)
     return rows.repartition(n_tasks, *unique_key) if is_lopsided else rows
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leafline.functions.expressions import quoted
 
@@ -19,21 +20,25 @@ DRAW_RESOLUTION = 2**53
 
 
 class RowCounts(NamedTuple):
-    """How many rows there are, and an estimate, independent of their order, of how many are distinct."""
+    """The rows in all and in each partition, and an estimate, independent of their order, of the distinct ones."""
 
     n_rows: int
     n_distinct: int
+    task_sizes: list[int]
 
     @classmethod
     def of(cls, rows: DataFrame) -> RowCounts:
-        return cls(*rows.selectExpr("count(*)", "approx_count_distinct(xxhash64(*), 0.1D)").first())
+        by_task = rows.selectExpr("spark_partition_id() AS task", "xxhash64(*) AS content").rollup("task")
+        counted = by_task.agg(F.count("*"), F.approx_count_distinct("content", 0.1)).collect()
+        counts = {task: (n_rows, n_distinct) for task, n_rows, n_distinct in counted}
+        return cls(*counts.pop(None, (0, 0)), [n_rows for n_rows, _ in counts.values()])
 
 
 def learn_cut_points(
     rows: DataFrame, counts: RowCounts, features: Sequence[str], max_bins: int, seed: int
 ) -> dict[str, tuple[float, ...]]:
     """For each finite feature, fewer than ``max_bins`` ascending thresholds that make bins of about equal size."""
-    share = min(1.0, max(MIN_SAMPLE_ROWS, max_bins**2) / max(1, min(counts)))
+    share = min(1.0, max(MIN_SAMPLE_ROWS, max_bins**2) / max(1, min(counts.n_rows, counts.n_distinct)))
     drawn = rows.where(f"pmod(xxhash64({seed}, *), {DRAW_RESOLUTION}) < {int(share * DRAW_RESOLUTION)}")
     sample = drawn.groupBy(*map(quoted, rows.columns)).count().toArrow()
     # A row with a great many copies fills one bin, but must not outweigh the rest of the sample.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from typing import Any
 
@@ -11,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafline.functions.expressions import quoted
 from leafline.operators.encoding import CodeNumbering
-from leafline.parallel import cached, run_together, spread
-from leafline.storage import scratch_path, scratch_scope
+from leafline.parallel import cached, evened_out, run_together
 from leafline.task import Task
 from leafline.trees.binning import RowCounts, learn_cut_points
 from leafline.trees.exact import grow_exact_tree
@@ -26,9 +26,8 @@ SparkTree = DecisionTreeClassificationModel | DecisionTreeRegressionModel
 # Spark ML is given bin numbers, and looks for them in as many rows as the square of its own limit on bins.
 # This is the greatest limit whose square it can hold. It sets no memory aside for bins that it does not find.
 _NO_BIN_LIMIT = 46_340
-
-_SAVED_NODE_SCHEMA = """id int, prediction double, impurityStats array<double>, rawCount bigint,
-    leftChild int, rightChild int, split struct<featureIndex:int,leftCategoriesOrThreshold:array<double>>"""
+# With fewer numbers than this in its vectors, a task costs more to start at each level than it saves.
+MIN_CELLS_PER_TASK = 150_000
 
 
 def fit_tree(
@@ -41,7 +40,7 @@ def fit_tree(
     """
     check_impurity(settings.impurity, task)
     spark = train.sparkSession
-    with cached(spread(train.selectExpr(*map(quoted, task.columns)))) as rows:
+    with cached(train.selectExpr(*map(quoted, task.columns))) as rows:
         counts, category_source = RowCounts.of(rows), rows if categories_from is None else categories_from
         encodings = run_together(
             spark,
@@ -58,19 +57,14 @@ def fit_tree(
             # Spark ML refuses to fit when there is nothing to split.
             tree = grow_exact_tree(rows, task, settings.impurity, max_depth=0)
         else:
-            tree = tree_of(spark, _fit(rows, layout, settings), layout)
+            dealt_out = evened_out(rows, counts.task_sizes, 1 + MIN_CELLS_PER_TASK // len(layout.slots))
+            tree = tree_of(spark, _fit(dealt_out, layout, settings), layout)
     return TreeModel(tree, settings, len(layout.slots), layout.numbering.codes, layout.categories)
 
 
 def tree_of(spark: SparkSession, fitted: SparkTree, layout: VectorLayout) -> Tree:
     """A tree of Spark ML, with the slots of its vector turned back into columns, categories and codes."""
-    # The saved form of a tree is the only view of its nodes that PySpark offers.
-    with scratch_scope(spark):
-        path = scratch_path(spark)
-        fitted.save(path)
-        rows = spark.read.schema(_SAVED_NODE_SCHEMA).parquet(f"{path}/data").toArrow().to_pylist()
-    saved = {row["id"]: row for row in rows}
-
+    saved = {row["id"]: row for row in _node_records(spark, fitted)}
     nodes, splits = {}, {}
     pending = [(ROOT, saved[0])]
     while pending:
@@ -90,8 +84,22 @@ def _fit(rows: DataFrame, layout: VectorLayout, settings: TreeSettings) -> Spark
         return learner.fit(layout.labeled_vectors(numbered))
 
 
+def _node_records(spark: SparkSession, fitted: SparkTree) -> list[dict[str, Any]]:
+    """The records that saving the tree would write. PySpark has no view of its nodes, so they come over as JSON."""
+    jvm = spark._jvm
+    node_data = getattr(jvm.org.apache.spark.ml.tree, "DecisionTreeModelReadWrite$NodeData$")
+    records = getattr(node_data, "MODULE$").build(fitted._java_obj.rootNode(), 0)._1()
+    jackson = jvm.com.fasterxml.jackson
+    accessor, visibility = jackson.annotation.PropertyAccessor, jackson.annotation.JsonAutoDetect.Visibility
+    by_fields = jackson.databind.ObjectMapper()
+    by_fields.setVisibility(accessor.ALL, visibility.NONE).setVisibility(accessor.FIELD, visibility.ANY)
+    return json.loads(by_fields.writeValueAsString(jvm.scala.jdk.javaapi.CollectionConverters.asJava(records)))
+
+
 def _node_of(row: Mapping[str, Any], task: Task) -> Mean | Counts:
-    return Counts(*map(int, row["impurityStats"])) if task.binary else Mean(row["rawCount"], row["prediction"])
+    if task.binary:
+        return Counts(*map(int, row["impurityStats"]))
+    return Mean(row["rawCount"], float(row["prediction"]))
 
 
 def _split_of(row: Mapping[str, Any], slot: Slot) -> tuple[Split, int, int]:
