@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from leafline.operators import histogram, lookup
 from tests import odd_tables
@@ -76,3 +77,20 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(histogram, "MAX_UNCUT_ROWS", 0)
     monkeypatch.setattr(histogram, "RANGES_PER_TASK", 20)
     monkeypatch.setattr(histogram, "PROBES_PER_RANGE", 3)
+
+
+@pytest.fixture
+def dying(tmp_path: Path) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Makes every task that reads a DataFrame fail once, after it has passed on all its rows."""
+    deaths = tmp_path / "deaths"
+    deaths.mkdir()
+
+    def pass_on_and_die(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0:
+            (deaths / str(task.taskAttemptId())).touch()
+            raise ConnectionError("made up for the test")
+
+    yield lambda rows: rows.mapInArrow(pass_on_and_die, rows.schema)
+    assert any(deaths.iterdir())

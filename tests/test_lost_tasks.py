@@ -1,8 +1,5 @@
 """Results must not change when tasks die halfway and are run again, as they do when an executor is lost."""
 
-import pytest
-from pyspark import TaskContext
-
 from leafline.datasets import DEMAND, DEMAND_FILES
 from leafline.operators.holdout import split_at_random
 from leafline.operators.lookup import SizedTable
@@ -15,23 +12,6 @@ from leafline.trees.training import fit_tree
 from tests.support import assert_matches_sql
 
 
-@pytest.fixture
-def dying(tmp_path):
-    """Makes every task that reads a DataFrame fail once, after it has passed on all its rows."""
-    deaths = tmp_path / "deaths"
-    deaths.mkdir()
-
-    def pass_on_and_die(batches):
-        yield from batches
-        task = TaskContext.get()
-        if task.attemptNumber() == 0:
-            (deaths / str(task.taskAttemptId())).touch()
-            raise ConnectionError("made up for the test")
-
-    yield lambda rows: rows.mapInArrow(pass_on_and_die, rows.schema)
-    assert any(deaths.iterdir())
-
-
 def test_measured_sizes_count_each_row_once(spark, dying):
     table = SizedTable.of(dying(spark.range(0, 900, 1, 3)))
     assert table.n_rows == table.rows.count() == 900
