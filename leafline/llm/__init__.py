@@ -3,5 +3,6 @@
 The operators on documents take any DataFrame with an integer ``doc_id`` and a string ``text``. They return
 every row with all its columns and add their own; an added column replaces one of the same name. A null text
 counts as an empty one, and an empty table gives an empty result. Rows that share an id are each judged by
-their own text. ``queries`` applies each operator to the tables of a data folder.
+their own text. Operators that compare documents read their input several times, so it should be a stored
+table. ``queries`` applies each operator to the tables of a data folder.
 """

@@ -5,9 +5,6 @@ from leafline.llm.phrase_index import PhraseIndex
 from leafline.llm.tables import read_table
 from leafline.llm.warc import normalise_archives, read_records, write_archives
 from tests.support import table_records
-from tests.test_lost_tasks import dying
-
-__all__ = ["dying"]
 
 
 def test_archives_hold_each_page_once(spark, tiny_dir, tmp_path, dying):
