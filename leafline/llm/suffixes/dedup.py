@@ -115,7 +115,7 @@ def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
     group = F.when(n_lanes > 1, F.col("anchor")).otherwise(by_stretch)
     shared = counts.where("n_places > 1").select("anchor", "n_rows", group.alias("group"), n_lanes.alias("n_lanes"))
 
-    grouped = join_in_lanes(pieces, stage(shared), "anchor", F.xxhash64("doc_no", "start"))
+    grouped = join_in_lanes(pieces, SizedTable.of(shared), "anchor", F.xxhash64("doc_no", "start"))
     return grouped.groupBy(F.expr(_DOC_ID), "text_hash").agg(
         F.sort_array(F.collect_set(F.array("start", "end", "group", "n_lanes"))).alias("pieces"),
         F.sum(F.col("end") - F.col("start") + window // 4).alias("n_bytes"),

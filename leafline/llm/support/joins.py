@@ -14,6 +14,8 @@ from leafline.storage import scratch_path, scratch_scope
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 KEY_BYTES = 64
+# A join's hash table cannot spill, so a task may build one from no more than this.
+HASH_TABLE_BYTES = 128 * 1024 * 1024
 # The rows of a heavy key are dealt out in lanes of about this many. So many keys, at most, count as heavy.
 LANE_ROWS = 1_000
 HEAVY_KEYS = 100_000
@@ -35,9 +37,9 @@ def fits_broadcast(table: SizedTable) -> bool:
 def attach(docs: DataFrame, findings: SizedTable, how: str = "left") -> DataFrame:
     """Add to each document the columns of its row in ``findings``, which is keyed by all or part of ``DOCUMENT_KEY``.
 
-    Findings that are too large to broadcast meet the documents in a hash join, so that no text is sorted.
+    Findings that are too large to broadcast are shuffled. Texts are sorted only if those do not fit in memory either.
     """
-    return _attach(docs, findings.rows, how, "broadcast" if fits_broadcast(findings) else "shuffle_hash")
+    return _attach(docs, findings.rows, how, "broadcast" if fits_broadcast(findings) else _shuffled_join(findings))
 
 
 def attach_inner(docs: DataFrame, findings: SizedTable) -> DataFrame:
@@ -48,28 +50,34 @@ def attach_inner(docs: DataFrame, findings: SizedTable) -> DataFrame:
     if findings.n_rows * KEY_BYTES <= BROADCAST_BYTES:
         keys = findings.rows.select([part for part in findings.rows.columns if part in DOCUMENT_KEY])
         docs = _attach(docs, keys, "left_semi", "broadcast")
-    return _attach(docs, findings.rows, "inner", "shuffle_hash")
+    return _attach(docs, findings.rows, "inner", _shuffled_join(findings))
 
 
 def salted_join(rows: DataFrame, table: SizedTable, key: str, salt: Column, how: str = "inner") -> DataFrame:
     """``join_in_lanes``, unless the table is small enough to broadcast."""
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.rows), key, how)
-    return join_in_lanes(rows, table.rows, key, salt, how)
+    return join_in_lanes(rows, table, key, salt, how)
 
 
-def join_in_lanes(rows: DataFrame, table: DataFrame, key: str, salt: Column, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a written table whose column ``n_rows`` says how many of them have each key.
+def join_in_lanes(rows: DataFrame, table: SizedTable, key: str, salt: Column, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table whose column ``n_rows`` says how many of them have each key.
 
     The rows of a heavy key are dealt out over lanes by ``salt``, a hash of the row, and its entry is copied into
     each lane. Only the capped list of heavy keys is broadcast.
     """
-    heaviest = table.where(F.col("n_rows") > LANE_ROWS).orderBy(F.desc("n_rows"), key).limit(HEAVY_KEYS)
+    heaviest = table.rows.where(F.col("n_rows") > LANE_ROWS).orderBy(F.desc("n_rows"), key).limit(HEAVY_KEYS)
     lanes = F.broadcast(heaviest.select(key, F.ceil(F.col("n_rows") / LANE_ROWS).alias("_lanes")))
     n_lanes = F.coalesce("_lanes", F.lit(1))
     dealt = rows.join(lanes, key, "left").withColumn("_lane", F.pmod(salt, n_lanes)).drop("_lanes")
-    copied = table.join(lanes, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    return dealt.join(copied.drop("_lanes").hint("shuffle_hash"), [key, "_lane"], how).drop("_lane")
+    copied = table.rows.join(lanes, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    return dealt.join(copied.drop("_lanes").hint(_shuffled_join(table)), [key, "_lane"], how).drop("_lane")
+
+
+def _shuffled_join(table: SizedTable) -> str:
+    """The hint for a hash join if each task's share of the table fits in memory, or else for a merge, which spills."""
+    n_tasks = int(table.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if table.n_bytes <= n_tasks * HASH_TABLE_BYTES else "merge"
 
 
 def _attach(docs: DataFrame, findings: DataFrame, how: str, hint: str) -> DataFrame:
