@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leafline.llm.phrase_index import PhraseIndex
 from leafline.llm.support.columns import DOCUMENT_KEY
 from leafline.llm.support.joins import attach, distill
+from leafline.operators.lookup import lookup
 from leafline.storage import scratch_path
 
 
@@ -32,20 +33,18 @@ def contamination(index: PhraseIndex, benchmark: DataFrame, rule: ContaminationR
     ``benchmark`` has ``item_id`` and ``text``. Null and empty texts have no words, on either side. Repeated documents
     each get their row, and items that share an id count as one. An item with a null id hits words but is not listed.
     """
-    matches = index.search(benchmark, rule.window, rule.slop)
-    # Indexed rows and matches meet in one aggregate, which saves a join.
-    tallies = (
-        index.documents()
-        .unionByName(matches, allowMissingColumns=True)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(
-            F.count("n_words").alias("n_rows"),
-            F.max("n_words").alias("n_words"),
-            F.sort_array(F.collect_set(F.when(F.col("end").isNotNull(), F.struct("start", "end")))).alias("spans"),
+    # As one struct, keys match even if their ids are null.
+    document = F.struct(*DOCUMENT_KEY).alias("document")
+
+    def tallies() -> DataFrame:
+        by_document = index.search(benchmark, rule.window, rule.slop).groupBy(document)
+        return by_document.agg(
+            _covered(F.sort_array(F.collect_set(F.struct("start", "end")))).alias("n_hit"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-    )
-    hit = tallies.withColumn("n_hit", _covered(F.col("spans"))).selectExpr("*", "explode(sequence(1, n_rows))")
+
+    found = lookup(index.documents().select("*", document), distill(benchmark.sparkSession, tallies), ["document"])
+    hit = found.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)), "item_ids": F.coalesce("item_ids", F.array())})
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= rule.min_hit_percent * F.col("n_words"))
     return hit.select(*DOCUMENT_KEY, "n_words", "n_hit", "item_ids", contaminated.alias("contaminated"))
 

@@ -5,6 +5,7 @@ import pytest
 from leafline.llm import components, pigeonhole
 from leafline.llm.suffixes import dedup
 from leafline.llm.support import joins
+from leafline.operators import lookup
 from tests.llm.corpora import as_frame, odd_corpus
 
 
@@ -23,6 +24,7 @@ def either_size(request, monkeypatch):
     """As if huge, nothing is broadcast and a handful of rows make a heavy key."""
     if request.param == "as if huge":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "LANE_ROWS", 2)
         monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
         monkeypatch.setattr(pigeonhole, "CROWDED_FINGERPRINTS", 3)

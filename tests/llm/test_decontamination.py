@@ -55,7 +55,7 @@ def test_phrases_and_near_phrases_are_found_wherever_they_stand_in_one_document(
 
 
 @pytest.mark.usefixtures("either_size")
-def test_odd_documents_and_items(spark, odd_rows, odd_docs, tmp_path):
+def test_odd_documents_and_items(spark, odd_rows, odd_docs, tmp_path, either_size):
     items = [
         ("passage", f"{prose(20, 'passage')}! {prose(5, 'else')}"),
         *[("short", "DI, da")] * 2,
