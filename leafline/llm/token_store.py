@@ -24,10 +24,13 @@ from leafline.llm.support.columns import text_or_empty
 from leafline.llm.support.ragged import Ragged
 from leafline.llm.support.tasks import Columns, map_partitions, utf8
 from leafline.operators.lookup import SizedTable, lookup
+from leafline.parallel import task_slots
 
 SHARD_SCHEMA = "doc_id bigint, start_in_shard bigint, n_tokens bigint, ids array<int>"
 REMEMBERED_WORDS = 690_000
 WORDS_PER_CALL = 256
+# A shard is one task's work to sort, and to do again if its executor is lost.
+MAX_SPLITS_PER_SHARD = 2
 
 
 @dataclass(frozen=True)
@@ -119,7 +122,8 @@ def write_store(docs: DataFrame, path: str, encoder: TextEncoder, end_id: int, l
     """Encode every whole text, append ``end_id`` and write a new store. Fails if there is one at ``path``.
 
     A null or empty text is stored as the end id alone. Repeated rows are all stored, rows that share an id are in
-    the order of their texts' hashes, and null ids come first. Other columns are not stored.
+    the order of their texts' hashes, and null ids come first. Other columns are not stored. A larger corpus gets more
+    shards, not larger ones.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(encoder)
@@ -140,7 +144,10 @@ def write_store(docs: DataFrame, path: str, encoder: TextEncoder, end_id: int, l
     # The texts are put in order before they are encoded, since choosing the ranges reads its input an extra time.
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
-    shards = map_partitions(texts.repartitionByRange(*order).sortWithinPartitions(*order), encode_shard, SHARD_SCHEMA)
+    n_shards = texts.rdd.getNumPartitions() // MAX_SPLITS_PER_SHARD
+    is_large = n_shards > task_slots(spark)
+    ranged = texts.repartitionByRange(n_shards, *order) if is_large else texts.repartitionByRange(*order)
+    shards = map_partitions(ranged.sortWithinPartitions(*order), encode_shard, SHARD_SCHEMA)
     shards.withColumn("shard", F.spark_partition_id()).write.options(**layout.options()).orc(f"{path}/shards")
 
     sizes = _shards(spark, path).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))

@@ -55,6 +55,14 @@ def test_odd_rows_are_all_stored_in_order_and_never_overwritten(spark, odd_rows,
     assert len(shards) > 1 and sum(shards, []) == [row.doc_id for row in stored] == ascending
 
 
+def test_a_corpus_of_many_splits_gets_more_shards_than_the_shuffle_is_wide(spark, tmp_path):
+    docs = spark.range(0, 2_400, numPartitions=24).selectExpr("2399 - id AS doc_id", "'a b' AS text")
+    write_store(docs, str(tmp_path), WordEncoder(tokenizer_file(WORD_LEVEL_TOKENIZER)), end_id=1)
+    assert len(list(tmp_path.glob("shards/*.orc"))) == 24 // token_store.MAX_SPLITS_PER_SHARD
+    starts = read_store(spark, str(tmp_path)).select("doc_id", "start").collect()
+    assert sorted(starts) == [(doc_id, 3 * doc_id) for doc_id in range(2_400)]
+
+
 def test_stripes_are_read_side_by_side_and_skipped_by_their_metadata(spark, tmp_path, settings):
     docs = spark.range(0, 8_000, 2).selectExpr("id AS doc_id", "sha2(string(id), 512) AS text")
     layout = OrcLayout(stripe_bytes=20_000, bloom_false_positives=0.001)
