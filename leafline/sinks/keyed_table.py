@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leafline.operators.by_key import latest
 from leafline.operators.lookup import SizedTable
 from leafline.sinks.batch_log import BatchLog
-from leafline.storage import read_folders, size_of
+from leafline.storage import estimated_size, read_folders, size_of
 
 SNAPSHOT_PREFIX = "snapshot-"
 # After every so many batches of changes, they are folded into a new snapshot if they have reached this
@@ -19,6 +19,8 @@ COMPACTION_INTERVAL = 16
 COMPACTION_SHARE = 0.25
 # Up to so many sought keys reach the scan as a list; more do as a range.
 LISTED_KEYS = 1_000
+# A join's hash table cannot spill, so a task may build one from no more than this much of compressed files.
+HASHED_FILE_BYTES = 8 * 1024 * 1024
 
 
 class KeyedTable:
@@ -122,12 +124,14 @@ class KeyedTable:
         return latest(rows, self.key, self.order)
 
     def _newer_of(self, many: DataFrame, few: DataFrame) -> DataFrame:
-        """Merge two tables of one row per key, in one hash join that sorts neither."""
+        """Merge two tables of one row per key, in one join that sorts them only if ``few`` do not fit in memory."""
+        n_tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        strategy = "shuffle_hash" if estimated_size(few) <= n_tasks * HASHED_FILE_BYTES else "merge"
         packed = f"struct({', '.join(many.columns)}) AS _row", f"struct({', '.join(self.order)}) AS _order"
         old, new = (rows.selectExpr(*self.key, *packed).alias(name) for name, rows in (("old", many), ("new", few)))
         is_match = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))
         winner = "if(new._row IS NULL OR old._order > new._order, old._row, new._row) AS _row"
-        return old.join(new.hint("shuffle_hash"), is_match, "full").selectExpr(winner).select("_row.*")
+        return old.join(new.hint(strategy), is_match, "full").selectExpr(winner).select("_row.*")
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         return read_folders(self.spark, folders, self.schema)

@@ -123,6 +123,11 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def estimated_size(rows: DataFrame) -> int:
+    """The bytes that Spark expects of ``rows``, going by the files they come from; very many if it cannot tell."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def stamp_of(spark: SparkSession, files: Sequence[str]) -> str:
     """A short name for these files as they are now, which changes with their paths, sizes or times."""
     located = (_locate(spark, file) for file in files)

@@ -85,6 +85,17 @@ def test_a_read_scans_and_shuffles_the_snapshot_once(spark, tmp_path, capsys):
     assert steps[:2] == ["Exchange", "FileScan"] and steps.count("FileScan") == 2 and "BroadcastExchange" not in steps
 
 
+def test_changes_too_large_for_a_hash_table_are_merged_by_sorting(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(keyed_table, "HASHED_FILE_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), VERSIONS, ["k"], ["version"])
+    table.create(small_frame(spark, [(1, 5), (2, 0), (None, 0)], VERSIONS))
+    table.upsert("one", small_frame(spark, [(1, 1), (3, None), (None, 1)], VERSIONS))
+    assert set(table.read().collect()) == {(1, 5), (2, 0), (3, None), (None, 1)}
+
+    table.read().explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("listed_keys", [0, 10])
 def test_some_keys_can_be_read_as_they_stood_before_a_batch(spark, tmp_path, monkeypatch, listed_keys):
     monkeypatch.setattr(keyed_table, "LISTED_KEYS", listed_keys)
