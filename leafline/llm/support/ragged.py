@@ -44,6 +44,13 @@ class Ragged:
         lengths = self.offsets[indices + 1] - starts
         return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
+    def head(self, n_sequences: int) -> Ragged:
+        return Ragged(self.values[: self.offsets[n_sequences]], self.offsets[: n_sequences + 1])
+
+    def followed_by(self, others: Ragged) -> Ragged:
+        offsets = np.concatenate([self.offsets, self.offsets[-1] + others.offsets[1:]])
+        return Ragged(np.concatenate([self.values, others.values]), offsets)
+
     def joined(self, offsets: np.ndarray) -> Ragged:
         """Sequence ``i`` of the result is the sequences from ``offsets[i]`` up to ``offsets[i + 1]``, end to end."""
         return Ragged(self.values, self.offsets[offsets])

@@ -22,12 +22,14 @@ from tokenizers import Tokenizer
 
 from leafline.llm.support.columns import text_or_empty
 from leafline.llm.support.ragged import Ragged
-from leafline.llm.support.tasks import Columns, map_partitions, utf8
+from leafline.llm.support.tasks import Columns, map_partitions
 from leafline.operators.lookup import SizedTable, lookup
 from leafline.parallel import task_slots
 
 SHARD_SCHEMA = "doc_id bigint, start_in_shard bigint, n_tokens bigint, ids array<int>"
-REMEMBERED_WORDS = 690_000
+REMEMBERED_WORDS = 1_000_000
+# In a script without spaces, a word can be a whole text.
+REMEMBERED_IDS = 8_000_000
 WORDS_PER_CALL = 256
 # A shard is one task's work to sort, and to do again if its executor is lost.
 MAX_SPLITS_PER_SHARD = 2
@@ -81,25 +83,35 @@ class WordEncoder(TextEncoder):
         if len(dividers) != 6 or len(set(dividers)) != 1:
             raise ValueError("this tokenizer keeps white space; use TextEncoder")
         self._divider_id = dividers[0]
-        self._known: dict[bytes, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.large_binary()), self._encode_words([])
 
     def encode(self, texts: pa.StringArray) -> Ragged:
         words = pc.ascii_split_whitespace(texts)
         numbered = pc.dictionary_encode(words.flatten())
-        by_word = self._ids_of(utf8(numbered.dictionary)).take(numbered.indices.to_numpy())
+        self._make_room()
+        places = self._learn(numbered.dictionary.cast(pa.large_binary()))
+        by_word = self._known_ids.take(places).take(numbered.indices.to_numpy())
         return by_word.joined(words.offsets.to_numpy())
 
-    def _ids_of(self, words: list[bytes]) -> Ragged:
-        packed = list(map(self._known.get, words))
-        unknown = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(unknown, self._encode_words([words[no] for no in unknown]).to_binary().to_pylist()):
-            packed[number] = self._known[words[number]] = ids
-        # Frequent words tend to be met first, so the latest ones make room.
-        if len(self._known) > REMEMBERED_WORDS:
-            for _ in range(len(self._known) - REMEMBERED_WORDS * 7 // 8):
-                self._known.popitem()
-        id_bytes = Ragged.of_bytes(pa.array(packed, pa.binary()))
-        return Ragged(id_bytes.values.view(np.int32), id_bytes.offsets // 4)
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode those of some distinct words that are new, and give the place of each among the known ones."""
+        word_nos = pc.index_in(self._known_words, value_set=words).fill_null(-1).to_numpy()
+        met = np.flatnonzero(word_nos >= 0)
+        places = np.full(len(words), -1)
+        places[word_nos[met]] = met
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._known_words) + np.arange(len(unknown))
+
+        new_words = words.take(unknown)
+        self._known_ids = self._known_ids.followed_by(self._encode_words(new_words.to_pylist()))
+        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        return places
+
+    def _make_room(self) -> None:
+        """Frequent words tend to be met first, so the latest ones are forgotten."""
+        if len(self._known_words) > REMEMBERED_WORDS or len(self._known_ids.values) > REMEMBERED_IDS:
+            n_kept = min(REMEMBERED_WORDS, int(np.searchsorted(self._known_ids.offsets, REMEMBERED_IDS))) * 7 // 8
+            self._known_words, self._known_ids = self._known_words[:n_kept], self._known_ids.head(n_kept)
 
     def _encode_words(self, words: list[bytes]) -> Ragged:
         """Many words to a call, with dividers between them; word by word if some word also yields a divider."""

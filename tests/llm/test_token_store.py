@@ -23,8 +23,9 @@ def settings(spark):
         spark.conf.unset(key)
 
 
-def test_remembering_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(token_store, "REMEMBERED_WORDS", 500)
+@pytest.mark.parametrize("limit", ["REMEMBERED_WORDS", "REMEMBERED_IDS"])
+def test_remembering_words_changes_no_id(monkeypatch, limit):
+    monkeypatch.setattr(token_store, limit, 500)
     chance, file = random.Random(0), tokenizer_file(WORD_LEVEL_TOKENIZER)
     scraps = [*"  \n\v ́\x1cΣİe1'.🙂", "ll", "The", "<|endoftext|>"]
     by_words, whole = WordEncoder(file), TextEncoder(file)
@@ -33,6 +34,15 @@ def test_remembering_words_changes_no_id(monkeypatch):
         assert by_words.encode(texts).to_lists() == whole.encode(texts).to_lists()
 
 
+def test_a_batch_may_bring_no_word_no_new_word_or_one_too_long_to_remember(monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED_IDS", 100)
+    file = tokenizer_file(WORD_LEVEL_TOKENIZER)
+    by_words, whole = WordEncoder(file), TextEncoder(file)
+    for batch in (["語" * 500], [], [""], ["a b", " "], ["b a"], ["語" * 500, "a"], ["a"]):
+        texts = pa.array(batch, pa.string())
+        assert by_words.encode(texts).to_lists() == whole.encode(texts).to_lists()
+
+
 def test_words_are_not_remembered_for_a_tokenizer_that_keeps_white_space():
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(tokenizer_file(BYTE_LEVEL_TOKENIZER))
