@@ -1,7 +1,8 @@
 """One regression tree per group, for any number of groups of any size.
 
-All trees grow together, a level per query, from label sums per node and bin. Rows are never gathered by
-group and no tree is collected, so one huge group and a million small ones take the same way.
+A group that fits in a task is shuffled once and fitted there. The trees of larger groups grow together, a level
+per query, from label sums per node and bin, so their rows are never gathered. Both ways choose the same
+splits, and no tree is collected.
 """
 
 from __future__ import annotations
@@ -19,13 +20,18 @@ from leafline.operators.holdout import Holdout
 from leafline.operators.lookup import SizedTable, lookup
 from leafline.operators.profiling import values_at_bin_edges
 from leafline.operators.reshape import column_name
-from leafline.parallel import spread
+from leafline.parallel import MIN_ROWS_PER_TASK
 from leafline.storage import scratch_scope, stage, write_table
 from leafline.task import Task
 from leafline.trees.settings import Impurity
+from leafline.trees.small_groups import fit_small_groups
 from leafline.trees.split_search import best_splits, label_sums
 from leafline.trees.tree import ROOT
 
+# The most rows of one group that a task holds. Far below this, sums per node and bin outnumber the rows themselves.
+MAX_GATHERED_ROWS = 1_000_000
+TASKS_PER_CORE = 3
+
 
 class GroupTrees(NamedTuple):
     """The trees as one table of ``nodes``, and the rows with their ``leaf_no`` and ``prediction``."""
@@ -42,23 +48,57 @@ def fit_group_trees(holdout: Holdout, group: str, task: Task, max_depth: int, ma
     """
     if task.binary or task.categorical:
         raise ValueError("trees per group take numeric features and a quantity as the label")
-    with scratch_scope(holdout.rows.sparkSession):
-        train = holdout.train.where(f"{group} IS NOT NULL")
-        roots = SizedTable.of(train.groupBy(group).agg(F.expr("count(*) AS n_rows"), F.avg(task.label).alias("mean")))
-        binned = _binned(spread(holdout.rows), train, group, task, max_bins)
-        at_roots = {"leaf_no": F.expr(f"if(n_rows > 0, {ROOT}L, NULL)"), "prediction": F.col("mean")}
-        rows = stage(lookup(binned, roots, [group]).withColumns(at_roots).drop("n_rows", "mean"))
-        levels = []
-        while len(levels) < max_depth and (splits := SizedTable.of(_splits(rows, group, task, len(levels)))).n_rows:
-            rows = stage(_stepped(rows, group, splits))
-            levels.append(splits.rows)
-        splits = reduce(DataFrame.unionByName, levels, _splits(rows, group, task, 0).limit(0))
+    rows = holdout.rows
+    keep = [group, *(name for name in rows.columns if name not in (group, *task.numeric, "leaf_no", "prediction"))]
+    with scratch_scope(rows.sparkSession):
+        is_complete = F.every(task.has_features() & task.has_label())
+        is_small = ((F.count("*") <= MAX_GATHERED_ROWS) & is_complete).alias("_is_small")
+        keyed = rows.where(f"{group} IS NOT NULL")
+        sizes = stage(keyed.groupBy(group).agg(F.expr("count(*) AS _size"), is_small))
+        n_small, n_large = sizes.selectExpr("sum(if(_is_small, _size, 0))", "sum(if(_is_small, 0, _size))").first()
+        marked = lookup(keyed, SizedTable.of(sizes.where("NOT _is_small").drop("_is_small")), [group])
+
+        small = marked.where("_size IS NULL").drop("_size").repartition(_n_tasks(rows, n_small or 0), group)
+        fitted = stage(fit_small_groups(small, group, task, max_depth, max_bins, keep))
+        nodes = fitted.selectExpr(group, "inline(_nodes)")
+        keyless = rows.where(f"{group} IS NULL").select(*map(quoted, keep))
+        scored = fitted.drop("_nodes").unionByName(keyless, allowMissingColumns=True)
+        if n_large:
+            large = _in_slices(marked.where("_size IS NOT NULL"), group, task, n_large)
+            grown = _grown_by_level(Holdout(large), group, task, max_depth, max_bins)
+            nodes, scored = nodes.unionByName(grown.nodes), scored.unionByName(grown.scored)
         return GroupTrees(
-            write_table(_nodes(roots.rows, splits, group, task), f"{folder}/nodes"),
-            write_table(rows.drop("_values"), f"{folder}/scored"),
+            write_table(_described(nodes, group, task), f"{folder}/nodes"), write_table(scored, f"{folder}/scored")
         )
 
 
+def _n_tasks(rows: DataFrame, n_rows: int) -> int:
+    for_all_cores = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    for_all_rows = 1 + n_rows // max(MAX_GATHERED_ROWS, MIN_ROWS_PER_TASK)
+    return max(min(for_all_cores, n_rows // MIN_ROWS_PER_TASK), for_all_rows)
+
+
+def _in_slices(rows: DataFrame, group: str, task: Task, n_rows: int) -> DataFrame:
+    """Stage each group in as many slices as its ``_size`` calls for, so that a task has many rows of few groups."""
+    n_tasks = _n_tasks(rows, n_rows)
+    slice_no = F.pmod(F.xxhash64(*map(quoted, task.columns)), F.ceil(F.col("_size") / n_rows * n_tasks))
+    return stage(rows.repartition(n_tasks, group, slice_no).drop("_size"))
+
+
+def _grown_by_level(holdout: Holdout, group: str, task: Task, max_depth: int, max_bins: int) -> GroupTrees:
+    train = holdout.train
+    roots = SizedTable.of(train.groupBy(group).agg(F.expr("count(*) AS n_rows"), F.avg(task.label).alias("mean")))
+    binned = _binned(holdout.rows, train, group, task, max_bins)
+    at_roots = {"leaf_no": F.expr(f"if(n_rows > 0, {ROOT}L, NULL)"), "prediction": F.col("mean")}
+    rows = stage(lookup(binned, roots, [group]).withColumns(at_roots).drop("n_rows", "mean"))
+    levels = []
+    while len(levels) < max_depth and (splits := SizedTable.of(_splits(rows, group, task, len(levels)))).n_rows:
+        rows = stage(_stepped(rows, group, splits))
+        levels.append(splits.rows)
+    splits = reduce(DataFrame.unionByName, levels, _splits(rows, group, task, 0).limit(0))
+    return GroupTrees(_nodes(roots.rows, splits, group), rows.drop("_values"))
+
+
 def _binned(rows: DataFrame, train: DataFrame, group: str, task: Task, max_bins: int) -> DataFrame:
     """Replace the features by the array ``_values`` of the tops of their bins. The last top is the greatest double."""
     edges = values_at_bin_edges(train, task.numeric, max_bins, [group])
@@ -96,12 +136,16 @@ def _stepped(rows: DataFrame, group: str, splits: SizedTable) -> DataFrame:
     return lookup(rows, splits, [group, "leaf_no"]).withColumns(moved).select(*map(quoted, rows.columns))
 
 
-def _nodes(roots: DataFrame, splits: DataFrame, group: str, task: Task) -> DataFrame:
+def _nodes(roots: DataFrame, splits: DataFrame, group: str) -> DataFrame:
     children = splits.selectExpr(group, "leaf_no", "posexplode(children) AS (side, child)")
     nodes = roots.selectExpr("*", f"{ROOT}L AS node_no").unionByName(
         children.selectExpr(group, "child.*", "2 * leaf_no + side AS node_no")
     )
-    return nodes.join(splits.withColumnRenamed("leaf_no", "node_no"), [group, "node_no"], "left").select(
+    return nodes.join(splits.withColumnRenamed("leaf_no", "node_no"), [group, "node_no"], "left").drop("children")
+
+
+def _described(nodes: DataFrame, group: str, task: Task) -> DataFrame:
+    return nodes.select(
         group,
         "node_no",
         column_name(task.numeric).alias("feature"),

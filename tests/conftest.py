@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from leafline.operators import histogram, lookup
+from leafline.trees import grouped
 from tests import odd_tables
 
 
@@ -74,6 +75,7 @@ def empty_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
     """Send small tables the way of those that are too large to broadcast or to sort in one task."""
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(grouped, "MAX_GATHERED_ROWS", 0)
     monkeypatch.setattr(histogram, "MAX_UNCUT_ROWS", 0)
     monkeypatch.setattr(histogram, "RANGES_PER_TASK", 20)
     monkeypatch.setattr(histogram, "PROBES_PER_RANGE", 3)
