@@ -1,6 +1,6 @@
 """Fitting several trees to judge settings: grid search, cross-validation and backtests.
 
-The examples are read once and cached for all fits, and one pass then evaluates all their trees together.
+The examples are read once and kept for all fits, and one pass then evaluates all their trees together.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from leafline.functions.text import key_bucket
 from leafline.operators.holdout import Holdout
 from leafline.operators.metrics import rmse
 from leafline.parallel import JOBS_AT_ONCE, cached, run_together
+from leafline.storage import staged
 from leafline.task import Task
 from leafline.trees.explain import confusion_by_depth, rmse_by_depth
 from leafline.trees.model import TreeModel
@@ -26,7 +27,7 @@ from leafline.trees.settings import TreeSettings
 from leafline.trees.training import fit_tree
 from leafline.trees.tree import ROOT, Tree
 
-# Each running fit keeps its own copy of its rows in memory, at a few hundred bytes a row.
+# Each running fit keeps its own copy of its rows in memory, at up to a few hundred bytes a row.
 FITTED_ROWS_PER_CORE = 2_000_000
 
 
@@ -109,10 +110,11 @@ def backtest(examples: DataFrame, task: Task, settings: TreeSettings, period_sta
     Gives ``period_start``, ``n_train``, ``n_test``, ``baseline_rmse`` and ``rmse``.
     """
     dated = examples.withColumn("_day", F.unix_date(period_start))
-    with cached(_narrowed(dated, task, "_day")) as rows:
+    with staged(_narrowed(dated, task, "_day")) as rows:
         tested = sorted(row[0] for row in rows.select("_day").dropna().distinct().collect())[1:]
         # The fits that have the most rows start first.
-        fits = [partial(fit_tree, rows.where(f"_day < {day}"), task, settings) for day in reversed(tested)]
+        pasts = [rows.where(f"_day < {day}") for day in reversed(tested)]
+        fits = [partial(fit_tree, past, task, settings, is_staged=True) for past in pasts]
         trees = [model.tree for model in reversed(_run_fits(fits, rows))]
 
     tree_no = F.array_position(constant(tested, "array<int>"), F.col("_day")).cast("int") - 1

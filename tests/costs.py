@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Costs:
-    read_bytes: int = 0
     largest_read_bytes: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
@@ -34,7 +33,6 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
         for no in range(tasks.size()):
             metrics = tasks.apply(no).taskMetrics().get()
             n_bytes = metrics.inputMetrics().bytesRead()
-            costs.read_bytes += n_bytes
             costs.largest_read_bytes = max(costs.largest_read_bytes, n_bytes)
             costs.shuffled_rows += metrics.shuffleWriteMetrics().recordsWritten()
             costs.written_rows += metrics.outputMetrics().recordsWritten()

@@ -1,11 +1,28 @@
 """What fits read, shuffle and write, and that the cheaper ways grow the same trees."""
 
-from leafline.datasets import DEMAND
+from dataclasses import replace
+
+import pytest
+
+from leafline.datasets import DEMAND, PAGES
+from leafline.jobs.presets import CODED_DEMAND_TREE, DEMAND_TREE, ENTROPY_PAGE_TREE, GINI_PAGE_TREE
 from leafline.operators.holdout import split_by_key
-from leafline.sources.tables import demand_examples
-from leafline.trees import grouped
+from leafline.plans import tuning
+from leafline.sources.tables import demand_examples, page_examples
+from leafline.trees import grouped, histograms
+from leafline.trees.settings import Learner
+from leafline.trees.training import fit_tree
 from tests.costs import measured
 
+UNPACKED_ROW_BYTES = 8 * len(DEMAND.columns)
+
+
+def largest_read_per_row(spark, query, data_dir):
+    """The table is a single split, so one task meets all its rows."""
+    with measured(spark) as costs:
+        query(spark, data_dir).collect()
+    return costs.largest_read_bytes / demand_examples(spark, data_dir).count()
+
 
 def test_small_groups_are_shuffled_once_however_deep_their_trees(spark, tiny_dir, tmp_path):
     holdout = split_by_key(demand_examples(spark, tiny_dir), "instant")
@@ -24,3 +41,24 @@ def test_a_group_gets_the_same_tree_inside_a_task_and_level_by_level(spark, odd_
         return [sorted(map(repr, table.collect())) for table in trees]
 
     assert tables(largest) == tables(largest - 1) == tables(0)
+
+
+@pytest.mark.parametrize(
+    ("examples", "task", "settings"),
+    [
+        (demand_examples, DEMAND, CODED_DEMAND_TREE),
+        (demand_examples, DEMAND, replace(DEMAND_TREE, max_depth=14, max_bins=300)),
+        (page_examples, PAGES, GINI_PAGE_TREE),
+        (page_examples, PAGES, replace(ENTROPY_PAGE_TREE, max_depth=4)),
+    ],
+)
+def test_histograms_grow_the_tree_of_spark_ml(spark, data_dir, monkeypatch, examples, task, settings):
+    monkeypatch.setattr(histograms, "MAX_CELLS_PER_TASK", 100_000)
+    rows, learners = examples(spark, data_dir), (Learner.HISTOGRAMS, Learner.SPARK_ML)
+    ours, theirs = (fit_tree(rows, task, replace(settings, learner=learner)).tree for learner in learners)
+    assert ours.splits == theirs.splits
+    assert ours.nodes == theirs.nodes
+
+
+def test_a_backtest_walks_packed_rows_at_every_level(spark, data_dir):
+    assert largest_read_per_row(spark, tuning.demand_quarterly_backtest, data_dir) < UNPACKED_ROW_BYTES / 3
