@@ -7,9 +7,9 @@ import pytest
 from leafline.datasets import DEMAND, PAGES
 from leafline.jobs.presets import CODED_DEMAND_TREE, DEMAND_TREE, ENTROPY_PAGE_TREE, GINI_PAGE_TREE
 from leafline.operators.holdout import split_by_key
-from leafline.plans import tuning
+from leafline.plans import fitting, tuning
 from leafline.sources.tables import demand_examples, page_examples
-from leafline.trees import grouped, histograms
+from leafline.trees import grouped, histograms, training
 from leafline.trees.settings import Learner
 from leafline.trees.training import fit_tree
 from tests.costs import measured
@@ -62,3 +62,19 @@ def test_histograms_grow_the_tree_of_spark_ml(spark, data_dir, monkeypatch, exam
 
 def test_a_backtest_walks_packed_rows_at_every_level(spark, data_dir):
     assert largest_read_per_row(spark, tuning.demand_quarterly_backtest, data_dir) < UNPACKED_ROW_BYTES / 3
+
+
+def test_a_fit_keeps_no_unpacked_copy_of_its_rows(spark, data_dir):
+    assert largest_read_per_row(spark, fitting.demand_tree_fit, data_dir) < UNPACKED_ROW_BYTES / 3
+
+
+def test_spark_ml_gets_more_tasks_for_more_rows_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(training, "MAX_CELLS_PER_TASK", 5_000 * len(DEMAND.features))
+
+    def largest_read(n_rows):
+        rows = spark.range(0, n_rows, 1, 4).selectExpr(*(f"double(id % 7) AS {name}" for name in DEMAND.columns))
+        with measured(spark) as costs:
+            fit_tree(rows, DEMAND, replace(DEMAND_TREE, max_depth=2, learner=Learner.SPARK_ML))
+        return costs.largest_read_bytes
+
+    assert largest_read(80_000) < 1.5 * largest_read(20_000)
