@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leafline.operators.by_key import latest
 from leafline.operators.lookup import SizedTable
 from leafline.sinks.batch_log import BatchLog
-from leafline.storage import estimated_size, read_folders, size_of
+from leafline.storage import estimated_size, read_folders, size_of, stage
 
 SNAPSHOT_PREFIX = "snapshot-"
 # After every so many batches of changes, they are folded into a new snapshot if they have reached this
@@ -72,6 +72,20 @@ class KeyedTable:
         changed = self._latest(self._read(changes))
         return self._newer_of(self._read(snapshot), changed) if snapshot else changed
 
+    def read_staged(self) -> DataFrame:
+        """``read`` for several passes. If the changes touch few of the snapshot's keys, the rest stays in place."""
+        snapshot, changes = self._current_folders()
+        if not changes:
+            return self.read()
+        old, new = self._read(snapshot), self._read(changes)
+        touched = SizedTable.of(old.select(*self.key).join(new, self.key, "left_semi"))
+        if not touched.is_small:
+            return stage(self.read())
+        marked = old.join(F.broadcast(touched.rows.withColumn("_touched", F.lit(True))), self.key, "left")
+        stays = F.expr(" AND ".join(["_touched IS NULL", *(f"{name} IS NOT NULL" for name in self.key)]))
+        merged = stage(self._newer_of(marked.where(~stays).select(*old.columns), self._latest(new)))
+        return marked.where(stays).select(*old.columns).unionByName(merged)
+
     def read_matching(self, sought: SizedTable, before: str) -> DataFrame:
         """The rows, as they stood before a batch, that match a row of ``sought`` in its whole-number key columns.
 

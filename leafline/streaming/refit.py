@@ -20,6 +20,7 @@ from leafline.sinks.batch_log import BatchLog
 from leafline.sinks.keyed_table import KeyedTable
 from leafline.sources.tables import SCHEMAS
 from leafline.sources.watch import watch
+from leafline.storage import scratch_scope
 from leafline.streaming.feed_job import FeedJob, batch_name
 from leafline.trees.model import TreeModel
 from leafline.trees.scoring import score
@@ -90,7 +91,8 @@ class DemandTrainer(FeedJob):
         return small_frame(self.spark, enumerate(self.registry.names()), "model_no int, fitted_up_to string")
 
     def _fit_and_publish(self) -> None:
-        model = fit_tree(DEMAND.examples(self.history.read()), DEMAND, self.settings)
+        with scratch_scope(self.spark):
+            model = fit_tree(DEMAND.examples(self.history.read_staged()), DEMAND, self.settings, is_staged=True)
         self.registry.publish(list(self.log.batches())[-1], model)
 
 

@@ -1,4 +1,4 @@
-"""What the Spark jobs of a block of code read, shuffled and wrote, from the session's own task metrics."""
+"""What the Spark jobs of a block of code read and shuffled, from the session's own task metrics."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 class Costs:
     largest_read_bytes: int = 0
     shuffled_rows: int = 0
-    written_rows: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -35,4 +35,4 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
             n_bytes = metrics.inputMetrics().bytesRead()
             costs.largest_read_bytes = max(costs.largest_read_bytes, n_bytes)
             costs.shuffled_rows += metrics.shuffleWriteMetrics().recordsWritten()
-            costs.written_rows += metrics.outputMetrics().recordsWritten()
+            costs.shuffled_bytes += metrics.shuffleWriteMetrics().bytesWritten()

@@ -1,4 +1,4 @@
-"""What fits read, shuffle and write, and that the cheaper ways grow the same trees."""
+"""What fits read and shuffle, and that the cheaper ways grow the same trees."""
 
 from dataclasses import replace
 
@@ -6,9 +6,13 @@ import pytest
 
 from leafline.datasets import DEMAND, PAGES
 from leafline.jobs.presets import CODED_DEMAND_TREE, DEMAND_TREE, ENTROPY_PAGE_TREE, GINI_PAGE_TREE
+from leafline.operators import lookup
 from leafline.operators.holdout import split_by_key
+from leafline.operators.reshape import small_frame
 from leafline.plans import fitting, tuning
-from leafline.sources.tables import demand_examples, page_examples
+from leafline.sinks.keyed_table import KeyedTable
+from leafline.sources.tables import demand_examples, page_examples, read_table
+from leafline.streaming.refit import DemandTrainer, ModelRegistry
 from leafline.trees import grouped, histograms, training
 from leafline.trees.settings import Learner
 from leafline.trees.training import fit_tree
@@ -78,3 +82,24 @@ def test_spark_ml_gets_more_tasks_for_more_rows_and_not_larger_ones(spark, monke
         return costs.largest_read_bytes
 
     assert largest_read(80_000) < 1.5 * largest_read(20_000)
+
+
+def test_a_refit_does_not_shuffle_the_unchanged_history(spark, large_dir, tmp_path):
+    registry, past = ModelRegistry(spark, str(tmp_path / "models")), read_table(spark, large_dir, "hourly_demand")
+    trainer = DemandTrainer(spark, str(tmp_path / "trainer"), registry, replace(DEMAND_TREE, max_depth=1), 1)
+    trainer.begin_with(past)
+    trainer.store(read_table(spark, large_dir, "hour_feed").where("message_id % 50 = 0"), 0)
+    with measured(spark) as costs:
+        trainer.refresh(0)
+    assert len(registry.names()) == 2
+    assert 0 < costs.shuffled_bytes / past.count() < UNPACKED_ROW_BYTES / 6
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, lookup.BROADCAST_BYTES])
+def test_a_staged_read_has_the_current_row_of_every_key(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    schema = "version bigint, k bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["k"], ["version"])
+    table.create(small_frame(spark, [(5, 1), (0, 2), (0, 4), (0, None)], schema))
+    table.upsert("one", small_frame(spark, [(1, 1), (None, 3), (2, 4), (1, None)], schema))
+    assert sorted(map(tuple, table.read_staged().collect()), key=str) == [(0, 2), (1, None), (2, 4), (5, 1), (None, 3)]
