@@ -23,7 +23,7 @@ from leafline.trees.settings import Impurity, TreeSettings
 from leafline.trees.validation import Trial, backtest, best_trial, fit_each, out_of_fold, try_settings
 
 # Where two settings do equally well, the earlier one in its grid is chosen.
-DEMAND_GRID = [TreeSettings(Impurity.VARIANCE, depth, bins) for depth in (5, 10, 15) for bins in (14, 100)]
+DEMAND_GRID = [replace(DEMAND_TREE, max_depth=depth, max_bins=bins) for depth in (5, 10, 15) for bins in (14, 100)]
 PAGE_GRID = [
     TreeSettings(impurity, depth, bins)
     for impurity in (Impurity.ENTROPY, Impurity.GINI)

@@ -17,7 +17,7 @@ from leafline.functions.expressions import constant, quoted
 from leafline.functions.text import key_bucket
 from leafline.operators.holdout import Holdout
 from leafline.operators.metrics import rmse
-from leafline.parallel import JOBS_AT_ONCE, cached, run_together
+from leafline.parallel import JOBS_AT_ONCE, run_together
 from leafline.storage import staged
 from leafline.task import Task
 from leafline.trees.explain import confusion_by_depth, rmse_by_depth
@@ -68,9 +68,9 @@ class Trial:
     scores: Errors | Confusion
 
 
-def fit_each(train: DataFrame, task: Task, grid: Sequence[TreeSettings]) -> list[TreeModel]:
-    """One model per setting."""
-    return _run_fits([partial(fit_tree, train, task, settings) for settings in grid], train)
+def fit_each(train: DataFrame, task: Task, grid: Sequence[TreeSettings], is_staged: bool = False) -> list[TreeModel]:
+    """One model per setting, as ``fit_tree`` gives it."""
+    return _run_fits([partial(fit_tree, train, task, settings, is_staged=is_staged) for settings in grid], train)
 
 
 def try_settings(holdout: Holdout, task: Task, grid: Sequence[TreeSettings]) -> list[Trial]:
@@ -81,8 +81,8 @@ def try_settings(holdout: Holdout, task: Task, grid: Sequence[TreeSettings]) ->
     fitted_as = [_deepest_like(settings, grid) for settings in grid]
     fits = list(dict.fromkeys(fitted_as))
     evaluate, untested = (_confusions, Confusion()) if task.binary else (_errors, Errors())
-    with cached(_narrowed(holdout.rows, task, "side")) as rows:
-        models = fit_each(Holdout(rows).train, task, fits)
+    with staged(_narrowed(holdout.rows, task, "side")) as rows:
+        models = fit_each(Holdout(rows).train, task, fits, is_staged=True)
         scores = evaluate(Holdout(rows), [model.tree for model in models], {settings.max_depth for settings in grid})
     cuts = [(fits.index(fit), settings.max_depth) for fit, settings in zip(fitted_as, grid)]
     return [Trial(models[tree_no].cut(depth), scores.get((tree_no, depth), untested)) for tree_no, depth in cuts]
@@ -97,8 +97,9 @@ def best_trial(trials: Sequence[Trial]) -> Trial | None:
 def out_of_fold(examples: DataFrame, task: Task, settings: TreeSettings, key: str, n_folds: int) -> DataFrame:
     """Give each example a ``fold`` by its key, and score it with a tree fitted to the other folds only."""
     folded = examples.withColumn("fold", key_bucket(key, n_folds))
-    with cached(_narrowed(folded, task, "fold")) as rows:
-        fits = [partial(fit_tree, rows.where(f"fold != {fold}"), task, settings) for fold in range(n_folds)]
+    with staged(_narrowed(folded, task, "fold")) as rows:
+        others = [rows.where(f"fold != {fold}") for fold in range(n_folds)]
+        fits = [partial(fit_tree, train, task, settings, is_staged=True) for train in others]
         trees = [model.tree for model in _run_fits(fits, rows)]
     return score_by(folded, trees, F.col("fold"))
 

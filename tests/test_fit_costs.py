@@ -103,3 +103,7 @@ def test_a_staged_read_has_the_current_row_of_every_key(spark, tmp_path, monkeyp
     table.create(small_frame(spark, [(5, 1), (0, 2), (0, 4), (0, None)], schema))
     table.upsert("one", small_frame(spark, [(1, 1), (None, 3), (2, 4), (1, None)], schema))
     assert sorted(map(tuple, table.read_staged().collect()), key=str) == [(0, 2), (1, None), (2, 4), (5, 1), (None, 3)]
+
+
+def test_a_search_keeps_no_unpacked_copy_of_its_rows(spark, data_dir):
+    assert largest_read_per_row(spark, tuning.demand_parameter_search, data_dir) < UNPACKED_ROW_BYTES / 3
