@@ -107,3 +107,7 @@ def test_a_staged_read_has_the_current_row_of_every_key(spark, tmp_path, monkeyp
 
 def test_a_search_keeps_no_unpacked_copy_of_its_rows(spark, data_dir):
     assert largest_read_per_row(spark, tuning.demand_parameter_search, data_dir) < UNPACKED_ROW_BYTES / 3
+
+
+def test_a_comparison_of_styles_keeps_no_unpacked_copy_of_its_rows(spark, data_dir):
+    assert largest_read_per_row(spark, tuning.demand_style_comparison, data_dir) < UNPACKED_ROW_BYTES / 3
