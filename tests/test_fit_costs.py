@@ -22,7 +22,7 @@ UNPACKED_ROW_BYTES = 8 * len(DEMAND.columns)
 
 
 def largest_read_per_row(spark, query, data_dir):
-    """The table is a single split, so one task meets all its rows."""
+    """The table is a single split, so one task meets all its rows unless they are dealt out."""
     with measured(spark) as costs:
         query(spark, data_dir).collect()
     return costs.largest_read_bytes / demand_examples(spark, data_dir).count()
@@ -111,3 +111,8 @@ def test_a_search_keeps_no_unpacked_copy_of_its_rows(spark, data_dir):
 
 def test_a_comparison_of_styles_keeps_no_unpacked_copy_of_its_rows(spark, data_dir):
     assert largest_read_per_row(spark, tuning.demand_style_comparison, data_dir) < UNPACKED_ROW_BYTES / 3
+
+
+def test_an_exact_tree_keeps_no_unpacked_copy_of_its_rows(spark, data_dir):
+    n_tasks = spark.sparkContext.defaultParallelism
+    assert largest_read_per_row(spark, fitting.demand_exact_tree, data_dir) * n_tasks < UNPACKED_ROW_BYTES / 3
